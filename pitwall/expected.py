@@ -1,0 +1,17 @@
+"""Independent statements, in DuckDB SQL, of what the queries must return."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def expected_sql(query: Callable) -> str | None:
+    """The SQL in the ``sql`` folder beside a query's module, or None if SQL cannot state it.
+
+    The SQL reads the archive's tables as views. It leaves out columns that depend on the run,
+    such as load times and file sizes.
+    """
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.exists() else None
