@@ -28,7 +28,13 @@ def incremental_load(source: DataFrame, target: DataFrame, column: str) -> DataF
     return target.unionByName(new_rows.select(*target.columns)).distinct()
 
 
-def deliveries(feed: DataFrame) -> dict[datetime.date, DataFrame]:
-    """A feed's rows by ``file_date``, oldest delivery first. Only the dates are collected."""
-    dates = sorted(date for (date,) in feed.select("file_date").distinct().collect())
+def deliveries(feed: DataFrame, only: str | None = None) -> dict[datetime.date, DataFrame]:
+    """A feed's rows by ``file_date``, oldest delivery first, or ``only`` those of one ISO date.
+
+    Nothing but the dates is collected.
+    """
+    if only:
+        dates = [datetime.date.fromisoformat(only)]
+    else:
+        dates = sorted(date for (date,) in feed.select("file_date").distinct().collect())
     return {date: feed.where(F.col("file_date") == F.lit(date)) for date in dates}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.json_text import is_object, member, typed_value
 from pitwall.functions.names import full_name
 from pitwall.operators.merge import upsert
-from pitwall.session import materialize
+from pitwall.session import checkpoint
 from pitwall.sources.datasets import DRIVERS
 from pitwall.sources.partitioning import Partitioning, groups_for
 from pitwall.sources.raw_text import files_of, json_lines
@@ -30,7 +30,7 @@ def store_driver_list(table: VersionedTable, drivers: DataFrame) -> None:
 
 def merge_driver_files(table: VersionedTable, raw_files: DataFrame, quarantine_path: str) -> None:
     """Let each driver's last delivered record replace the stored row; set unusable lines aside."""
-    lines = materialize(_parse(raw_files))
+    lines = checkpoint(_parse(raw_files))
     rejected = F.col("fault").isNotNull()
     unusable = lines.where(rejected).select(*ORIGIN, "text", F.col("fault").alias("reason"))
     quarantine(unusable, quarantine_path, F.col("reason"))

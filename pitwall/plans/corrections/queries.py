@@ -21,34 +21,40 @@ _RESULT = ("result_id", "race_id", "driver_id", "constructor_id", "position", "p
 
 
 def upsert_results(
-    spark: SparkSession, data_dir: str, replay: int = 1, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    file_date: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Merge the weekly deliveries into the stored results, keeping each result's newest version.
+    """Merge the weekly deliveries, or just one, into the stored results; newest versions win.
 
-    Afterwards the oldest ``replay`` deliveries are merged once more, as after a retried or held-up
-    run. That leaves the rows as they are.
+    The table is started from the original results if the warehouse does not have it yet.
     """
     archive = Archive(spark, data_dir)
     layer = (warehouse or Warehouse.scratch(spark)).processed
     table = VersionedTable(spark, layer.path("results_by_id"))
-    results.store_by_result(table, archive.results)
-    weekly = list(deliveries(archive.result_updates).values())
-    for delivery in weekly + weekly[:replay]:
+    if not table.exists():
+        results.store_by_result(table, archive.results)
+    for delivery in deliveries(archive.result_updates, file_date).values():
         results.merge_delivery(table, delivery)
     return table.read().select(*_RESULT, "update_id", "file_date")
 
 
 def replace_resent_races(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    file_date: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Let each weekly delivery replace the races that it holds, leaving all others untouched."""
+    """Let each weekly delivery, or just one, replace the races that it holds and no others."""
     archive = Archive(spark, data_dir)
     layer = (warehouse or Warehouse.scratch(spark)).processed
     table = VersionedTable(spark, layer.path("results_by_race"))
-    results.store_by_race(table, archive.results)
+    if not table.exists():
+        results.store_by_race(table, archive.results)
     raceless = archive.result_updates.where(F.col("race_id").isNull())
     quarantine(raceless, layer.path("quarantine/result_updates"), "missing_race")
-    for delivery in deliveries(archive.result_updates).values():
+    for delivery in deliveries(archive.result_updates, file_date).values():
         results.replace_races(table, delivery)
     return table.read().select(*_RESULT, "file_date")
 
@@ -60,7 +66,8 @@ def refresh_standings_per_delivery(
     archive = Archive(spark, data_dir)
     layer = (warehouse or Warehouse.scratch(spark)).presentation
     standings = CorrectedStandings(spark, layer, archive.races)
-    standings.start(archive.results)
+    if not standings.table.exists():
+        standings.start(archive.results)
     for delivery in deliveries(archive.result_updates).values():
         standings.apply(delivery)
     return standings.table.read()
@@ -79,6 +86,7 @@ def upsert_drivers(
     archive = Archive(spark, data_dir)
     layer = (warehouse or Warehouse.scratch(spark)).processed
     table = VersionedTable(spark, layer.path("current_drivers"))
-    drivers.store_driver_list(table, archive.drivers)
+    if not table.exists():
+        drivers.store_driver_list(table, archive.drivers)
     drivers.merge_driver_files(table, archive.raw_files, layer.path("quarantine/drivers"))
     return table.read().drop("file_id", "line_no")

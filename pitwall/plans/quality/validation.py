@@ -65,7 +65,7 @@ def check_result_lines(raw_files: DataFrame) -> DataFrame:
         .when(reduce(or_, unreadable), "bad_value")
         .otherwise(OK)
     )
-    return _judged(typed, ["line_no"], status, RESULTS)
+    return _judged(typed, "line_no", status, RESULTS)
 
 
 def check_lap_lines(raw_files: DataFrame) -> DataFrame:
@@ -82,14 +82,15 @@ def check_lap_lines(raw_files: DataFrame) -> DataFrame:
         .when(_any_null("race_id", "driver_id", "lap"), "missing_key")
         .otherwise(OK)
     )
-    return _judged(split.withColumns(values), ["line_no"], status, LAP_TIMES)
+    return _judged(split.withColumns(values), "line_no", status, LAP_TIMES)
 
 
 def check_documents(raw_files: DataFrame, dataset: Dataset) -> DataFrame:
     """The objects of multi-line JSON files, numbered from 1, as ``bad_id`` or ``ok``.
 
     A file that is not one object or an array of objects gives only record 0, as ``empty`` or
-    ``malformed``: half of a cut-off file must not pass for the whole.
+    ``malformed``: half of a cut-off file must not pass for the whole. A record with one bad id
+    keeps the other, which helps to trace it.
     """
     document, record = F.col("document"), F.col("record")
     items = F.coalesce(elements(document), F.array(document))
@@ -120,7 +121,7 @@ def check_documents(raw_files: DataFrame, dataset: Dataset) -> DataFrame:
     status = F.coalesce(
         "file_fault", F.when(_any_null("race_id", "driver_id"), "bad_id").otherwise(OK)
     )
-    return _judged(typed, ["record_no"], status, dataset)
+    return _judged(typed, "record_no", status, dataset, always=("race_id", "driver_id"))
 
 
 def _typed_members(record: Column, dataset: Dataset) -> Mapping[str, Column]:
@@ -134,13 +135,14 @@ def _any_null(*names: str) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in names))
 
 
-def _judged(typed: DataFrame, place: Sequence[str], status: Column, dataset: Dataset) -> DataFrame:
+def _judged(
+    typed: DataFrame, number: str, status: Column, dataset: Dataset, always: Sequence[str] = ()
+) -> DataFrame:
     accepted = F.col("status") == OK
-    return typed.withColumn("status", status).select(
-        "file_id",
-        "file_date",
-        *place,
-        "status",
-        *(F.when(accepted, F.col(name)).alias(name) for name in dataset.cleaned_names.values()),
-        F.when(~accepted, F.col("text")).alias("text"),
+    values = (
+        F.col(name) if name in always else F.when(accepted, F.col(name)).alias(name)
+        for name in dataset.cleaned_names.values()
     )
+    text = F.when(~accepted, F.col("text")).alias("text")
+    judged = typed.withColumn("status", status)
+    return judged.select("file_id", "file_date", number, "status", *values, text)

@@ -55,19 +55,18 @@ def employee_incremental_load(
 
 
 def resume_employee_loads(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    stop_after: int | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load the feed delivery by delivery in two runs: one for the first, one for the backlog.
-
-    The second run knows nothing of the first but what it finds in storage.
-    """
+    """Load the feed delivery by delivery, from wherever the last run in the warehouse ended."""
     archive = Archive(spark, data_dir)
-    location = (warehouse or Warehouse.scratch(spark)).processed.path("employees_by_delivery")
-    for stop_after in (1, None):
-        table = VersionedTable(spark, location)
-        if not table.exists():
-            feed.start_delivery_log(table, archive.employees)
-        feed.load_pending_deliveries(table, archive.employee_feed, stop_after)
+    layer = (warehouse or Warehouse.scratch(spark)).processed
+    table = VersionedTable(spark, layer.path("employees_by_delivery"))
+    if not table.exists():
+        feed.start_delivery_log(table, archive.employees)
+    feed.load_pending_deliveries(table, archive.employee_feed, stop_after)
     return table.read()
 
 
@@ -81,7 +80,8 @@ def upsert_employees(
     anonymous = received.where(F.col("id").isNull())
     quarantine(anonymous, layer.path("quarantine/employees"), "missing_id")
     table = VersionedTable(spark, layer.path("current_employees"))
-    versions.store_current(table, archive.employees)
+    if not table.exists():
+        versions.store_current(table, archive.employees)
     for delivery in deliveries(archive.employee_feed).values():
         versions.merge_feed(table, delivery)
     return table.read()

@@ -60,12 +60,23 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/pitwall-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for brief reuse. Spark can clean up the files when it is done."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, which cuts their lineage.
+
+    The planner then knows their true size. A checkpoint would inherit the estimate for the plan
+    before it, and in a loop of joins those estimates multiply out of all bounds.
+    """
+    path = new_work_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate whole-table aggregates during the same pass."""
     observation = Observation()

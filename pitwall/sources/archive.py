@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.sources import datasets
 from pitwall.sources.datasets import Dataset
+from pitwall.sources.writers import write_parquet
 
 _RESULT_UPDATES = "update_id bigint, file_date date, issued_at timestamp_ntz"
 _RAW_FILES = "file_id bigint, file_date date, dataset string, file_name string, content string"
@@ -31,6 +32,11 @@ class Archive:
         """A data set exactly as it is archived."""
         return self._read(dataset.name, dataset.schema.lower())
 
+    def store(self, dataset: Dataset, delivered: DataFrame) -> None:
+        """Put a data set's delivered rows into the archive, in place of any earlier ones."""
+        lower_case = delivered.toDF(*(name.lower() for name in delivered.columns))
+        write_parquet(lower_case, self._path(dataset.name))
+
     def cleaned(self, dataset: Dataset) -> DataFrame:
         """A data set with cleaned names and derived columns."""
         return dataset.clean(self.delivered(dataset))
@@ -111,4 +117,7 @@ class Archive:
         return self._read("employee_feed", schema)
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self._location}/{table}.parquet")
+        return self._spark.read.schema(schema).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self._location}/{table}.parquet"

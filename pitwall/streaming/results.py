@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitwall.functions.parsing import as_utc_instant
-from pitwall.operators.joins import join_groups
 from pitwall.operators.merge import overlay, replace_keys
 from pitwall.plans.corrections.results import RESULT_IDS_PER_RUN, VERSION_ORDER
 from pitwall.plans.standings.results import MasterData, wide_results

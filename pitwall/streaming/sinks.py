@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitwall.operators.merge import replace_keys
+from pitwall.session import checkpoint
 from pitwall.sources.partitioning import Partitioning
 from pitwall.sources.versioned import VersionedTable
 
@@ -24,12 +25,8 @@ def on_changes(aggregates: DataFrame, apply: Callable[[DataFrame], object]) -> D
     """
 
     def apply_batch(changes: DataFrame, _batch_id: int) -> None:
-        # Each action on an uncached batch would run the stateful operators again.
-        changes.persist()
-        try:
-            apply(changes)
-        finally:
-            changes.unpersist()
+        # Otherwise each action on the batch would run the stateful operators again.
+        apply(checkpoint(changes))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(apply_batch)
 

@@ -16,6 +16,9 @@ from pitwall.sources.versioned import VersionedTable
 from pitwall.streaming.sinks import append_to, keep_current
 
 STREAMED_LAPS = "streamed_lap_times"
+PIT_LAPS_SCHEMA = (
+    "race_id bigint, driver_id bigint, lap int, stop int, stop_ms int, lap_ms int, net_lap_ms int"
+)
 
 
 def ingest_lap_times(laps: DataFrame, processed: Layer, data_source: str) -> DataStreamWriter:
