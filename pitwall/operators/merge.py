@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_groups
 from pitwall.sources.versioned import VersionedTable
 
+# The most changed rows whose keys are still broadcast.
+BROADCAST_KEYS_SETTING = "spark.pitwall.maxBroadcastKeys"
+DEFAULT_BROADCAST_KEYS = 1_000_000
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str | Column]
-) -> DataFrame:
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``precedence``; null is the least value.
 
     This is an aggregate, so each task sends at most one version of a key into the shuffle.
     """
     others = F.struct(*(name for name in rows.columns if name not in keys))
     winners = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*precedence)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    return winners.selectExpr(*(f"`{n}`" if n in keys else f"_winner.`{n}`" for n in rows.columns))
 
 
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,32 +31,32 @@ def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
     return join_groups(stored, changed_keys, keys, "left_anti").unionByName(changes)
 
 
-def upsert(
-    table: VersionedTable,
-    changes: DataFrame,
-    keys: Sequence[str],
-    precedence: Sequence[str | Column],
-) -> None:
-    """Keep the latest version of each key, rewriting only the partitions that the changes touch.
-
-    The stored row competes like any other version, so the order of merges does not matter and
-    repeating one has no effect. The table's partitioning must depend on ``keys`` alone.
-    """
-    if touched := table.partitions_of(changes):
-        versions = table.read(touched).unionByName(changes)
-        table.replace_partitions(latest_per_key(versions, keys, precedence), touched)
-
-
-def replace_keys(
-    table: VersionedTable,
-    changes: DataFrame,
-    keys: Sequence[str],
-    notes: Mapping[str, Any] | None = None,
+def merge_into(
+    table: VersionedTable, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()
 ) -> list[str]:
-    """Replace all stored rows of each key in ``changes``, and return the rewritten partitions.
+    """Merge by key, rewriting only the partitions that the changes touch, and return those.
+
+    Without ``precedence``, the changes replace all stored rows of their keys. With it, each key
+    keeps its latest version, and the stored row competes like any other; the order of merges then
+    does not matter. Either way, repeating a merge has no effect.
 
-    The table's partitioning must depend on ``keys`` alone.
+    The keys must be ids or other short values, and alone decide a row's partition.
     """
-    if touched := table.partitions_of(changes):
-        table.replace_partitions(overlay(table.read(touched), changes, keys), touched, notes)
-    return touched
+    sizes = table.partition_sizes(changes)
+    if not sizes:
+        return []
+    stored = table.read(sizes)
+    limit = int(table.spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+    if sum(sizes.values()) <= limit:
+        # The usual case: the rows that stay go from file to file without a shuffle.
+        changed_keys = F.broadcast(changes.select(*keys))
+        unchanged = join_groups(stored, changed_keys, keys, "left_anti")
+        if precedence:
+            contested = join_groups(stored, changed_keys, keys, "left_semi")
+            changes = latest_per_key(contested.unionByName(changes), keys, precedence)
+        table.replace_partitions(changes, sizes, carried_over=unchanged)
+    elif precedence:
+        table.replace_partitions(latest_per_key(stored.unionByName(changes), keys, precedence), sizes)
+    else:
+        table.replace_partitions(overlay(stored, changes, keys), sizes)
+    return list(sizes)

@@ -36,7 +36,8 @@ def rank_overall(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     With no group to spread the work over, the distinct scores are themselves accumulated in
     bands of the first, numeric, score column.
     """
-    ordering = Ordering(keys=[], by=by, chunk=magnitude_band(F.col(by[0])), descending=True)
+    band = magnitude_band(F.col(by[0]))
+    ordering = Ordering(keys=[], by=by, large=F.lit(True), chunk=band, descending=True)
     tally = with_sums_before(rows.groupBy(*by).count(), ordering, {"ahead": F.col("count")})
     return join_groups(rows, tally.select(*by, (F.col("ahead") + 1).alias("rank")), by)
 

@@ -1,9 +1,9 @@
 """Running sums and look-backs over ordered groups of any size.
 
-A window puts each group into one task. Here a group is cut into consecutive chunks that are
+A window puts each group into one task. Here a large group is cut into consecutive chunks that are
 processed apart. Each chunk is first reduced to one row; a window over those few rows finds what
 each chunk inherits from the ones before it, and that is placed in front of the chunk as a carry
-row. The results equal those of the plain window.
+row. The results equal those of the plain window, which is all that runs if no group is large.
 """
 
 from __future__ import annotations
@@ -16,92 +16,104 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import union_rows
 
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
 _CHUNK = "_chunk"
 _IS_CARRY = "_is_carry"
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """The order of the rows in each group, and where a group may be cut.
+    """The order of the rows in each group, and how large groups are cut.
 
     Attributes:
         keys: Columns that identify a group.
         by: Columns that order a group's rows, without ties. Null is the least value.
-        chunk: A coarser form of that order, such as a date's month. It must never fall as ``by``
+        large: Condition on ``keys`` that picks the groups to cut; None if there are none.
+        chunk: A coarser form of the order, such as a date's month. It must never fall as ``by``
             rises.
         descending: Whether the greatest row comes first.
     """
 
     keys: Sequence[str]
     by: Sequence[str]
+    large: Column | None
     chunk: Column
     descending: bool = False
 
-    def over_chunks(self) -> WindowSpec:
-        """A group's chunks, in order."""
-        return Window.partitionBy(*self.keys).orderBy(self._sorted(_CHUNK))
-
-    def within_chunk(self) -> WindowSpec:
-        """A chunk's carry row, if it has one, and then its own rows in order."""
-        order = [F.desc_nulls_last(_IS_CARRY), *map(self._sorted, self.by)]
-        return Window.partitionBy(*self.keys, _CHUNK).orderBy(*order)
+    def sorted(self, *names: str) -> list[Column]:
+        """Sort orders on the given columns, in this ordering's direction."""
+        return [F.desc(name) if self.descending else F.asc(name) for name in names]
 
-    def _sorted(self, name: str) -> Column:
-        return F.desc(name) if self.descending else F.asc(name)
+    def whole_groups(self) -> WindowSpec:
+        """The plain window."""
+        return Window.partitionBy(*self.keys).orderBy(*self.sorted(*self.by))
 
 
 def with_sums_before(rows: DataFrame, ordering: Ordering, sums: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of an expression over the group's earlier rows; 0 if none."""
 
-    def before(name: str, window: WindowSpec) -> Column:
-        return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    chunked = rows.withColumns({_CHUNK: ordering.chunk, **sums})
-    totals = chunked.groupBy(*ordering.keys, _CHUNK).agg(*(F.sum(n).alias(n) for n in sums))
-    carried = totals.withColumns({n: before(n, ordering.over_chunks()) for n in sums})
-    results = {n: F.coalesce(before(n, ordering.within_chunk()), F.lit(0)) for n in sums}
-    return _with_carry(chunked, carried.dropna("all", subset=list(sums)), results)
+    def before(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
 
+    return _scan(rows.withColumns(dict(sums)), ordering, {n: F.sum(n) for n in sums}, before)
 
-def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
-    """Add two structs of ``columns``: the group's ``first`` row, and the ``previous`` one.
 
-    ``previous`` is null on a group's first row.
-    """
-    values, place = F.struct(*columns), F.struct(*ordering.by)
+def with_previous(rows: DataFrame, ordering: Ordering, value: Column) -> DataFrame:
+    """Add ``value`` as of the group's ``first`` row and as of the ``previous`` one, if any."""
+    place = F.struct(*ordering.by)
     first_of, last_of = (F.max_by, F.min_by) if ordering.descending else (F.min_by, F.max_by)
 
     def look_back(window: WindowSpec) -> dict[str, Column]:
         so_far = window.rowsBetween(Window.unboundedPreceding, 0)
         return {"first": F.first("first").over(so_far), "previous": F.lag("previous").over(window)}
 
-    chunked = rows.withColumns({_CHUNK: ordering.chunk, "first": values, "previous": values})
-    ends = chunked.groupBy(*ordering.keys, _CHUNK).agg(
-        first_of("first", place).alias("first"), last_of("previous", place).alias("previous")
-    )
-    carried = ends.withColumns(look_back(ordering.over_chunks())).where("previous IS NOT NULL")
-    return _with_carry(chunked, carried, look_back(ordering.within_chunk()))
+    ends = {"first": first_of("first", place), "previous": last_of("previous", place)}
+    return _scan(rows.withColumns({"first": value, "previous": value}), ordering, ends, look_back)
 
 
 def with_trailing(
     numbered: DataFrame,
-    keys: Sequence[str],
+    ordering: Ordering,
     number: str,
     reach: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    columns: WindowColumns,
     block_size: int = 4096,
 ) -> DataFrame:
     """Add window columns that look back at most ``reach`` rows, given consecutive row numbers.
 
-    The rows are processed in blocks, and those near a block's end are also lent to the next.
+    A large group is processed in blocks, and the rows near a block's end are also lent to the next.
     """
-    own_block = F.floor(F.col(number) / block_size)
-    last_block = F.floor((F.col(number) + reach) / block_size)
-    lent = numbered.withColumn(_CHUNK, F.explode(F.sequence(own_block, last_block)))
-    window = Window.partitionBy(*keys, _CHUNK).orderBy(number)
-    return lent.withColumns(columns(window)).where(F.col(_CHUNK) == own_block).drop(_CHUNK)
+    if ordering.large is None:
+        return numbered.withColumns(columns(ordering.whole_groups()))
 
+    def block(offset: int) -> Column:
+        return F.when(ordering.large, F.floor((F.col(number) + offset) / block_size)).otherwise(0)
 
-def _with_carry(chunked: DataFrame, carried: DataFrame, results: dict[str, Column]) -> DataFrame:
-    both = union_rows([chunked, carried.withColumn(_IS_CARRY, F.lit(True))])
-    return both.withColumns(results).where(F.col(_IS_CARRY).isNull()).drop(_CHUNK, _IS_CARRY)
+    lent = numbered.withColumn(_CHUNK, F.explode(F.sequence(block(0), block(reach))))
+    window = Window.partitionBy(*ordering.keys, _CHUNK).orderBy(number)
+    return lent.withColumns(columns(window)).where(F.col(_CHUNK) == block(0)).drop(_CHUNK)
+
+
+def _scan(
+    rows: DataFrame, ordering: Ordering, summary: Mapping[str, Column], columns: WindowColumns
+) -> DataFrame:
+    """Apply ``columns`` along each group. ``summary`` makes one row that stands for a chunk."""
+    if ordering.large is None:
+        return rows.withColumns(columns(ordering.whole_groups()))
+
+    chunked = rows.withColumn(_CHUNK, F.when(ordering.large, ordering.chunk))
+    over_chunks = Window.partitionBy(*ordering.keys).orderBy(*ordering.sorted(_CHUNK))
+    carried = (
+        chunked.where(ordering.large)
+        .groupBy(*ordering.keys, _CHUNK)
+        .agg(*(aggregate.alias(name) for name, aggregate in summary.items()))
+        .withColumns({**columns(over_chunks), _IS_CARRY: F.row_number().over(over_chunks) > 1})
+        .where(F.col(_IS_CARRY))
+    )
+    within_chunk = Window.partitionBy(*ordering.keys, _CHUNK).orderBy(
+        F.desc_nulls_last(_IS_CARRY), *ordering.sorted(*ordering.by)
+    )
+    scanned = union_rows([chunked, carried]).withColumns(columns(within_chunk))
+    return scanned.where(F.col(_IS_CARRY).isNull()).drop(_CHUNK, _IS_CARRY)

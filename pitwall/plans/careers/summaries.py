@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present, select_present
 from pitwall.functions.scoring import points_scored, wins
 from pitwall.plans.standings.results import distinct_results
 
@@ -102,8 +103,8 @@ def drivers_per_circuit(results: DataFrame, races: DataFrame) -> DataFrame:
     Sketches of a fixed size can be merged, so the running figure needs no second pass over ids.
     """
     seasons = (
-        results.where(F.col("driver_id").isNotNull())
-        .join(races.select("race_id", "circuit_id", "race_year").dropna(), "race_id")
+        results.where(present("driver_id"))
+        .join(select_present(races, "race_id", "circuit_id", "race_year"), "race_id")
         .groupBy("circuit_id", "race_year")
         .agg(
             F.count("*").alias("entries"),

@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present, select_present
 from pitwall.functions.scoring import points_scored
 from pitwall.operators.sequences import Ordering, with_previous, with_sums_before, with_trailing
+from pitwall.operators.skew import hot_key_test
 from pitwall.plans.standings.results import distinct_results
 
 
@@ -17,17 +19,18 @@ def rolling_form(results: DataFrame, races: DataFrame, recent_starts: int) -> Da
     """What was known about each driver going into each start."""
     entries = distinct_results(results, "race_id", "driver_id", "points")
     starts = _starts(entries, races, points_scored().alias("points"))
+    career = _career_order(results)
     counted = with_sums_before(
-        starts, _career_order(), {"starts_before": F.lit(1), "points_before": F.col("points")}
+        starts, career, {"starts_before": F.lit(1), "points_before": F.col("points")}
     )
 
-    def look_back(career: WindowSpec) -> dict[str, Column]:
+    def look_back(window: WindowSpec) -> dict[str, Column]:
         return {
-            "form": F.avg("points").over(career.rowsBetween(-recent_starts, -1)),
-            "days_since_last": F.datediff("date", F.lag("date").over(career)),
+            "form": F.avg("points").over(window.rowsBetween(-recent_starts, -1)),
+            "days_since_last": F.datediff("date", F.lag("date").over(window)),
         }
 
-    return with_trailing(counted, ["driver_id"], "starts_before", recent_starts, look_back).select(
+    return with_trailing(counted, career, "starts_before", recent_starts, look_back).select(
         "driver_id",
         "race_id",
         (F.col("starts_before") + 1).cast("int").alias("start_no"),
@@ -44,7 +47,7 @@ def streaks(results: DataFrame, races: DataFrame) -> DataFrame:
     starts = _starts(results, races, (F.count_if(F.col("points") > 0) > 0).alias("scored"))
     # Starts with equally many blanks before them are one streak, plus the blank that ended it.
     runs = (
-        with_sums_before(starts, _career_order(), {"blanks": (~scored).cast("int")})
+        with_sums_before(starts, _career_order(results), {"blanks": (~scored).cast("int")})
         .groupBy("driver_id", "blanks")
         .agg(
             F.count_if(scored).alias("length"),
@@ -66,14 +69,14 @@ def streaks(results: DataFrame, races: DataFrame) -> DataFrame:
 
 def team_spells(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each run of consecutive starts with one team. With two cars, the smaller team id counts."""
-    with_team = results.where(F.col("constructor_id").isNotNull())
+    with_team = results.where(present("constructor_id"))
     starts = _starts(with_team, races, F.min("constructor_id").alias("constructor_id"))
-    team_before = F.col("previous.constructor_id")
+    career, team_before = _career_order(results), F.col("previous")
     moved = ~team_before.eqNullSafe(F.col("constructor_id"))
-    compared = with_previous(starts, _career_order(), ["constructor_id"]).select(
+    compared = with_previous(starts, career, F.col("constructor_id")).select(
         *starts.columns, moved.cast("int").alias("move"), F.when(moved, team_before).alias("left")
     )
-    counted = with_sums_before(compared, _career_order(), {"moves_before": F.col("move")})
+    counted = with_sums_before(compared, career, {"moves_before": F.col("move")})
     spell_no = (F.col("moves_before") + F.col("move")).cast("int").alias("spell_no")
     return counted.groupBy("driver_id", spell_no, "constructor_id").agg(
         F.max("left").alias("previous_constructor_id"),
@@ -84,10 +87,11 @@ def team_spells(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def _starts(results: DataFrame, races: DataFrame, measure: Column) -> DataFrame:
-    per_race = results.where(F.col("driver_id").isNotNull()).groupBy("driver_id", "race_id")
-    return per_race.agg(measure).join(races.select("race_id", "date").dropna(), "race_id")
+    per_race = results.where(present("driver_id")).groupBy("driver_id", "race_id")
+    return per_race.agg(measure).join(select_present(races, "race_id", "date"), "race_id")
 
 
-def _career_order() -> Ordering:
-    """By date and race, cut into quarters so that an id with very many starts is spread out."""
-    return Ordering(keys=["driver_id"], by=["date", "race_id"], chunk=F.trunc("date", "quarter"))
+def _career_order(results: DataFrame) -> Ordering:
+    """By date and race. An id with very many results, such as a placeholder, is cut into days."""
+    large = hot_key_test(results, "driver_id")
+    return Ordering(["driver_id"], ["date", "race_id"], large, chunk=F.col("date"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.json_text import is_object, member, typed_value
 from pitwall.functions.names import full_name
-from pitwall.operators.merge import upsert
+from pitwall.operators.merge import merge_into
 from pitwall.session import checkpoint
 from pitwall.sources.datasets import DRIVERS
 from pitwall.sources.partitioning import Partitioning, groups_for
@@ -34,7 +34,7 @@ def merge_driver_files(table: VersionedTable, raw_files: DataFrame, quarantine_p
     rejected = F.col("fault").isNotNull()
     unusable = lines.where(rejected).select(*ORIGIN, "text", F.col("fault").alias("reason"))
     quarantine(unusable, quarantine_path, F.col("reason"))
-    upsert(table, lines.where(~rejected).drop("fault", "text"), ["driver_id"], list(ORIGIN))
+    merge_into(table, lines.where(~rejected).drop("fault", "text"), ["driver_id"], list(ORIGIN))
 
 
 def _parse(raw_files: DataFrame) -> DataFrame:

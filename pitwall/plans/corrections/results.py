@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present
 from pitwall.functions.parsing import as_utc_instant
 from pitwall.operators.joins import union_rows
-from pitwall.operators.merge import latest_per_key, replace_keys, upsert
+from pitwall.operators.merge import latest_per_key, merge_into
 from pitwall.operators.sequences import Ordering, with_previous
+from pitwall.operators.skew import hot_key_test
 from pitwall.sources.partitioning import Partitioning, groups_for
 from pitwall.sources.versioned import VersionedTable
 
@@ -35,7 +37,7 @@ def store_by_result(table: VersionedTable, results: DataFrame) -> None:
 
 def merge_delivery(table: VersionedTable, updates: DataFrame) -> None:
     """Merge updates by result id. A version that arrives late never displaces a newer one."""
-    upsert(table, updates, ["result_id"], VERSION_ORDER)
+    merge_into(table, updates, ["result_id"], VERSION_ORDER)
 
 
 def store_by_race(table: VersionedTable, results: DataFrame) -> None:
@@ -46,17 +48,17 @@ def store_by_race(table: VersionedTable, results: DataFrame) -> None:
 
 def replace_races(table: VersionedTable, delivery: DataFrame) -> None:
     """Replace each race in a delivery as a whole, so that entries struck out of it disappear."""
-    placed = delivery.where(F.col("race_id").isNotNull())
+    placed = delivery.where(present("race_id"))
     sheets = latest_per_key(placed, ["race_id", "result_id"], ["update_id"])
-    replace_keys(table, sheets, ["race_id"])
+    merge_into(table, sheets, ["race_id"])
 
 
 def change_log(results: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that add a result, or change its position or points from the version before."""
     outcome = ["position", "points"]
-    originals = as_original_versions(results.select("result_id", *outcome))
-    corrected = originals.join(updates.select("result_id").distinct(), "result_id", "left_semi")
-    versions = union_rows([corrected, updates.select(*originals.columns)])
+    corrected = results.join(updates.select("result_id").distinct(), "result_id", "left_semi")
+    originals = as_original_versions(corrected.select("result_id", *outcome))
+    versions = union_rows([originals, updates.select(*originals.columns)])
 
     # One result may be sent again and again, so its versions are cut by the minute of their issue,
     # and those without a time by receipt number.
@@ -65,7 +67,8 @@ def change_log(results: DataFrame, updates: DataFrame) -> DataFrame:
         F.floor(F.unix_seconds(as_utc_instant(issued)) / 60),
         F.when(issued.isNull(), F.floor(F.col("update_id") / UPDATE_IDS_PER_CHUNK)),
     )
-    compared = with_previous(versions, Ordering(["result_id"], VERSION_ORDER, chunk), outcome)
+    history = Ordering(["result_id"], VERSION_ORDER, hot_key_test(updates, "result_id"), chunk)
+    compared = with_previous(versions, history, F.struct(*outcome))
     previous = F.col("previous")
     changed = F.col("update_id").isNotNull() & ~previous.eqNullSafe(F.struct(*outcome))
     return compared.where(changed).select(

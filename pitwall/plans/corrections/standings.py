@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.functions.nulls import present
 from pitwall.functions.scoring import points_scored, wins
 from pitwall.operators.joins import union_rows
 from pitwall.operators.merge import latest_per_key
@@ -52,10 +53,10 @@ class CorrectedStandings:
         displaced = self._results.read().join(
             updates.select("result_id").distinct(), "result_id", "left_semi"
         )
-        if seasons := self._results.partitions_of(union_rows([incoming, displaced])):
+        if seasons := self._results.partition_sizes(union_rows([incoming, displaced])):
             versions = union_rows([self._results.read(seasons), incoming])
             current = latest_per_key(versions, ["result_id"], VERSION_ORDER)
-            self._results.replace_partitions(current, seasons, {"changed": seasons})
+            self._results.replace_partitions(current, seasons, {"changed": list(seasons)})
             self._catch_up()
 
     def _catch_up(self) -> None:
@@ -75,7 +76,7 @@ class CorrectedStandings:
 
 
 def _standings(results: DataFrame) -> DataFrame:
-    per_driver = results.dropna(subset=_KEY).groupBy(*_KEY)
+    per_driver = results.where(present(*_KEY)).groupBy(*_KEY)
     return rank_by_season(
         per_driver.agg(points_scored().alias("total_points"), wins().alias("wins"))
     )

@@ -123,7 +123,7 @@ def read_race(spark: SparkSession, processed: Layer, race_id: int) -> DataFrame:
     """One race's processed results, read from the one partition that can hold them."""
     results = VersionedTable(spark, processed.path("results"))
     wanted = spark.range(1).select(F.lit(race_id).alias("race_id"))
-    return results.read(results.partitions_of(wanted)).where(F.col("race_id") == race_id)
+    return results.read(results.partition_sizes(wanted)).where(F.col("race_id") == race_id)
 
 
 def _begin_attempt(

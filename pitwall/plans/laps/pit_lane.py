@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present, select_present
 from pitwall.operators.joins import join_groups
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import rank_within
@@ -14,7 +15,7 @@ from pitwall.plans.laps.trace import lap_positions
 
 def stop_laps(pit_stops: DataFrame) -> DataFrame:
     """Per driver and race, the set of laps on which the driver stopped."""
-    stops = pit_stops.dropna(subset=LAP_KEY)
+    stops = pit_stops.where(present(*LAP_KEY))
     return stops.groupBy(*DRIVER_RACE).agg(F.collect_set("lap").alias("stop_laps"))
 
 
@@ -55,29 +56,30 @@ def undercuts(pit_stops: DataFrame, lap_times: DataFrame, within_laps: int) -> D
         .agg(F.min("driver_id").alias("rival_id"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
     )
-    # Both sides describe the lap before a stop, and are keyed by the lap of that stop.
-    own_places = positions.selectExpr("race_id", "driver_id", "lap + 1L AS lap", "position")
-    cars_ahead = sole_holders.selectExpr(
-        "race_id", "lap + 1L AS lap", "position + 1L AS position", "rival_id"
-    )
     rival_stops = stops.withColumnRenamed("driver_id", "rival_id")
-    response = F.array_min(F.filter("stop_laps", lambda stop_lap: stop_lap >= F.col("lap")))
+    response = F.array_min(F.filter("stop_laps", lambda lap: lap >= F.col("stop_lap")))
+
+    # ``lap`` is always the lap to look up. Shifting it on the side of the stops lets the far larger
+    # positions be joined as they are already partitioned.
     attempts = (
-        stops.select(*DRIVER_RACE, F.explode("stop_laps").alias("lap"))
-        .join(own_places, LAP_KEY)
-        .join(cars_ahead, ["race_id", "lap", "position"])
+        stops.select(*DRIVER_RACE, F.explode("stop_laps").alias("stop_lap"))
+        .withColumn("lap", F.try_subtract("stop_lap", F.lit(1)))
+        .join(positions, LAP_KEY)
+        .withColumn("position", F.try_subtract("position", F.lit(1)))
+        .join(sole_holders, ["race_id", "lap", "position"])
         .join(rival_stops, ["race_id", "rival_id"])
-        .withColumn("rival_lap", response)
-        .where((F.col("rival_lap").cast("bigint") - F.col("lap")).between(1, within_laps))
+        .select(*DRIVER_RACE, "stop_lap", "rival_id", response.alias("rival_lap"))
+        .where(F.try_subtract("rival_lap", "stop_lap").between(1, within_laps))
+        .withColumn("lap", F.try_add("rival_lap", F.lit(1)))
     )
-
-    afterwards = positions.selectExpr("race_id", "driver_id", "lap - 1L", "position")
     for who, place in (("driver_id", "own_after"), ("rival_id", "rival_after")):
-        keys = ["race_id", who, "rival_lap"]
-        attempts = attempts.join(afterwards.toDF(*keys, place), keys, "left")
+        keys = ["race_id", who, "lap"]
+        attempts = attempts.join(positions.toDF(*keys, place), keys, "left")
     passed = F.col("own_after") < F.col("rival_after")
     outcome = F.when(passed, "passed").when(~passed, "behind").otherwise("unknown")
-    return attempts.select(*LAP_KEY, "rival_id", "rival_lap", outcome.alias("outcome"))
+    return attempts.select(
+        *DRIVER_RACE, F.col("stop_lap").alias("lap"), "rival_id", "rival_lap", outcome.alias("outcome")
+    )
 
 
 def crew_ranking(pit_stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
@@ -85,16 +87,16 @@ def crew_ranking(pit_stops: DataFrame, results: DataFrame, races: DataFrame) ->
     stop_key = [*DRIVER_RACE, "stop"]
     stops = (
         pit_stops.where(F.col("milliseconds") > 0)
-        .dropna(subset=stop_key)
+        .where(present(*stop_key))
         .groupBy(*stop_key)
         .agg(F.min("milliseconds").alias("milliseconds"))
     )
     teams = (
-        results.where(F.col("constructor_id").isNotNull())
+        results.where(present("constructor_id"))
         .groupBy(*DRIVER_RACE)
         .agg(F.min("constructor_id").alias("constructor_id"))
     )
-    seasons = races.select("race_id", "race_year").dropna()
+    seasons = select_present(races, "race_id", "race_year")
     team_stops = stops.join(teams, DRIVER_RACE).join(seasons, "race_id")
     crews = median_within(team_stops, ["race_year", "constructor_id"], "milliseconds")
     crews = crews.withColumnsRenamed({"count": "stops", "least": "best_ms", "median": "median_ms"})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present, select_present
 from pitwall.functions.numbers import array_median
 from pitwall.functions.parsing import parse_lap_time
 from pitwall.operators.joins import join_groups
@@ -21,7 +22,7 @@ PERCENTILE_ACCURACY = 1000
 
 def timed_laps(lap_times: DataFrame) -> DataFrame:
     """One row per race, driver and lap that has a positive time; the smallest reading counts."""
-    readings = lap_times.where(F.col("milliseconds") > 0).dropna(subset=LAP_KEY)
+    readings = lap_times.where(F.col("milliseconds") > 0).where(present(*LAP_KEY))
     return readings.groupBy(*LAP_KEY).agg(F.min("milliseconds").alias("milliseconds"))
 
 
@@ -38,10 +39,10 @@ def lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
         .groupBy(*DRIVER_RACE)
         .agg(F.min("milliseconds").alias("milliseconds"))
     )
-    calendar = races.selectExpr("race_id", "circuit_id", "date AS record_date").dropna()
+    calendar = select_present(races, "race_id", "circuit_id", "date")
     daily_bests = (
         personal_bests.join(calendar, "race_id")
-        .groupBy("circuit_id", "record_date")
+        .groupBy("circuit_id", F.col("date").alias("record_date"))
         .agg(F.min(F.struct("milliseconds", "race_id", "driver_id")).alias("best"))
         .select("circuit_id", "record_date", "best.race_id", "best.driver_id", "best.milliseconds")
     )
@@ -82,7 +83,7 @@ def lap_percentiles(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("milliseconds", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
         lap_times.where(F.col("milliseconds") > 0)
-        .join(races.select("race_id", "circuit_id", "race_year").dropna(), "race_id")
+        .join(select_present(races, "race_id", "circuit_id", "race_year"), "race_id")
         .groupBy("circuit_id", "race_year")
         .agg(
             F.count("*").alias("laps"),

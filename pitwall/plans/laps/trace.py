@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present
 from pitwall.operators.sequences import Ordering, with_previous
+from pitwall.operators.skew import hot_key_test
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, timed_laps
 
-# An ordinary race has about 1,200 lap readings.
-CROWDED_RACE_READINGS = 5_000
-# Bounds the broadcast of crowded races. A race outside the largest N has under 1/N of all rows.
-MOST_CROWDED_RACES = 10_000
-CROWDED_CHUNK_MS = 250
+CROWDED_SPAN_MS = 250
 
 
 def lap_positions(lap_times: DataFrame) -> DataFrame:
     """One row per race, driver and lap that has a position; the smallest reading counts."""
-    readings = lap_times.dropna(subset=[*LAP_KEY, "position"])
+    readings = lap_times.where(present(*LAP_KEY, "position"))
     return readings.groupBy(*LAP_KEY).agg(F.min("position").alias("position"))
 
 
@@ -55,27 +53,22 @@ def elapsed_times(lap_times: DataFrame) -> DataFrame:
     )
 
 
-def race_trace(lap_times: DataFrame, crowded_from: int = CROWDED_RACE_READINGS) -> DataFrame:
+def race_trace(lap_times: DataFrame) -> DataFrame:
     """Each driver's gap to the leader and to the car ahead at the end of each lap.
 
     The field of an ordinary race is ordered in one piece. That of a crowded race is cut into
-    short spans of time, which separate tasks can order. This changes no result.
+    short spans of time, which separate tasks can order.
     """
-    crowded = (
-        lap_times.groupBy("race_id")
-        .count()
-        .where(F.col("count") >= crowded_from)
-        .orderBy(F.desc("count"), "race_id")
-        .limit(MOST_CROWDED_RACES)
-        .select("race_id", F.lit(True).alias("crowded"))
-    )
     elapsed = F.col("elapsed_ms")
-    span = F.when(F.col("crowded"), F.floor(elapsed / CROWDED_CHUNK_MS))
-    on_track = Ordering(keys=["race_id", "lap"], by=["elapsed_ms", "driver_id"], chunk=span)
-    crossings = elapsed_times(lap_times).join(F.broadcast(crowded), "race_id", "left")
-    return with_previous(crossings, on_track, ["elapsed_ms"]).select(
+    on_track = Ordering(
+        keys=["race_id", "lap"],
+        by=["elapsed_ms", "driver_id"],
+        large=hot_key_test(lap_times, "race_id"),
+        chunk=F.floor(elapsed / CROWDED_SPAN_MS),
+    )
+    return with_previous(elapsed_times(lap_times), on_track, elapsed).selectExpr(
         *LAP_KEY,
         "elapsed_ms",
-        (elapsed - F.col("first.elapsed_ms")).alias("gap_ms"),
-        (elapsed - F.col("previous.elapsed_ms")).alias("interval_ms"),
+        "elapsed_ms - first AS gap_ms",
+        "elapsed_ms - previous AS interval_ms",
     )

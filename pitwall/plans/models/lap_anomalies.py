@@ -1,9 +1,9 @@
 """Laps that are out of the ordinary, and why.
 
-A lap is expected to take the field's median time for that lap, scaled by the driver's own pace in
-the race. That absorbs the circuit, the fuel load, the standing start and any slowdown of the whole
+A lap is expected to take the field's time for that lap, scaled by the driver's own pace in the
+race. That absorbs the circuit, the fuel load, the standing start and any slowdown of the whole
 race. How far normal laps stray from this, and what a pit stop costs, is learnt per circuit. All
-estimates are medians, so the anomalies themselves do not bend them.
+estimates are quantiles, so the anomalies themselves do not bend them.
 """
 
 from __future__ import annotations
@@ -11,111 +11,127 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import join_groups
+from pitwall.functions.nulls import present
+from pitwall.operators.joins import join_groups, union_rows
 from pitwall.operators.quantiles import median_within
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY
 from pitwall.session import materialize_with
 
-TIMING_FAULTS = ("no_time", "conflicting_readings", "too_fast")
-INCIDENTS = ("time_lost",)
-
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
-# Fewer cars than this on a lap have no meaningful median.
-MIN_FIELD = 3
+# The field's time is its lower quartile, which holds even when most cars stop on the same lap.
+FIELD_QUANTILE = 0.25
+QUANTILE_ACCURACY = 200
+# Fewer readings than this say too little about a lap of the race, or about a driver's pace.
+MIN_READINGS = 5
 # Normal laps are taken to stray by at least this share of their time.
 MIN_NOISE = 0.002
 
 
-def classify_laps(
+def anomalies(
     lap_times: DataFrame,
     pit_stops: DataFrame,
     races: DataFrame,
     threshold: float = 6.0,
     shared_by: int = 5,
 ) -> DataFrame:
-    """Give every lap its ``expected_ms``, a ``score`` in standard deviations, and a ``reason``.
+    """The laps that need a look, with their ``score`` in standard deviations from the expected.
 
-    Beyond ``threshold`` a lap is ``too_fast``, or it has ``time_lost`` unless something explains
-    that: a ``pit_stop``; a ``likely_pit_stop``, in races whose stops were not recorded; or a
-    ``shared_slowdown`` of at least ``shared_by`` cars, as when one heat of a race is neutralised.
-    A lap may also have ``no_time`` or ``conflicting_readings``. All others are ``normal``.
+    A ``timing_fault`` has ``no_time``, is ``too_fast`` or has ``conflicting_readings``. An
+    ``incident`` is ``time_lost`` beyond ``threshold`` that nothing explains: not a recorded stop,
+    not the usual cost of a stop in a race whose stops went unrecorded, and not a slowdown of at
+    least ``shared_by`` cars at once, as when one heat of a race is neutralised.
     """
-    lost, on_track = F.col("lost_ms"), ~F.col("pit_stop")
+    lost, score = F.col("lost_ms"), F.col("score")
     laps, overall = materialize_with(
-        _with_expected_time(_laps(lap_times, pit_stops, races)),
+        _against_expectation(_laps(lap_times, pit_stops), _race_laps(lap_times, pit_stops, races)),
         pit_loss_ms=F.percentile_approx(F.when(F.col("pit_stop"), lost), 0.5),
     )
-
-    # Rounded to basis points and tenths of a second, these have few distinct values to count.
-    stray = F.round(F.abs(lost) / F.col("expected_ms") * 10_000)
-    measure = F.when(on_track, stray).otherwise(F.round(lost, -2))
-    medians = median_within(laps.withColumn("x", measure), ["circuit_id", "pit_stop"], "x")
-    noise = F.max(F.when(on_track, F.col("median"))) * MAD_TO_SIGMA / 10_000
-    circuits = medians.groupBy("circuit_id").agg(
-        F.greatest(noise, F.lit(MIN_NOISE)).alias("noise"),
-        F.max(F.when(~on_track, F.col("median"))).alias("pit_loss_ms"),
+    scored = join_groups(laps, _circuit_norms(laps), ["circuit_id"]).withColumn(
+        "score", lost / (F.col("noise") * F.col("expected_ms"))
     )
-    sigma = F.col("noise") * F.col("expected_ms")
-    scored = join_groups(laps, circuits, ["circuit_id"]).withColumn("score", lost / sigma)
-
-    slow = F.col("score") > threshold
-    slow_cars = scored.where(slow & on_track).groupBy("race_id", "lap").count()
-    pit_loss = F.coalesce("pit_loss_ms", F.lit(overall["pit_loss_ms"]))
-    like_a_stop = ~F.col("stops_recorded") & (F.abs(lost - pit_loss) <= pit_loss / 2)
-    reason = (
+
+    fault = (
         F.when(F.col("milliseconds").isNull(), "no_time")
-        .when(F.col("score") < -threshold, "too_fast")
+        .when(score < -threshold, "too_fast")
         .when(F.col("conflicting"), "conflicting_readings")
-        .when(F.col("pit_stop"), "pit_stop")
-        .when(slow & like_a_stop, "likely_pit_stop")
-        .when(slow & (F.col("count") >= shared_by), "shared_slowdown")
-        .when(slow, "time_lost")
-        .otherwise("normal")
     )
-    return join_groups(scored, slow_cars, ["race_id", "lap"]).select(
-        *LAP_KEY, "milliseconds", "expected_ms", "score", reason.alias("reason")
-    )
-
+    slow = (score > threshold) & ~F.col("pit_stop")
+    suspects = scored.where(fault.isNotNull() | slow)
+    slow_cars = suspects.groupBy("race_id", "lap").agg(F.count_if(slow).alias("slow_cars"))
 
-def anomalies(classified: DataFrame) -> DataFrame:
-    """The laps that need a look, with ``kind`` either ``timing_fault`` or ``incident``."""
-    reason = F.col("reason")
-    kind = F.when(reason.isin(*TIMING_FAULTS), "timing_fault").otherwise("incident")
-    return classified.where(reason.isin(*TIMING_FAULTS, *INCIDENTS)).withColumn("kind", kind)
+    pit_loss = F.coalesce("pit_loss_ms", F.lit(overall["pit_loss_ms"] or 0.0))
+    unrecorded_stop = ~F.col("stops_recorded") & (F.abs(lost - pit_loss) <= pit_loss / 2)
+    explained = unrecorded_stop | (F.col("slow_cars") >= shared_by)
+    return (
+        join_groups(suspects, slow_cars, ["race_id", "lap"])
+        .where(fault.isNotNull() | ~explained)
+        .select(
+            *LAP_KEY,
+            "milliseconds",
+            "expected_ms",
+            "score",
+            F.when(fault.isNull(), "incident").otherwise("timing_fault").alias("kind"),
+            F.coalesce(fault, F.lit("time_lost")).alias("reason"),
+        )
+    )
 
 
-def _laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
-    """One row per lap, with its best reading, whether it had a stop, and its race's facts."""
+def _laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """One row per lap, with its best reading and whether it included a stop."""
     time = F.when(F.col("milliseconds") > 0, F.col("milliseconds"))
-    readings = lap_times.dropna(subset=LAP_KEY).groupBy(*LAP_KEY)
-    laps = readings.agg(
-        F.min(time).alias("milliseconds"), (F.min(time) < F.max(time)).alias("conflicting")
+    events = union_rows(
+        [
+            lap_times.selectExpr(*LAP_KEY, "milliseconds", "false AS is_stop"),
+            pit_stops.selectExpr(*LAP_KEY, "true AS is_stop"),
+        ]
     )
-    stops = pit_stops.select(*LAP_KEY, F.lit(True).alias("pit_stop")).distinct()
-    recorded = pit_stops.select("race_id", F.lit(True).alias("stops_recorded")).distinct()
-    race_facts = races.select("race_id", "circuit_id").join(recorded, "race_id", "full")
+    laps = events.where(present(*LAP_KEY)).groupBy(*LAP_KEY)
+    return laps.agg(
+        F.min(time).alias("milliseconds"),
+        (F.min(time) < F.max(time)).alias("conflicting"),
+        F.max("is_stop").alias("pit_stop"),
+        F.min("is_stop").alias("only_a_stop"),
+    ).where("NOT only_a_stop")
+
+
+def _race_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
+    """One row per lap of each race, with the field's time and what is known of the race."""
+    field = F.percentile_approx("milliseconds", FIELD_QUANTILE, QUANTILE_ACCURACY)
+    recorded = pit_stops.selectExpr("race_id", "true AS stops_recorded").distinct()
     return (
-        laps.join(stops, LAP_KEY, "left")
-        .join(race_facts, "race_id", "left")
-        .fillna(False, ["pit_stop", "stops_recorded"])
+        lap_times.where(F.col("milliseconds") > 0)
+        .groupBy("race_id", "lap")
+        .agg(F.when(F.count("*") >= MIN_READINGS, field).alias("field_ms"))
+        .join(races.select("race_id", "circuit_id"), "race_id", "left")
+        .join(recorded, "race_id", "left")
+        .fillna(False, ["stops_recorded"])
     )
 
 
-def _with_expected_time(laps: DataFrame) -> DataFrame:
-    on_track = ~F.col("pit_stop")
-    field = (
-        median_within(laps.where(on_track), ["race_id", "lap"], "milliseconds")
-        .where(F.col("count") >= MIN_FIELD)
-        .selectExpr("race_id", "lap", "median AS field_ms")
-    )
-    relative = F.when(on_track, F.col("milliseconds") / F.col("field_ms"))
+def _against_expectation(laps: DataFrame, race_laps: DataFrame) -> DataFrame:
+    relative = F.when(~F.col("pit_stop"), F.col("milliseconds") / F.col("field_ms"))
     own_race = Window.partitionBy(*DRIVER_RACE)
-    enough_laps = F.count(relative).over(own_race) >= MIN_FIELD
+    enough_laps = F.count(relative).over(own_race) >= MIN_READINGS
     own_pace = F.when(enough_laps, F.percentile(relative, 0.5).over(own_race)).otherwise(1.0)
+    expected = F.greatest(F.lit(1.0), F.rint(F.col("field_ms") * own_pace))
     return (
-        join_groups(laps, field, ["race_id", "lap"])
-        .withColumn("expected_ms", F.col("field_ms") * own_pace)
+        join_groups(laps, race_laps, ["race_id", "lap"])
+        .withColumn("expected_ms", F.when(present("field_ms"), expected))
         .withColumn("lost_ms", F.col("milliseconds") - F.col("expected_ms"))
-        .drop("field_ms")
+        .drop("field_ms", "only_a_stop")
+    )
+
+
+def _circuit_norms(laps: DataFrame) -> DataFrame:
+    """Per circuit, the relative ``noise`` of laps without a stop and the cost of a stop."""
+    lost, stopped = F.col("lost_ms"), F.col("pit_stop")
+    # In basis points and whole milliseconds, these have few distinct values to count.
+    stray = F.rint(F.abs(lost) / F.col("expected_ms") * 10_000)
+    measures = laps.withColumn("measure", F.when(stopped, lost).otherwise(stray))
+    medians = median_within(measures, ["circuit_id", "pit_stop"], "measure")
+    noise = F.max(F.when(~stopped, F.col("median"))) * MAD_TO_SIGMA / 10_000
+    return medians.groupBy("circuit_id").agg(
+        F.greatest(noise, F.lit(MIN_NOISE)).alias("noise"),
+        F.max(F.when(stopped, F.col("median"))).alias("pit_loss_ms"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present
 from pitwall.operators.ridge import two_way_effects
 from pitwall.plans.models import driver_types, lap_anomalies, race_pace, top_ten
 from pitwall.plans.standings.results import distinct_results
@@ -35,8 +36,9 @@ def driver_and_team_effects(spark: SparkSession, data_dir: str, penalty: float =
     ``penalty`` pulls those with few finishes towards the mean, as if by that many average ones.
     """
     results = Archive(spark, data_dir).results
-    finishes = distinct_results(results, "driver_id", "constructor_id", "position").dropna()
-    effects = two_way_effects(finishes, "driver_id", "constructor_id", "position", penalty)
+    columns = ("driver_id", "constructor_id", "position")
+    finishes = distinct_results(results.where(present(*columns)), *columns)
+    effects = two_way_effects(finishes, *columns, penalty)
     return effects.select(
         F.when(F.col("factor") == "driver_id", "driver").otherwise("team").alias("kind"),
         F.col("level").alias("entity_id"),
@@ -56,5 +58,4 @@ def cluster_drivers(
 def detect_lap_anomalies(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
     """List timing faults, and slow laps that no pit stop or general slowdown explains."""
     archive = Archive(spark, data_dir)
-    laps = lap_anomalies.classify_laps(archive.lap_times, archive.pit_stops, archive.races, threshold)
-    return lap_anomalies.anomalies(laps)
+    return lap_anomalies.anomalies(archive.lap_times, archive.pit_stops, archive.races, threshold)

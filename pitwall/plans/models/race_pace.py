@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present
 from pitwall.operators.joins import join_groups
 from pitwall.operators.quantiles import median_within
 from pitwall.plans.laps.timing import DRIVER_RACE, driver_pace, timed_laps, with_best_qualifying_lap
@@ -58,7 +59,7 @@ def _qualifying_features(qualifying: DataFrame, races: DataFrame) -> DataFrame:
         .groupBy(*DRIVER_RACE)
         .agg(F.min(F.when(best > 0, best)).alias("best_ms"))
     )
-    fields = races.where(F.col("race_year").isNotNull()).join(
+    fields = races.where(present("race_year")).join(
         median_within(entries, ["race_id"], "best_ms"), "race_id", "left"
     )
     circuits = fields.groupBy("circuit_id").agg(F.avg("median").alias("circuit_ms"))

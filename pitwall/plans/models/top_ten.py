@@ -7,11 +7,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present
 from pitwall.functions.scoring import SCORING_PLACES, in_scoring_places
 from pitwall.plans.standings.results import distinct_results
 from pitwall.session import materialize_with
 
-RECENT_DAYS = 365
+# Track records are brought up to date once per period, from the periods that have ended.
+DAYS_PER_PERIOD = 91
+RECENT_PERIODS = 4
 # A record is pulled towards even odds as if by this many extra starts.
 PRIOR_STARTS = 4
 # The effect of the grid is linear between these places and flat beyond the last.
@@ -23,12 +26,13 @@ def predict(results: DataFrame, races: DataFrame, last_training_season: int) ->
     features = _grid_features()
     entries = (
         distinct_results(results, "race_id", "driver_id", "constructor_id", "grid", "position")
-        .join(races.where(F.col("race_year").isNotNull()), "race_id")
+        .join(races.where(present("race_year")), "race_id")
         .withColumn("label", F.coalesce(in_scoring_places(), F.lit(False)).cast("double"))
+        .withColumn("period", F.floor(F.unix_date("date") / DAYS_PER_PERIOD))
     )
     examples = entries
     for who in ("driver_id", "constructor_id"):
-        examples = examples.join(_track_record(entries, who), [who, "date"], "left")
+        examples = examples.join(_track_record(entries, who), [who, "period"], "left")
         features |= {n: F.coalesce(n, F.lit(0.0)) for n in (f"{who}_recent", f"{who}_career")}
 
     is_training = F.col("race_year") <= last_training_season
@@ -60,16 +64,16 @@ def _grid_features() -> dict[str, Column]:
 
 
 def _track_record(entries: DataFrame, who: str) -> DataFrame:
-    """Per driver or team and day, the log odds of a top ten over strictly earlier days.
+    """Per driver or team and period, the log odds of a top ten in earlier periods.
 
-    The entries are first added up per day, so the calendar bounds the window.
+    The entries are first added up per period, so the calendar bounds the window.
     """
-    daily = (
-        entries.dropna(subset=[who, "date"])
-        .groupBy(who, "date")
+    periods = (
+        entries.where(present(who, "period"))
+        .groupBy(who, "period")
         .agg(F.sum("label").alias("hits"), F.sum(1 - F.col("label")).alias("misses"))
     )
-    timeline = Window.partitionBy(who).orderBy(F.unix_date("date"))
+    timeline = Window.partitionBy(who).orderBy("period")
 
     def log_odds(since: int) -> Column:
         hits, misses = (
@@ -78,9 +82,9 @@ def _track_record(entries: DataFrame, who: str) -> DataFrame:
         )
         return F.log((hits + PRIOR_STARTS / 2) / (misses + PRIOR_STARTS / 2))
 
-    return daily.select(
+    return periods.select(
         who,
-        "date",
-        log_odds(-RECENT_DAYS).alias(f"{who}_recent"),
+        "period",
+        log_odds(-RECENT_PERIODS).alias(f"{who}_recent"),
         log_odds(Window.unboundedPreceding).alias(f"{who}_career"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
+from pitwall.functions.nulls import present
 from pitwall.functions.parsing import MISSING_TEXTS
 from pitwall.operators.joins import union_rows
 
@@ -45,15 +46,18 @@ def orphans(
 
 def key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says how often a key is null, repeated, or repeated with different values."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
-    keys = versions.groupBy(*key).agg(F.sum("rows").alias("rows"), F.count("*").alias("versions"))
-    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+    # Comparing a key's least and greatest row takes one shuffle; counting distinct rows takes two.
+    content = F.struct(*(name for name in rows.columns if name not in key))
+    keys = rows.groupBy(*key).agg(
+        F.count("*").alias("rows"), (F.min(content) != F.max(content)).alias("conflicting")
+    )
+    complete = present(*key)
     return keys.agg(
         _rows_where(F.lit(True)).alias("row_count"),
         _rows_where(~complete).alias("null_key_rows"),
         F.count_if(complete).alias("distinct_keys"),
         F.count_if(complete & (F.col("rows") > 1)).alias("repeated_keys"),
-        F.count_if(complete & (F.col("versions") > 1)).alias("conflicting_keys"),
+        F.count_if(complete & F.col("conflicting")).alias("conflicting_keys"),
     )
 
 

@@ -5,19 +5,15 @@ from __future__ import annotations
 import datetime
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.names import name_key
+from pitwall.functions.nulls import present, select_present
 from pitwall.operators.joins import join_groups, union_rows
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, timed_laps
 
 
-def has_lap_key() -> Column:
-    """Whether a reading says to which race, driver and lap it belongs."""
-    return F.col("race_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("lap").isNotNull()
-
-
 def one_reading_per_lap(lap_times: DataFrame) -> DataFrame:
     """The most credible reading of each lap, with its number of copies and different versions.
 
@@ -27,7 +23,7 @@ def one_reading_per_lap(lap_times: DataFrame) -> DataFrame:
     preference = [~F.coalesce(F.col("milliseconds") > 0, F.lit(False))]
     for name in ("milliseconds", "position", "time"):
         preference += [F.col(name).isNull(), F.col(name)]
-    versions = lap_times.where(has_lap_key()).groupBy(*LAP_KEY, *values).count()
+    versions = lap_times.where(present(*LAP_KEY)).groupBy(*LAP_KEY, *values).count()
     return (
         versions.groupBy(*LAP_KEY)
         .agg(
@@ -68,9 +64,9 @@ def reconcile(lap_times: DataFrame, results: DataFrame) -> DataFrame:
     timed = timed_laps(lap_times).groupBy(*DRIVER_RACE).agg(
         F.count("*").alias("timed_laps"), F.sum("milliseconds").alias("timed_ms")
     )
-    timed_races = lap_times.where(has_lap_key() & (F.col("milliseconds") > 0)).select("race_id")
+    timed_races = lap_times.where(present(*LAP_KEY) & (F.col("milliseconds") > 0)).select("race_id")
     official = (
-        results.where(F.col("driver_id").isNotNull())
+        results.where(present("driver_id"))
         .groupBy(*DRIVER_RACE)
         .agg(
             F.min("result_id").alias("result_id"),
@@ -91,7 +87,7 @@ def reconcile(lap_times: DataFrame, results: DataFrame) -> DataFrame:
 
 def namesakes(drivers: DataFrame) -> DataFrame:
     """Drivers whose name equals another's, apart from Unicode form, case and spacing."""
-    named = drivers.select("driver_id", "full_name").dropna().distinct()
+    named = select_present(drivers, "driver_id", "full_name").distinct()
     spellings = (
         named.groupBy("full_name")
         .agg(F.min("driver_id").alias("first_id"), F.count("*").alias("exact_matches"))

@@ -11,7 +11,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present
 from pitwall.operators.joins import union_rows
+from pitwall.plans.laps.timing import LAP_KEY
 from pitwall.plans.quality import audits, consistency, schemas, validation
 from pitwall.plans.quality.validation import CheckedLoad
 from pitwall.session import run_each
@@ -107,7 +109,7 @@ def deduplicate_lap_times(
     """Store one reading per race, driver and lap, and quarantine readings that lack that key."""
     lap_times = Archive(spark, data_dir).lap_times
     layer = (warehouse or Warehouse.scratch(spark)).processed
-    keyless = lap_times.where(~consistency.has_lap_key()).withColumn("reason", F.lit("missing_key"))
+    keyless = lap_times.where(~present(*LAP_KEY)).withColumn("reason", F.lit("missing_key"))
     write_parquet(keyless, layer.path("quarantine/lap_times"))
     return write_parquet(consistency.one_reading_per_lap(lap_times), layer.path("clean_lap_times"))
 

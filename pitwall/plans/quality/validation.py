@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.json_text import elements, is_missing, is_object, member, typed_value
+from pitwall.functions.nulls import present
 from pitwall.functions.parsing import matches, missing_as_null, parse_integer
 from pitwall.sources.datasets import LAP_TIMES, RESULTS, Dataset
 from pitwall.sources.raw_text import files_of, json_lines, lines, with_json
@@ -61,7 +62,7 @@ def check_result_lines(raw_files: DataFrame) -> DataFrame:
     )
     status = (
         F.when(~is_object(record), "malformed")
-        .when(_any_null("result_id", "race_id", "driver_id", "constructor_id"), "bad_id")
+        .when(~present("result_id", "race_id", "driver_id", "constructor_id"), "bad_id")
         .when(reduce(or_, unreadable), "bad_value")
         .otherwise(OK)
     )
@@ -79,7 +80,7 @@ def check_lap_lines(raw_files: DataFrame) -> DataFrame:
     status = (
         F.when(F.size("fields") != len(values), "field_count")
         .when(reduce(or_, unreadable), "bad_number")
-        .when(_any_null("race_id", "driver_id", "lap"), "missing_key")
+        .when(~present("race_id", "driver_id", "lap"), "missing_key")
         .otherwise(OK)
     )
     return _judged(split.withColumns(values), "line_no", status, LAP_TIMES)
@@ -119,7 +120,7 @@ def check_documents(raw_files: DataFrame, dataset: Dataset) -> DataFrame:
         }
     )
     status = F.coalesce(
-        "file_fault", F.when(_any_null("race_id", "driver_id"), "bad_id").otherwise(OK)
+        "file_fault", F.when(~present("race_id", "driver_id"), "bad_id").otherwise(OK)
     )
     return _judged(typed, "record_no", status, dataset, always=("race_id", "driver_id"))
 
@@ -131,10 +132,6 @@ def _typed_members(record: Column, dataset: Dataset) -> Mapping[str, Column]:
     }
 
 
-def _any_null(*names: str) -> Column:
-    return reduce(or_, (F.col(name).isNull() for name in names))
-
-
 def _judged(
     typed: DataFrame, number: str, status: Column, dataset: Dataset, always: Sequence[str] = ()
 ) -> DataFrame:

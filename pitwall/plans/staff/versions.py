@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present
 from pitwall.operators.joins import union_rows
-from pitwall.operators.merge import latest_per_key, upsert
+from pitwall.operators.merge import latest_per_key, merge_into
 from pitwall.plans.staff.feed import EMPLOYEE, with_dates
 from pitwall.sources.partitioning import Partitioning, groups_for
 from pitwall.sources.versioned import VersionedTable
@@ -25,13 +26,13 @@ def store_current(table: VersionedTable, employees: DataFrame) -> None:
 
 def merge_feed(table: VersionedTable, feed: DataFrame) -> None:
     """Merge feed rows by id. Unlike a load by the mark, this also takes in late changes."""
-    upsert(table, _feed_versions(feed), ["id"], VERSION_ORDER)
+    merge_into(table, _feed_versions(feed), ["id"], VERSION_ORDER)
 
 
 def history(employees: DataFrame, feed: DataFrame) -> DataFrame:
     """The periods in which each employee's department and salary stayed the same."""
     versions = union_rows([_identified(employees), _feed_versions(feed)])
-    dated = versions.where(F.col("last_updated").isNotNull())
+    dated = versions.where(present("last_updated"))
     daily = latest_per_key(dated, ["id", "last_updated"], VERSION_ORDER)
 
     # An id has one row per day here, so the calendar bounds this window.
@@ -53,7 +54,7 @@ def history(employees: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _identified(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("id").isNotNull())
+    return rows.where(present("id"))
 
 
 def _feed_versions(feed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present, select_present
 from pitwall.functions.scoring import points_scored, wins
 from pitwall.operators.ranking import rank_overall, rank_within
 from pitwall.plans.standings.results import distinct_results
@@ -41,16 +42,16 @@ def leaderboard(wide: DataFrame, season: int | None = None) -> DataFrame:
 def all_time_ranking(results: DataFrame) -> DataFrame:
     """All driver ids in one table, by career points and then wins."""
     entries = distinct_results(results, "driver_id", "position", "points")
-    careers = totals(entries.where(F.col("driver_id").isNotNull()), ["driver_id"])
+    careers = totals(entries.where(present("driver_id")), ["driver_id"])
     return rank_overall(careers, POINTS_THEN_WINS)
 
 
 def progression(results: DataFrame, races: DataFrame) -> DataFrame:
     """The drivers' table after each round of each season, carrying absent drivers forward."""
     entries = distinct_results(results, "race_id", "driver_id", "position", "points")
-    calendar = races.select("race_id", "race_year", "round").dropna()
+    calendar = select_present(races, "race_id", "race_year", "round")
     appearances = (
-        entries.where(F.col("driver_id").isNotNull())
+        entries.where(present("driver_id"))
         .join(calendar, "race_id")
         .groupBy("race_year", "round", "driver_id")
         .agg(points_scored().alias("points"), wins().alias("round_wins"))

@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present, select_present
 from pitwall.operators.graph import pagerank
-from pitwall.operators.joins import join_groups, union_rows
+from pitwall.operators.joins import union_rows
+from pitwall.operators.skew import hot_key_test
 from pitwall.session import materialize, new_work_folder
 from pitwall.sources.writers import write_parquet
 
 LINE_UP = ["race_id", "constructor_id"]
+LINE_UP_BLOCKS = 32
 
 INITIAL_RATING = 1500.0
 # A lead of this many rating points means odds of ten to one.
@@ -21,25 +24,22 @@ RATING_SCALE = 400.0
 SEASON_STEP = 200.0
 
 
-def duels(results: DataFrame, drivers_per_block: int = 256) -> DataFrame:
+def duels(results: DataFrame) -> DataFrame:
     """Every duel, with ``driver_a`` the smaller id and ``margin`` positive if that driver won.
 
     A line-up is normally two cars, so there are fewer duels than results. Should one be very
     large, it is cut into blocks of drivers that different tasks work on.
     """
-    entries = (
-        results.dropna(subset=[*LINE_UP, "driver_id", "position_order"])
-        .groupBy(*LINE_UP, "driver_id")
-        .agg(F.min("position_order").cast("bigint").alias("place"))
+    placed = results.where(present(*LINE_UP, "driver_id", "position_order"))
+    entries = placed.groupBy(*LINE_UP, "driver_id").agg(
+        F.min("position_order").cast("bigint").alias("place")
     )
-    large = (
-        entries.groupBy(*LINE_UP)
-        .agg(F.ceil(F.count("place") / drivers_per_block).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    entries = join_groups(entries, large, LINE_UP).fillna({"blocks": 1})
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own_block = F.pmod(F.xxhash64("driver_id"), F.col("blocks"))
+    large = hot_key_test(placed, f"xxhash64({', '.join(LINE_UP)})", cost_per_row=LINE_UP_BLOCKS)
+    every_block = own_block = F.lit(0)
+    if large is not None:
+        blocks = F.when(large, LINE_UP_BLOCKS).otherwise(1)
+        every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+        own_block = F.pmod(F.hash("driver_id"), blocks)
     a, b = (
         entries.select(*LINE_UP, block, "driver_id", "place").toDF(
             *LINE_UP, "block", f"driver_{side}", f"place_{side}"
@@ -83,7 +83,7 @@ def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
     Seasons depend on each other and are taken in turn. The pairs' records are stored in a folder
     per season first, so that each step reads only its own.
     """
-    dated = duels(results).join(races.select("race_id", "race_year").dropna(), "race_id")
+    dated = duels(results).join(select_present(races, "race_id", "race_year"), "race_id")
     records = write_parquet(
         head_to_head(dated, ["race_year"]), new_work_folder(results.sparkSession), ["race_year"]
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import select_present
 from pitwall.operators.graph import connected_components
 from pitwall.operators.joins import join_groups
 from pitwall.plans.teammates.duels import LINE_UP
@@ -12,15 +13,14 @@ from pitwall.plans.teammates.duels import LINE_UP
 
 def comparable_groups(results: DataFrame) -> DataFrame:
     """Each driver's group, named by its smallest id, and number of direct teammates."""
-    seats = results.select(*LINE_UP, "driver_id").dropna().distinct()
+    seats = select_present(results, *LINE_UP, "driver_id").distinct()
     # Linking everyone to one member connects a line-up just as well as linking all its pairs.
     anchors = seats.groupBy(*LINE_UP).agg(F.min("driver_id").alias("target"))
     links = join_groups(seats, anchors, LINE_UP).selectExpr("driver_id AS source", "target")
     components = connected_components(links).withColumnRenamed("node", "driver_id")
 
     drivers = (
-        results.select("driver_id")
-        .dropna()
+        select_present(results, "driver_id")
         .distinct()
         .join(components, "driver_id", "left")
         .withColumn("component", F.coalesce("component", "driver_id"))

@@ -27,7 +27,6 @@ from pyspark.sql.types import StructType
 
 from pitwall.sources.files import Folder
 from pitwall.sources.partitioning import Partitioning
-from pitwall.sources.writers import partitioned_writer
 
 # The folder name that Spark gives to a null partition value.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -98,13 +97,13 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.location)
         return reader.parquet(*paths).select(*schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which ``rows`` belong. The table's layout bounds their number."""
+    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong in which partition. The layout bounds the number of those."""
         partitioning = self.version.partitioning
         if partitioning is None:
-            return [_WHOLE_TABLE]
-        values = rows.select(partitioning.value).distinct().collect()
-        return [f"{partitioning.name}={_NULL_VALUE if v is None else v}" for (v,) in values]
+            return {_WHOLE_TABLE: rows.count()}
+        sizes = rows.groupBy(partitioning.value).count().collect()
+        return {f"{partitioning.name}={_NULL_VALUE if v is None else v}": n for v, n in sizes}
 
     def create_if_missing(self, schema: StructType, partitioning: Partitioning) -> None:
         """Start the table without rows, unless it exists."""
@@ -118,22 +117,33 @@ class VersionedTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make ``rows`` the whole table. They may be read from the table itself."""
-        self._write(rows, partitioning, kept={}, notes=dict(notes or {}))
+        schema = rows.schema.toNullable().jsonValue()
+        self._write(_placed(rows, partitioning), schema, partitioning, {}, dict(notes or {}))
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[str], notes: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str],
+        notes: Mapping[str, Any] | None = None,
+        carried_over: DataFrame | None = None,
     ) -> None:
         """Make ``rows`` the content of the given partitions, leaving the files of all others.
 
-        A listed partition for which there are no rows becomes empty. ``notes`` are added to the
-        earlier ones.
+        A listed partition for which there are no rows becomes empty, and one that does not exist
+        yet need not be listed. ``notes`` are added to the earlier ones. ``carried_over`` are more
+        rows to write, which come straight from ``read`` and so need no regrouping.
         """
         version = self.version
         replaced = set(partitions)
         kept = {name: folder for name, folder in version.partitions.items() if name not in replaced}
-        columns = [F.col(c.name).cast(c.dataType) for c in StructType.fromJson(version.schema)]
+        schema = StructType.fromJson(version.schema)
+        if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
+            raise ValueError(f"{self.location} holds {schema.simpleString()}, not {rows.dtypes}")
+        placed = _placed(rows, version.partitioning)
+        if carried_over is not None:
+            placed = _placed(carried_over, version.partitioning, regroup=False).unionByName(placed)
         notes = {**version.notes, **(notes or {})}
-        self._write(rows.select(*columns), version.partitioning, kept, notes)
+        self._write(placed, version.schema, version.partitioning, kept, notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire.
@@ -151,7 +161,8 @@ class VersionedTable:
 
     def _write(
         self,
-        rows: DataFrame,
+        placed: DataFrame,
+        schema: dict[str, Any],
         partitioning: Partitioning | None,
         kept: dict[str, str],
         notes: dict[str, Any],
@@ -160,16 +171,14 @@ class VersionedTable:
         folder = f"table_version={number}-{uuid.uuid4().hex[:8]}"
         path = f"{self.location}/{folder}"
         if partitioning is None:
-            rows.write.parquet(path)
+            placed.write.parquet(path)
             written = [_WHOLE_TABLE]
         else:
-            placed = rows.withColumn(partitioning.name, partitioning.value)
-            partitioned_writer(placed, [partitioning.name]).parquet(path)
+            placed.write.partitionBy(partitioning.name).parquet(path)
             written = [name for name in Folder(self.spark, path).names() if "=" in name]
         if strays := sorted(kept.keys() & set(written)):
             raise ValueError(f"Rows belong to partitions that are not being replaced: {strays}")
         partitions = {**kept, **dict.fromkeys(written, folder)}
-        schema = rows.schema.toNullable().jsonValue()
         self._record(Version(number, folder, partitions, schema, partitioning, notes))
 
     def _record(self, version: Version) -> None:
@@ -185,3 +194,11 @@ class VersionedTable:
                 layout = record.pop("partitioning")
                 self._latest = Version(partitioning=layout and Partitioning(**layout), **record)
         return self._latest
+
+
+def _placed(rows: DataFrame, partitioning: Partitioning | None, regroup: bool = True) -> DataFrame:
+    """The rows with their partition, grouped so that each gets few files but may use many tasks."""
+    if partitioning is None:
+        return rows
+    placed = rows.withColumn(partitioning.name, partitioning.value)
+    return placed.hint("rebalance", partitioning.name) if regroup else placed

@@ -19,7 +19,7 @@ EXACT_CSV = {
 }
 
 
-def partitioned_writer(
+def _partitioned_writer(
     rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
 ) -> DataFrameWriter:
     """A writer with one folder per value of ``partition_by``.
@@ -37,14 +37,14 @@ def write_parquet(
 ) -> DataFrame:
     """Replace a Parquet folder and return the rows as stored."""
     _refuse_to_overwrite_input(rows, path)
-    writer = partitioned_writer(rows, partition_by, rebalance)
+    writer = _partitioned_writer(rows, partition_by, rebalance)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def quarantine(rejected: DataFrame, path: str, reason: str | Column) -> None:
     """Set rejected rows aside by ``file_date``. A delivery that is loaded again replaces its own."""
-    writer = partitioned_writer(rejected.withColumn("reason", F.lit(reason)), ["file_date"])
+    writer = _partitioned_writer(rejected.withColumn("reason", F.lit(reason)), ["file_date"])
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pitwall.functions.nulls import present
 from pitwall.functions.parsing import as_utc_instant
-from pitwall.operators.merge import overlay, replace_keys
+from pitwall.operators.merge import merge_into, overlay
 from pitwall.plans.corrections.results import RESULT_IDS_PER_RUN, VERSION_ORDER
 from pitwall.plans.standings.results import MasterData, wide_results
 from pitwall.plans.standings.seasons import DRIVER_KEYS, rank_by_season, totals
@@ -34,7 +35,7 @@ def driver_standings(
     table.create_if_missing(ranked.schema, Partitioning.by_column("race_year"))
 
     def rank_again(changes: DataFrame) -> None:
-        if seasons := table.partitions_of(changes):
+        if seasons := table.partition_sizes(changes):
             current = overlay(table.read(seasons).drop("rank"), changes, DRIVER_KEYS)
             table.replace_partitions(rank_by_season(current), seasons)
 
@@ -73,7 +74,7 @@ def correction_sessions(
     issued = F.col("issued")
     slots = (
         updates.withColumn("issued", as_utc_instant(F.col("issued_at")))
-        .dropna(subset=["race_id", "issued"])
+        .where(present("race_id", "issued"))
         .withColumn("slot", F.floor(F.unix_seconds(issued) / (gap_minutes * 60)))
         .groupBy("race_id", "slot", "result_id")
         .agg(
@@ -87,7 +88,7 @@ def correction_sessions(
     sessions.create_if_missing(_sessions(activity.read([]), gap_minutes).schema, layout)
 
     def rebuild(changes: DataFrame) -> None:
-        if touched := replace_keys(activity, changes, ["race_id", "slot", "result_id"]):
+        if touched := merge_into(activity, changes, ["race_id", "slot", "result_id"]):
             sessions.replace_partitions(_sessions(activity.read(touched), gap_minutes), touched)
 
     return on_changes(slots, rebuild)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pitwall.operators.merge import replace_keys
+from pitwall.operators.merge import merge_into
 from pitwall.session import checkpoint
 from pitwall.sources.partitioning import Partitioning
 from pitwall.sources.versioned import VersionedTable
@@ -36,4 +36,4 @@ def keep_current(
 ) -> DataStreamWriter:
     """Mirror a streaming aggregate in a table, rewriting only the partitions that change."""
     table.create_if_missing(aggregates.schema, partitioning)
-    return on_changes(aggregates, lambda changes: replace_keys(table, changes, keys))
+    return on_changes(aggregates, lambda changes: merge_into(table, changes, keys))

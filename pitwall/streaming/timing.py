@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pitwall.functions.nulls import present, select_present
 from pitwall.functions.parsing import combine_date_time
 from pitwall.operators.audit import with_ingestion_date
+from pitwall.operators.joins import union_rows
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY
 from pitwall.sources.catalog import Layer, register_files
 from pitwall.sources.datasets import FileFormat
@@ -16,9 +18,7 @@ from pitwall.sources.versioned import VersionedTable
 from pitwall.streaming.sinks import append_to, keep_current
 
 STREAMED_LAPS = "streamed_lap_times"
-PIT_LAPS_SCHEMA = (
-    "race_id bigint, driver_id bigint, lap int, stop int, stop_ms int, lap_ms int, net_lap_ms int"
-)
+LAPS_PER_STATE_ROW = 32
 
 
 def ingest_lap_times(laps: DataFrame, processed: Layer, data_source: str) -> DataStreamWriter:
@@ -56,9 +56,9 @@ def pit_lane_traffic(
     """Keep the number and length of each race's stops per window of the time of day."""
     duration = F.when(F.col("milliseconds") > 0, F.col("milliseconds"))
     traffic = (
-        stops.join(races.select("race_id", "date").dropna(), "race_id")
+        stops.join(select_present(races, "race_id", "date"), "race_id")
         .withColumn("entered", combine_date_time(F.col("date"), F.col("time")))
-        .where(F.col("entered").isNotNull())
+        .where(present("entered"))
         .dropDuplicates(stops.columns)
         .groupBy("race_id", F.window("entered", f"{minutes} minutes"))
         .agg(
@@ -72,16 +72,35 @@ def pit_lane_traffic(
     return keep_current(traffic, table, ["race_id", "window_start"], layout)
 
 
-def pit_laps(stops: DataFrame, laps: DataFrame, location: str) -> DataStreamWriter:
-    """Append each stop with the time of its lap, as soon as both have arrived.
+def pit_laps(
+    stops: DataFrame, laps: DataFrame, table: VersionedTable, groups: int
+) -> DataStreamWriter:
+    """Keep each stop beside the time of its lap, from the moment both have arrived.
 
-    Copies are dropped before the join, where they would otherwise multiply.
+    A stream-stream join would hold several state entries for every lap ever seen, and multiply
+    copies. Here the two streams meet in one aggregate instead, which holds the distinct readings
+    of a stretch of a driver's race as a single entry and drops copies before the shuffle.
     """
-    stop_times = _timed(stops).selectExpr(*LAP_KEY, "stop", "milliseconds AS stop_ms")
-    lap_times = _timed(laps).selectExpr(*LAP_KEY, "milliseconds AS lap_ms")
-    paired = stop_times.dropDuplicates().join(lap_times.dropDuplicates(), LAP_KEY)
-    return append_to(paired.withColumn("net_lap_ms", F.col("lap_ms") - F.col("stop_ms")), location)
+    stretch = [*DRIVER_RACE, "stretch"]
+    readings = union_rows(
+        [
+            _timed(stops).selectExpr(*LAP_KEY, "struct(lap, stop, milliseconds AS stop_ms) AS stop"),
+            _timed(laps).selectExpr(*LAP_KEY, "struct(lap, milliseconds) AS reading"),
+        ]
+    )
+    known = (
+        readings.withColumn("stretch", F.floor(F.col("lap") / LAPS_PER_STATE_ROW))
+        .groupBy(*stretch)
+        .agg(F.collect_set("stop").alias("stops"), F.collect_set("reading").alias("readings"))
+    )
+    of_stop_lap = F.filter("readings", lambda reading: reading.lap == F.col("lap"))
+    paired = (
+        known.select(*DRIVER_RACE, "readings", F.inline("stops"))
+        .withColumn("lap_ms", F.explode(of_stop_lap.milliseconds))
+        .selectExpr(*LAP_KEY, "stop", "stop_ms", "lap_ms", "lap_ms - stop_ms AS net_lap_ms")
+    )
+    return keep_current(paired, table, LAP_KEY, Partitioning.by_id_groups("race_id", groups))
 
 
 def _timed(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("milliseconds") > 0).dropna(subset=LAP_KEY)
+    return readings.where(F.col("milliseconds") > 0).where(present(*LAP_KEY))
