@@ -63,11 +63,16 @@ def is_missing(value: Column) -> Column:
     return F.coalesce(value.try_cast("string") == "\\N", F.lit(True))
 
 
+def json_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
 def typed_value(value: Column, sql_type: str) -> Column:
-    """The value as ``sql_type``, or null if it is of another kind. Numbers may be quoted."""
+    """The value as ``sql_type``, or null if it does not fit. Numbers may be quoted."""
     text = value.try_cast("string")
     if sql_type == "string":
-        return F.when(F.schema_of_variant(value) == "STRING", text)
+        return text
     if sql_type in ("float", "double"):
         return parse_fraction(text, sql_type)
     # 7.0 prints as 7, so only its type shows that it was not written as an integer.

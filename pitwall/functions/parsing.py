@@ -74,5 +74,4 @@ def combine_date_time(date: Column, time: Column) -> Column:
 
 def as_utc_instant(wall_clock: Column) -> Column:
     """Read a timestamp without a zone as UTC, where a cast would use the session's zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
+    return F.concat(wall_clock.cast("string"), F.lit("Z")).try_cast("timestamp")

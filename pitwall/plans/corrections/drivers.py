@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.json_text import is_object, member, typed_value
+from pitwall.functions.json_text import is_object, json_string, member, typed_value
 from pitwall.functions.names import full_name
 from pitwall.operators.merge import merge_into
 from pitwall.session import checkpoint
@@ -41,7 +41,7 @@ def _parse(raw_files: DataFrame) -> DataFrame:
     record = F.col("record")
 
     def text_at(path: str) -> Column:
-        return typed_value(member(record, path), "string")
+        return json_string(member(record, path))
 
     given_id = member(record, "driverId")
     driver_id = F.when(~given_id.try_cast("string").startswith("-"), typed_value(given_id, "bigint"))

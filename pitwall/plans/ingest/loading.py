@@ -102,18 +102,22 @@ def resume_delivery(
     there is no moment at which a stop could lose or double them. The report is that of
     ``ingest_delivery``, with the attempt that wrote each table.
     """
-    tables = {d.name: VersionedTable(spark, processed.path(d.name)) for d in datasets}
-    unfinished = {
-        d.name for d in datasets if tables[d.name].notes.get("loaded_from") != delivery.path(d)
+    notes = {d.name: VersionedTable(spark, processed.path(d.name)).notes for d in datasets}
+    finished = {
+        d.name: notes[d.name]["attempt"]
+        for d in datasets
+        if notes[d.name].get("loaded_from") == delivery.path(d)
     }
-    attempt = _begin_attempt(spark, delivery, processed, unfinished) if unfinished else 0
+    attempt = max(finished.values(), default=0)
+    if len(finished) < len(datasets):
+        attempt = _begin_attempt(spark, delivery, processed, after=attempt)
 
     def finish(dataset: Dataset) -> DataFrame:
-        if dataset.name in unfinished:
-            stored = ingest_dataset(spark, delivery, processed, dataset, attempt=attempt)
-        else:
+        if dataset.name in finished:
             stored = attach_table(spark, processed, dataset.name)
-        written_by = F.lit(tables[dataset.name].notes["attempt"]).alias("attempt")
+        else:
+            stored = ingest_dataset(spark, delivery, processed, dataset, attempt=attempt)
+        written_by = F.lit(finished.get(dataset.name, attempt)).alias("attempt")
         return _report(dataset, stored).select("table_name", written_by, "status", "row_count")
 
     return union_rows(run_each(spark, finish, datasets, at_once))
@@ -126,13 +130,11 @@ def read_race(spark: SparkSession, processed: Layer, race_id: int) -> DataFrame:
     return results.read(results.partition_sizes(wanted)).where(F.col("race_id") == race_id)
 
 
-def _begin_attempt(
-    spark: SparkSession, delivery: Delivery, processed: Layer, unfinished: set[str]
-) -> int:
-    """Record that another attempt at the delivery starts, and return its number."""
+def _begin_attempt(spark: SparkSession, delivery: Delivery, processed: Layer, after: int) -> int:
+    """Number a new attempt at the delivery and record it, in case it finishes no table."""
     attempts = Folder(spark, processed.path(f"_attempts/{delivery.file_date or 'undated'}"))
-    number = 1 + sum(name.isdigit() for name in attempts.names())
-    attempts.add_text(str(number), "\n".join(sorted(unfinished)))
+    number = 1 + max([after, *(int(name) for name in attempts.names() if name.isdigit())])
+    attempts.add_text(str(number), datetime.datetime.now(datetime.UTC).isoformat())
     return number
 
 

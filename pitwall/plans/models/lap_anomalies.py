@@ -19,8 +19,6 @@ from pitwall.session import materialize_with
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
-# The field's time is its lower quartile, which holds even when most cars stop on the same lap.
-FIELD_QUANTILE = 0.25
 QUANTILE_ACCURACY = 200
 # Fewer readings than this say too little about a lap of the race, or about a driver's pace.
 MIN_READINGS = 5
@@ -47,9 +45,8 @@ def anomalies(
         _against_expectation(_laps(lap_times, pit_stops), _race_laps(lap_times, pit_stops, races)),
         pit_loss_ms=F.percentile_approx(F.when(F.col("pit_stop"), lost), 0.5),
     )
-    scored = join_groups(laps, _circuit_norms(laps), ["circuit_id"]).withColumn(
-        "score", lost / (F.col("noise") * F.col("expected_ms"))
-    )
+    sigma = F.hypot(F.col("noise") * F.col("expected_ms"), "field_error_ms")
+    scored = join_groups(laps, _circuit_norms(laps), ["circuit_id"]).withColumn("score", lost / sigma)
 
     fault = (
         F.when(F.col("milliseconds").isNull(), "no_time")
@@ -96,13 +93,21 @@ def _laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 
 def _race_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
-    """One row per lap of each race, with the field's time and what is known of the race."""
-    field = F.percentile_approx("milliseconds", FIELD_QUANTILE, QUANTILE_ACCURACY)
+    """One row per lap of each race, with the field's time and what is known of the race.
+
+    The field's time is its lower quartile, which holds even when most cars stop on the same lap.
+    Its standard error grows when the field is spread out or few cars are left.
+    """
+    quartiles = F.percentile_approx("milliseconds", [0.25, 0.75], QUANTILE_ACCURACY)
+    error = F.rint((quartiles[1] - quartiles[0]) / F.sqrt(F.count("*")))
     recorded = pit_stops.selectExpr("race_id", "true AS stops_recorded").distinct()
     return (
         lap_times.where(F.col("milliseconds") > 0)
         .groupBy("race_id", "lap")
-        .agg(F.when(F.count("*") >= MIN_READINGS, field).alias("field_ms"))
+        .agg(
+            F.when(F.count("*") >= MIN_READINGS, quartiles[0]).alias("field_ms"),
+            error.alias("field_error_ms"),
+        )
         .join(races.select("race_id", "circuit_id"), "race_id", "left")
         .join(recorded, "race_id", "left")
         .fillna(False, ["stops_recorded"])

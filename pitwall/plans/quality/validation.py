@@ -142,4 +142,5 @@ def _judged(
     )
     text = F.when(~accepted, F.col("text")).alias("text")
     judged = typed.withColumn("status", status)
-    return judged.select("file_id", "file_date", number, "status", *values, text)
+    records = judged.select("file_id", "file_date", number, "status", *values, text)
+    return records.withColumns(dataset.derive())

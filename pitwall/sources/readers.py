@@ -52,5 +52,11 @@ def read_csv_inferred(spark: SparkSession, path: str, **options: str) -> DataFra
     ``options`` go to Spark's reader; day-first dates need ``dateFormat="dd/MM/yyyy"``. Only full
     ISO timestamps are inferred as such, since Spark would otherwise date a clock time today.
     """
-    defaults = {"inferSchema": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]"}
-    return spark.read.options(**{**CSV_WITH_HEADER.options, **defaults, **options}).csv(path)
+    defaults = {
+        **CSV_WITH_HEADER.options,
+        "inferSchema": "true",
+        # Spark names an unnamed column itself, after which the header would fail the check.
+        "enforceSchema": "true",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]",
+    }
+    return spark.read.options(**{**defaults, **options}).csv(path)

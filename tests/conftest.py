@@ -39,6 +39,12 @@ def messy_dir(tmp_path_factory) -> str:
     return write_messy_archive(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def data_dir(request) -> str:
+    """Each of the two archives in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def archive_of(tmp_path):
     """Writes an archive with the given tables and returns its folder."""

@@ -69,6 +69,11 @@ def write_archive(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def archived(data_dir: str, table: str) -> list[dict]:
+    """The rows of one of an archive's tables."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Rows as dicts, from a line of column names and tuples of values."""
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
