@@ -7,8 +7,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present
+from pitwall.operators.joins import join_groups, union_rows
 from pitwall.session import materialize, materialize_with
 
+STEPS_PER_JOB = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of undirected ``source``, ``target`` edges a ``component`` label.
@@ -28,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(merges)
         for end in ("source", "target"):
             renamed = merges.withColumnRenamed("node", end)
-            edges = edges.join(renamed, end).drop(end).withColumnRenamed("component", end)
+            edges = join_groups(edges, renamed, [end]).drop(end).withColumnRenamed("component", end)
         edges, remaining = _simplified(edges)
 
     labels = edges.toDF("node", "component")
@@ -43,27 +47,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``. Scores start equal and always
     sum to 1: whatever is not passed along an edge is spread evenly over all nodes.
+
+    A score is kept in two parts: what the node received along edges, and the even share. The
+    latter is held once, by an extra node whose id is null. A step is then just a join and a sum,
+    with no total to wait for, and several steps can share one job and one shuffle of the edges.
     """
-    nodes, measured = materialize_with(nodes, size=F.count("*"))
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    nodes, measured = materialize_with(nodes.join(outgoing, "node", "left"), size=F.count("*"))
     size = max(measured["size"], 1)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = damping * F.col("weight") / F.col("outgoing")
-    links = materialize(
-        edges.join(outgoing, "source").select(
-            F.col("source").alias("node"), "target", share.alias("share")
-        )
-    )
 
-    # A node's score is what it received along edges plus the even share that all nodes get.
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    score = F.lit(1 / size)
-    for _ in range(iterations):
-        passed_on = links.join(received, "node", "left").groupBy(F.col("target").alias("node"))
-        received, measured = materialize_with(
-            passed_on.agg(F.sum(score * F.col("share")).alias("received")), total=F.sum("received")
-        )
-        score = F.coalesce("received", F.lit(0.0)) + (1 - (measured["total"] or 0.0)) / size
-    return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
+    along_edges = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    spread = F.when(present("outgoing"), 1 - damping).otherwise(1.0) / size
+    own_links = union_rows(
+        [
+            along_edges.withColumn("share", damping * F.col("weight") / F.col("outgoing")),
+            nodes.withColumn("share", spread),
+        ]
+    ).select("node", "target", "share")
+    # Every node holds the even share, so the extra node passes it along all their links at once.
+    even_links = own_links.groupBy("target").agg(F.sum("share").alias("share"))
+    links = materialize(union_rows([own_links, even_links]))
+
+    parts = nodes.sparkSession.sql("SELECT BIGINT(NULL) AS node, ? AS part", args=[1 / size])
+    for step in range(1, iterations + 1):
+        arriving = join_groups(links, parts, ["node"], "inner").groupBy("target")
+        parts = arriving.agg(F.expr("sum(part * share)")).toDF("node", "part")
+        if step % STEPS_PER_JOB == 0 or step == iterations:
+            parts = materialize(parts)
+    even_share = parts.where("node IS NULL").select(F.max("part")).scalar()
+    score = F.coalesce("part", F.lit(0.0)) + even_share
+    return nodes.join(parts, "node", "left").withColumn("score", score).drop("part", "outgoing")
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -75,7 +88,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         F.when(smaller, source).otherwise(target).alias("offer"),
     )
     best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    return materialize(offers.groupBy("node").agg(best.alias("component")))
+    return offers.groupBy("node").agg(best.alias("component"))
 
 
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -28,10 +28,12 @@ def join_groups(
 ) -> DataFrame:
     """Give each row the columns of its group, where null is a key value as in ``groupBy``.
 
-    Unlike a window over the keys, this does not bring a whole group into one task.
+    Unlike a window over the keys, this does not bring a whole group into one task. It also beats
+    a plain join there: Spark would reuse the partitioning of the aggregate, and it can only split
+    a hot key when both sides come straight from a shuffle, which null-safe keys ensure.
     """
     aliases = {key: f"_group_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_group = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import union_rows
+from pitwall.operators.joins import join_groups, union_rows
 from pitwall.session import materialize, materialize_with
 
 
@@ -46,7 +46,7 @@ def two_way_effects(
     of_a = cells.groupBy("a").agg(
         (F.sum("n") + penalty).alias("a_diagonal"), F.sum("excess").alias("a_excess")
     )
-    cells = materialize(cells.join(of_a, "a"))
+    cells = materialize(join_groups(cells, of_a, ["a"]))
 
     b_effects = _solve(cells, penalty, tolerance, max_iterations)
     unexplained = F.sum(F.col("excess") - F.col("n") * F.col("effect"))
@@ -116,4 +116,4 @@ def _coupling(cells: DataFrame, vector: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("n") * F.col("x") / F.col("a_diagonal")).alias("y"))
     )
     returned = F.sum(F.col("n") * F.col("y"))
-    return cells.join(through_a, "a").groupBy("b").agg(returned.alias("coupling"))
+    return join_groups(cells, through_a, ["a"]).groupBy("b").agg(returned.alias("coupling"))

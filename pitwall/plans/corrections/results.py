@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present
 from pitwall.functions.parsing import as_utc_instant
-from pitwall.operators.joins import union_rows
+from pitwall.operators.joins import join_groups, union_rows
 from pitwall.operators.merge import latest_per_key, merge_into
 from pitwall.operators.sequences import Ordering, with_previous
 from pitwall.operators.skew import hot_key_test
@@ -56,7 +56,8 @@ def replace_races(table: VersionedTable, delivery: DataFrame) -> None:
 def change_log(results: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that add a result, or change its position or points from the version before."""
     outcome = ["position", "points"]
-    corrected = results.join(updates.select("result_id").distinct(), "result_id", "left_semi")
+    updated = updates.select("result_id").distinct()
+    corrected = join_groups(results, updated, ["result_id"], "left_semi")
     originals = as_original_versions(corrected.select("result_id", *outcome))
     versions = union_rows([originals, updates.select(*originals.columns)])
 

@@ -67,7 +67,7 @@ def _qualifying_features(qualifying: DataFrame, races: DataFrame) -> DataFrame:
         "race_id", "race_year", F.coalesce("median", "circuit_ms").alias("field_ms")
     )
     gap = F.coalesce(F.log(best / F.col("field_ms")), F.lit(0.0))
-    return entries.join(fields, "race_id").withColumns(
+    return join_groups(entries, fields, ["race_id"], "inner").withColumns(
         {"gap": _clipped(gap, MAX_QUALIFYING_GAP), "no_time": best.isNull().cast("int")}
     )
 

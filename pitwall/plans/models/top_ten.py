@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present
 from pitwall.functions.scoring import SCORING_PLACES, in_scoring_places
+from pitwall.operators.joins import join_groups
 from pitwall.plans.standings.results import distinct_results
 from pitwall.session import materialize_with
 
@@ -32,8 +33,8 @@ def predict(results: DataFrame, races: DataFrame, last_training_season: int) ->
     )
     examples = entries
     for who in ("driver_id", "constructor_id"):
-        examples = examples.join(_track_record(entries, who), [who, "period"], "left")
-        features |= {n: F.coalesce(n, F.lit(0.0)) for n in (f"{who}_recent", f"{who}_career")}
+        examples = join_groups(examples, _track_record(entries, who), [who, "period"])
+        features |= {name: F.col(name) for name in (f"{who}_recent", f"{who}_career")}
 
     is_training = F.col("race_year") <= last_training_season
     examples, training = materialize_with(
@@ -66,12 +67,12 @@ def _grid_features() -> dict[str, Column]:
 def _track_record(entries: DataFrame, who: str) -> DataFrame:
     """Per driver or team and period, the log odds of a top ten in earlier periods.
 
-    The entries are first added up per period, so the calendar bounds the window.
+    The entries are first added up per period, so the calendar bounds the window. Entries without
+    an id or a date neither have a record nor add to one.
     """
-    periods = (
-        entries.where(present(who, "period"))
-        .groupBy(who, "period")
-        .agg(F.sum("label").alias("hits"), F.sum(1 - F.col("label")).alias("misses"))
+    outcome = F.when(present(who, "period"), F.col("label"))
+    periods = entries.groupBy(who, "period").agg(
+        F.sum(outcome).alias("hits"), F.sum(1 - outcome).alias("misses")
     )
     timeline = Window.partitionBy(who).orderBy("period")
 

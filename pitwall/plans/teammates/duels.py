@@ -17,11 +17,11 @@ from pitwall.sources.writers import write_parquet
 LINE_UP = ["race_id", "constructor_id"]
 LINE_UP_BLOCKS = 32
 
-INITIAL_RATING = 1500.0
+INITIAL_RATING = 1500
 # A lead of this many rating points means odds of ten to one.
-RATING_SCALE = 400.0
+RATING_SCALE = 400
 # What a season moves the rating of a driver who wins every duel against all expectation.
-SEASON_STEP = 200.0
+SEASON_STEP = 200
 
 
 def duels(results: DataFrame) -> DataFrame:
@@ -102,21 +102,22 @@ def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
 
 def _rate_season(played: DataFrame, ratings: DataFrame) -> DataFrame:
     """Everyone's rating before and after a season; ``duels`` is null for those who sat it out."""
-    matched = played.join(ratings, "driver_id", "left").join(
-        ratings.toDF("opponent_id", "opponent_rating"), "opponent_id", "left"
+    matched = played.join(ratings.toDF("driver_id", "own"), "driver_id", "left").join(
+        ratings.toDF("opponent_id", "opposing"), "opponent_id", "left"
     )
-    matched = matched.fillna(INITIAL_RATING, ["rating", "opponent_rating"])
-    expected = 1 / (1 + F.pow(10.0, (F.col("opponent_rating") - F.col("rating")) / RATING_SCALE))
-    surplus = F.col("won") + F.col("draws") / 2 - F.col("duels") * expected
-    contributions = matched.select("driver_id", "rating", "duels", surplus.alias("surplus"))
-    move = F.coalesce(SEASON_STEP * F.sum("surplus") / F.sum("duels"), F.lit(0.0))
+    own, opposing = (f"coalesce({name}, {INITIAL_RATING})" for name in ("own", "opposing"))
+    expected = f"1 / (1 + pow(10, ({opposing} - {own}) / {RATING_SCALE}))"
+    contributions = matched.selectExpr(
+        "driver_id", "duels", f"{own} AS rating", f"won + draws / 2 - duels * {expected} AS surplus"
+    )
+    move = f"coalesce({SEASON_STEP} * sum(surplus) / sum(duels), 0)"
     return (
         union_rows([contributions, ratings])
         .groupBy("driver_id")
         .agg(
-            F.sum("duels").alias("duels"),
-            F.max("rating").alias("rating_before"),
-            (F.max("rating") + move).alias("rating_after"),
+            F.expr("sum(duels) AS duels"),
+            F.expr("max(rating) AS rating_before"),
+            F.expr(f"max(rating) + {move} AS rating_after"),
         )
     )
 

@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -25,6 +26,8 @@ SESSION_SETTINGS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of each column expression makes building plans much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -60,6 +63,11 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/pitwall-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that, unlike one from ``createDataFrame``, the planner knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for brief reuse. Spark can clean up the files when it is done."""
     shared_folder(rows.sparkSession)

@@ -77,7 +77,8 @@ class Dataset:
 
     def clean(self, delivered: DataFrame) -> DataFrame:
         """Rename the delivered columns and add the derived ones."""
-        renamed = delivered.withColumnsRenamed(self.cleaned_names)
+        changed = {old: new for old, new in self.cleaned_names.items() if old != new}
+        renamed = delivered.withColumnsRenamed(changed)
         derived = self.derive()
         return renamed.withColumns(derived) if derived else renamed
 

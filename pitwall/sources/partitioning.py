@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_GROUPS = 8
+MIN_GROUPS = 4
 MAX_GROUPS = 16_384
 BYTES_PER_GROUP = 1 << 30
 IDS_PER_RUN = 256

@@ -22,9 +22,9 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitwall.session import no_rows
 from pitwall.sources.files import Folder
 from pitwall.sources.partitioning import Partitioning
 
@@ -92,10 +92,9 @@ class VersionedTable:
             if partition in wanted
         ]
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).limit(0).select(*nulls)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).to(schema)
 
     def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
         """How many of ``rows`` belong in which partition. The layout bounds the number of those."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitwall.operators.merge import merge_into
-from pitwall.session import checkpoint
+from pitwall.session import checkpoint, no_rows
 from pitwall.sources.partitioning import Partitioning
 from pitwall.sources.versioned import VersionedTable
 
@@ -25,8 +25,9 @@ def on_changes(aggregates: DataFrame, apply: Callable[[DataFrame], object]) -> D
     """
 
     def apply_batch(changes: DataFrame, _batch_id: int) -> None:
-        # Otherwise each action on the batch would run the stateful operators again.
-        apply(checkpoint(changes))
+        # The checkpoint keeps each action from running the stateful operators again. The union
+        # moves the batch out of the stream's own session, in which adaptive execution is off.
+        apply(no_rows(aggregates.sparkSession, changes.schema).union(checkpoint(changes)))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(apply_batch)
 
