@@ -25,12 +25,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     return winners.selectExpr(*(f"`{n}`" if n in keys else f"_winner.`{n}`" for n in rows.columns))
 
 
-def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes, and those stored rows whose key is not among them."""
-    changed_keys = changes.select(*keys).distinct()
-    return join_groups(stored, changed_keys, keys, "left_anti").unionByName(changes)
-
-
 def merge_into(
     table: VersionedTable, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()
 ) -> list[str]:
@@ -58,5 +52,6 @@ def merge_into(
     elif precedence:
         table.replace_partitions(latest_per_key(stored.unionByName(changes), keys, precedence), sizes)
     else:
-        table.replace_partitions(overlay(stored, changes, keys), sizes)
+        unchanged = join_groups(stored, changes.select(*keys).distinct(), keys, "left_anti")
+        table.replace_partitions(unchanged.unionByName(changes), sizes)
     return list(sizes)

@@ -100,16 +100,17 @@ def grid_conversion(results: DataFrame, races: DataFrame, circuits: DataFrame) -
 def drivers_per_circuit(results: DataFrame, races: DataFrame) -> DataFrame:
     """Estimated numbers of different drivers per circuit, in each season and up to it.
 
-    Sketches of a fixed size can be merged, so the running figure needs no second pass over ids.
+    Each race is summarised where it is read. From there on only sketches, which have a bounded
+    size, are shuffled, joined and merged.
     """
+    sketch = F.hll_sketch_agg("driver_id", SKETCH_PRECISION)
     seasons = (
         results.where(present("driver_id"))
+        .groupBy("race_id")
+        .agg(F.count("*").alias("entries"), sketch.alias("sketch"))
         .join(select_present(races, "race_id", "circuit_id", "race_year"), "race_id")
         .groupBy("circuit_id", "race_year")
-        .agg(
-            F.count("*").alias("entries"),
-            F.hll_sketch_agg("driver_id", SKETCH_PRECISION).alias("sketch"),
-        )
+        .agg(F.sum("entries").alias("entries"), F.hll_union_agg("sketch").alias("sketch"))
     )
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("circuit_id").orderBy("race_year"))
     return seasons.select(

@@ -16,8 +16,8 @@ DRIVER_RACE = ["race_id", "driver_id"]
 LAP_KEY = ["race_id", "driver_id", "lap"]
 
 PERCENTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
-# An estimate's rank is off by about one part in this many.
-PERCENTILE_ACCURACY = 1000
+# A KLL sketch of this size misplaces a percentile by under 0.15 percent of the rows, 99 times in 100.
+SKETCH_SIZE = 2048
 
 
 def timed_laps(lap_times: DataFrame) -> DataFrame:
@@ -79,16 +79,25 @@ def pace_against_field(lap_times: DataFrame) -> DataFrame:
 
 
 def lap_percentiles(lap_times: DataFrame, races: DataFrame) -> DataFrame:
-    """Estimated percentiles of all readings per circuit and season, from mergeable summaries."""
-    estimates = F.percentile_approx("milliseconds", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return (
+    """Estimated percentiles of all readings per circuit and season.
+
+    Each race is summarised where it is read, so only sketches are shuffled, joined and merged.
+    """
+    per_race = (
         lap_times.where(F.col("milliseconds") > 0)
-        .join(select_present(races, "race_id", "circuit_id", "race_year"), "race_id")
-        .groupBy("circuit_id", "race_year")
-        .agg(
-            F.count("*").alias("laps"),
-            *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
-        )
+        .groupBy("race_id")
+        .agg(F.kll_sketch_agg_bigint("milliseconds", SKETCH_SIZE).alias("sketch"))
+    )
+    calendar = select_present(races, "race_id", "circuit_id", "race_year")
+    seasons = per_race.join(calendar, "race_id").groupBy("circuit_id", "race_year")
+    return seasons.agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")).select(
+        "circuit_id",
+        "race_year",
+        F.kll_sketch_get_n_bigint("sketch").alias("laps"),
+        *(
+            F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("int").alias(name)
+            for name, share in PERCENTILES.items()
+        ),
     )
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,11 @@ SUBJECTS = (
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each subject's ``queries`` module."""
     modules = (importlib.import_module(f"pitwall.plans.{name}.queries") for name in SUBJECTS)
+    return public_functions(modules)
+
+
+def public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The functions that the modules themselves define, apart from private ones."""
     return {
         name: function
         for module in modules

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import join_groups
 from pitwall.operators.ranking import top_ranked
 
 
@@ -47,8 +48,8 @@ def by_sliding_era(
     ends = F.sequence("race_year", F.col("race_year") + (seasons - 1))
     years = races.select(F.col("race_year").alias("era_end")).distinct()
     in_eras = per_season.withColumn("era_end", F.explode(ends))
-    means = _mean_scores(in_eras, ["era_end", name], min_races).join(years, "era_end")
-    return top_ranked(means, ["era_end"], ["avg_points"], places)
+    means = _mean_scores(in_eras, ["era_end", name], min_races)
+    return top_ranked(join_groups(means, years, ["era_end"], "left_semi"), ["era_end"], ["avg_points"], places)
 
 
 def _finishes(scored: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present, select_present
 from pitwall.functions.scoring import points_scored, wins
+from pitwall.operators.joins import join_groups
 from pitwall.operators.ranking import rank_overall, rank_within
 from pitwall.plans.standings.results import distinct_results
 
@@ -70,11 +71,13 @@ def progression(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
     # A total stands from the round in which it was reached until the driver's next appearance.
-    held = appearances.groupBy("race_year").agg(F.collect_set("round").alias("held"))
+    raced = select_present(results, "race_id", "driver_id").select("race_id").distinct()
+    held = calendar.join(raced, "race_id").groupBy("race_year")
+    held = held.agg(F.collect_set("round").alias("held"))
     standing_in = F.filter(
         "held", lambda r: (r >= F.col("since")) & (F.col("until").isNull() | (r < F.col("until")))
     )
-    carried = running.join(held, "race_year").withColumn("round", F.explode(standing_in))
+    carried = join_groups(running, held, ["race_year"]).withColumn("round", F.explode(standing_in))
     scored = F.when(F.col("round") == F.col("since"), F.col("points")).otherwise(0.0)
     table = carried.select(
         "race_year", "round", "driver_id", scored.alias("round_points"), "total_points", "wins"

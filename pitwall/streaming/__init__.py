@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as files land.
 
 Corrections can arrive weeks late and must still count, so no job sets a watermark. State is
-therefore kept for good, in RocksDB, where it is not limited by the executors' heap.
+therefore kept for good, in RocksDB or in the table itself, where the executors' heap is no limit.
 """

@@ -8,13 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pitwall.functions.nulls import present
 from pitwall.functions.parsing import as_utc_instant
-from pitwall.operators.merge import merge_into, overlay
+from pitwall.operators.joins import union_rows
+from pitwall.operators.merge import merge_into
 from pitwall.plans.corrections.results import RESULT_IDS_PER_RUN, VERSION_ORDER
 from pitwall.plans.standings.results import MasterData, wide_results
-from pitwall.plans.standings.seasons import DRIVER_KEYS, rank_by_season, totals
+from pitwall.plans.standings.seasons import (
+    DRIVER_KEYS,
+    POINTS_THEN_WINS,
+    rank_by_season,
+    standings,
+    totals,
+)
+from pitwall.session import checkpoint, no_rows
 from pitwall.sources.partitioning import Partitioning
 from pitwall.sources.versioned import VersionedTable
-from pitwall.streaming.sinks import append_to, keep_current, on_changes
+from pitwall.streaming.sinks import append_to, keep_current, on_changes, once_per_batch
 
 
 def distinct_results(results: DataFrame, location: str) -> DataStreamWriter:
@@ -27,19 +35,22 @@ def driver_standings(
 ) -> DataStreamWriter:
     """Keep ranked standings, with a folder per season.
 
-    The totals are streaming state. Ranks cannot be, since one result may move everyone, so each
-    batch ranks the seasons that it touched afresh.
+    The stored totals are the state. Each batch is joined and summed as an ordinary job, in which
+    Spark can split a hot race, and then added to its seasons. Those are ranked afresh, since one
+    result may move everyone.
     """
-    running = totals(wide_results(results, master), DRIVER_KEYS)
-    ranked = running.withColumn("rank", F.lit(0))
-    table.create_if_missing(ranked.schema, Partitioning.by_column("race_year"))
-
-    def rank_again(changes: DataFrame) -> None:
-        if seasons := table.partition_sizes(changes):
-            current = overlay(table.read(seasons).drop("rank"), changes, DRIVER_KEYS)
-            table.replace_partitions(rank_by_season(current), seasons)
-
-    return on_changes(running, rank_again)
+    nothing = no_rows(results.sparkSession, results.schema)
+    schema = standings(wide_results(nothing, master), DRIVER_KEYS).schema
+    table.create_if_missing(schema, Partitioning.by_column("race_year"))
+
+    def add(batch: DataFrame, notes: dict) -> None:
+        gains = checkpoint(totals(wide_results(batch, master), DRIVER_KEYS))
+        if seasons := table.partition_sizes(gains):
+            both = union_rows([table.read(seasons), gains]).groupBy(*DRIVER_KEYS)
+            current = both.agg(*(F.sum(name).alias(name) for name in POINTS_THEN_WINS))
+            table.replace_partitions(rank_by_season(current), seasons, notes)
+
+    return once_per_batch(results, table, add)
 
 
 def latest_results(updates: DataFrame, table: VersionedTable, groups: int) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,16 +26,40 @@ def on_changes(aggregates: DataFrame, apply: Callable[[DataFrame], object]) -> D
     """
 
     def apply_batch(changes: DataFrame, _batch_id: int) -> None:
-        # The checkpoint keeps each action from running the stateful operators again. The union
-        # moves the batch out of the stream's own session, in which adaptive execution is off.
-        apply(no_rows(aggregates.sparkSession, changes.schema).union(checkpoint(changes)))
+        # Without the checkpoint, each action on the batch would run the stateful operators again.
+        apply(_in_session_of(aggregates, checkpoint(changes)))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(apply_batch)
 
 
+def once_per_batch(
+    rows: DataFrame, table: VersionedTable, add: Callable[[DataFrame, dict[str, Any]], object]
+) -> DataStreamWriter:
+    """Call ``add`` with each batch that ``table`` does not contain yet.
+
+    ``add`` also gets notes, which it must write together with its change. They mark the batch as
+    added, so that an increment is skipped when its batch is replayed.
+    """
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        added = table.notes
+        if added.get("stream", stream) != stream:
+            raise ValueError(f"{table.location} was built from another checkpoint")
+        if batch_id > added.get("batch", -1):
+            add(_in_session_of(rows, batch), {"stream": stream, "batch": batch_id})
+
+    return rows.writeStream.foreachBatch(add_batch)
+
+
 def keep_current(
     aggregates: DataFrame, table: VersionedTable, keys: Sequence[str], partitioning: Partitioning
 ) -> DataStreamWriter:
     """Mirror a streaming aggregate in a table, rewriting only the partitions that change."""
     table.create_if_missing(aggregates.schema, partitioning)
     return on_changes(aggregates, lambda changes: merge_into(table, changes, keys))
+
+
+def _in_session_of(stream: DataFrame, batch: DataFrame) -> DataFrame:
+    """Move a batch out of the running query's private session, where adaptive execution is off."""
+    return no_rows(stream.sparkSession, batch.schema).union(batch)

@@ -53,20 +53,26 @@ def live_timing(laps: DataFrame, board: VersionedTable, groups: int) -> DataStre
 def pit_lane_traffic(
     stops: DataFrame, races: DataFrame, table: VersionedTable, groups: int, minutes: int = 5
 ) -> DataStreamWriter:
-    """Keep the number and length of each race's stops per window of the time of day."""
+    """Keep the number and length of each race's stops per window of event time.
+
+    All stops of a race share its date, so they are windowed by their time of day and only the
+    windows are joined with the calendar. No shuffle then goes by race alone.
+    """
     duration = F.when(F.col("milliseconds") > 0, F.col("milliseconds"))
+    start = F.unix_date("date").cast("bigint") * 86_400 + F.unix_seconds("window.start")
     traffic = (
-        stops.join(select_present(races, "race_id", "date"), "race_id")
-        .withColumn("entered", combine_date_time(F.col("date"), F.col("time")))
-        .where(present("entered"))
+        stops.withColumn("time_of_day", combine_date_time(F.lit("1970-01-01"), F.col("time")))
+        .where(present("race_id", "time_of_day"))
         .dropDuplicates(stops.columns)
-        .groupBy("race_id", F.window("entered", f"{minutes} minutes"))
+        .groupBy("race_id", F.window("time_of_day", f"{minutes} minutes"))
         .agg(
             F.count("*").alias("stops"),
             F.min(duration).alias("best_ms"),
             F.avg(duration).alias("mean_ms"),
         )
-        .selectExpr("race_id", "window.start AS window_start", "stops", "best_ms", "mean_ms")
+        .join(select_present(races, "race_id", "date"), "race_id")
+        .withColumn("window_start", F.timestamp_seconds(start))
+        .select("race_id", "window_start", "stops", "best_ms", "mean_ms")
     )
     layout = Partitioning.by_id_groups("race_id", groups)
     return keep_current(traffic, table, ["race_id", "window_start"], layout)

@@ -33,9 +33,24 @@ def per_circuit_and_season(data_dir: str, table: str, value: str, where: str) ->
     return {(r["circuitid"], r["year"]): r["found"] for r in run_sql(sql, data_dir).to_pylist()}
 
 
-def test_lap_percentiles_are_within_half_a_percent_of_rank(spark, data_dir):
-    groups = per_circuit_and_season(data_dir, "lap_times", "milliseconds", "milliseconds > 0")
-    estimated = tuples(approx_lap_percentiles(spark, data_dir))
+@pytest.fixture(params=["sample_dir", "messy_dir", "crowded"])
+def sketched_dir(request, archive_of) -> str:
+    """The usual archives, and one whose groups are too large for a sketch to hold exactly."""
+    if request.param != "crowded":
+        return request.getfixturevalue(request.param)
+    dice = random.Random(5)
+    laps = ((i % 3, 80_000 + int(dice.expovariate(1e-4))) for i in range(90_000))
+    results = ((i, i % 3, dice.randrange(60_000)) for i in range(90_000))
+    return archive_of(
+        races=records("raceid circuitid year", (0, 1, 2019), (1, 1, 2019), (2, 1, 2020)),
+        lap_times=records("raceid milliseconds", *laps),
+        results=records("resultid raceid driverid", *results),
+    )
+
+
+def test_lap_percentiles_are_within_half_a_percent_of_rank(spark, sketched_dir):
+    groups = per_circuit_and_season(sketched_dir, "lap_times", "milliseconds", "milliseconds > 0")
+    estimated = tuples(approx_lap_percentiles(spark, sketched_dir))
     assert [row[:3] for row in estimated] == sorted((*k, len(v)) for k, v in groups.items())
     for circuit, year, n, *estimates in estimated:
         times = np.array(groups[circuit, year])
@@ -46,14 +61,14 @@ def test_lap_percentiles_are_within_half_a_percent_of_rank(spark, data_dir):
             assert (times <= estimate).sum() >= (q - 0.005) * n - 1
 
 
-def test_driver_counts_are_close(spark, data_dir):
-    groups = per_circuit_and_season(data_dir, "results", "driverid", "driverid IS NOT NULL")
+def test_driver_counts_are_close(spark, sketched_dir):
+    groups = per_circuit_and_season(sketched_dir, "results", "driverid", "driverid IS NOT NULL")
     seen, expected = defaultdict(set), []
     for (circuit, year), drivers in sorted(groups.items()):
         seen[circuit].update(drivers)
         counts = (pytest.approx(len(ids), rel=0.05, abs=2) for ids in (set(drivers), seen[circuit]))
         expected.append((circuit, year, len(drivers), *counts))
-    assert tuples(approx_distinct_drivers(spark, data_dir)) == expected
+    assert tuples(approx_distinct_drivers(spark, sketched_dir)) == expected
 
 
 def test_effects_equal_the_exact_ridge_solution(spark, data_dir):

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pitwall.plans.standings.results import MasterData
@@ -97,6 +98,9 @@ def test_a_result_moves_others_in_its_own_season_only(spark, feed, archive_of):
     ]
     assert len(files & set(table.read().inputFiles())) == 1
 
+    with pytest.raises(StreamingQueryException, match="built from another checkpoint"):
+        runner.catch_up(spark, job, str(feed.folder / "lost-progress"))
+
 
 def test_an_older_version_counts_but_does_not_win(feed):
     columns, table = "update_id resultid issued_at points", feed.table()
