@@ -17,10 +17,11 @@ from pitwall.plans.registry import entry_points
 from pitwall.session import build_session, run_each
 from pitwall.sources.archive import Archive
 from pitwall.sources.catalog import Warehouse
-from pitwall.sources.datasets import DATASETS, LAP_TIMES, Dataset
+from pitwall.sources.datasets import DATASETS, Dataset
 from pitwall.sources.readers import Delivery, read_dated_batch
+from pitwall.sources.versioned import VersionedTable
 from pitwall.sources.writers import write_parquet
-from pitwall.streaming import runner, timing
+from pitwall.streaming import deployment
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -77,13 +78,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return query(spark, args.archive, **parameters)
 
 
-def _stream_laps(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load lap files from an inbox as they land, resuming where the last run ended."""
-    processed = _warehouse(args).processed
-    laps = runner.read_inbox(spark, args.inbox, LAP_TIMES)
-    job = timing.ingest_lap_times(laps, processed, args.data_source)
-    progress = processed.path(f"_progress/{timing.STREAMED_LAPS}")
-    runner.start(spark, job, progress, args.every).awaitTermination()
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on files as they land, resuming where its last run ended."""
+    site = deployment.Site(spark, args.inbox, _warehouse(args), args.archive, args.data_source)
+    deployment.start(site, args.job, args.every).awaitTermination()
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a table no longer uses, for a retention job to expire."""
+    for folder in VersionedTable(spark, args.table).superseded_folders():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -126,8 +130,12 @@ def _parser() -> argparse.ArgumentParser:
         help="a parameter of the query, as JSON or plain text",
     )
 
-    stream = add("stream-laps", _stream_laps, _storage_options(required=True))
-    stream.add_argument("--inbox", required=True, help="folder in which lap files land")
+    add("superseded", _superseded).add_argument("table", help="the table's folder")
+
+    stream = add("stream", _stream, _storage_options(required=True))
+    stream.add_argument("job", choices=deployment.JOBS)
+    stream.add_argument("--inbox", required=True, help="folder with one subfolder per data set")
+    stream.add_argument("--archive", help="archive with the master lists, for jobs that join them")
     stream.add_argument("--data-source", default="", help="sender to stamp on the rows")
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' or the like")
     return parser

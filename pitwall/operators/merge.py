@@ -50,7 +50,8 @@ def merge_into(
             changes = latest_per_key(contested.unionByName(changes), keys, precedence)
         table.replace_partitions(changes, sizes, carried_over=unchanged)
     elif precedence:
-        table.replace_partitions(latest_per_key(stored.unionByName(changes), keys, precedence), sizes)
+        versions = stored.unionByName(changes)
+        table.replace_partitions(latest_per_key(versions, keys, precedence), sizes)
     else:
         unchanged = join_groups(stored, changes.select(*keys).distinct(), keys, "left_anti")
         table.replace_partitions(unchanged.unionByName(changes), sizes)

@@ -44,6 +44,12 @@ def circuit_grid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.grid_conversion(archive.results, archive.races, archive.circuits)
 
 
+def team_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each team's retirement rate per season, and its most frequent cause."""
+    archive = Archive(spark, data_dir)
+    return summaries.reliability(archive.results, archive.races)
+
+
 def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different drivers each circuit has seen, per season and to date."""
     archive = Archive(spark, data_dir)

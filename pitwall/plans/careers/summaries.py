@@ -1,4 +1,4 @@
-"""Results added up per driver, nationality and circuit."""
+"""Results added up per driver, team, nationality and circuit."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pitwall.functions.nulls import present, select_present
 from pitwall.functions.scoring import points_scored, wins
 from pitwall.plans.standings.results import distinct_results
 
+# The provider's statuses for a car that finished and one that was lapped; all others are causes
+# of retirement.
+RUNNING_STATUSES = (1, 2)
+
 # 2**14 registers give a standard error of 0.8 percent; small groups are counted almost exactly.
 SKETCH_PRECISION = 14
 
@@ -97,6 +101,28 @@ def grid_conversion(results: DataFrame, races: DataFrame, circuits: DataFrame) -
     return circuits.selectExpr("circuit_id", "name AS circuit_name").join(figures, "circuit_id")
 
 
+def reliability(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per team and season, how many cars retired and the most frequent status among those.
+
+    Results without a status are left out. Of equally frequent causes, the smallest id is named.
+    """
+    columns = ("race_id", "constructor_id", "status_id")
+    by_status = (
+        distinct_results(results.where(present(*columns)), *columns)
+        .join(select_present(races, "race_id", "race_year"), "race_id")
+        .groupBy("race_year", "constructor_id", "status_id")
+        .count()
+    )
+    retired, cars = ~F.col("status_id").isin(*RUNNING_STATUSES), F.col("count")
+    retirements = F.sum(F.when(retired, cars).otherwise(0))
+    return by_status.groupBy("race_year", "constructor_id").agg(
+        F.sum(cars).alias("starts"),
+        retirements.alias("retirements"),
+        (retirements / F.sum(cars)).alias("retirement_rate"),
+        F.min(F.when(retired, F.struct(-cars, "status_id"))).status_id.alias("main_cause"),
+    )
+
+
 def drivers_per_circuit(results: DataFrame, races: DataFrame) -> DataFrame:
     """Estimated numbers of different drivers per circuit, in each season and up to it.
 

@@ -44,7 +44,8 @@ def _parse(raw_files: DataFrame) -> DataFrame:
         return json_string(member(record, path))
 
     given_id = member(record, "driverId")
-    driver_id = F.when(~given_id.try_cast("string").startswith("-"), typed_value(given_id, "bigint"))
+    unsigned = ~given_id.try_cast("string").startswith("-")
+    driver_id = F.when(unsigned, typed_value(given_id, "bigint"))
     forename, surname = text_at("name.forename"), text_at("name.surname")
     fault = F.when(~is_object(record), "malformed").when(driver_id.isNull(), "bad_id")
     return json_lines(files_of(raw_files, DRIVERS)).select(

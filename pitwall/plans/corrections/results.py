@@ -20,6 +20,8 @@ VERSION_ORDER = ("issued_at", "update_id")
 
 # A week's results span some thousands of ids.
 RESULT_IDS_PER_RUN = 4096
+# Enough that even in a small table a week's races leave most partitions alone.
+MIN_RACE_GROUPS = 16
 UPDATE_IDS_PER_CHUNK = 1 << 16
 
 
@@ -30,7 +32,7 @@ def as_original_versions(results: DataFrame) -> DataFrame:
 
 
 def store_by_result(table: VersionedTable, results: DataFrame) -> None:
-    """Start a table for ``merge_delivery``. It goes by result id, as a correction may change race."""
+    """Start a table for ``merge_delivery``, by result id because the race may be corrected."""
     layout = Partitioning.by_id_groups("result_id", groups_for(results), RESULT_IDS_PER_RUN)
     table.replace(as_original_versions(results), layout)
 
@@ -42,7 +44,7 @@ def merge_delivery(table: VersionedTable, updates: DataFrame) -> None:
 
 def store_by_race(table: VersionedTable, results: DataFrame) -> None:
     """Start a table for ``replace_races``."""
-    layout = Partitioning.by_id_groups("race_id", groups_for(results))
+    layout = Partitioning.by_id_groups("race_id", groups_for(results, MIN_RACE_GROUPS))
     table.replace(as_original_versions(results), layout)
 
 

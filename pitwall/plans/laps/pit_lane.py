@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present, select_present
+from pitwall.functions.scoring import wins
 from pitwall.operators.joins import join_groups
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import rank_within
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, timed_laps
 from pitwall.plans.laps.trace import lap_positions
+from pitwall.plans.standings.results import distinct_results
 
 
 def stop_laps(pit_stops: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 
 def undercuts(pit_stops: DataFrame, lap_times: DataFrame, within_laps: int) -> DataFrame:
-    """Stops made up to ``within_laps`` before the car directly ahead stopped, and who came out on top.
+    """Stops made up to ``within_laps`` before the car ahead stopped, and who came out on top.
 
     The rival is whoever alone held the place ahead on the lap before the stop. The two are
     compared on the lap after the rival's stop.
@@ -77,8 +79,31 @@ def undercuts(pit_stops: DataFrame, lap_times: DataFrame, within_laps: int) -> D
         attempts = attempts.join(positions.toDF(*keys, place), keys, "left")
     passed = F.col("own_after") < F.col("rival_after")
     outcome = F.when(passed, "passed").when(~passed, "behind").otherwise("unknown")
-    return attempts.select(
-        *DRIVER_RACE, F.col("stop_lap").alias("lap"), "rival_id", "rival_lap", outcome.alias("outcome")
+    return attempts.withColumn("outcome", outcome).selectExpr(
+        *DRIVER_RACE, "stop_lap AS lap", "rival_id", "rival_lap", "outcome"
+    )
+
+
+def strategies(pit_stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit and number of stops, how classified cars fared against their place on the grid.
+
+    Only races whose stops were recorded count; elsewhere no row does not mean no stop.
+    """
+    recorded = select_present(races, "race_id", "circuit_id").join(
+        pit_stops.select("race_id").distinct(), "race_id"
+    )
+    finishers = results.where((F.col("grid") > 0) & present("driver_id", "position"))
+    stops = F.coalesce(F.array_size("stop_laps"), F.lit(0))
+    return (
+        distinct_results(finishers, *DRIVER_RACE, "grid", "position")
+        .join(stop_laps(pit_stops), DRIVER_RACE, "left")
+        .transform(join_groups, recorded, ["race_id"], "inner")
+        .groupBy("circuit_id", stops.alias("stops"))
+        .agg(
+            F.count("*").alias("finishers"),
+            wins().alias("wins"),
+            F.avg(F.col("grid").cast("bigint") - F.col("position")).alias("mean_places_gained"),
+        )
     )
 
 

@@ -57,6 +57,12 @@ def undercut_outcomes(spark: SparkSession, data_dir: str, within_laps: int = 5)
     return pit_lane.undercuts(archive.pit_stops, archive.lap_times, within_laps)
 
 
+def pit_strategy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which number of pit stops gains the most places at each circuit."""
+    archive = Archive(spark, data_dir)
+    return pit_lane.strategies(archive.pit_stops, archive.results, archive.races)
+
+
 def pit_crew_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each season's teams by the median time of their pit stops."""
     archive = Archive(spark, data_dir)

@@ -16,7 +16,7 @@ DRIVER_RACE = ["race_id", "driver_id"]
 LAP_KEY = ["race_id", "driver_id", "lap"]
 
 PERCENTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
-# A KLL sketch of this size misplaces a percentile by under 0.15 percent of the rows, 99 times in 100.
+# A KLL sketch of this size rarely misplaces a percentile by as much as 0.15 percent of the rows.
 SKETCH_SIZE = 2048
 
 
@@ -105,9 +105,10 @@ def with_best_qualifying_lap(qualifying: DataFrame) -> DataFrame:
     """Add the least valid time of the three sessions, and the first session that has it."""
     sessions = F.array(*(parse_lap_time(F.col(name)) for name in ("q1", "q2", "q3")))
     best = F.array_min("sessions")
+    session = F.array_position("sessions", best).cast("int")
     return (
         qualifying.withColumn("sessions", sessions)
-        .withColumns({"best_ms": best, "best_session": F.array_position("sessions", best).cast("int")})
+        .withColumns({"best_ms": best, "best_session": session})
         .drop("sessions")
     )
 

@@ -46,7 +46,8 @@ def anomalies(
         pit_loss_ms=F.percentile_approx(F.when(F.col("pit_stop"), lost), 0.5),
     )
     sigma = F.hypot(F.col("noise") * F.col("expected_ms"), "field_error_ms")
-    scored = join_groups(laps, _circuit_norms(laps), ["circuit_id"]).withColumn("score", lost / sigma)
+    with_norms = join_groups(laps, _circuit_norms(laps), ["circuit_id"])
+    scored = with_norms.withColumn("score", lost / sigma)
 
     fault = (
         F.when(F.col("milliseconds").isNull(), "no_time")

@@ -31,7 +31,7 @@ def predict_race_pace(
 
 
 def driver_and_team_effects(spark: SparkSession, data_dir: str, penalty: float = 20.0) -> DataFrame:
-    """Estimate where each driver would finish in an average car, and each team with an average driver.
+    """Estimate where a driver would finish in an average car, and a team with an average driver.
 
     ``penalty`` pulls those with few finishes towards the mean, as if by that many average ones.
     """

@@ -14,7 +14,9 @@ from pitwall.operators.joins import union_rows
 
 
 def orphans(
-    tables: Mapping[str, DataFrame], references: Mapping[str, Sequence[str]], owners: Mapping[str, str]
+    tables: Mapping[str, DataFrame],
+    references: Mapping[str, Sequence[str]],
+    owners: Mapping[str, str],
 ) -> DataFrame:
     """Per referring column, the rows whose value is null or matches nothing.
 

@@ -101,3 +101,28 @@ def namesakes(drivers: DataFrame) -> DataFrame:
     return named.join(spellings.join(shared, "key"), "full_name").select(
         "driver_id", "full_name", "group_id", "group_size", "exact_matches"
     )
+
+
+def resent_files(raw_files: DataFrame) -> DataFrame:
+    """Files whose content an earlier file of the same data set already had.
+
+    Files are compared by their SHA-256 digest, so their text is never shuffled.
+    """
+    files = raw_files.selectExpr("file_id", "dataset", "file_date", "sha2(content, 256) AS digest")
+    same = ["dataset", "digest"]
+    originals = (
+        files.groupBy(*same)
+        .agg(F.min(F.struct("file_date", "file_id")).alias("original"), F.count("*").alias("sent"))
+        .where("sent > 1")
+    )
+    return (
+        join_groups(files, originals, same, "inner")
+        .where("file_id != original.file_id")
+        .selectExpr(
+            "file_id",
+            "dataset",
+            "file_date",
+            "original.file_id AS original_file_id",
+            "datediff(file_date, original.file_date) AS days_later",
+        )
+    )

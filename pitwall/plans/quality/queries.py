@@ -67,6 +67,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.drift(raw_files, (datasets.CONSTRUCTORS, datasets.DRIVERS, datasets.RESULTS))
 
 
+def resent_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List delivered files that repeat an earlier one, and would load its rows a second time."""
+    return consistency.resent_files(Archive(spark, data_dir).raw_files)
+
+
 def validate_result_lines(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

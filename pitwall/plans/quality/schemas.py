@@ -62,9 +62,8 @@ def inferred_types(raw_files: DataFrame, datasets: Sequence[Dataset]) -> DataFra
 def drift(raw_files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """Each top-level key and JSON type found in JSON lines, and whether the key is declared."""
     declared = [f"{d.name}.{name.lower()}" for d in datasets for name in d.columns]
-    values = json_lines(files_of(raw_files, *datasets)).select(
-        "dataset", "file_id", "file_date", F.explode(members(F.col("record"))).alias("field", "value")
-    )
+    each_member = F.explode(members(F.col("record"))).alias("field", "value")
+    values = json_lines(files_of(raw_files, *datasets)).select("*", each_member)
     return values.groupBy("dataset", "field", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("record_count"),
         F.count_distinct("file_id").alias("file_count"),

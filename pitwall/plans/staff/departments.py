@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.nulls import present
 from pitwall.operators.ranking import nth_per_group
 
 
@@ -26,3 +27,25 @@ def on_nth_salary(employees: DataFrame, n: int) -> DataFrame:
     Copies do not change which salary that is, so they are removed only from the few rows left.
     """
     return nth_per_group(employees, ["department"], "salary", n).distinct()
+
+
+def payroll_by_month(history: DataFrame) -> DataFrame:
+    """Headcount and yearly payroll at the end of each month in which a department had a change.
+
+    A period adds to the figures when it starts and takes from them when it ends. Summing those
+    changes avoids joining every period with every month that it covers.
+    """
+    changes = (
+        history.selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (day, n)")
+        .where(present("day"))
+        .groupBy("department", F.last_day("day").alias("month_end"))
+        .agg(F.sum("n").alias("people"), F.expr("sum(n * coalesce(salary, 0L))").alias("pay"))
+    )
+    # A department has one row per month here, so the calendar bounds this window.
+    so_far = Window.partitionBy("department").orderBy("month_end")
+    return changes.select(
+        "department",
+        "month_end",
+        F.sum("people").over(so_far).alias("headcount"),
+        F.sum("pay").over(so_far).alias("payroll"),
+    )

@@ -58,7 +58,7 @@ def start_delivery_log(table: VersionedTable, employees: DataFrame) -> None:
 def load_pending_deliveries(
     table: VersionedTable, feed: DataFrame, stop_after: int | None = None
 ) -> None:
-    """Load, oldest first, the deliveries that the table has not seen, advancing the mark after each.
+    """Load the deliveries that the table has not seen, oldest first, each with a fresh mark.
 
     A delivery only adds its own partition, and is recorded as loaded in the same step. The run may
     therefore end anywhere, or on purpose after ``stop_after`` deliveries, and be started again.

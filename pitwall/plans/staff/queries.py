@@ -35,6 +35,12 @@ def nth_highest_salary(spark: SparkSession, data_dir: str, n: int = 2) -> DataFr
     return departments.on_nth_salary(Archive(spark, data_dir).employees, n)
 
 
+def department_payroll_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each department's headcount and payroll over time, counting each person once."""
+    archive = Archive(spark, data_dir)
+    return departments.payroll_by_month(versions.history(archive.employees, archive.employee_feed))
+
+
 def employee_feed_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which feed rows a load by the high-water mark would take, and which it would miss."""
     archive = Archive(spark, data_dir)

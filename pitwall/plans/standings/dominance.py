@@ -49,7 +49,8 @@ def by_sliding_era(
     years = races.select(F.col("race_year").alias("era_end")).distinct()
     in_eras = per_season.withColumn("era_end", F.explode(ends))
     means = _mean_scores(in_eras, ["era_end", name], min_races)
-    return top_ranked(join_groups(means, years, ["era_end"], "left_semi"), ["era_end"], ["avg_points"], places)
+    of_real_eras = join_groups(means, years, ["era_end"], "left_semi")
+    return top_ranked(of_real_eras, ["era_end"], ["avg_points"], places)
 
 
 def _finishes(scored: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -64,8 +65,8 @@ def new_work_folder(spark: SparkSession) -> str:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that, unlike one from ``createDataFrame``, the planner knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    """An empty DataFrame that the planner knows to be empty, unlike ``createDataFrame``'s."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pitwall.sources import datasets
 from pitwall.sources.datasets import Dataset
 from pitwall.sources.writers import write_parquet
 
-_RESULT_UPDATES = "update_id bigint, file_date date, issued_at timestamp_ntz"
 _RAW_FILES = "file_id bigint, file_date date, dataset string, file_name string, content string"
 _EMPLOYEE = "id bigint, name string, department string, salary int"
 
@@ -97,8 +96,7 @@ class Archive:
     @property
     def result_updates(self) -> DataFrame:
         """New and corrected results from later deliveries, one row per ``update_id``."""
-        schema = f"{_RESULT_UPDATES}, {datasets.RESULTS.schema.lower()}"
-        return datasets.RESULTS.clean(self._read("result_updates", schema))
+        return self.cleaned(datasets.RESULT_UPDATES)
 
     @property
     def raw_files(self) -> DataFrame:

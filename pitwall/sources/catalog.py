@@ -84,6 +84,7 @@ def write_table(
 
     The name keeps giving the earlier rows until all new files are written.
     """
+    _refuse_managed(rows.sparkSession, layer.table(name))
     stored = VersionedTable(rows.sparkSession, layer.path(name))
     stored.replace(rows, partitioning, notes)
     return _register(stored, layer, name)
@@ -104,7 +105,7 @@ def register_files(
     options = {**file_format.options, "path": path}
     listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in options.items())
     create_database(spark, layer)
-    spark.sql(f"DROP TABLE IF EXISTS {layer.table(name)}")
+    _drop_definition(spark, layer.table(name))
     spark.sql(
         f"CREATE TABLE {layer.table(name)} ({schema}) USING {file_format.source} OPTIONS ({listed})"
     )
@@ -158,11 +159,22 @@ def _register(stored: VersionedTable, layer: Layer, name: str) -> DataFrame:
     )
     if version.partitioning:
         spark.catalog.recoverPartitions(draft)
-    spark.sql(f"DROP TABLE IF EXISTS {layer.table(name)}")
+    _drop_definition(spark, layer.table(name))
     spark.sql(f"ALTER TABLE {draft} RENAME TO {layer.table(name)}")
     return spark.table(layer.table(name)).select(*columns)
 
 
+def _drop_definition(spark: SparkSession, table: str) -> None:
+    _refuse_managed(spark, table)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _refuse_managed(spark: SparkSession, table: str) -> None:
+    """The library's own tables are external. Dropping someone's managed one would delete data."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table; replacing it would delete its files")
+
+
 def _listing(names: list[str]) -> str:
     return ",".join(sorted(name.lower() for name in names))
 

@@ -242,5 +242,18 @@ QUALIFYING = Dataset(
     },
 )
 
-# Master lists first, then the facts that refer to them.
+# Sent between deliveries: a result, its receipt number and when the officials issued it.
+RESULT_UPDATES = Dataset(
+    name="result_updates",
+    file_name="result_updates.json",
+    file_format=JSON_LINES,
+    columns={
+        "update_id": "bigint",
+        "file_date": "date",
+        "issued_at": "timestamp_ntz",
+        **RESULTS.columns,
+    },
+)
+
+# A full delivery: master lists first, then the facts that refer to them.
 DATASETS = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, LAP_TIMES, PIT_STOPS, RESULTS, QUALIFYING)

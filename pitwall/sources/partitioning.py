@@ -40,7 +40,7 @@ class Partitioning:
         return F.expr(self.expression)
 
 
-def groups_for(scan: DataFrame) -> int:
+def groups_for(scan: DataFrame, at_least: int = MIN_GROUPS) -> int:
     """A number of id groups that suits the size of the files behind a scan."""
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return max(MIN_GROUPS, min(MAX_GROUPS, size // BYTES_PER_GROUP))
+    return max(at_least, min(MAX_GROUPS, size // BYTES_PER_GROUP))

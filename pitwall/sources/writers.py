@@ -19,19 +19,6 @@ EXACT_CSV = {
 }
 
 
-def _partitioned_writer(
-    rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
-) -> DataFrameWriter:
-    """A writer with one folder per value of ``partition_by``.
-
-    Rebalancing gives each folder few files and yet spreads a large one over many tasks. Its
-    shuffle is not worth it when there are only a handful of folders.
-    """
-    if partition_by and rebalance:
-        rows = rows.hint("rebalance", *partition_by)
-    return rows.write.partitionBy(*partition_by)
-
-
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
 ) -> DataFrame:
@@ -43,7 +30,7 @@ def write_parquet(
 
 
 def quarantine(rejected: DataFrame, path: str, reason: str | Column) -> None:
-    """Set rejected rows aside by ``file_date``. A delivery that is loaded again replaces its own."""
+    """Set rejected rows aside by ``file_date``. A delivery loaded again replaces its own."""
     writer = _partitioned_writer(rejected.withColumn("reason", F.lit(reason)), ["file_date"])
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
@@ -60,6 +47,19 @@ def export_csv(rows: DataFrame, path: str, order_by: Sequence[str], files: int =
     ordered.write.options(**EXACT_CSV).csv(path, mode="overwrite", header=True)
 
 
+def _partitioned_writer(
+    rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
+) -> DataFrameWriter:
+    """A writer with one folder per value of ``partition_by``.
+
+    Rebalancing gives each folder few files and yet spreads a large one over many tasks. Its
+    shuffle is not worth it when there are only a handful of folders.
+    """
+    if partition_by and rebalance:
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.write.partitionBy(*partition_by)
+
+
 def _refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
     """Spark empties the target before it reads, so writing over an input would destroy it."""
     target = Folder(rows.sparkSession, path)

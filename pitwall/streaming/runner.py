@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pitwall.session import session_settings
 from pitwall.sources.datasets import Dataset
 
+# Applied wherever the session has not chosen otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,7 +45,8 @@ def start(
     it has processed what had landed when it started.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with session_settings(spark, STATE_SETTINGS):
+    defaults = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    with session_settings(spark, defaults):
         return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

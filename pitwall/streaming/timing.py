@@ -87,16 +87,14 @@ def pit_laps(
     copies. Here the two streams meet in one aggregate instead, which holds the distinct readings
     of a stretch of a driver's race as a single entry and drops copies before the shuffle.
     """
-    stretch = [*DRIVER_RACE, "stretch"]
-    readings = union_rows(
-        [
-            _timed(stops).selectExpr(*LAP_KEY, "struct(lap, stop, milliseconds AS stop_ms) AS stop"),
-            _timed(laps).selectExpr(*LAP_KEY, "struct(lap, milliseconds) AS reading"),
-        ]
-    )
+    stop, reading = "struct(lap, stop, milliseconds AS stop_ms)", "struct(lap, milliseconds)"
+    sides = [
+        _timed(stops).selectExpr(*LAP_KEY, f"{stop} AS stop"),
+        _timed(laps).selectExpr(*LAP_KEY, f"{reading} AS reading"),
+    ]
     known = (
-        readings.withColumn("stretch", F.floor(F.col("lap") / LAPS_PER_STATE_ROW))
-        .groupBy(*stretch)
+        union_rows(sides)
+        .groupBy(*DRIVER_RACE, F.floor(F.col("lap") / LAPS_PER_STATE_ROW))
         .agg(F.collect_set("stop").alias("stops"), F.collect_set("reading").alias("readings"))
     )
     of_stop_lap = F.filter("readings", lambda reading: reading.lap == F.col("lap"))

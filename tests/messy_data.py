@@ -23,13 +23,18 @@ CLOCKS = [
     "14:00:00", "14:04:59", "14:05:00", "02:50:00", "00:00:00", "23:59:59", "24:00:00", "14:10",
     " 14:00:00", "14:00:00\n", "\\N", "",
 ]
-LAP_TEXTS = ["1:23.456", "01:23.456", "1:22.999", "0:00.000", "1:75.000", "1:23.45", " 1:20.000", "\\N", ""]
+LAP_TEXTS = [
+    "1:23.456", "01:23.456", "1:22.999", "0:00.000", "1:75.000", "1:23.45", " 1:20.000", "\\N", "",
+]
 DATE_TEXTS = [
     "2024-06-01", "01/06/2024", "2024-06-03", "03/06/2024", "2024-07-09", "03/08/2024",
     "2024-09-15", "2024-02-30", "08/23/2024", "2024-7-9", " 2024-07-09", "",
 ]
+DURATIONS = ["21", "21.0", "22.5", "1:35.000", "21.", "-1", "1e1", "\\N", ""]
 NUMBER_TEXTS = ["1", "2", "-3", "007", "", "\\N", "+1", " 1", "1.5", "tbc", "2147483648", "9" * 20]
-JSON_VALUES = [1, 2, 3, "4", -5, "-6", 7.0, "7.5", "1e2", 2**31, 2**63, None, "\\N", "", "tbc", True, [1], {}]
+JSON_VALUES = [
+    1, 2, 3, "4", -5, "-6", 7.0, "7.5", "1e2", 2**31, 2**63, None, "\\N", "", "tbc", True, [1], {},
+]
 WEEKS = [date(2021, 3, 28), date(2021, 4, 4), date(2021, 4, 11)]
 YEARS = [2005, 2011, 2018, 2019, 2020]
 UNKNOWN_ID = 9_000_000_001
@@ -89,9 +94,11 @@ def _master_lists(dice: _Dice) -> dict[str, list[dict]]:
         }
         for i in range(1, 33)
     ]
-    teams = [{"constructorid": i, **texts("constructorref", "name", "nationality")} for i in range(1, 7)]
+    teams = [
+        {"constructorid": i, **texts("constructorref", "name", "nationality")} for i in range(1, 7)
+    ]
     drivers = [
-        {"driverid": i, "name": person(), "dob": dice.pick(DATE_TEXTS), "number": dice.pick([1, 44])}
+        {"driverid": i, "name": person(), "dob": dice.pick(DATE_TEXTS), "number": dice.pick([44])}
         | texts("driverref", "code", "nationality")
         for i in range(1, 17)
     ]
@@ -120,6 +127,7 @@ def _facts(dice: _Dice) -> dict[str, list[dict]]:
             "milliseconds": dice.pick([720_000, 810_000], nulls=0.5),
             "fastestlap": dice.pick(range(3)),
             "fastestlapspeed": dice.pick([210.37, 199.9]),
+            "statusid": dice.pick([1, 1, 2, 7, 42]),
         }
 
     def reading(times: list[int]) -> dict:
@@ -147,7 +155,7 @@ def _facts(dice: _Dice) -> dict[str, list[dict]]:
         | {
             "stop": dice.pick([1, 2]),
             "time": dice.pick(CLOCKS),
-            "duration": dice.pick(["21", "21.0", "22.5", "1:35.000", "21.", "-1", "1e1", "\\N", ""]),
+            "duration": dice.pick(DURATIONS),
         }
         for _ in range(250)
     ]
@@ -203,7 +211,8 @@ def _raw_files(dice: _Dice) -> list[dict]:
 
     def csv_file(columns: dict[str, list[str]]) -> str:
         names = dice.sample(list(columns), len(columns) - dice.randrange(2))
-        rows = [csv_line([dice.choice(columns[n]) for n in names]) for _ in range(dice.randrange(5))]
+        size = dice.randrange(5)
+        rows = [csv_line([dice.choice(columns[name]) for name in names]) for _ in range(size)]
         return text_of([csv_line(names), *rows, *dice.sample(["", "2 rows", "," * 12], 1)])
 
     def lap_file() -> str:
@@ -218,8 +227,9 @@ def _raw_files(dice: _Dice) -> list[dict]:
         return values
 
     def spoil(text: str) -> str:
-        damaged = [text[:-3], text + " x", text + "," + text, text + "]", "", " ", "7", "null", "[]"]
-        return dice.choice([text] * 20 + damaged + [" " + text + " ", f"[{text}]", "[{}, 1]"])
+        damaged = [text[:-3], text + " x", text + "," + text, text + "]", "", " "]
+        other_values = ["7", "null", "[]", " " + text + " ", f"[{text}]", "[{}, 1]"]
+        return dice.choice([text] * 20 + damaged + other_values)
 
     def json_lines(keys: list[str]) -> str:
         return text_of([spoil(json.dumps(record(keys))) for _ in range(12)])
@@ -239,9 +249,10 @@ def _raw_files(dice: _Dice) -> list[dict]:
         "time": [clock for clock in CLOCKS if "\n" not in clock],
         "re,marks": [""],
     }
+    tracks = {"circuitId": ["1"], "lat": ["1", "2.5"], "alt": NUMBER_TEXTS}
     result_keys = ["resultId", "raceId", "driverId", "constructorId", "position", "points"]
     makers = {
-        "circuits": lambda: csv_file({"circuitId": ["1"], "lat": ["1", "2.5"], "alt": NUMBER_TEXTS}),
+        "circuits": lambda: csv_file(tracks),
         "races": lambda: csv_file(calendar),
         "lap_times": lap_file,
         "results": lambda: json_lines(result_keys),

@@ -12,7 +12,8 @@ def _lines(*objects: dict) -> str:
     return "\n".join(json.dumps(item) for item in objects)
 
 
-_WIN = {"resultId": 1, "raceId": 1, "driverId": 1, "constructorId": 1, "position": 1, "points": 12.5}
+_IDS = {"resultId": 1, "raceId": 1, "driverId": 1, "constructorId": 1}
+_WIN = _IDS | {"position": 1, "points": 12.5}
 FILES = {
     "circuits.csv": (
         "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"
@@ -59,7 +60,9 @@ ROW_COUNTS = {
 }
 
 
-def deliver(raw: Path, file_date: str | None = "2021-03-21", changed: dict | None = None) -> Delivery:
+def deliver(
+    raw: Path, file_date: str | None = "2021-03-21", changed: dict | None = None
+) -> Delivery:
     """Write the delivery, with some files ``changed``, and return its description."""
     for name, text in (FILES | (changed or {})).items():
         file = raw / (file_date or "") / name

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from pitwall.sources.datasets import DATASETS, RESULTS
+from pitwall.sources.datasets import DATASETS, RESULT_UPDATES
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -30,13 +30,7 @@ _ARROW_TYPES = {
 }
 _EMPLOYEE = {"id": "bigint", "name": "string", "department": "string", "salary": "int"}
 _TABLES = {
-    **{dataset.name: dataset.columns for dataset in DATASETS},
-    "result_updates": {
-        "update_id": "bigint",
-        "file_date": "date",
-        "issued_at": "timestamp_ntz",
-        **RESULTS.columns,
-    },
+    **{dataset.name: dataset.columns for dataset in (*DATASETS, RESULT_UPDATES)},
     "raw_files": {
         "file_id": "bigint",
         "file_date": "date",

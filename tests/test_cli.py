@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from pitwall.cli import main
-from tests.small_delivery import deliver
+from pitwall.sources.versioned import VersionedTable
+from pitwall.streaming import deployment
+from tests.small_delivery import FILES, deliver
 from tests.support import tuples
 
 
@@ -48,6 +50,37 @@ def test_archive_a_delivery_and_query_it(run, tmp_path):
     assert (tmp_path / "house/presentation/calculated_race_results").exists()
 
 
-def test_stream_laps(spark, run):
-    run("stream-laps --inbox {folder}/raw/2021-03-21/lap_times {WAREHOUSE}")
-    assert spark.table("cli_processed.streamed_lap_times").count() == 3
+def test_superseded_folders_are_listed(run, capsys):
+    for _ in range(2):
+        run("ingest {DELIVERY} {WAREHOUSE} --only races")
+    run("superseded {folder}/house/processed/races")
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert "races/table_version=1-" in listed
+
+
+def test_every_streaming_job_runs_on_delivered_files(spark, run, tmp_path):
+    landed = {
+        "lap_times": FILES["lap_times/part_1.csv"],
+        "results": FILES["results.json"],
+        "pit_stops": '{"raceId":1,"driverId":1,"lap":1,"time":"14:11:00","milliseconds":9}',
+        "result_updates": '{"resultId": 1, "raceId": 1, "issued_at": "2021-03-22T06:02:13.620"}',
+    }
+    for dataset, text in landed.items():
+        (tmp_path / "inbox" / dataset).mkdir(parents=True)
+        (tmp_path / "inbox" / dataset / "first").write_text(text)
+    run("archive {DELIVERY} --archive {folder}/archive")
+    for job in deployment.JOBS:
+        run(f"stream {job} --inbox {{folder}}/inbox --archive {{folder}}/archive {{WAREHOUSE}}")
+
+    assert spark.table("cli_processed.streamed_lap_times").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/house/processed/distinct_results").count() == 4
+    tables = (tmp_path / "house/presentation/live").iterdir()
+    assert {t.name: VersionedTable(spark, str(t)).read().count() for t in tables} == {
+        "driver_standings": 3,
+        "latest_results": 1,
+        "correction_activity": 1,
+        "correction_sessions": 1,
+        "timing_board": 1,
+        "pit_lane_traffic": 1,
+        "pit_laps": 1,
+    }

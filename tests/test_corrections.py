@@ -36,7 +36,8 @@ def test_a_resent_race_replaces_only_itself(spark, archive_of, warehouse):
     )
     for _ in range(2):
         stored = queries.replace_resent_races(spark, data, warehouse=warehouse)
-        assert tuples(stored, "result_id", "file_date") == [(2, WEEK), (3, None), (4, None), (5, None)]
+        origins = dict(tuples(stored, "result_id", "file_date"))
+        assert origins == {2: WEEK, 3: None, 4: None, 5: None} and stored.count() == 4
     table = VersionedTable(spark, warehouse.processed.path("results_by_race"))
     assert rewritten_last(table) == ["race_id_group=0"]
     set_aside = spark.read.parquet(warehouse.processed.path("quarantine/result_updates"))
@@ -48,7 +49,9 @@ def test_a_result_that_moves_redoes_both_seasons_even_after_a_stop(
 ):
     data = archive_of(
         races=records("raceid year", (1, 2018), (2, 2019), (3, 2020)),
-        results=records("resultid raceid driverid points", (1, 1, 7, 1), (2, 2, 7, 9), (3, 3, 8, 5)),
+        results=records(
+            "resultid raceid driverid points", (1, 1, 7, 1), (2, 2, 7, 9), (3, 3, 8, 5)
+        ),
         result_updates=records(
             "update_id file_date resultid raceid driverid points", (1, WEEK, 2, 3, 7, 9)
         ),

@@ -92,14 +92,15 @@ def test_a_second_load_replaces_the_first_unless_it_fails(spark, warehouse, tmp_
 
 def test_reordered_csv_columns_fail_instead_of_swapping_values(spark, warehouse, tmp_path):
     swapped = {"races.csv": FILES["races.csv"].replace("year,round", "round,year")}
+    delivery = deliver(tmp_path, changed=swapped)
     with pytest.raises(loading.IngestError):
-        loading.ingest_dataset(spark, deliver(tmp_path, changed=swapped), warehouse.processed, RACES)
+        loading.ingest_dataset(spark, delivery, warehouse.processed, RACES)
 
 
 def test_resuming_loads_only_what_is_unfinished(spark, warehouse, tmp_path):
-    processed = warehouse.processed
+    processed, damaged = warehouse.processed, deliver(tmp_path, changed=CUT_OFF_LAPS)
     with pytest.raises(loading.IngestError):
-        loading.resume_delivery(spark, deliver(tmp_path, changed=CUT_OFF_LAPS), processed, at_once=1)
+        loading.resume_delivery(spark, damaged, processed, at_once=1)
     finished = ["circuits", "constructors", "drivers", "races"]
     assert table_names(spark, processed) == finished
 
@@ -150,7 +151,8 @@ def test_the_scheduled_run_publishes_only_after_a_whole_load(spark, warehouse, t
     assert not Path(warehouse.presentation.location).exists()
 
     for _ in range(2):
-        assert tuples(layers.standings_from_delivery(spark, deliver(tmp_path), warehouse, 2020)) == [
+        standings = layers.standings_from_delivery(spark, deliver(tmp_path), warehouse, 2020)
+        assert tuples(standings) == [
             ("driver", None, None, "Red", 0.0, 0, 2),
             ("driver", "Zoé  Ray", None, "Red", 12.5, 1, 1),
             ("team", None, None, "Red", 12.5, 1, 1),

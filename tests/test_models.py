@@ -96,7 +96,8 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
     starts = defaultdict(list)
     for row in distinct_results(sample_dir):
         if row["driverid"] is not None and (row["grid"] or 0) > 0:
-            starts[row["driverid"]].append((row["grid"], row["position"] is not None, in_top_ten(row)))
+            traits = (row["grid"], row["position"] is not None, in_top_ten(row))
+            starts[row["driverid"]].append(traits)
     careers = [(d, *np.mean(own, axis=0)) for d, own in sorted(starts.items()) if len(own) >= 10]
     found = np.array(tuples(queries.cluster_drivers(spark, sample_dir)))
     np.testing.assert_allclose(found[:, :4], careers)
@@ -133,7 +134,7 @@ def test_top_ten_chances_beat_the_base_rate_without_peeking(spark, sample_dir, a
 
     races = archived(sample_dir, "races")
     dates = {race["raceid"]: race["date"] for race in races if race["date"]}
-    day = statistics.median_low(dates[r] for r, year in years.items() if year == 2020 and r in dates)
+    day = statistics.median_low(date for date in dates.values() if date.year == 2020)
     dated = [(row, dates[row["raceid"]]) for row in results if row["raceid"] in dates]
     for row, date in dated:
         if date >= day:

@@ -20,9 +20,9 @@ from tests.support import frame, in_order, tuples
 @pytest.fixture(scope="module")
 def rows(spark):
     dice = random.Random(7)
-    keys = [1] * 6 + [2, 3, None]
+    keys, scores = [1] * 6 + [2, 3, None], [None, -1.5, 0.0, 0.0, 2.0, 900.0]
     made = [
-        (dice.choice(keys), place, dice.choice([None, -1.5, 0.0, 0.0, 2.0, 900.0]), dice.randrange(3))
+        (dice.choice(keys), place, dice.choice(scores), dice.randrange(3))
         for place in [None, *range(300)]
     ]
     return frame(spark, "key bigint, place int, score double, wins int", *made, (4, 0, None, 0))

@@ -16,7 +16,8 @@ def cluster_session(shared: str | None) -> Mock:
 
 
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
-    assert session.new_work_folder(cluster_session("hdfs:///shared/")).startswith("hdfs:///shared/p")
+    on_cluster = session.new_work_folder(cluster_session("hdfs:///shared/"))
+    assert on_cluster.startswith("hdfs:///shared/pitwall-")
     rows = session.materialize(spark.range(3))
     folder = session.shared_folder(spark).removeprefix("file:")
     assert rows.count() == 3 and all(folder in file for file in rows.inputFiles())

@@ -35,7 +35,7 @@ def test_loading_the_feed_again_changes_nothing(spark, messy_dir, warehouse, loa
     assert tuples(load(spark, messy_dir, warehouse=warehouse)) == first
 
 
-def test_a_stop_between_or_within_deliveries_does_not_show(spark, messy_dir, warehouse, monkeypatch):
+def test_stops_between_and_within_deliveries(spark, messy_dir, warehouse, monkeypatch):
     def power_cut(*_):
         raise OSError("power cut")
 

@@ -114,6 +114,16 @@ def test_a_catalog_table_survives_a_failed_replacement_and_can_replace_itself(sp
     assert catalog.table_names(spark, layer) == ["t"]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    layer = warehouse.processed
+    catalog.create_database(spark, layer)
+    spark.range(3).write.saveAsTable(layer.table("t"))
+    with pytest.raises(ValueError, match="managed table"):
+        catalog.write_table(spark.range(1), layer, "t")
+    spark.catalog.refreshTable(layer.table("t"))
+    assert spark.table(layer.table("t")).count() == 3
+
+
 def test_table_detail_counts_only_current_data_files(spark, warehouse):
     layer = warehouse.processed
     for _ in range(2):

@@ -79,14 +79,15 @@ def test_a_result_is_passed_on_once(spark, feed, tmp_path):
 
 
 def test_a_result_moves_others_in_its_own_season_only(spark, feed, archive_of):
-    master = archive_of(
+    lists = archive_of(
         circuits=[{"circuitid": 1}],
         constructors=[{"constructorid": 1}],
         races=records("raceid year circuitid", (1, 2020, 1), (2, None, 1)),
         drivers=records("driverid nationality", (1, "a"), (2, "b")),
     )
     columns, table = "raceid driverid constructorid points", feed.table()
-    job = results.driver_standings(feed.stream("results"), MasterData.of(Archive(spark, master)), table)
+    master = MasterData.of(Archive(spark, lists))
+    job = results.driver_standings(feed.stream("results"), master, table)
     feed.run(job, results=records(columns, (1, 1, 1, 5), (1, 2, 1, 3), (2, 1, 1, None)))
     files = set(table.read().inputFiles())
     feed.run(job, results=records(columns, (1, 2, 1, 3)))
