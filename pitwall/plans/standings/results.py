@@ -34,7 +34,8 @@ def wide_results(
 ) -> DataFrame:
     """One readable row per result whose race, circuit, driver and team are all known.
 
-    Races meet their circuits first, so the large results table is joined three times, not four.
+    Each list is joined on its own, so that Spark judges it by its real size. It would estimate
+    races joined with circuits at the product of their sizes, and shuffle the results for it.
     """
     circuits = master.circuits.selectExpr("circuit_id", "location AS circuit_location")
     races = master.races.selectExpr(
@@ -45,7 +46,8 @@ def wide_results(
     )
     teams = master.constructors.selectExpr("constructor_id", "name AS team_name")
     dimensions = {
-        "race_id": races.join(circuits, "circuit_id"),
+        "race_id": races,
+        "circuit_id": circuits,
         "driver_id": drivers,
         "constructor_id": teams,
     }
