@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pitwall").setLevel(logging.INFO)
-    result = args.command(SparkSession.getActiveSession() or build_session(args.master), args)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    result = args.command(spark, args)
     if result is not None and args.out:
         write_parquet(result, args.out)
     elif result is not None:
@@ -73,7 +74,10 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query on a Parquet archive."""
     query, parameters = entry_points()[args.query], dict(args.set)
-    if args.warehouse and "warehouse" in inspect.signature(query).parameters:
+    accepted = list(inspect.signature(query).parameters)[2:]
+    if unknown := sorted(parameters.keys() - accepted):
+        raise SystemExit(f"{args.query} has no parameter {unknown}; it takes {accepted}")
+    if args.warehouse and "warehouse" in accepted:
         parameters["warehouse"] = _warehouse(args)
     return query(spark, args.archive, **parameters)
 
@@ -93,6 +97,14 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitwall", description="Motor-racing data on Spark.")
     parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
+    parser.add_argument(
+        "--conf",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)
 
@@ -149,8 +161,13 @@ def _storage_options(required: bool) -> argparse.ArgumentParser:
     return options
 
 
-def _parameter(assignment: str) -> tuple[str, Any]:
-    name, text = assignment.split("=", 1)
+def _assignment(argument: str) -> tuple[str, str]:
+    name, text = argument.split("=", 1)
+    return name, text
+
+
+def _parameter(argument: str) -> tuple[str, Any]:
+    name, text = _assignment(argument)
     try:
         return name, json.loads(text)
     except json.JSONDecodeError:

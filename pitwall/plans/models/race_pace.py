@@ -16,7 +16,7 @@ from pitwall.session import materialize_with
 # Limits on log ratios, so that a botched qualifying lap or a halted race cannot tilt the fit.
 MAX_QUALIFYING_GAP = 0.1
 MAX_RACE_SLOWDOWN = 0.3
-# Used only when the data holds no valid time at all.
+# Used only where a circuit has no valid qualifying time and there is nothing to learn from.
 TYPICAL_LAP_MS = 90_000.0
 
 
@@ -32,11 +32,9 @@ def predict(
     is_training = F.col("race_year") <= last_training_season
     examples, overall = materialize_with(
         _qualifying_features(qualifying, races).join(actual, DRIVER_RACE),
-        field_ms=F.avg("field_ms"),
         training_ms=F.avg(F.when(is_training, F.col("actual_ms"))),
     )
-    fallback = overall["field_ms"] or overall["training_ms"] or TYPICAL_LAP_MS
-    baseline = F.coalesce("field_ms", F.lit(fallback))
+    baseline = F.coalesce("field_ms", F.lit(overall["training_ms"] or TYPICAL_LAP_MS))
     slowdown = _clipped(F.log(F.col("actual_ms") / baseline), MAX_RACE_SLOWDOWN)
     assembler = VectorAssembler(inputCols=["gap", "no_time"], outputCol="features")
     vectors = assembler.transform(examples)

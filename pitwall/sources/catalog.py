@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from pitwall.session import new_work_folder
 from pitwall.sources.datasets import FileFormat
+from pitwall.sources.files import Folder
 from pitwall.sources.partitioning import Partitioning
 from pitwall.sources.versioned import VersionedTable
 
@@ -56,7 +57,7 @@ class Warehouse:
 
 def create_database(spark: SparkSession, layer: Layer) -> None:
     """Create the layer's database at its location, unless it exists."""
-    database, location = _identifier(layer.database), _literal(layer.location)
+    database, location = _identifier(layer.database), _location(spark, layer.location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
 
@@ -68,7 +69,8 @@ def reset_database(spark: SparkSession, layer: Layer) -> None:
     """
     database = _identifier(layer.database)
     if spark.catalog.databaseExists(database):
-        spark.sql(f"ALTER DATABASE {database} SET LOCATION {_literal(new_work_folder(spark))}")
+        unused = _location(spark, new_work_folder(spark))
+        spark.sql(f"ALTER DATABASE {database} SET LOCATION {unused}")
         spark.sql(f"DROP DATABASE {database} CASCADE")
     create_database(spark, layer)
 
@@ -102,7 +104,7 @@ def register_files(
     spark: SparkSession, layer: Layer, name: str, path: str, file_format: FileFormat, schema: str
 ) -> None:
     """Expose files as an external table, in place of any earlier definition. No file is touched."""
-    options = {**file_format.options, "path": path}
+    options = {**file_format.options, "path": Folder(spark, path).absolute}
     listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in options.items())
     create_database(spark, layer)
     _drop_definition(spark, layer.table(name))
@@ -120,7 +122,8 @@ def table_names(spark: SparkSession, layer: Layer) -> list[str]:
 def describe_table(spark: SparkSession, layer: Layer, name: str) -> DataFrame:
     """One row with a table's format, columns and partitioning, and its rows, files and bytes.
 
-    The figures come from file metadata, so no column is decoded.
+    The figures come from file metadata, so no column is decoded. A file without rows is not
+    counted.
     """
     table = layer.table(name)
     rows = spark.table(table)
@@ -151,7 +154,7 @@ def _register(stored: VersionedTable, layer: Layer, name: str) -> DataFrame:
             schema.add(version.partitioning.name, "integer")
 
     draft = layer.table(f"{name}_{uuid.uuid4().hex[:8]}")
-    location = _literal(f"{stored.location}/{version.folder}")
+    location = _location(spark, f"{stored.location}/{version.folder}")
     create_database(spark, layer)
     spark.sql(
         f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {partitioned_by} "
@@ -183,5 +186,10 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would resolve a relative path against its own folder, not as the readers do."""
+    return _literal(Folder(spark, path).absolute)
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

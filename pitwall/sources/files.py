@@ -18,9 +18,9 @@ class Folder:
         )
 
     @property
-    def uri(self) -> str:
-        """The absolute location, with its scheme."""
-        return self._files.makeQualified(self._path()).toUri().toString()
+    def absolute(self) -> str:
+        """The location with its scheme, and independent of the working directory."""
+        return self._files.makeQualified(self._path()).toString()
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""

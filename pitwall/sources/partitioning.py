@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 MIN_GROUPS = 4
 MAX_GROUPS = 16_384
-BYTES_PER_GROUP = 1 << 30
+SIZE_UNIT = 256 * 1024
 IDS_PER_RUN = 256
 
 
@@ -41,6 +42,10 @@ class Partitioning:
 
 
 def groups_for(scan: DataFrame, at_least: int = MIN_GROUPS) -> int:
-    """A number of id groups that suits the size of the files behind a scan."""
+    """A number of id groups that suits the size of the files behind a scan.
+
+    It grows with the square root, which keeps both the number and the size of the partitions
+    manageable: a gigabyte gets 64 of 16 MB, and a terabyte 2,048 of 512 MB.
+    """
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return max(at_least, min(MAX_GROUPS, size // BYTES_PER_GROUP))
+    return max(at_least, min(MAX_GROUPS, math.isqrt(size // SIZE_UNIT)))

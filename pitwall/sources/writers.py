@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -65,11 +66,11 @@ def _refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
     target = Folder(rows.sparkSession, path)
     if not target.exists():
         return
-    folder = _comparable(target.uri)
-    if any(_comparable(file).startswith(folder) for file in rows.inputFiles()):
+    folder = _single_slashes(f"{target.absolute}/")
+    if any(_single_slashes(unquote(file)).startswith(folder) for file in rows.inputFiles()):
         raise ValueError(f"Cannot replace {path}: the rows to be written are read from it")
 
 
-def _comparable(uri: str) -> str:
-    parts = urlparse(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
+def _single_slashes(location: str) -> str:
+    """Spark spells the same place both ``file:/a`` and ``file:///a``."""
+    return re.sub("/+", "/", location)

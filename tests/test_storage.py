@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -114,6 +116,12 @@ def test_a_catalog_table_survives_a_failed_replacement_and_can_replace_itself(sp
     assert catalog.table_names(spark, layer) == ["t"]
 
 
+def test_a_layer_may_have_a_relative_location(spark, warehouse):
+    layer = replace(warehouse.processed, location=os.path.relpath(warehouse.processed.location))
+    stored = catalog.write_table(frame(spark, SCHEMA, (1, 2019)), layer, "t", BY_SEASON)
+    assert tuples(stored) == tuples(VersionedTable(spark, layer.path("t")).read()) == [(1, 2019)]
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     layer = warehouse.processed
     catalog.create_database(spark, layer)
