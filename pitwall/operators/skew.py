@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,14 @@ def hot_key_test(rows: DataFrame, key: str, cost_per_row: int = 1) -> Column | N
     hot = sizes.where(F.col("count") * cost_per_row >= bar).orderBy(F.desc("count"))
     listed = ", ".join(f"{row.key}L" for row in hot.take(MAX_HOT_KEYS))
     return F.expr(f"{key} IN ({listed})") if listed else None
+
+
+def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle once by ``keys``, so that all later steps within those groups need no shuffle.
+
+    If a group is hot, the rows are returned as they are. The first of those steps then reduces
+    them on its own, finer keys before any group is brought together.
+    """
+    if hot_key_test(rows, f"xxhash64({', '.join(keys)})") is None:
+        return rows.repartition(*keys)
+    return rows

@@ -10,7 +10,7 @@ from pitwall.functions.scoring import wins
 from pitwall.operators.joins import join_groups
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import rank_within
-from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, timed_laps
+from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
 from pitwall.plans.laps.trace import lap_positions
 from pitwall.plans.standings.results import distinct_results
 
@@ -28,7 +28,7 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """
     lap = F.col("lap")
     recorded = pit_stops.select("race_id").distinct()
-    laps = join_groups(timed_laps(lap_times.where(lap != 1)), recorded, ["race_id"], "inner")
+    laps = timed_laps(by_driver_race(lap_times).where(lap != 1))
     stops = F.coalesce("stop_laps", F.array())
     stint = 1 + F.size(F.filter(stops, lambda stop_lap: stop_lap < lap))
     return (
@@ -43,6 +43,7 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
             F.avg("milliseconds").alias("mean_ms"),
             F.regr_slope("milliseconds", lap).alias("slope_ms"),
         )
+        .transform(join_groups, recorded, ["race_id"], "inner")
     )
 
 

@@ -11,6 +11,7 @@ from pitwall.functions.parsing import parse_lap_time
 from pitwall.operators.joins import join_groups
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import top_ranked
+from pitwall.operators.skew import colocate
 
 DRIVER_RACE = ["race_id", "driver_id"]
 LAP_KEY = ["race_id", "driver_id", "lap"]
@@ -20,6 +21,11 @@ PERCENTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 SKETCH_SIZE = 2048
 
 
+def by_driver_race(lap_times: DataFrame) -> DataFrame:
+    """The readings that name their lap, partitioned for work on each driver's race as a whole."""
+    return colocate(lap_times.where(present(*LAP_KEY)), DRIVER_RACE)
+
+
 def timed_laps(lap_times: DataFrame) -> DataFrame:
     """One row per race, driver and lap that has a positive time; the smallest reading counts."""
     readings = lap_times.where(F.col("milliseconds") > 0).where(present(*LAP_KEY))
@@ -70,7 +76,7 @@ def driver_pace(laps: DataFrame) -> DataFrame:
 
 def pace_against_field(lap_times: DataFrame) -> DataFrame:
     """Each driver's pace in a race, beside the median of all laps in that race."""
-    laps = timed_laps(lap_times)
+    laps = timed_laps(by_driver_race(lap_times))
     field = median_within(laps, ["race_id"], "milliseconds")
     field = field.select("race_id", F.col("median").alias("race_median_ms"))
     return join_groups(driver_pace(laps), field, ["race_id"]).withColumn(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.nulls import present
 from pitwall.operators.sequences import Ordering, with_previous
 from pitwall.operators.skew import hot_key_test
-from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, timed_laps
+from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
 
 CROWDED_SPAN_MS = 250
 
@@ -25,7 +25,7 @@ def position_changes(lap_times: DataFrame) -> DataFrame:
     follows_on = F.col("lap").cast("bigint") - F.lag("lap").over(race) == 1
     gained = F.lag("position").over(race).cast("bigint") - F.col("position")
     return (
-        lap_positions(lap_times)
+        lap_positions(by_driver_race(lap_times))
         .withColumn("gained", F.when(follows_on, gained).otherwise(0))
         .groupBy(*DRIVER_RACE)
         .agg(
@@ -42,7 +42,7 @@ def elapsed_times(lap_times: DataFrame) -> DataFrame:
     """Each driver's time since the start after each lap, up to the first lap without a time."""
     race = Window.partitionBy(*DRIVER_RACE).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timed_laps(lap_times.where(F.col("lap") >= 1))
+        timed_laps(by_driver_race(lap_times).where(F.col("lap") >= 1))
         .select(
             *LAP_KEY,
             F.sum("milliseconds").over(race).alias("elapsed_ms"),

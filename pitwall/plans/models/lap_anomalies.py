@@ -8,7 +8,7 @@ estimates are quantiles, so the anomalies themselves do not bend them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present
@@ -45,9 +45,15 @@ def anomalies(
         _against_expectation(_laps(lap_times, pit_stops), _race_laps(lap_times, pit_stops, races)),
         pit_loss_ms=F.percentile_approx(F.when(F.col("pit_stop"), lost), 0.5),
     )
-    sigma = F.hypot(F.col("noise") * F.col("expected_ms"), "field_error_ms")
-    with_norms = join_groups(laps, _circuit_norms(laps), ["circuit_id"])
-    scored = with_norms.withColumn("score", lost / sigma)
+
+    def score_with(noise: Column) -> Column:
+        return lost / F.hypot(noise * F.col("expected_ms"), "field_error_ms")
+
+    # Nearly all laps are normal even at the least noise, and need not enter any further join.
+    remarkable = F.abs(score_with(F.lit(MIN_NOISE))) > threshold
+    candidates = laps.where(remarkable | F.col("conflicting") | F.col("milliseconds").isNull())
+    with_norms = join_groups(candidates, _circuit_norms(laps), ["circuit_id"])
+    scored = with_norms.withColumn("score", score_with(F.col("noise")))
 
     fault = (
         F.when(F.col("milliseconds").isNull(), "no_time")

@@ -28,7 +28,8 @@ def predict(
     Circuits differ far more than drivers do. The prediction is therefore the field's qualifying
     time times a learnt factor, which depends on how the driver qualified against that field.
     """
-    actual = driver_pace(timed_laps(lap_times)).selectExpr(*DRIVER_RACE, "median_ms AS actual_ms")
+    pace = driver_pace(timed_laps(lap_times))
+    actual = pace.selectExpr(*DRIVER_RACE, "median_ms AS actual_ms")
     is_training = F.col("race_year") <= last_training_season
     examples, overall = materialize_with(
         _qualifying_features(qualifying, races).join(actual, DRIVER_RACE),

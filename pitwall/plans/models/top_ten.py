@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -11,13 +12,14 @@ from pitwall.functions.nulls import present
 from pitwall.functions.scoring import SCORING_PLACES, in_scoring_places
 from pitwall.operators.joins import join_groups
 from pitwall.plans.standings.results import distinct_results
-from pitwall.session import materialize_with
+from pitwall.session import materialize, materialize_with
 
 # Track records are brought up to date once per period, from the periods that have ended.
 DAYS_PER_PERIOD = 91
 RECENT_PERIODS = 4
 # A record is pulled towards even odds as if by this many extra starts.
 PRIOR_STARTS = 4
+LOG_ODDS_STEP = 0.25
 # The effect of the grid is linear between these places and flat beyond the last.
 GRID_KNOTS = (5, SCORING_PLACES, 15, 25)
 
@@ -41,17 +43,23 @@ def predict(results: DataFrame, races: DataFrame, last_training_season: int) ->
         examples.withColumns(features).select("result_id", "race_year", "label", *features),
         share=F.avg(F.when(is_training, F.col("label"))),
     )
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+    later = examples.where(~is_training)
     if training["share"] in (None, 0.0, 1.0):
         constant = 0.5 if training["share"] is None else training["share"]
-        scored = vectors.withColumn("probability", F.lit(constant))
+        scored = later.withColumn("probability", F.lit(constant))
     else:
-        learner = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-3, tol=1e-3, predictionCol="probability"
-        )
-        scored = learner.fit(vectors.where(is_training)).transform(vectors)
-    top_ten = (F.col("label") == 1).alias("top_ten")
-    return scored.where(~is_training).select("result_id", top_ten, "probability")
+        scored = _fit(examples.where(is_training), list(features)).transform(later)
+    return scored.select("result_id", (F.col("label") == 1).alias("top_ten"), "probability")
+
+
+def _fit(examples: DataFrame, features: list[str]) -> PipelineModel:
+    """Examples with equal features become one weighted row, so the iterations read few rows."""
+    cells = examples.groupBy(*features).agg(F.avg("label").alias("label"), F.count("*").alias("n"))
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="n", regParam=1e-3, tol=1e-3, predictionCol="probability"
+    )
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    return Pipeline(stages=[assembler, learner]).fit(materialize(cells))
 
 
 def _grid_features() -> dict[str, Column]:
@@ -81,7 +89,8 @@ def _track_record(entries: DataFrame, who: str) -> DataFrame:
             F.coalesce(F.sum(name).over(timeline.rangeBetween(since, -1)), F.lit(0.0))
             for name in ("hits", "misses")
         )
-        return F.log((hits + PRIOR_STARTS / 2) / (misses + PRIOR_STARTS / 2))
+        odds = (hits + PRIOR_STARTS / 2) / (misses + PRIOR_STARTS / 2)
+        return F.rint(F.log(odds) / LOG_ODDS_STEP) * LOG_ODDS_STEP
 
     return periods.select(
         who,

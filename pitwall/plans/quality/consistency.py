@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.names import name_key
 from pitwall.functions.nulls import present, select_present
 from pitwall.operators.joins import join_groups, union_rows
-from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, timed_laps
+from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
 
 
 def one_reading_per_lap(lap_times: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def one_reading_per_lap(lap_times: DataFrame) -> DataFrame:
     preference = [~F.coalesce(F.col("milliseconds") > 0, F.lit(False))]
     for name in ("milliseconds", "position", "time"):
         preference += [F.col(name).isNull(), F.col(name)]
-    versions = lap_times.where(present(*LAP_KEY)).groupBy(*LAP_KEY, *values).count()
+    versions = by_driver_race(lap_times).groupBy(*LAP_KEY, *values).count()
     return (
         versions.groupBy(*LAP_KEY)
         .agg(
@@ -61,7 +61,8 @@ def coverage(
 
 def reconcile(lap_times: DataFrame, results: DataFrame) -> DataFrame:
     """Timed laps against the official lap count and race time, in races that have timed laps."""
-    timed = timed_laps(lap_times).groupBy(*DRIVER_RACE).agg(
+    laps = timed_laps(lap_times)
+    timed = laps.groupBy(*DRIVER_RACE).agg(
         F.count("*").alias("timed_laps"), F.sum("milliseconds").alias("timed_ms")
     )
     timed_races = lap_times.where(present(*LAP_KEY) & (F.col("milliseconds") > 0)).select("race_id")

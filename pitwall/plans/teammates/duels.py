@@ -31,15 +31,17 @@ def duels(results: DataFrame) -> DataFrame:
     large, it is cut into blocks of drivers that different tasks work on.
     """
     placed = results.where(present(*LINE_UP, "driver_id", "position_order"))
-    entries = placed.groupBy(*LINE_UP, "driver_id").agg(
-        F.min("position_order").cast("bigint").alias("place")
-    )
     large = hot_key_test(placed, f"xxhash64({', '.join(LINE_UP)})", cost_per_row=LINE_UP_BLOCKS)
-    every_block = own_block = F.lit(0)
-    if large is not None:
+    if large is None:
+        placed = placed.repartition(*LINE_UP)
+        every_block = own_block = F.lit(0)
+    else:
         blocks = F.when(large, LINE_UP_BLOCKS).otherwise(1)
         every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
         own_block = F.pmod(F.hash("driver_id"), blocks)
+    entries = placed.groupBy(*LINE_UP, "driver_id").agg(
+        F.min("position_order").cast("bigint").alias("place")
+    )
     a, b = (
         entries.select(*LINE_UP, block, "driver_id", "place").toDF(
             *LINE_UP, "block", f"driver_{side}", f"place_{side}"

@@ -74,6 +74,13 @@ def test_groups_are_cut_only_when_a_key_is_hot(spark, plan, name):
         assert re.search(by_chunk, plan(name))
 
 
+def test_laps_are_shuffled_once_unless_a_drivers_race_is_hot(spark, plan):
+    shuffles = r"\(\d+\) Exchange"
+    assert len(re.findall(shuffles, plan("lap_position_changes"))) == 1
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "30"}):
+        assert len(re.findall(shuffles, plan("lap_position_changes"))) == 2
+
+
 def test_spark_can_split_a_hot_key_when_rows_meet_their_groups_aggregate(spark, plan_of):
     shuffled_joins = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

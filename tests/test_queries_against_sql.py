@@ -19,9 +19,11 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 SIZE_DEPENDENT = (
+    "deduplicate_lap_times",
     "driver_rolling_form",
     "driver_team_spells",
     "gap_to_leader",
+    "race_pace",
     "replace_resent_races",
     "result_change_log",
     "scoring_streaks",
