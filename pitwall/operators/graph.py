@@ -42,12 +42,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def pagerank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int,
+    damping: float,
+    hubs: DataFrame | None = None,
+) -> DataFrame:
     """Add each ``node``'s ``score`` after a fixed number of steps along weighted edges.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``. Scores start equal and always
     sum to 1: whatever is not passed along an edge is spread evenly over all nodes.
 
+    Where many sources have the same many targets, their edges may name a ``hub`` in place of a
+    target. ``hubs`` gives the ``share`` that each ``member`` gets of whatever reaches the hub,
+    within the same step.
+
     A score is kept in two parts: what the node received along edges, and the even share. The
     latter is held once, by an extra node whose id is null. A step is then just a join and a sum,
     with no total to wait for, and several steps can share one job and one shuffle of the edges.
@@ -56,6 +66,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     nodes, measured = materialize_with(nodes.join(outgoing, "node", "left"), size=F.count("*"))
     size = max(measured["size"], 1)
 
+    address = ["target"] if hubs is None else ["target", "hub"]
     along_edges = edges.withColumnRenamed("source", "node").join(nodes, "node")
     spread = F.when(present("outgoing"), 1 - damping).otherwise(1.0) / size
     own_links = union_rows(
@@ -63,15 +74,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
             along_edges.withColumn("share", damping * F.col("weight") / F.col("outgoing")),
             nodes.withColumn("share", spread),
         ]
-    ).select("node", "target", "share")
+    ).select("node", *address, "share")
     # Every node holds the even share, so the extra node passes it along all their links at once.
-    even_links = own_links.groupBy("target").agg(F.sum("share").alias("share"))
+    even_links = own_links.groupBy(*address).agg(F.sum("share").alias("share"))
     links = materialize(union_rows([own_links, even_links]))
+    hops = [(links, ["node"], address)]
+    if hubs is not None:
+        direct = links.where("hub IS NULL").selectExpr("target", "target AS member", "1D AS share")
+        hops.append((materialize(union_rows([direct.distinct(), hubs])), address, ["member"]))
 
     parts = nodes.sparkSession.sql("SELECT BIGINT(NULL) AS node, ? AS part", args=[1 / size])
     for step in range(1, iterations + 1):
-        arriving = join_groups(links, parts, ["node"], "inner").groupBy("target")
-        parts = arriving.agg(F.expr("sum(part * share)")).toDF("node", "part")
+        for shares, origin, destination in hops:
+            arriving = join_groups(shares, parts, origin, "inner").groupBy(*destination)
+            parts = arriving.agg(F.expr("sum(part * share) AS part"))
+        parts = parts.toDF("node", "part")
         if step % STEPS_PER_JOB == 0 or step == iterations:
             parts = materialize(parts)
     even_share = parts.where("node IS NULL").select(F.max("part")).scalar()

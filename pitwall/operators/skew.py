@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import join_groups
+from pitwall.session import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.pitwall.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 # A key outside the N largest holds less than 1/N of all rows, however the rows are distributed.
@@ -36,3 +39,17 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if hot_key_test(rows, f"xxhash64({', '.join(keys)})") is None:
         return rows.repartition(*keys)
     return rows
+
+
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``limit`` rows, and those of larger ones if there are any.
+
+    Unlike ``hot_key_test``, this finds every large group, so the first part has a proven bound.
+    """
+    large = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+    if large.isEmpty():
+        return rows, None
+    large = materialize(large)
+    return join_groups(rows, large, keys, "left_anti"), join_groups(rows, large, keys, "left_semi")

@@ -1,61 +1,57 @@
-"""Duels: two drivers of one team in one race, won by whoever was placed ahead."""
+"""Duels: two drivers of one team in one race, won by whoever was placed ahead.
+
+A line-up is normally two cars, so there are fewer duels than results. A race run in heats or a
+placeholder id can crowd thousands of drivers into one, and its duels are then too many to list.
+Such line-ups are split off, and jobs with a result per driver count their duels in bulk.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.nulls import present, select_present
-from pitwall.operators.graph import pagerank
-from pitwall.operators.joins import union_rows
-from pitwall.operators.skew import hot_key_test
-from pitwall.session import materialize, new_work_folder
-from pitwall.sources.writers import write_parquet
+from pitwall.functions.nulls import select_present
+from pitwall.operators.joins import join_groups
+from pitwall.operators.skew import split_by_size
+from pitwall.session import materialize
 
 LINE_UP = ["race_id", "constructor_id"]
-LINE_UP_BLOCKS = 32
 
-INITIAL_RATING = 1500
-# A lead of this many rating points means odds of ten to one.
-RATING_SCALE = 400
-# What a season moves the rating of a driver who wins every duel against all expectation.
-SEASON_STEP = 200
+# The most rows that a line-up may have before it counts as crowded.
+LINE_UP_ROWS_SETTING = "spark.pitwall.maxLineUpRows"
+DEFAULT_LINE_UP_ROWS = 32
+LINE_UP_BLOCKS = 64
 
 
-def duels(results: DataFrame) -> DataFrame:
-    """Every duel, with ``driver_a`` the smaller id and ``margin`` positive if that driver won.
+def split_off_crowded(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary line-ups, and those of crowded ones if there are any."""
+    limit = int(rows.sparkSession.conf.get(LINE_UP_ROWS_SETTING, str(DEFAULT_LINE_UP_ROWS)))
+    return split_by_size(rows, LINE_UP, limit)
 
-    A line-up is normally two cars, so there are fewer duels than results. Should one be very
-    large, it is cut into blocks of drivers that different tasks work on.
-    """
-    placed = results.where(present(*LINE_UP, "driver_id", "position_order"))
-    large = hot_key_test(placed, f"xxhash64({', '.join(LINE_UP)})", cost_per_row=LINE_UP_BLOCKS)
-    if large is None:
-        placed = placed.repartition(*LINE_UP)
-        every_block = own_block = F.lit(0)
-    else:
-        blocks = F.when(large, LINE_UP_BLOCKS).otherwise(1)
-        every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-        own_block = F.pmod(F.hash("driver_id"), blocks)
-    entries = placed.groupBy(*LINE_UP, "driver_id").agg(
-        F.min("position_order").cast("bigint").alias("place")
-    )
-    a, b = (
-        entries.select(*LINE_UP, block, "driver_id", "place").toDF(
-            *LINE_UP, "block", f"driver_{side}", f"place_{side}"
-        )
-        for side, block in (("a", every_block), ("b", own_block))
-    )
+
+def entries(results: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Each driver's best ``place`` in the ordinary line-ups, and in the crowded ones if any."""
+
+    def best_places(placed: DataFrame) -> DataFrame:
+        place = F.min("position_order").cast("bigint").alias("place")
+        return placed.groupBy(*LINE_UP, "driver_id").agg(place)
+
+    placed = select_present(results, *LINE_UP, "driver_id", "position_order")
+    ordinary, crowded = split_off_crowded(placed)
     return (
-        a.join(b, [*LINE_UP, "block"])
-        .where(F.col("driver_a") < F.col("driver_b"))
-        .selectExpr(*LINE_UP, "driver_a", "driver_b", "place_b - place_a AS margin")
+        best_places(ordinary.repartition(*LINE_UP)),
+        None if crowded is None else materialize(best_places(crowded)),
     )
 
 
-def head_to_head(all_duels: DataFrame, keys: Sequence[str]) -> DataFrame:
+def duels(ordinary: DataFrame) -> DataFrame:
+    """Every duel, with ``driver_a`` the smaller id and ``margin`` positive if that driver won."""
+    return _matched(ordinary, ordinary, LINE_UP)
+
+
+def pair_records(all_duels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The record of each pair of drivers, per value of ``keys``."""
     margin = F.col("margin")
     return all_duels.groupBy(*keys, "driver_a", "driver_b").agg(
@@ -66,65 +62,81 @@ def head_to_head(all_duels: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def dominance_scores(results: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """PageRank over lost duels: each driver passes credit to the teammates who beat them."""
-    decided = duels(results).where(F.col("margin") != 0)
-    records = materialize(_from_both_sides(head_to_head(decided, [])))
-    drivers = records.groupBy(F.col("driver_id").alias("node")).agg(
-        F.sum("won").alias("duels_won"), F.sum("lost").alias("duels_lost")
-    )
-    defeats = records.where(F.col("lost") > 0).selectExpr(
-        "driver_id AS source", "opponent_id AS target", "lost AS weight"
-    )
-    return pagerank(drivers, defeats, iterations, damping).withColumnRenamed("node", "driver_id")
+def from_both_sides(records: DataFrame) -> DataFrame:
+    """Each pair's record twice, once as either driver sees it."""
+    sides = "stack(2, driver_a, driver_b, a_ahead, b_ahead, driver_b, driver_a, b_ahead, a_ahead)"
+    return records.selectExpr(f"{sides} AS (driver_id, opponent_id, won, lost)", "draws", "duels")
+
 
+def head_to_head(results: DataFrame) -> DataFrame:
+    """Each two teammates' record against each other, per team.
 
-def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Elo-style ratings that move once a season, by how a driver did against expectation.
+    Here the pairs are the result, so those of a crowded line-up have to be listed too. It is cut
+    into blocks of drivers that different tasks work on.
+    """
+    ordinary, crowded = entries(results)
+    all_duels = duels(ordinary)
+    if crowded is not None:
+        # A fixed number of tasks: Spark would size them by their input, which is small.
+        tasks = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        def in_blocks(block: Column) -> DataFrame:
+            return crowded.withColumn("block", block).repartition(tasks, *LINE_UP, "block")
+
+        in_every = in_blocks(F.explode(F.sequence(F.lit(0), F.lit(LINE_UP_BLOCKS - 1))))
+        in_own = in_blocks(F.pmod(F.hash("driver_id"), F.lit(LINE_UP_BLOCKS)))
+        all_duels = all_duels.unionByName(_matched(in_every, in_own, [*LINE_UP, "block"]))
+    return pair_records(all_duels, ["constructor_id"])
+
+
+def contests(crowded: DataFrame) -> DataFrame:
+    """The decided duels of crowded line-ups, in bulk.
 
-    Seasons depend on each other and are taken in turn. The pairs' records are stored in a folder
-    per season first, so that each step reads only its own.
+    A line-up's range of places is halved again and again. Each cut is a ``contest``, in which
+    everyone in the front half beats everyone ``behind``. Two different places are parted by exactly
+    one cut, so the contests hold every decided duel once, and an entry is in logarithmically many.
+    Gives one row per entry and contest, with its number of ``opponents`` there.
     """
-    dated = duels(results).join(select_present(races, "race_id", "race_year"), "race_id")
-    records = write_parquet(
-        head_to_head(dated, ["race_year"]), new_work_folder(results.sparkSession), ["race_year"]
+    ranges = crowded.groupBy(*LINE_UP).agg(
+        F.min("place").alias("best"),
+        F.length(F.bin(F.max("place") - F.min("place"))).alias("bits"),
     )
-    seasons = sorted(year for (year,) in records.select("race_year").distinct().collect())
-
-    ratings = records.limit(0).selectExpr("driver_a AS driver_id", "0D AS rating")
-    history = []
-    for season in seasons or [None]:
-        played = _from_both_sides(records.where(F.col("race_year") == F.lit(season)))
-        rated = materialize(_rate_season(played, ratings))
-        ratings = rated.selectExpr("driver_id", "rating_after AS rating")
-        year = F.lit(season).cast("int").alias("race_year")
-        history.append(rated.where(F.col("duels") > 0).select(year, "*"))
-    return union_rows(history)
-
-
-def _rate_season(played: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Everyone's rating before and after a season; ``duels`` is null for those who sat it out."""
-    matched = played.join(ratings.toDF("driver_id", "own"), "driver_id", "left").join(
-        ratings.toDF("opponent_id", "opposing"), "opponent_id", "left"
+    halves = (
+        join_groups(crowded, ranges, LINE_UP)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("bits") - 1)))
+        .withColumn("half", F.expr("shiftright(place - best, bit)"))
+        .select(
+            F.struct(*LINE_UP, "bit", F.shiftright("half", 1).alias("cut")).alias("contest"),
+            "driver_id",
+            (F.col("half") % 2 == 1).alias("behind"),
+        )
     )
-    own, opposing = (f"coalesce({name}, {INITIAL_RATING})" for name in ("own", "opposing"))
-    expected = f"1 / (1 + pow(10, ({opposing} - {own}) / {RATING_SCALE}))"
-    contributions = matched.selectExpr(
-        "driver_id", "duels", f"{own} AS rating", f"won + draws / 2 - duels * {expected} AS surplus"
+    behind = F.col("behind")
+    sizes = (
+        halves.groupBy("contest")
+        .agg(F.count_if(~behind).alias("winners"), F.count_if(behind).alias("losers"))
+        .where("winners > 0 AND losers > 0")
     )
-    move = f"coalesce({SEASON_STEP} * sum(surplus) / sum(duels), 0)"
-    return (
-        union_rows([contributions, ratings])
-        .groupBy("driver_id")
-        .agg(
-            F.expr("sum(duels) AS duels"),
-            F.expr("max(rating) AS rating_before"),
-            F.expr(f"max(rating) + {move} AS rating_after"),
-        )
+    return join_groups(halves, sizes, ["contest"], "inner").selectExpr(
+        "contest", "driver_id", "behind", "if(behind, winners, losers) AS opponents"
     )
 
 
-def _from_both_sides(records: DataFrame) -> DataFrame:
-    """Each pair's record twice, once as either driver sees it."""
-    sides = "stack(2, driver_a, driver_b, a_ahead, b_ahead, driver_b, driver_a, b_ahead, a_ahead)"
-    return records.selectExpr(f"{sides} AS (driver_id, opponent_id, won, lost)", "draws", "duels")
+def contest_outcomes(all_contests: DataFrame) -> DataFrame:
+    """The duels that each entry ``won`` and ``lost`` in each of its contests."""
+    return all_contests.selectExpr(
+        *(f"contest.{key}" for key in LINE_UP),
+        "driver_id",
+        "if(behind, 0, opponents) AS won",
+        "if(behind, opponents, 0) AS lost",
+    )
+
+
+def _matched(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    a = left.withColumnsRenamed({"driver_id": "driver_a", "place": "place_a"})
+    b = right.withColumnsRenamed({"driver_id": "driver_b", "place": "place_b"})
+    return (
+        a.join(b, keys)
+        .where(F.col("driver_a") < F.col("driver_b"))
+        .selectExpr(*LINE_UP, "driver_a", "driver_b", "place_b - place_a AS margin")
+    )

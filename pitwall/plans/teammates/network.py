@@ -1,4 +1,4 @@
-"""Who can be compared with whom, through chains of teammates."""
+"""The network of teammates: who can be compared with whom, and who comes out on top."""
 
 from __future__ import annotations
 
@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import select_present
-from pitwall.operators.graph import connected_components
-from pitwall.operators.joins import join_groups
+from pitwall.operators.graph import connected_components, pagerank
+from pitwall.operators.joins import join_groups, union_rows
+from pitwall.plans.teammates import duels
 from pitwall.plans.teammates.duels import LINE_UP
+from pitwall.session import materialize
 
 
 def comparable_groups(results: DataFrame) -> DataFrame:
     """Each driver's group, named by its smallest id, and number of direct teammates."""
-    seats = select_present(results, *LINE_UP, "driver_id").distinct()
+    seats = select_present(results, *LINE_UP, "driver_id")
     # Linking everyone to one member connects a line-up just as well as linking all its pairs.
     anchors = seats.groupBy(*LINE_UP).agg(F.min("driver_id").alias("target"))
     links = join_groups(seats, anchors, LINE_UP).selectExpr("driver_id AS source", "target")
@@ -34,14 +36,69 @@ def comparable_groups(results: DataFrame) -> DataFrame:
     )
 
 
+def dominance_scores(results: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """PageRank over lost duels: each driver passes credit to the teammates who beat them.
+
+    In a crowded line-up the losers of a contest pay into it, and its winners share the proceeds.
+    """
+    ordinary, crowded = duels.entries(results)
+    decided = duels.duels(ordinary).where(F.col("margin") != 0)
+    records = materialize(duels.from_both_sides(duels.pair_records(decided, [])))
+    defeats = records.where(F.col("lost") > 0).selectExpr(
+        "driver_id AS source", "opponent_id AS target", "lost AS weight"
+    )
+    hubs = None
+    if crowded is not None:
+        contests = materialize(duels.contests(crowded))
+        records = union_rows([records, duels.contest_outcomes(contests)])
+        paid_in = contests.where("behind").selectExpr(
+            "driver_id AS source", "contest AS hub", "opponents AS weight"
+        )
+        defeats = union_rows([defeats, paid_in])
+        winners = contests.where("NOT behind").selectExpr("contest AS hub", "driver_id AS member")
+        shares = winners.groupBy("hub").agg((1 / F.count("*")).alias("share"))
+        hubs = join_groups(winners, shares, ["hub"])
+
+    drivers = records.groupBy(F.col("driver_id").alias("node")).agg(
+        F.sum("won").alias("duels_won"), F.sum("lost").alias("duels_lost")
+    )
+    scores = pagerank(drivers, defeats, iterations, damping, hubs)
+    return scores.withColumnRenamed("node", "driver_id")
+
+
 def _teammate_counts(seats: DataFrame) -> DataFrame:
     """The size of the union of a driver's line-ups, less the driver.
 
-    Line-ups are held as sparse bitmaps, 64 ids to the word, so the union is a bitwise OR.
+    Line-ups are held as sparse bitmaps, 64 ids to the word, so the union is a bitwise OR. A
+    driver's largest crowded line-up enters by its size alone, and is only looked up for the
+    members of the others.
     """
     bitmaps = seats.groupBy(*LINE_UP, F.shiftright("driver_id", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, CAST(driver_id & 63 AS INT)))").alias("members")
     )
-    unions = seats.join(bitmaps, LINE_UP).groupBy("driver_id", "word")
-    per_word = unions.agg(F.bit_count(F.bit_or("members")).alias("drivers"))
-    return per_word.groupBy("driver_id").agg((F.sum("drivers") - 1).alias("teammates"))
+
+    def unions(taken: DataFrame) -> DataFrame:
+        words = join_groups(taken, bitmaps, LINE_UP, "inner").groupBy("driver_id", "word")
+        return words.agg(F.bit_or("members").alias("members"))
+
+    ordinary, crowded = duels.split_off_crowded(seats)
+    if crowded is None:
+        found = unions(ordinary).withColumn("drivers", F.bit_count("members"))
+    else:
+        crowded = materialize(crowded.distinct())
+        sizes = crowded.groupBy(*LINE_UP).agg(F.count("*").alias("drivers"))
+        largest = (
+            join_groups(crowded, sizes, LINE_UP)
+            .groupBy("driver_id")
+            .agg(F.max(F.struct("drivers", *LINE_UP)).alias("largest"))
+            .select("driver_id", "largest.*")
+        )
+        lesser = crowded.join(largest, ["driver_id", *LINE_UP], "left_anti")
+        further = (
+            unions(union_rows([ordinary, lesser]))
+            .join(largest, "driver_id", "left")
+            .join(bitmaps.withColumnRenamed("members", "counted"), [*LINE_UP, "word"], "left")
+            .selectExpr("driver_id", "bit_count(members & ~coalesce(counted, 0)) AS drivers")
+        )
+        found = union_rows([largest, further])
+    return found.groupBy("driver_id").agg((F.sum("drivers") - 1).alias("teammates"))

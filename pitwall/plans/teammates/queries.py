@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans.teammates import duels, network
+from pitwall.plans.teammates import duels, network, ratings
 from pitwall.sources.archive import Archive
 
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each two drivers of a team, how often either finished ahead of the other."""
-    return duels.head_to_head(duels.duels(Archive(spark, data_dir).results), ["constructor_id"])
+    return duels.head_to_head(Archive(spark, data_dir).results)
 
 
 def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +22,10 @@ def teammate_dominance_scores(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score drivers by the teammates they beat, with more credit for beating strong ones."""
-    return duels.dominance_scores(Archive(spark, data_dir).results, iterations, damping)
+    return network.dominance_scores(Archive(spark, data_dir).results, iterations, damping)
 
 
 def driver_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each driver's rating against teammates from season to season."""
     archive = Archive(spark, data_dir)
-    return duels.season_ratings(archive.results, archive.races)
+    return ratings.season_ratings(archive.results, archive.races)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import statistics
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import ranking, sequences, skew
 from pitwall.operators.graph import connected_components
 from pitwall.operators.incremental import incremental_load
+from pitwall.operators.interpolation import spread_on_grid
 from pitwall.operators.quantiles import median_within
 from pitwall.session import session_settings
 from tests.support import frame, in_order, tuples
@@ -82,6 +84,23 @@ def test_hot_keys_are_the_largest_and_bounded_in_number(spark, rows, monkeypatch
     assert tuples(rows.where(hot).select("key").distinct()) == [(1,)]
 
 
+def test_splitting_by_size_loses_no_row_and_takes_null_as_a_key(rows):
+    small, large = skew.split_by_size(rows, ["key"], 1)
+    assert tuples(small, "key") == [(4,)]
+    assert tuples(small.union(large)) == tuples(rows)
+    assert skew.split_by_size(rows, ["key"], 1000) == (rows, None)
+
+
+def test_a_grid_gives_the_sum_of_a_smooth_function_over_all_values(spark):
+    dice = random.Random(3)
+    values = [0.0, 0.1, -0.1, *(dice.uniform(-3, 3) for _ in range(5000))]
+    scattered = frame(spark, "value double", *((value,) for value in values))
+    grid = tuples(spread_on_grid(scattered, [], F.col("value"), spacing=0.1))
+    assert len(grid) < 80
+    on_grid = sum(weight / (1 + math.exp(point)) for point, weight in grid)
+    assert on_grid == pytest.approx(sum(1 / (1 + math.exp(v)) for v in values), rel=1e-13)
+
+
 @pytest.mark.parametrize("value", ["score", "place"])
 def test_median_within(rows, value):
     groups = {}

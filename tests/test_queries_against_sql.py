@@ -7,6 +7,7 @@ import pytest
 from pitwall.operators.merge import BROADCAST_KEYS_SETTING
 from pitwall.operators.skew import HOT_KEY_ROWS_SETTING
 from pitwall.plans.registry import entry_points
+from pitwall.plans.teammates.duels import LINE_UP_ROWS_SETTING
 from pitwall.session import session_settings
 from tests.support import assert_same_rows, run_sql, sql_beside
 
@@ -16,6 +17,7 @@ QUERIES = {name: query for name, query in entry_points().items() if sql_beside(q
 AS_IF_LARGE = {
     HOT_KEY_ROWS_SETTING: "30",
     BROADCAST_KEYS_SETTING: "0",
+    LINE_UP_ROWS_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 SIZE_DEPENDENT = (

@@ -2,13 +2,46 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
 
 from pitwall.plans.teammates import queries
-from tests.support import archived, tuples
+from pitwall.plans.teammates.duels import contest_outcomes, contests, entries
+from pitwall.sources.archive import Archive
+from tests.support import archived, frame, tuples, write_archive
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory) -> str:
+    """An archive in which one team's large line-ups overlap, over several seasons."""
+    dice = random.Random(5)
+    drivers = [None, -70, 2**40, *range(0, 600, 5)]
+    results = [
+        {
+            "raceid": dice.randrange(8),
+            "constructorid": dice.choice([0, dice.randrange(1, 40)]),
+            "driverid": driver,
+            "positionorder": dice.choice([None, -3, *[(driver or 0) % 97 + dice.randrange(9)] * 9]),
+        }
+        for driver in dice.choices(drivers, k=900)
+    ]
+    # A season with nothing but a driver's copies, and one with nothing but draws.
+    lone = {"constructorid": 0, "driverid": 5, "positionorder": 1}
+    results += [lone | {"raceid": 8}] * 40
+    results += [lone | {"raceid": 10, "driverid": driver} for driver in range(40)]
+    return write_archive(
+        tmp_path_factory.mktemp("crowded"),
+        races=[{"raceid": race, "year": 2000 + race // 2} for race in range(1, 11)],
+        results=[row | {"resultid": number} for number, row in enumerate(results)],
+    )
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir", "crowded_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 def line_ups(data_dir: str, need_place: bool) -> dict[tuple, dict[int, int]]:
@@ -96,3 +129,20 @@ def test_season_ratings(spark, data_dir):
 def test_a_driver_without_teammates(spark, archive_of, query, rows):
     alone = {"resultid": 1, "raceid": 1, "constructorid": 1, "driverid": 7, "positionorder": 1}
     assert tuples(query(spark, archive_of(results=[alone]))) == rows
+
+
+def test_line_ups_are_split_into_ordinary_and_crowded_ones(spark, crowded_dir):
+    ordinary, crowded = entries(Archive(spark, crowded_dir).results)
+    assert ordinary.count() > 50 and crowded.count() > 50
+
+
+def test_contests_hold_every_decided_duel_once_in_few_rows(spark):
+    places = [-(2**31), 2**31 - 1, 0, 0, *(number // 3 for number in range(1500))]
+    schema = "race_id bigint, constructor_id bigint, driver_id bigint, place bigint"
+    line_up = frame(spark, schema, *((1, 1, driver, place) for driver, place in enumerate(places)))
+    outcomes = contest_outcomes(contests(line_up))
+    assert outcomes.count() < 12 * len(places)
+    assert tuples(outcomes.groupBy("driver_id").sum("won", "lost")) == [
+        (driver, sum(own < other for other in places), sum(own > other for other in places))
+        for driver, own in enumerate(places)
+    ]
