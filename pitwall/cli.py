@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans.ingest import layers, loading
 from pitwall.plans.registry import entry_points
+from pitwall.plans.staff import feed
+from pitwall.plans.standings import dominance
+from pitwall.plans.standings.queries import MIN_DRIVER_FINISHES, MIN_TEAM_FINISHES
 from pitwall.session import build_session, run_each
 from pitwall.sources.archive import Archive
-from pitwall.sources.catalog import Warehouse
-from pitwall.sources.datasets import DATASETS, Dataset
-from pitwall.sources.readers import Delivery, read_dated_batch
+from pitwall.sources.catalog import Warehouse, create_table_as
+from pitwall.sources.datasets import DATASETS, RESULT_UPDATES, Dataset
+from pitwall.sources.readers import Delivery, read_dated_batch, read_raw_files
 from pitwall.sources.versioned import VersionedTable
 from pitwall.sources.writers import write_parquet
 from pitwall.streaming import deployment
@@ -66,11 +69,48 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
     def store(dataset: Dataset) -> None:
         delivered = read_dated_batch(spark, _delivery(args), dataset)
-        Archive(spark, args.archive).store(dataset, delivered)
+        Archive(spark, args.archive).store(dataset.name, delivered)
 
     run_each(spark, store, DATASETS)
 
 
+def _archive_extras(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add result updates, unparsed files or staff data to an archive."""
+    readers = {
+        "result_updates": lambda path: read_dated_batch(spark, Delivery(path, "*"), RESULT_UPDATES),
+        "raw_files": partial(read_raw_files, spark),
+        "employees": partial(feed.read_staff_list, spark),
+        "employee_feed": partial(feed.read_feed_files, spark),
+    }
+    given = {table: path for table in readers if (path := getattr(args, table))}
+    if not given:
+        raise SystemExit("Name at least one table to add; see 'pitwall archive-extras --help'")
+    for table, path in given.items():
+        Archive(spark, args.archive).store(table, readers[table](path))
+
+
+def _dominance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rescore a warehouse's processed results and list its most dominant drivers or teams."""
+    layers.open_warehouse(spark, _warehouse(args))
+    scored = layers.rescore_processed(spark, _warehouse(args))
+    usual = MIN_DRIVER_FINISHES if args.of == "driver" else MIN_TEAM_FINISHES
+    name, min_races = f"{args.of}_name", usual if args.min_races is None else args.min_races
+    if args.era:
+        return dominance.by_era(scored, name, args.era, min_races)
+    return dominance.all_time(scored, name, min_races)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a SQL query on a warehouse's tables, and optionally on a delivery's files."""
+    warehouse = _warehouse(args)
+    layers.open_warehouse(spark, warehouse)
+    if args.raw:
+        layers.register_delivery(spark, Delivery(args.raw, args.file_date), warehouse.raw)
+    if args.save_as:
+        return create_table_as(spark, warehouse.presentation, args.save_as, args.query)
+    return spark.sql(args.query)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query on a Parquet archive."""
     query, parameters = entry_points()[args.query], dict(args.set)
@@ -130,6 +170,24 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild, delivery, _storage_options(required=True))
     add("archive", _archive, delivery).add_argument("--archive", required=True)
 
+    extras = add("archive-extras", _archive_extras)
+    extras.add_argument("--archive", required=True, help="folder of Parquet tables")
+    extras.add_argument("--result-updates", help="folder of deliveries with result_updates.json")
+    extras.add_argument("--raw-files", help="folder of deliveries to keep as unparsed text")
+    extras.add_argument("--employees", help="the staff list, as CSV with a header")
+    extras.add_argument("--employee-feed", help="folder with one subfolder of CSV per delivery")
+
+    dominant = add("dominance", _dominance, _storage_options(required=True))
+    dominant.add_argument("of", choices=("driver", "team"))
+    dominant.add_argument("--era", nargs=2, type=int, action="append", metavar=("FIRST", "LAST"))
+    dominant.add_argument("--min-races", type=int, help="top-ten finishes needed to be listed")
+
+    sql = add("sql", _sql, _storage_options(required=True))
+    sql.add_argument("query", help="Spark SQL on <name>_raw, <name>_processed, <name>_presentation")
+    sql.add_argument("--raw", help="folder of deliveries, to query one's files in place")
+    sql.add_argument("--file-date", help="that delivery's subfolder, if there is one")
+    sql.add_argument("--save-as", help="presentation table to create or replace with the result")
+
     run = add("run", _run, _storage_options(required=False))
     run.add_argument("query", choices=entry_points(), metavar="query", help="see 'pitwall list'")
     run.add_argument("--archive", required=True, help="folder of Parquet tables")

@@ -12,9 +12,10 @@ from pitwall.plans.ingest.loading import ingest_delivery, store_processed
 from pitwall.plans.standings import presentation
 from pitwall.plans.standings.results import MasterData
 from pitwall.session import run_each
-from pitwall.sources import datasets
-from pitwall.sources.catalog import Layer, Warehouse, register_files, reset_database, table_names
-from pitwall.sources.datasets import DATASETS, Dataset
+from pitwall.sources import catalog, datasets
+from pitwall.sources.catalog import Layer, Warehouse, register_files
+from pitwall.sources.datasets import DATASETS, PARQUET, Dataset
+from pitwall.sources.files import Folder
 from pitwall.sources.readers import Delivery
 
 STANDINGS_INPUTS = (
@@ -33,6 +34,24 @@ def register_delivery(spark: SparkSession, delivery: Delivery, raw: Layer) -> No
         register_files(spark, raw, dataset.name, path, dataset.file_format, dataset.schema)
 
 
+def open_warehouse(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Make what earlier runs have stored available to SQL in this session. No file is changed."""
+    published = warehouse.presentation
+    for layer in (warehouse.processed, published):
+        catalog.attach_layer(spark, layer)
+    for name in presentation.FOLDERS:
+        path = published.path(name)
+        if Folder(spark, path).exists("_SUCCESS"):
+            schema = spark.read.parquet(path).schema.toDDL()
+            register_files(spark, published, name, path, PARQUET, schema)
+
+
+def rescore_processed(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Publish the rescored finishes from the processed tables, which the catalog must know."""
+    inputs = {name: warehouse.processed.table(name) for name in presentation.RESCORING_INPUTS}
+    return presentation.publish_rescored_finishes(spark, inputs, warehouse.presentation)
+
+
 def scan_raw_tables(spark: SparkSession, raw: Layer) -> DataFrame:
     """Count each raw table's rows and leading ids, as a first look at what was delivered."""
 
@@ -63,15 +82,14 @@ def full_refresh(
     delivered = {dataset.name: read(dataset) for dataset in DATASETS}
     layers = {"processed": warehouse.processed, "presentation": warehouse.presentation}
     for layer in layers.values():
-        reset_database(spark, layer)
+        catalog.reset_database(spark, layer)
 
     def store(dataset: Dataset) -> None:
         rows = delivered[dataset.name]
         store_processed(rows, dataset, warehouse.processed, data_source, file_date)
 
     run_each(spark, store, DATASETS)
-    inputs = {dataset.name: warehouse.processed.table(dataset.name) for dataset in DATASETS}
-    presentation.publish_rescored_finishes(spark, inputs, warehouse.presentation)
+    rescore_processed(spark, warehouse)
     return union_rows(
         spark.table(layer.table(name)).agg(
             F.lit(label).alias("layer"),
@@ -79,7 +97,7 @@ def full_refresh(
             F.count("*").alias("row_count"),
         )
         for label, layer in layers.items()
-        for name in table_names(spark, layer)
+        for name in catalog.table_names(spark, layer)
     )
 
 

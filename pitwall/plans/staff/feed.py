@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.parsing import parse_iso_date, parse_iso_or_day_first_date
+from pitwall.functions.parsing import parse_integer, parse_iso_date, parse_iso_or_day_first_date
 from pitwall.operators.incremental import deliveries, high_water_mark, incremental_load, new_since
 from pitwall.operators.joins import join_groups
 from pitwall.sources.catalog import Layer, write_table
@@ -27,6 +27,17 @@ _FEED_FORMAT = FileFormat(
 _BY_DELIVERY = Partitioning("delivery_day", "unix_date(loaded_from)")
 
 
+def read_staff_list(spark: SparkSession, path: str) -> DataFrame:
+    """The staff list from CSV with a header, with dates in either form.
+
+    Columns are found by name, so a leading row index or any other extra column does no harm.
+    """
+    options = {**CSV_WITH_HEADER.options, "enforceSchema": "true"}
+    texts = spark.read.options(**options).csv(path).select(*EMPLOYEE)
+    numbers = {"id": parse_integer(F.col("id")), "salary": parse_integer(F.col("salary"), "int")}
+    return with_dates(texts.withColumns(numbers))
+
+
 def read_feed_files(spark: SparkSession, location: str) -> DataFrame:
     """The feed as delivered in ``<location>/<yyyy-MM-dd>/``, with ``file_date`` from the folder."""
     files = read_files(spark, location, _FEED_FORMAT, _FEED_SCHEMA)

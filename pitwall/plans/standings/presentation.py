@@ -17,6 +17,8 @@ WIDE_RESULTS = "race_results_final"
 DRIVER_STANDINGS = "drivers_final_rank"
 TEAM_STANDINGS = "constructor_final_rank"
 RESCORED_FINISHES = "calculated_race_results"
+# Those that are plain Parquet folders rather than tables.
+FOLDERS = (WIDE_RESULTS, DRIVER_STANDINGS, TEAM_STANDINGS)
 
 RESCORING_INPUTS = ("results", "races", "drivers", "constructors")
 

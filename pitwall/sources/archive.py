@@ -31,10 +31,10 @@ class Archive:
         """A data set exactly as it is archived."""
         return self._read(dataset.name, dataset.schema.lower())
 
-    def store(self, dataset: Dataset, delivered: DataFrame) -> None:
-        """Put a data set's delivered rows into the archive, in place of any earlier ones."""
+    def store(self, table: str, delivered: DataFrame) -> None:
+        """Put a table's delivered rows into the archive, in place of any earlier ones."""
         lower_case = delivered.toDF(*(name.lower() for name in delivered.columns))
-        write_parquet(lower_case, self._path(dataset.name))
+        write_parquet(lower_case, self._path(table))
 
     def cleaned(self, dataset: Dataset) -> DataFrame:
         """A data set with cleaned names and derived columns."""

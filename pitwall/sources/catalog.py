@@ -16,7 +16,9 @@ from pitwall.session import new_work_folder
 from pitwall.sources.datasets import FileFormat
 from pitwall.sources.files import Folder
 from pitwall.sources.partitioning import Partitioning
-from pitwall.sources.versioned import VersionedTable
+from pitwall.sources.versioned import VersionedTable, partition_value
+
+PARTITIONS_PER_STATEMENT = 500
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,20 @@ def attach_table(spark: SparkSession, layer: Layer, name: str) -> DataFrame:
     return _register(VersionedTable(spark, layer.path(name)), layer, name)
 
 
+def attach_layer(spark: SparkSession, layer: Layer) -> None:
+    """Point the catalog at every table that storage holds directly in a layer's folder."""
+    create_database(spark, layer)
+    for name in Folder(spark, layer.location).names():
+        stored = VersionedTable(spark, layer.path(name))
+        if stored.exists():
+            _register(stored, layer, name)
+
+
+def create_table_as(spark: SparkSession, layer: Layer, name: str, query: str) -> DataFrame:
+    """Create or replace a table with the result of a SQL query, which may read that table."""
+    return write_table(spark.sql(query), layer, name)
+
+
 def register_files(
     spark: SparkSession, layer: Layer, name: str, path: str, file_format: FileFormat, schema: str
 ) -> None:
@@ -143,8 +159,6 @@ def describe_table(spark: SparkSession, layer: Layer, name: str) -> DataFrame:
 def _register(stored: VersionedTable, layer: Layer, name: str) -> DataFrame:
     """Define the table under a draft name, then swap it in; the swap touches no data."""
     spark, version = stored.spark, stored.version
-    if set(version.partitions.values()) - {version.folder}:
-        raise ValueError(f"{stored.location} is updated by partition; read it as a VersionedTable")
     schema = StructType.fromJson(version.schema)
     columns = schema.fieldNames()
     partitioned_by = ""
@@ -161,12 +175,26 @@ def _register(stored: VersionedTable, layer: Layer, name: str) -> DataFrame:
         f"LOCATION {location}"
     )
     if version.partitioning:
-        spark.catalog.recoverPartitions(draft)
+        _add_partitions(stored, draft)
     _drop_definition(spark, layer.table(name))
     spark.sql(f"ALTER TABLE {draft} RENAME TO {layer.table(name)}")
     return spark.table(layer.table(name)).select(*columns)
 
 
+def _add_partitions(stored: VersionedTable, table: str) -> None:
+    """Each partition is given its own location, since a merge leaves most of them where they are."""
+    root, version = Folder(stored.spark, stored.location).absolute, stored.version
+    column = _identifier(version.partitioning.name)
+    clauses = [
+        f"PARTITION ({column} = {partition_value(partition)}) "
+        f"LOCATION {_literal(f'{root}/{folder}/{partition}')}"
+        for partition, folder in version.partitions.items()
+    ]
+    for start in range(0, len(clauses), PARTITIONS_PER_STATEMENT):
+        listed = " ".join(clauses[start : start + PARTITIONS_PER_STATEMENT])
+        stored.spark.sql(f"ALTER TABLE {table} ADD {listed}")
+
+
 def _drop_definition(spark: SparkSession, table: str) -> None:
     _refuse_managed(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -30,6 +30,7 @@ CSV_WITH_HEADER = FileFormat(
 CSV_WITHOUT_HEADER = FileFormat("csv", {"header": "false", "escape": '"'})
 JSON_LINES = FileFormat("json", {})
 JSON_DOCUMENTS = FileFormat("json", {"multiLine": "true"})
+PARQUET = FileFormat("parquet", {})
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from pitwall.functions.parsing import parse_iso_date
+from pitwall.session import materialize
 from pitwall.sources.datasets import CSV_WITH_HEADER, Dataset, FileFormat
 
+# The end of a delivered file's path: its delivery, and its data set as a file or as a folder.
+_DELIVERED_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/(([^/.]+)[^/]*(?:/[^/]+)?)$"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -60,3 +66,31 @@ def read_csv_inferred(spark: SparkSession, path: str, **options: str) -> DataFra
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]",
     }
     return spark.read.options(**{**defaults, **options}).csv(path)
+
+
+def read_raw_files(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Each file of each dated delivery as one row of unparsed text, for the validation jobs.
+
+    ``file_id`` rises with the delivery's date and then the file's name. The names are numbered
+    apart from the text. Spark does not list files of zero length.
+    """
+    options = {"wholetext": True, "recursiveFileLookup": True}
+    date, name, dataset = (
+        F.regexp_extract("_metadata.file_path", _DELIVERED_PATH, group) for group in (1, 2, 3)
+    )
+    files = spark.read.text(raw_location, **options).select(
+        parse_iso_date(date).alias("file_date"),
+        dataset.alias("dataset"),
+        name.alias("file_name"),
+        F.col("value").alias("content"),
+    )
+    # The binary source gives the same names without opening any file.
+    listing = spark.read.load(raw_location, "binaryFile", **options).select(
+        parse_iso_date(date).alias("file_date"), name.alias("file_name")
+    )
+    number = F.row_number().over(Window.partitionBy("file_date").orderBy("file_name"))
+    file_id = F.shiftleft(F.unix_date("file_date").cast("bigint"), 32) + number
+    numbered = materialize(listing.withColumn("file_id", file_id))
+    return files.join(numbered, ["file_date", "file_name"]).select(
+        "file_id", "file_date", "dataset", "file_name", "content"
+    )

@@ -195,6 +195,11 @@ class VersionedTable:
         return self._latest
 
 
+def partition_value(partition: str) -> str:
+    """The SQL literal in a partition's name, such as ``2020`` for ``race_year=2020``."""
+    return partition.split("=")[1].replace(_NULL_VALUE, "NULL")
+
+
 def _placed(rows: DataFrame, partitioning: Partitioning | None, regroup: bool = True) -> DataFrame:
     """The rows with their partition, grouped so that each gets few files but may use many tasks."""
     if partitioning is None:

@@ -19,12 +19,15 @@ EXACT_CSV = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# What a write leaves in its folder: data files, markers, their checksums and partition folders.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\.spark-staging|\w+=")
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
 ) -> DataFrame:
     """Replace a Parquet folder and return the rows as stored."""
-    _refuse_to_overwrite_input(rows, path)
+    _check_replaceable(rows, path)
     writer = _partitioned_writer(rows, partition_by, rebalance)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -42,7 +45,7 @@ def export_csv(rows: DataFrame, path: str, order_by: Sequence[str], files: int =
     Each file is written by one task, so a large export should ask for many. The other columns
     break ties, which lets a very frequent sort key span several files.
     """
-    _refuse_to_overwrite_input(rows, path)
+    _check_replaceable(rows, path)
     order = [*order_by, *(name for name in rows.columns if name not in order_by)]
     ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order_by)
     ordered.write.options(**EXACT_CSV).csv(path, mode="overwrite", header=True)
@@ -61,14 +64,16 @@ def _partitioned_writer(
     return rows.write.partitionBy(*partition_by)
 
 
-def _refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
-    """Spark empties the target before it reads, so writing over an input would destroy it."""
+def _check_replaceable(rows: DataFrame, path: str) -> None:
+    """Spark empties the target first, so it must hold only earlier output, and none of the input."""
     target = Folder(rows.sparkSession, path)
     if not target.exists():
         return
     folder = _single_slashes(f"{target.absolute}/")
     if any(_single_slashes(unquote(file)).startswith(folder) for file in rows.inputFiles()):
         raise ValueError(f"Cannot replace {path}: the rows to be written are read from it")
+    if foreign := [name for name in target.names() if not _SPARK_OUTPUT.match(name)]:
+        raise ValueError(f"Cannot replace {path}: it holds other files, such as {foreign[0]}")
 
 
 def _single_slashes(location: str) -> str:

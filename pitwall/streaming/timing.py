@@ -12,7 +12,7 @@ from pitwall.operators.audit import with_ingestion_date
 from pitwall.operators.joins import union_rows
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY
 from pitwall.sources.catalog import Layer, register_files
-from pitwall.sources.datasets import FileFormat
+from pitwall.sources.datasets import PARQUET
 from pitwall.sources.partitioning import Partitioning
 from pitwall.sources.versioned import VersionedTable
 from pitwall.streaming.sinks import append_to, keep_current
@@ -25,8 +25,7 @@ def ingest_lap_times(laps: DataFrame, processed: Layer, data_source: str) -> Dat
     """Append every lap reading to a processed table, stamped with its batch's load time."""
     stamped = with_ingestion_date(laps.withColumn("data_source", F.lit(data_source)))
     path, schema = processed.path(STREAMED_LAPS), stamped.schema.toNullable().toDDL()
-    parquet = FileFormat("parquet", {})
-    register_files(laps.sparkSession, processed, STREAMED_LAPS, path, parquet, schema)
+    register_files(laps.sparkSession, processed, STREAMED_LAPS, path, PARQUET, schema)
     return append_to(stamped, path)
 
 

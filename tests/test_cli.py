@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shlex
+from datetime import date
+
 import pytest
 
 from pitwall.cli import main
@@ -20,7 +23,7 @@ def run(spark, tmp_path):
             "DELIVERY": f"--raw {tmp_path}/raw --file-date 2021-03-21",
             "WAREHOUSE": f"--warehouse {tmp_path}/house --name cli --out {tmp_path}/out",
         }
-        main(command.format(**options, folder=tmp_path).split())
+        main(shlex.split(command.format(**options, folder=tmp_path)))
         return spark.read.parquet(f"{tmp_path}/out") if (tmp_path / "out").exists() else None
 
     return run
@@ -50,6 +53,52 @@ def test_archive_a_delivery_and_query_it(run, tmp_path):
     assert (tmp_path / "house/presentation/calculated_race_results").exists()
 
 
+def test_sql_and_dominance_find_the_tables_of_an_earlier_session(spark, run):
+    run("standings {DELIVERY} {WAREHOUSE} --season 2020")
+    # Under another name the catalog knows nothing of the warehouse, as in a new session.
+    later = "{WAREHOUSE} --name later"
+    teams = run(f"dominance team {later} --era 2019 2019 --era 2019 2020 --min-races 2")
+    assert tuples(teams) == [(2019, 2020, "Red", 2, 20, 10.0)]
+    assert tuples(run(f"dominance driver {later}")) == []
+
+    across_layers = """SELECT (SELECT count(*) FROM later_raw.lap_times) AS laps,
+        (SELECT count(*) FROM later_processed.results) AS results, max(total_points) AS best
+        FROM later_presentation.drivers_final_rank"""
+    assert tuples(run(f"sql '{across_layers}' {later} {{DELIVERY}} --save-as t")) == [(3, 4, 12.5)]
+    assert tuples(run("sql 'SELECT laps FROM cli_presentation.t' {WAREHOUSE}")) == [(3,)]
+
+
+def test_updates_unparsed_files_and_staff_reach_the_archive(spark, run, tmp_path):
+    # The staff and the damaged lap line are made up.
+    header = "id,name,department,salary,last_updated"
+    files = {
+        "raw/2021-03-28/result_updates.json": '{"update_id": 1, "resultId": 1, "position": 2}',
+        "raw/2021-03-28/lap_times/late.csv": "1,1,two,1,1:30.000,90000\n",
+        "raw/notes.txt": "not part of any delivery",
+        "staff.csv": f",{header}\n0,1,Ada,IT,10,03/08/2024\n",
+        "feed/2024-08-31/part.csv": f",{header}\n5,1,Ada,IT,20,2024-08-04\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    archive = "--archive {folder}/archive"
+    run(f"archive {{DELIVERY}} {archive}")
+    run(
+        f"archive-extras {archive} --result-updates {{folder}}/raw --raw-files {{folder}}/raw "
+        "--employees {folder}/staff.csv --employee-feed {folder}/feed"
+    )
+
+    texts = spark.read.parquet(f"{tmp_path}/archive/raw_files.parquet").orderBy("file_id").collect()
+    assert [(row.file_name, row.content) for row in texts[:-2]] == sorted(FILES.items())
+    assert [row.dataset for row in texts[-2:]] == ["lap_times", "result_updates"]
+    laps = run(f"run validate_lap_files {archive} {{WAREHOUSE}}")
+    assert tuples(laps, "status") == [("bad_number",), ("missing_key",), ("ok",), ("ok",)]
+    changes = run(f"run result_change_log {archive} {{WAREHOUSE}}")
+    assert tuples(changes, "old_position", "new_position") == [(1, 2)]
+    staff = run(f"run employee_history {archive} {{WAREHOUSE}}")
+    assert tuples(staff, "valid_from", "salary") == [(date(2024, 8, 3), 10), (date(2024, 8, 4), 20)]
+
+
 def test_superseded_folders_are_listed(run, capsys):
     for _ in range(2):
         run("ingest {DELIVERY} {WAREHOUSE} --only races")

@@ -98,6 +98,27 @@ def test_a_folder_is_not_overwritten_with_rows_read_from_it(spark, tmp_path):
     assert tuples(write_parquet(frame(spark, SCHEMA, (2, 2020)), path)) == [(2, 2020)]
 
 
+def test_a_folder_with_someone_elses_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "minutes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "minutes.txt"):
+        with pytest.raises(ValueError, match="minutes.txt"):
+            write_parquet(spark.range(1), str(path))
+    assert (tmp_path / "minutes.txt").read_text() == "keep"
+
+
+def test_a_merged_table_can_be_queried_by_name_and_partition(spark, warehouse):
+    layer = warehouse.processed
+    merged = VersionedTable(spark, layer.path("merged"))
+    merged.replace(frame(spark, SCHEMA, (1, -5), (2, 2020), (3, None)), BY_SEASON)
+    merged.replace_partitions(frame(spark, SCHEMA, (4, 2020)), ["season=2020"])
+    VersionedTable(spark, layer.path("empty")).create_if_missing(merged.read().schema, BY_SEASON)
+    catalog.attach_layer(spark, layer)
+    by_name = spark.table(layer.table("merged"))
+    assert tuples(by_name) == [(1, -5), (3, None), (4, 2020)]
+    assert tuples(by_name.where("season IS NULL")) == [(3, None)]
+    assert spark.table(layer.table("empty")).count() == 0
+
+
 def test_quarantine_replaces_only_the_same_delivery(spark, tmp_path):
     schema = "id int, file_date string"
     for rows in ([(1, "a"), (2, "b")], [(3, "b")]):
