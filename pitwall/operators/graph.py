@@ -97,7 +97,10 @@ def pagerank(
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the member of its neighbourhood (itself included) with the smallest hash."""
+    """Each node chooses the smallest hash among itself and its neighbours.
+
+    It then follows that node's own choice, which costs a join of nodes and saves passes over edges.
+    """
     source, target = F.col("source"), F.col("target")
     smaller = F.xxhash64(F.lit(seed), source) < F.xxhash64(F.lit(seed), target)
     offers = edges.select(
@@ -105,7 +108,8 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         F.when(smaller, source).otherwise(target).alias("offer"),
     )
     best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    return offers.groupBy("node").agg(best.alias("component"))
+    choices = offers.groupBy("node").agg(best.alias("chosen"))
+    return join_groups(choices, choices.toDF("chosen", "component"), ["chosen"]).drop("chosen")
 
 
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -1,7 +1,7 @@
 """Joins and unions.
 
-Nothing here forces a broadcast: even the master lists grow with the data, so Spark chooses by
-measured size and splits hot keys when it has to shuffle.
+Nothing is broadcast unchecked: even the master lists grow with the data. Either Spark chooses by
+measured size, and splits hot keys when it has to shuffle, or the rows have been counted first.
 """
 
 from __future__ import annotations
@@ -9,9 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.session import materialize_with
+
+# The most keys, made of ids or other short values, that are still broadcast.
+BROADCAST_KEYS_SETTING = "spark.pitwall.maxBroadcastKeys"
+DEFAULT_BROADCAST_KEYS = 1_000_000
+
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Inner-join a fact table with each dimension, given by the key column that the two share.
@@ -37,6 +43,23 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def may_broadcast(spark: SparkSession, key_count: int) -> bool:
+    """Whether that many keys may be sent to every executor."""
+    return key_count <= int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, where they are read, the rows whose key is not among the columns of ``wanted``.
+
+    This only saves work for a later join on those keys. If there are too many to broadcast, the
+    rows are returned as they are.
+    """
+    keys, measured = materialize_with(wanted.distinct(), size=F.count("*"))
+    if not may_broadcast(rows.sparkSession, measured["size"]):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def union_rows(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -7,13 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import join_groups
+from pitwall.operators.joins import join_groups, may_broadcast
 from pitwall.sources.versioned import VersionedTable
 
-# The most changed rows whose keys are still broadcast.
-BROADCAST_KEYS_SETTING = "spark.pitwall.maxBroadcastKeys"
-DEFAULT_BROADCAST_KEYS = 1_000_000
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``precedence``; null is the least value.
@@ -40,8 +36,7 @@ def merge_into(
     if not sizes:
         return []
     stored = table.read(sizes)
-    limit = int(table.spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
-    if sum(sizes.values()) <= limit:
+    if may_broadcast(table.spark, sum(sizes.values())):
         # The usual case: the rows that stay go from file to file without a shuffle.
         changed_keys = F.broadcast(changes.select(*keys))
         unchanged = join_groups(stored, changed_keys, keys, "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.numbers import magnitude_band
 from pitwall.operators.joins import join_groups
 from pitwall.operators.sequences import Ordering, with_sums_before
+from pitwall.session import materialize
 
 
 def rank_within(
@@ -57,11 +58,19 @@ def top_ranked(
     return ranked.where(F.col("rank") <= places)
 
 
-def nth_per_group(rows: DataFrame, keys: Sequence[str], by: str, n: int) -> DataFrame:
-    """All rows that hold their group's Nth-highest distinct value, with ``rank`` equal to N."""
+def nth_values(rows: DataFrame, keys: Sequence[str], by: str, n: int) -> DataFrame:
+    """Each group's Nth-highest distinct value, if it has that many, with ``rank`` equal to N."""
     values = rows.select(*keys, by).distinct()
     ranked = values.withColumn("rank", F.dense_rank().over(_best_first(keys, [by], True)))
-    return join_groups(rows, ranked.where(F.col("rank") == n), [*keys, by], "inner")
+    return ranked.where(F.col("rank") == n)
+
+
+def nth_per_group(rows: DataFrame, keys: Sequence[str], by: str, n: int) -> DataFrame:
+    """All rows that hold their group's Nth-highest distinct value, with ``rank`` equal to N.
+
+    The values are stored first. Spark then sees how few they are, and need not shuffle the rows.
+    """
+    return join_groups(rows, materialize(nth_values(rows, keys, by, n)), [*keys, by], "inner")
 
 
 def _best_first(keys: Sequence[str], by: Sequence[str], descending: bool) -> WindowSpec:

@@ -79,6 +79,11 @@ def result_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.change_log(archive.results, archive.result_updates)
 
 
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each delivery's updates were, and how many an earlier delivery had overtaken."""
+    return results.timeliness(Archive(spark, data_dir).result_updates)
+
+
 def upsert_drivers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present
@@ -84,3 +84,29 @@ def change_log(results: DataFrame, updates: DataFrame) -> DataFrame:
         previous.points.alias("old_points"),
         F.col("points").alias("new_points"),
     )
+
+
+def timeliness(updates: DataFrame) -> DataFrame:
+    """Per delivery, how long its updates were under way and how many came too late to matter.
+
+    A result is outdated in a delivery if an earlier delivery held a newer version than all of its.
+    """
+    delay = F.datediff("file_date", F.to_date("issued_at"))
+    per_result = updates.groupBy("result_id", "file_date").agg(
+        F.max(F.struct(*VERSION_ORDER)).alias("newest"),
+        F.count("*").alias("updates"),
+        F.count(delay).alias("dated"),
+        F.sum(delay).alias("days"),
+        F.max(delay).alias("longest"),
+    )
+    # A result has one row per delivery here, so the calendar bounds this window.
+    so_far = Window.partitionBy("result_id").orderBy("file_date")
+    judged = per_result.withColumn("outdated", F.max("newest").over(so_far) > F.col("newest"))
+    return judged.groupBy("file_date").agg(
+        F.sum("updates").alias("updates"),
+        F.count("*").alias("results"),
+        F.count_if("outdated").alias("outdated_results"),
+        (F.sum("updates") - F.sum("dated")).alias("undated_updates"),
+        F.try_divide(F.sum("days"), F.sum("dated")).alias("mean_delay_days"),
+        F.max("longest").alias("max_delay_days"),
+    )

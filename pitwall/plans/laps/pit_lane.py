@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present, select_present
 from pitwall.functions.scoring import wins
-from pitwall.operators.joins import join_groups
+from pitwall.operators.joins import join_groups, narrowed_to
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import rank_within
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
 from pitwall.plans.laps.trace import lap_positions
 from pitwall.plans.standings.results import distinct_results
+from pitwall.session import materialize
 
 
 def stop_laps(pit_stops: DataFrame) -> DataFrame:
@@ -53,35 +54,24 @@ def undercuts(pit_stops: DataFrame, lap_times: DataFrame, within_laps: int) -> D
     The rival is whoever alone held the place ahead on the lap before the stop. The two are
     compared on the lap after the rival's stop.
     """
-    stops, positions = stop_laps(pit_stops), lap_positions(lap_times)
-    sole_holders = (
-        positions.groupBy("race_id", "lap", "position")
-        .agg(F.min("driver_id").alias("rival_id"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
+    attempts = materialize(_undercut_attempts(pit_stops, lap_times, within_laps))
+    # Both cars of an attempt are looked up in one pass, as two rows.
+    cars = attempts.selectExpr(
+        "*", "explode(array(driver_id, rival_id)) AS car", "try_add(rival_lap, 1) AS lap"
     )
-    rival_stops = stops.withColumnRenamed("driver_id", "rival_id")
-    response = F.array_min(F.filter("stop_laps", lambda lap: lap >= F.col("stop_lap")))
+    readings = lap_times.selectExpr("race_id", "driver_id AS car", "lap", "position")
+    car_lap = ["race_id", "car", "lap"]
+    places = cars.join(narrowed_to(readings, cars.select(*car_lap)), car_lap, "left")
 
-    # ``lap`` is always the lap to look up. Shifting it on the side of the stops lets the far larger
-    # positions be joined as they are already partitioned.
-    attempts = (
-        stops.select(*DRIVER_RACE, F.explode("stop_laps").alias("stop_lap"))
-        .withColumn("lap", F.try_subtract("stop_lap", F.lit(1)))
-        .join(positions, LAP_KEY)
-        .withColumn("position", F.try_subtract("position", F.lit(1)))
-        .join(sole_holders, ["race_id", "lap", "position"])
-        .join(rival_stops, ["race_id", "rival_id"])
-        .select(*DRIVER_RACE, "stop_lap", "rival_id", response.alias("rival_lap"))
-        .where(F.try_subtract("rival_lap", "stop_lap").between(1, within_laps))
-        .withColumn("lap", F.try_add("rival_lap", F.lit(1)))
-    )
-    for who, place in (("driver_id", "own_after"), ("rival_id", "rival_after")):
-        keys = ["race_id", who, "lap"]
-        attempts = attempts.join(positions.toDF(*keys, place), keys, "left")
-    passed = F.col("own_after") < F.col("rival_after")
+    def place_of(who: str) -> Column:
+        return F.min(F.when(F.col("car") == F.col(who), F.col("position")))
+
+    passed = place_of("driver_id") < place_of("rival_id")
     outcome = F.when(passed, "passed").when(~passed, "behind").otherwise("unknown")
-    return attempts.withColumn("outcome", outcome).selectExpr(
-        *DRIVER_RACE, "stop_lap AS lap", "rival_id", "rival_lap", "outcome"
+    return (
+        places.groupBy(*attempts.columns)
+        .agg(outcome.alias("outcome"))
+        .withColumnRenamed("stop_lap", "lap")
     )
 
 
@@ -127,3 +117,28 @@ def crew_ranking(pit_stops: DataFrame, results: DataFrame, races: DataFrame) ->
     crews = median_within(team_stops, ["race_year", "constructor_id"], "milliseconds")
     crews = crews.withColumnsRenamed({"count": "stops", "least": "best_ms", "median": "median_ms"})
     return rank_within(crews, ["race_year"], ["median_ms"], descending=False)
+
+
+def _undercut_attempts(pit_stops: DataFrame, lap_times: DataFrame, within_laps: int) -> DataFrame:
+    stops = stop_laps(pit_stops)
+    # ``lap`` is the lap to look up. Shifting it on the side of the stops lets the far larger
+    # positions be joined as they are already partitioned.
+    approaches = stops.select(*DRIVER_RACE, F.explode("stop_laps").alias("stop_lap")).withColumn(
+        "lap", F.try_subtract("stop_lap", F.lit(1))
+    )
+    laps_before = pit_stops.select("race_id", F.try_subtract("lap", F.lit(1)).alias("lap"))
+    positions = lap_positions(narrowed_to(lap_times, laps_before))
+    sole_holders = (
+        positions.groupBy("race_id", "lap", "position")
+        .agg(F.min("driver_id").alias("rival_id"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+    )
+    response = F.array_min(F.filter("stop_laps", lambda lap: lap >= F.col("stop_lap")))
+    return (
+        approaches.join(positions, LAP_KEY)
+        .withColumn("position", F.try_subtract("position", F.lit(1)))
+        .join(sole_holders, ["race_id", "lap", "position"])
+        .join(stops.withColumnRenamed("driver_id", "rival_id"), ["race_id", "rival_id"])
+        .select(*DRIVER_RACE, "stop_lap", "rival_id", response.alias("rival_lap"))
+        .where(F.try_subtract("rival_lap", "stop_lap").between(1, within_laps))
+    )

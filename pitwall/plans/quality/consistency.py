@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.names import name_key
 from pitwall.functions.nulls import present, select_present
 from pitwall.operators.joins import join_groups, union_rows
-from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
+from pitwall.operators.skew import has_hot_group
+from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, timed_laps
+from pitwall.plans.standings.results import MasterData
 
 
 def one_reading_per_lap(lap_times: DataFrame) -> DataFrame:
@@ -23,16 +25,28 @@ def one_reading_per_lap(lap_times: DataFrame) -> DataFrame:
     preference = [~F.coalesce(F.col("milliseconds") > 0, F.lit(False))]
     for name in ("milliseconds", "position", "time"):
         preference += [F.col(name).isNull(), F.col(name)]
-    versions = by_driver_race(lap_times).groupBy(*LAP_KEY, *values).count()
-    return (
-        versions.groupBy(*LAP_KEY)
-        .agg(
+    readings = lap_times.where(present(*LAP_KEY))
+
+    if has_hot_group(readings, DRIVER_RACE):
+        # Slower, but these aggregates reduce any number of readings before they are shuffled.
+        versions = readings.groupBy(*LAP_KEY, *values).count()
+        laps = versions.groupBy(*LAP_KEY).agg(
             F.min(F.struct(*preference)).alias("chosen"),
             F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
         )
-        .select(*LAP_KEY, *(f"chosen.{name}" for name in values), "copies", "versions")
+        return laps.select(*LAP_KEY, *(f"chosen.{name}" for name in values), "copies", "versions")
+
+    # The chosen reading comes last, when all copies and versions have been counted.
+    best_last = Window.partitionBy(*LAP_KEY).orderBy(*(term.desc() for term in preference))
+    counted = readings.repartition(*DRIVER_RACE).select(
+        *LAP_KEY,
+        *values,
+        F.row_number().over(best_last).cast("bigint").alias("copies"),
+        F.dense_rank().over(best_last).cast("bigint").alias("versions"),
+        F.lead("lap").over(best_last).isNull().alias("chosen"),
     )
+    return counted.where("chosen").drop("chosen")
 
 
 def coverage(
@@ -86,6 +100,37 @@ def reconcile(lap_times: DataFrame, results: DataFrame) -> DataFrame:
     return both.withColumn("status", status).drop("result_id")
 
 
+def fate_in_standings(results: DataFrame, master: MasterData) -> DataFrame:
+    """Per season, what becomes of the delivered results on their way into the standings.
+
+    The standings drop a result whose race, circuit, driver or team is unknown, and count it again
+    for each copy of itself, its driver or its team. ``results`` and ``points`` count each result
+    once; the ``published`` figures are what the standings hold.
+    """
+    rows = results.groupBy("result_id", "race_id", "driver_id", "constructor_id", "points").count()
+    lists = {
+        "race": master.races.select("race_id", "race_year", "circuit_id", F.lit(1).alias("count")),
+        "circuit": master.circuits.groupBy("circuit_id").count(),
+        "driver": master.drivers.groupBy("driver_id").count(),
+        "constructor": master.constructors.groupBy("constructor_id").count(),
+    }
+    times = F.col("count")
+    for name, listed in lists.items():
+        rows = join_groups(rows, listed.withColumnRenamed("count", name), [f"{name}_id"])
+        times *= F.coalesce(name, F.lit(0))
+    fate = F.coalesce(
+        *(F.when(F.col(name).isNull(), f"unknown_{name}") for name in lists),
+        F.when(times > 1, "multiplied").otherwise("counted_once"),
+    )
+    points = F.coalesce("points", F.lit(0.0))
+    return rows.groupBy("race_year", fate.alias("fate")).agg(
+        F.count("*").alias("results"),
+        F.sum(points).alias("points"),
+        F.sum(times).alias("published_rows"),
+        F.sum(points * times).alias("published_points"),
+    )
+
+
 def namesakes(drivers: DataFrame) -> DataFrame:
     """Drivers whose name equals another's, apart from Unicode form, case and spacing."""
     named = select_present(drivers, "driver_id", "full_name").distinct()

@@ -16,6 +16,7 @@ from pitwall.operators.joins import union_rows
 from pitwall.plans.laps.timing import LAP_KEY
 from pitwall.plans.quality import audits, consistency, schemas, validation
 from pitwall.plans.quality.validation import CheckedLoad
+from pitwall.plans.standings.results import MasterData
 from pitwall.session import run_each
 from pitwall.sources import datasets
 from pitwall.sources.archive import Archive
@@ -158,6 +159,12 @@ def reconcile_laps_with_results(spark: SparkSession, data_dir: str) -> DataFrame
     return consistency.reconcile(archive.lap_times, archive.results)
 
 
+def standings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account, per season, for the points that the standings lose or count more than once."""
+    archive = Archive(spark, data_dir)
+    return consistency.fate_in_standings(archive.results, MasterData.of(archive))
+
+
 def namesake_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find driver ids with the same name, which standings merge, or with nearly the same."""
     return consistency.namesakes(Archive(spark, data_dir).drivers)

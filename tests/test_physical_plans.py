@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_groups
+from pitwall.operators.ranking import nth_per_group, nth_values
 from pitwall.operators.skew import HOT_KEY_ROWS_SETTING
 from pitwall.plans.registry import entry_points
 from pitwall.session import session_settings
@@ -38,7 +39,6 @@ def plan(spark, messy_dir, plan_of):
         ("read_season_folders", r"PartitionFilters: .*race_year#\d+ >= 2011"),
         ("department_max_salary", r"ReadSchema: struct<department:string,salary:int>"),
         ("fastest_laps_per_race", r"rank\(.*, 3, Partial"),
-        ("nth_highest_salary", r"dense_rank\(.*, 2, Partial"),
     ],
 )
 def test_work_is_cut_down_at_the_source(plan, name, pattern):
@@ -74,6 +74,13 @@ def test_groups_are_cut_only_when_a_key_is_hot(spark, plan, name):
         assert re.search(by_chunk, plan(name))
 
 
+def test_nth_values_are_cut_before_the_shuffle_and_their_rows_need_none(spark, plan_of):
+    rows = spark.range(200_000).selectExpr("id", "id % 7 AS team", "id % 1000 AS pay")
+    assert re.search(r"dense_rank\(.*, 2, Partial", plan_of(nth_values(rows, ["team"], "pay", 2)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "hashpartitioning" not in plan_of(nth_per_group(rows, ["team"], "pay", 2))
+
+
 def test_laps_are_shuffled_once_unless_a_drivers_race_is_hot(spark, plan):
     shuffles = r"\(\d+\) Exchange"
     assert len(re.findall(shuffles, plan("lap_position_changes"))) == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pitwall.operators.merge import BROADCAST_KEYS_SETTING
+from pitwall.operators.joins import BROADCAST_KEYS_SETTING
 from pitwall.operators.skew import HOT_KEY_ROWS_SETTING
 from pitwall.plans.registry import entry_points
 from pitwall.plans.teammates.duels import LINE_UP_ROWS_SETTING
@@ -26,10 +26,12 @@ SIZE_DEPENDENT = (
     "driver_team_spells",
     "gap_to_leader",
     "race_pace",
+    "refresh_standings_per_delivery",
     "replace_resent_races",
     "result_change_log",
     "scoring_streaks",
     "teammate_head_to_head",
+    "undercut_outcomes",
     "upsert_results",
 )
 
