@@ -101,14 +101,13 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
     It then follows that node's own choice, which costs a join of nodes and saves passes over edges.
     """
-    source, target = F.col("source"), F.col("target")
-    smaller = F.xxhash64(F.lit(seed), source) < F.xxhash64(F.lit(seed), target)
-    offers = edges.select(
-        F.explode(F.array(source, target)).alias("node"),
-        F.when(smaller, source).otherwise(target).alias("offer"),
+    # A seed given as text is not compiled into the generated code, so all passes share that code.
+    source, target, offer = (f"xxhash64('{seed}', {c})" for c in ("source", "target", "offer"))
+    offers = edges.selectExpr(
+        "explode(array(source, target)) AS node",
+        f"if({source} < {target}, source, target) AS offer",
     )
-    best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    choices = offers.groupBy("node").agg(best.alias("chosen"))
+    choices = offers.groupBy("node").agg(F.expr(f"min_by(offer, {offer}) AS chosen"))
     return join_groups(choices, choices.toDF("chosen", "component"), ["chosen"]).drop("chosen")
 
 

@@ -20,16 +20,12 @@ def spread_on_grid(
     of ``spacing``, the weighted sum over the points equals the sum over the values to nearly all
     digits. The number of points depends on the range of the values, not on how many there are.
     """
+    offsets = list(range(1 - REACH, REACH + 1))
+    factors = (f"if(_offset = {o}, 1, (_fraction - ({o})) / (_offset - ({o})))" for o in offsets)
     cell = F.floor(value / spacing)
-    fraction, offset = value / spacing - cell, F.col("_offset")
-    offsets = F.sequence(F.lit(1 - REACH), F.lit(REACH))
-    weight = F.aggregate(
-        F.array_remove(offsets, offset),
-        F.lit(1.0),
-        lambda product, other: product * (fraction - other) / (offset - other),
-    )
     return (
-        rows.withColumn("_offset", F.explode(offsets))
-        .groupBy(*keys, ((cell + offset) * spacing).alias("point"))
-        .agg(F.sum(weight).alias("weight"))
+        rows.withColumn("_fraction", value / spacing - cell)
+        .withColumn("_offset", F.explode(F.lit(offsets)))
+        .groupBy(*keys, ((cell + F.col("_offset")) * spacing).alias("point"))
+        .agg(F.sum(F.expr(" * ".join(factors))).alias("weight"))
     )

@@ -80,7 +80,7 @@ def result_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late each delivery's updates were, and how many an earlier delivery had overtaken."""
+    """Show how late each delivery's updates were, and how many were outdated on arrival."""
     return results.timeliness(Archive(spark, data_dir).result_updates)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import select_present
-from pitwall.operators.joins import join_groups
+from pitwall.operators.joins import join_groups, union_rows
 from pitwall.operators.skew import split_by_size
 from pitwall.session import materialize
 
@@ -22,7 +22,7 @@ LINE_UP = ["race_id", "constructor_id"]
 # The most rows that a line-up may have before it counts as crowded.
 LINE_UP_ROWS_SETTING = "spark.pitwall.maxLineUpRows"
 DEFAULT_LINE_UP_ROWS = 32
-LINE_UP_BLOCKS = 64
+DRIVERS_PER_BLOCK = 32
 
 
 def split_off_crowded(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -40,10 +40,12 @@ def entries(results: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
     placed = select_present(results, *LINE_UP, "driver_id", "position_order")
     ordinary, crowded = split_off_crowded(placed)
-    return (
-        best_places(ordinary.repartition(*LINE_UP)),
-        None if crowded is None else materialize(best_places(crowded)),
-    )
+    ordinary = best_places(ordinary.repartition(*LINE_UP))
+    if crowded is None:
+        return ordinary, None
+    # Some line-ups are crowded only with copies.
+    thinned_out, crowded = split_off_crowded(materialize(best_places(crowded)))
+    return union_rows([ordinary, thinned_out]), crowded
 
 
 def duels(ordinary: DataFrame) -> DataFrame:
@@ -77,14 +79,17 @@ def head_to_head(results: DataFrame) -> DataFrame:
     ordinary, crowded = entries(results)
     all_duels = duels(ordinary)
     if crowded is not None:
+        blocks = F.ceil(F.count("*") / DRIVERS_PER_BLOCK).alias("blocks")
+        sized = join_groups(crowded, crowded.groupBy(*LINE_UP).agg(blocks), LINE_UP)
         # A fixed number of tasks: Spark would size them by their input, which is small.
         tasks = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
         def in_blocks(block: Column) -> DataFrame:
-            return crowded.withColumn("block", block).repartition(tasks, *LINE_UP, "block")
+            dealt = sized.repartition(tasks, "driver_id").withColumn("block", block)
+            return dealt.drop("blocks").repartition(tasks, *LINE_UP, "block")
 
-        in_every = in_blocks(F.explode(F.sequence(F.lit(0), F.lit(LINE_UP_BLOCKS - 1))))
-        in_own = in_blocks(F.pmod(F.hash("driver_id"), F.lit(LINE_UP_BLOCKS)))
+        in_every = in_blocks(F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        in_own = in_blocks(F.pmod(F.hash("driver_id"), "blocks"))
         all_duels = all_duels.unionByName(_matched(in_every, in_own, [*LINE_UP, "block"]))
     return pair_records(all_duels, ["constructor_id"])
 

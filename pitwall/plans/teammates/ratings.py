@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.functions.nulls import select_present
 from pitwall.operators.interpolation import spread_on_grid
 from pitwall.operators.joins import join_groups, union_rows
 from pitwall.plans.teammates import duels
 from pitwall.plans.teammates.duels import LINE_UP
-from pitwall.session import materialize, new_work_folder
+from pitwall.session import new_work_folder, no_rows
 from pitwall.sources.writers import write_parquet
 
 INITIAL_RATING = 1500
@@ -21,6 +22,9 @@ SEASON_STEP = 200
 # On a grid this fine, the chance of winning a duel is interpolated to 13 decimals.
 GRID_SPACING = RATING_SCALE / 20
 
+_HISTORY = (
+    "race_year int, driver_id bigint, duels bigint, rating_before double, rating_after double"
+)
 _OWN, _OPPOSING = (f"coalesce({name}, {INITIAL_RATING})" for name in ("own", "opposing"))
 _CHANCE = f"1 / (1 + pow(10, ({_OPPOSING} - {_OWN}) / {RATING_SCALE}))"
 
@@ -37,23 +41,27 @@ def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
     pairs = _by_season(duels.pair_records(dated, ["race_year"]))
     crowds = {} if crowded is None else _by_season(_records(crowded).join(calendar, "race_id"))
 
-    ratings = results.limit(0).selectExpr("driver_id", "0D AS rating")
-    history = [_settled(ratings.selectExpr("*", "0L AS duels", "0D AS surplus"), season=0)]
-    for season in sorted(pairs.keys() | crowds.keys()):
+    spark, seasons = results.sparkSession, sorted(pairs.keys() | crowds.keys())
+    unrated = no_rows(spark, StructType.fromDDL(_HISTORY))
+    if not seasons:
+        return unrated
+
+    history, latest = new_work_folder(spark), unrated
+    for season in seasons:
+        ratings = latest.selectExpr("driver_id", "rating_after AS rating")
         parts = [ratings]
         if season in pairs:
             parts.append(_against_each_opponent(pairs[season], ratings))
         if season in crowds:
             parts.append(_against_whole_line_up(crowds[season], ratings))
-        history.append(materialize(_settled(union_rows(parts), season)))
-        ratings = history[-1].selectExpr("driver_id", "rating_after AS rating")
-    return union_rows(history).where(F.col("duels") > 0)
+        latest = write_parquet(_settled(union_rows(parts)), f"{history}/race_year={season}")
+    return spark.read.schema(_HISTORY).parquet(history).where("duels > 0").to(unrated.schema)
 
 
 def _by_season(records: DataFrame) -> dict[int, DataFrame]:
     stored = write_parquet(records, new_work_folder(records.sparkSession), ["race_year"])
     seasons = stored.select("race_year").distinct().collect()
-    return {year: stored.where(F.col("race_year") == year) for (year,) in seasons}
+    return {year: stored.where(f"race_year = {year}") for (year,) in seasons}
 
 
 def _records(crowded: DataFrame) -> DataFrame:
@@ -92,11 +100,11 @@ def _against_whole_line_up(records: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def _settled(parts: DataFrame, season: int) -> DataFrame:
+def _settled(parts: DataFrame) -> DataFrame:
     """Everyone's rating before and after a season; ``duels`` is null for those who sat it out."""
     before = f"coalesce(max(rating), {INITIAL_RATING})"
     move = f"coalesce(try_divide({SEASON_STEP} * sum(surplus), sum(duels)), 0)"
-    return parts.groupBy(F.lit(season).alias("race_year"), "driver_id").agg(
+    return parts.groupBy("driver_id").agg(
         F.expr("sum(duels) AS duels"),
         F.expr(f"{before} AS rating_before"),
         F.expr(f"{before} + {move} AS rating_after"),

@@ -182,7 +182,7 @@ def _register(stored: VersionedTable, layer: Layer, name: str) -> DataFrame:
 
 
 def _add_partitions(stored: VersionedTable, table: str) -> None:
-    """Each partition is given its own location, since a merge leaves most of them where they are."""
+    """Each partition gets its own location, since a merge leaves most where they are."""
     root, version = Folder(stored.spark, stored.location).absolute, stored.version
     column = _identifier(version.partitioning.name)
     clauses = [

@@ -65,7 +65,7 @@ def _partitioned_writer(
 
 
 def _check_replaceable(rows: DataFrame, path: str) -> None:
-    """Spark empties the target first, so it must hold only earlier output, and none of the input."""
+    """Spark empties the target first, so it may hold only earlier output and no input."""
     target = Folder(rows.sparkSession, path)
     if not target.exists():
         return

@@ -11,7 +11,15 @@ import pytest
 from pitwall.plans.teammates import queries
 from pitwall.plans.teammates.duels import contest_outcomes, contests, entries
 from pitwall.sources.archive import Archive
-from tests.support import archived, frame, tuples, write_archive
+from tests.support import (
+    archived,
+    assert_same_rows,
+    frame,
+    run_sql,
+    sql_beside,
+    tuples,
+    write_archive,
+)
 
 
 @pytest.fixture(scope="module")
@@ -136,6 +144,11 @@ def test_line_ups_are_split_into_ordinary_and_crowded_ones(spark, crowded_dir):
     assert ordinary.count() > 50 and crowded.count() > 50
 
 
+def test_head_to_head_in_line_ups_of_several_blocks(spark, crowded_dir):
+    expected = run_sql(sql_beside(queries.teammate_head_to_head), crowded_dir)
+    assert_same_rows(queries.teammate_head_to_head(spark, crowded_dir).toArrow(), expected)
+
+
 def test_contests_hold_every_decided_duel_once_in_few_rows(spark):
     places = [-(2**31), 2**31 - 1, 0, 0, *(number // 3 for number in range(1500))]
     schema = "race_id bigint, constructor_id bigint, driver_id bigint, place bigint"
