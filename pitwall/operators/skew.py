@@ -30,18 +30,9 @@ def hot_key_test(rows: DataFrame, key: str, cost_per_row: int = 1) -> Column | N
     return F.expr(f"{key} IN ({listed})") if listed else None
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any combination of ``keys`` is very frequent."""
-    return hot_key_test(rows, f"xxhash64({', '.join(keys)})") is not None
-
-
-def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle once by ``keys``, so that all later steps within those groups need no shuffle.
-
-    If a group is hot, the rows are returned as they are. The first of those steps then reduces
-    them on its own, finer keys before any group is brought together.
-    """
-    return rows if has_hot_group(rows, keys) else rows.repartition(*keys)
+def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The same for groups that are named by several columns."""
+    return hot_key_test(rows, f"xxhash64({', '.join(keys)})")
 
 
 def split_by_size(

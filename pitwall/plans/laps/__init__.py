@@ -1,6 +1,6 @@
 """Timing data: laps, pit stops and qualifying.
 
 Lap times are the largest data set, and a single race can hold a large share of them. Every job
-first reduces the readings to one row per race, driver and lap. After that a driver's race is at
-most a race distance long and may be handled as a whole; a race never is.
+first reduces the readings to one row per race, driver and lap. A driver's race may then be handled
+as a whole, unless it is hot itself; a race never is.
 """

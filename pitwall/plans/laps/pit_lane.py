@@ -29,7 +29,8 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """
     lap = F.col("lap")
     recorded = pit_stops.select("race_id").distinct()
-    laps = timed_laps(by_driver_race(lap_times).where(lap != 1))
+    readings, _ = by_driver_race(lap_times)
+    laps = timed_laps(readings.where(lap != 1))
     stops = F.coalesce("stop_laps", F.array())
     stint = 1 + F.size(F.filter(stops, lambda stop_lap: stop_lap < lap))
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present, select_present
@@ -11,19 +11,28 @@ from pitwall.functions.parsing import parse_lap_time
 from pitwall.operators.joins import join_groups
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import top_ranked
-from pitwall.operators.skew import colocate
+from pitwall.operators.sequences import Ordering
+from pitwall.operators.skew import hot_group_test
 
 DRIVER_RACE = ["race_id", "driver_id"]
 LAP_KEY = ["race_id", "driver_id", "lap"]
+LAPS_PER_CHUNK = 4096
 
 PERCENTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # A KLL sketch of this size rarely misplaces a percentile by as much as 0.15 percent of the rows.
 SKETCH_SIZE = 2048
 
 
-def by_driver_race(lap_times: DataFrame) -> DataFrame:
-    """The readings that name their lap, partitioned for work on each driver's race as a whole."""
-    return colocate(lap_times.where(present(*LAP_KEY)), DRIVER_RACE)
+def by_driver_race(lap_times: DataFrame) -> tuple[DataFrame, Ordering]:
+    """The readings that name their lap, and the order of laps in each driver's race.
+
+    They are shuffled here, once for all later steps within a driver's race. If one of those is
+    hot, they stay where they are, so that the next step can first reduce them per lap.
+    """
+    readings = lap_times.where(present(*LAP_KEY))
+    hot = hot_group_test(readings, DRIVER_RACE)
+    by_lap = Ordering(DRIVER_RACE, ["lap"], hot, chunk=F.expr(f"lap div {LAPS_PER_CHUNK}"))
+    return readings.repartition(*DRIVER_RACE) if hot is None else readings, by_lap
 
 
 def timed_laps(lap_times: DataFrame) -> DataFrame:
@@ -62,8 +71,14 @@ def lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def driver_pace(laps: DataFrame) -> DataFrame:
-    """From timed laps, each driver's median lap in a race and the median distance from it."""
+def driver_pace(laps: DataFrame, large: Column | None) -> DataFrame:
+    """From timed laps, each driver's median lap in a race and the median distance from it.
+
+    The laps of a driver's race are gathered in a list, unless ``large`` holds for it.
+    """
+    if large is not None:
+        ordinary = driver_pace(laps.where(~large), large=None)
+        return ordinary.unionByName(_pace_from_counts(laps.where(large)))
     times = laps.groupBy(*DRIVER_RACE).agg(F.collect_list("milliseconds").alias("times"))
     distances = F.transform("times", lambda time: F.abs(time - F.col("median_ms")))
     return times.withColumn("median_ms", array_median(F.col("times"))).select(
@@ -76,10 +91,11 @@ def driver_pace(laps: DataFrame) -> DataFrame:
 
 def pace_against_field(lap_times: DataFrame) -> DataFrame:
     """Each driver's pace in a race, beside the median of all laps in that race."""
-    laps = timed_laps(by_driver_race(lap_times))
+    readings, by_lap = by_driver_race(lap_times)
+    laps = timed_laps(readings)
     field = median_within(laps, ["race_id"], "milliseconds")
     field = field.select("race_id", F.col("median").alias("race_median_ms"))
-    return join_groups(driver_pace(laps), field, ["race_id"]).withColumn(
+    return join_groups(driver_pace(laps, by_lap.large), field, ["race_id"]).withColumn(
         "pace_ratio", F.col("median_ms") / F.col("race_median_ms")
     )
 
@@ -130,3 +146,13 @@ def gaps_to_pole(qualifying: DataFrame) -> DataFrame:
     gap = F.when(F.col("race_id").isNotNull(), F.col("best_ms") - F.col("pole_ms"))
     gaps = {"gap_ms": gap, "gap_percent": F.try_divide(gap * 100.0, F.col("pole_ms"))}
     return join_groups(entries, poles, ["race_id"]).withColumns(gaps).drop("pole_ms")
+
+
+def _pace_from_counts(laps: DataFrame) -> DataFrame:
+    medians = median_within(laps, DRIVER_RACE, "milliseconds")
+    distances = join_groups(laps, medians, DRIVER_RACE).selectExpr(
+        *DRIVER_RACE, "median AS median_ms", "abs(milliseconds - median) AS distance"
+    )
+    return median_within(distances, [*DRIVER_RACE, "median_ms"], "distance").selectExpr(
+        *DRIVER_RACE, "count AS laps", "median_ms", "median AS spread_ms"
+    )

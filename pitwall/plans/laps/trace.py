@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present
-from pitwall.operators.sequences import Ordering, with_previous
+from pitwall.operators.sequences import Ordering, with_previous, with_sums_before
 from pitwall.operators.skew import hot_key_test
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
 
@@ -21,11 +21,11 @@ def lap_positions(lap_times: DataFrame) -> DataFrame:
 
 def position_changes(lap_times: DataFrame) -> DataFrame:
     """Laps led and places won and lost per driver and race. A missing lap hides the change."""
-    race = Window.partitionBy(*DRIVER_RACE).orderBy("lap")
-    follows_on = F.col("lap").cast("bigint") - F.lag("lap").over(race) == 1
-    gained = F.lag("position").over(race).cast("bigint") - F.col("position")
+    readings, by_lap = by_driver_race(lap_times)
+    follows_on = F.col("lap").cast("bigint") - F.col("previous.lap") == 1
+    gained = F.col("previous.position").cast("bigint") - F.col("position")
     return (
-        lap_positions(by_driver_race(lap_times))
+        with_previous(lap_positions(readings), by_lap, F.struct("lap", "position"))
         .withColumn("gained", F.when(follows_on, gained).otherwise(0))
         .groupBy(*DRIVER_RACE)
         .agg(
@@ -40,16 +40,12 @@ def position_changes(lap_times: DataFrame) -> DataFrame:
 
 def elapsed_times(lap_times: DataFrame) -> DataFrame:
     """Each driver's time since the start after each lap, up to the first lap without a time."""
-    race = Window.partitionBy(*DRIVER_RACE).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
+    readings, by_lap = by_driver_race(lap_times)
+    sums = {"ms_before": F.col("milliseconds"), "laps_before": F.lit(1)}
     return (
-        timed_laps(by_driver_race(lap_times).where(F.col("lap") >= 1))
-        .select(
-            *LAP_KEY,
-            F.sum("milliseconds").over(race).alias("elapsed_ms"),
-            F.row_number().over(race).alias("laps_timed"),
-        )
-        .where(F.col("laps_timed") == F.col("lap"))
-        .drop("laps_timed")
+        with_sums_before(timed_laps(readings.where(F.col("lap") >= 1)), by_lap, sums)
+        .where("laps_before = lap - 1")
+        .selectExpr(*LAP_KEY, "ms_before + milliseconds AS elapsed_ms")
     )
 
 

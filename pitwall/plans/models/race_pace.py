@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pitwall.functions.nulls import present
 from pitwall.operators.joins import join_groups
 from pitwall.operators.quantiles import median_within
-from pitwall.plans.laps.timing import DRIVER_RACE, driver_pace, timed_laps, with_best_qualifying_lap
+from pitwall.plans.laps import timing
+from pitwall.plans.laps.timing import DRIVER_RACE
 from pitwall.session import materialize_with
 
 # Limits on log ratios, so that a botched qualifying lap or a halted race cannot tilt the fit.
@@ -28,7 +29,8 @@ def predict(
     Circuits differ far more than drivers do. The prediction is therefore the field's qualifying
     time times a learnt factor, which depends on how the driver qualified against that field.
     """
-    pace = driver_pace(timed_laps(lap_times))
+    readings, by_lap = timing.by_driver_race(lap_times)
+    pace = timing.driver_pace(timing.timed_laps(readings), by_lap.large)
     actual = pace.selectExpr(*DRIVER_RACE, "median_ms AS actual_ms")
     is_training = F.col("race_year") <= last_training_season
     examples, overall = materialize_with(
@@ -54,7 +56,7 @@ def _qualifying_features(qualifying: DataFrame, races: DataFrame) -> DataFrame:
     """Per driver and race, the field's time (else the circuit's usual one) and the gap to it."""
     best = F.col("best_ms")
     entries = (
-        with_best_qualifying_lap(qualifying)
+        timing.with_best_qualifying_lap(qualifying)
         .groupBy(*DRIVER_RACE)
         .agg(F.min(F.when(best > 0, best)).alias("best_ms"))
     )

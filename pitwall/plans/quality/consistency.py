@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.names import name_key
 from pitwall.functions.nulls import present, select_present
 from pitwall.operators.joins import join_groups, union_rows
-from pitwall.operators.skew import has_hot_group
-from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, timed_laps
+from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
 from pitwall.plans.standings.results import MasterData
 
 
@@ -25,9 +24,9 @@ def one_reading_per_lap(lap_times: DataFrame) -> DataFrame:
     preference = [~F.coalesce(F.col("milliseconds") > 0, F.lit(False))]
     for name in ("milliseconds", "position", "time"):
         preference += [F.col(name).isNull(), F.col(name)]
-    readings = lap_times.where(present(*LAP_KEY))
+    readings, by_lap = by_driver_race(lap_times)
 
-    if has_hot_group(readings, DRIVER_RACE):
+    if by_lap.large is not None:
         # Slower, but these aggregates reduce any number of readings before they are shuffled.
         versions = readings.groupBy(*LAP_KEY, *values).count()
         laps = versions.groupBy(*LAP_KEY).agg(
@@ -39,7 +38,7 @@ def one_reading_per_lap(lap_times: DataFrame) -> DataFrame:
 
     # The chosen reading comes last, when all copies and versions have been counted.
     best_last = Window.partitionBy(*LAP_KEY).orderBy(*(term.desc() for term in preference))
-    counted = readings.repartition(*DRIVER_RACE).select(
+    counted = readings.select(
         *LAP_KEY,
         *values,
         F.row_number().over(best_last).cast("bigint").alias("copies"),

@@ -85,7 +85,10 @@ def test_laps_are_shuffled_once_unless_a_drivers_race_is_hot(spark, plan):
     shuffles = r"\(\d+\) Exchange"
     assert len(re.findall(shuffles, plan("lap_position_changes"))) == 1
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: "30"}):
-        assert len(re.findall(shuffles, plan("lap_position_changes"))) == 2
+        hot_plan = plan("lap_position_changes")
+    # The laps go by lap and then by chunk. Only summaries go by a whole driver's race.
+    last_keys = re.findall(r"hashpartitioning\(.*, (\w+)#\w+, \d+\)", hot_plan)
+    assert last_keys == ["lap", "lap", "_chunk", "driver_id", "_chunk", "driver_id"]
 
 
 def test_spark_can_split_a_hot_key_when_rows_meet_their_groups_aggregate(spark, plan_of):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from pitwall.operators.joins import BROADCAST_KEYS_SETTING
@@ -9,7 +11,7 @@ from pitwall.operators.skew import HOT_KEY_ROWS_SETTING
 from pitwall.plans.registry import entry_points
 from pitwall.plans.teammates.duels import LINE_UP_ROWS_SETTING
 from pitwall.session import session_settings
-from tests.support import assert_same_rows, run_sql, sql_beside
+from tests.support import assert_same_rows, records, run_sql, sql_beside
 
 QUERIES = {name: query for name, query in entry_points().items() if sql_beside(query)}
 
@@ -25,6 +27,7 @@ SIZE_DEPENDENT = (
     "driver_rolling_form",
     "driver_team_spells",
     "gap_to_leader",
+    "lap_position_changes",
     "race_pace",
     "refresh_standings_per_delivery",
     "replace_resent_races",
@@ -56,3 +59,16 @@ def test_on_messy_data(spark, messy_dir, name):
 def test_when_keys_are_hot_and_nothing_is_broadcast(spark, messy_dir, name):
     with session_settings(spark, AS_IF_LARGE):
         check(spark, name, messy_dir)
+
+
+@pytest.mark.parametrize("name", ["gap_to_leader", "lap_position_changes", "race_pace"])
+def test_when_one_drivers_race_spans_several_chunks(spark, archive_of, name):
+    dice = random.Random(2)
+    laps = [
+        (1, driver, lap, dice.randint(1, 9), dice.randint(80_000, 90_000))
+        for driver, distance in ((1, 12_000), (2, 50))
+        for lap in range(-1, distance)
+        if lap != 11_000
+    ]
+    data = archive_of(lap_times=records("raceid driverid lap position milliseconds", *laps))
+    check(spark, name, data)
