@@ -4,12 +4,28 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # People who label a page by hand put this attribute on the elements that hold its main text.
 LABEL_ATTRIBUTE = "data-main-text"
 
+# A comment, a declaration or a tag. Each may be cut off by the end of the page.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+      | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# No character has a longer number, and Python refuses to convert very long ones.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# The content of these elements is not markup, and runs to their own end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = _HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -18,8 +34,7 @@ _BLOCK_TAGS = _HEADINGS | frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    "audio button canvas iframe noscript object select svg template video".split()
 )
 # A start tag ends these elements if one of them is the innermost open block.
 _ENDED_BY = {
@@ -52,7 +67,8 @@ class Context(NamedTuple):
     """What the open elements say about the text inside them.
 
     ``zone`` is ``content`` or ``furniture`` where markup says so, ``likely`` where only a class
-    name suggests content, ``lead`` in the header of content, and otherwise ``plain``.
+    name suggests content, ``lead`` in the header of content, ``form`` in an otherwise unmarked
+    form, and else ``plain``.
     """
 
     block: str = "body"
@@ -78,45 +94,57 @@ class Block(NamedTuple):
 
 def leaf_blocks(html: str) -> list[Block]:
     """The page's visible blocks in order. Unclosed, stray and cut-off tags are tolerated."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    page, place = _Page(), 0
+    while markup := _MARKUP.search(html, place):
+        page.add_text(html[place : markup.start()])
+        closing, tag, attributes = markup.groups("")
+        tag, place = tag.lower(), markup.end()
+        empty = tag in _VOID_TAGS or attributes.endswith("/")
+        if closing:
+            page.close(tag)
+        elif tag in _RAW_TEXT_ENDS and not empty:
+            place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+        elif tag:
+            page.open(tag, attributes, empty)
+    page.add_text(html[place:])
+    page.end_block()
+    return page.blocks
+
+
+class _Page:
+    """The blocks so far, and the elements that are still open."""
 
-
-class _BlockParser(HTMLParser):
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [("", Context())]
         self._open_count: Counter[str] = Counter()
         self._pieces: list[tuple[str, Context]] = []
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str, empty: bool) -> None:
         if tag == "br":
-            self.handle_data(" ")
-        if tag in _BLOCK_TAGS and not self._open_count.keys() & _UNREAD_TAGS:
+            self.add_text(" ")
+        if tag in _BLOCK_TAGS and self._open_count.keys().isdisjoint(_UNREAD_TAGS):
             self.end_block()
             while (block := self._open[-1][1].block) == "p" or block in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(block)
-        if tag not in _VOID_TAGS:
-            self._open.append((tag, _inside(self._open[-1][1], tag, dict(attributes))))
+                self.close(block)
+        if not empty:
+            named = {name.lower(): own.strip("\"'") for name, own in _ATTRIBUTE.findall(attributes)}
+            self._open.append((tag, _inside(self._open[-1][1], tag, named)))
             self._open_count[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         closed = None if tag in self._open_count else tag
         while closed != tag:
             closed = self._open.pop()[0]
             self._open_count[closed] -= 1
             if not self._open_count[closed]:
-                del self._open_count[closed]
+                self._open_count.pop(closed)
         if tag in _BLOCK_TAGS and not self._open[-1][1].unread:
             self.end_block()
 
-    def handle_data(self, data: str) -> None:
-        if not (context := self._open[-1][1]).unread:
-            self._pieces.append((data, context))
+    def add_text(self, text: str) -> None:
+        if text and not (context := self._open[-1][1]).unread:
+            self._pieces.append((unescape(_LONG_REFERENCE.sub(r"&#\1", text)), context))
 
     def end_block(self) -> None:
         """Close the run of text so far. It takes the context of its longest piece."""
@@ -128,12 +156,12 @@ class _BlockParser(HTMLParser):
             self.blocks.append(Block(" ".join(words), context, linked / sum(sizes)))
 
 
-def _inside(outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
+def _inside(outer: Context, tag: str, attributes: dict[str, str]) -> Context:
     is_block, words, hidden = tag in _BLOCK_TAGS, set(), False
     if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
-        hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+        hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     return Context(
         tag if is_block else outer.block,
         outer.ancestors | {tag} if is_block else outer.ancestors,
@@ -145,14 +173,19 @@ def _inside(outer: Context, tag: str, attributes: dict[str, str | None]) -> Cont
 
 
 def _zone(outer: str, tag: str, words: set[str]) -> str:
-    """Furniture stays furniture whatever it holds, except for the page's one ``main`` element."""
+    """Furniture stays furniture whatever it holds, except for the page's one ``main`` element.
+
+    A form outside the content may wrap the whole page, so it does not bind what lies in it.
+    """
     if tag == "main":
         return "content"
     furniture = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     if furniture == {"header"} and outer in ("content", "likely", "lead"):
         return "lead"
+    if furniture == {"form"} and outer == "plain":
+        return "form"
     if furniture or outer == "furniture":
         return "furniture"
     if tag in _CONTENT_TAGS:
         return "content"
-    return "likely" if outer == "plain" and words & _CONTENT_WORDS else outer
+    return "likely" if outer in ("plain", "form") and words & _CONTENT_WORDS else outer

@@ -102,7 +102,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"after_headline={headline_seen}",
             f"edge={place in (0, len(blocks) - 1) and len(blocks) > 1}",
         ]
-        sections = sorted(context.ancestors - {"html", "body", context.block})
+        sections = sorted(context.ancestors - {"html", "body", "div", context.block})
         features.append([f"{zone} {trait}" for trait in (*traits, *map("in={}".format, sections))])
     return features
 
@@ -128,7 +128,7 @@ def _plain(block: Block) -> Block:
     """The block as it would be on a page made of nameless ``div`` elements."""
     context = block.context
     tag = "div" if context.block in _SECTIONING_TAGS else context.block
-    ancestors = frozenset("div" if own in _SECTIONING_TAGS else own for own in context.ancestors)
+    ancestors = context.ancestors - _SECTIONING_TAGS
     return block._replace(context=context._replace(block=tag, ancestors=ancestors, zone="plain"))
 
 
