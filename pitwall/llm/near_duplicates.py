@@ -34,6 +34,7 @@ from pitwall.llm.tables import (
     with_slices,
 )
 from pitwall.llm.tasks import lists, per_text
+from pitwall.operators.joins import join_groups
 
 _HASH_SEED = 42
 _BUCKET_ROWS = 64
@@ -66,11 +67,12 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, tree_rows: int = 1024
 ) -> DataFrame:
-    """Each row's ``doc_id``, text ``digest``, ``fingerprint`` and ``component_id``.
+    """Each row's ``doc_id``, text ``digest``, ``fingerprint``, ``component`` and ``component_id``.
 
-    Fingerprints that differ in at most ``max_bits`` bits are linked, and ``component_id`` is the
-    smallest id that can be reached through links. No link is missed: a bucket with more than
-    ``tree_rows`` fingerprints gets several trees, which different tasks search.
+    Fingerprints that differ in at most ``max_bits`` bits are linked. ``component`` is one of the
+    fingerprints that can be reached through links, and ``component_id`` the smallest such id. No
+    link is missed: a bucket with more than ``tree_rows`` fingerprints gets several trees, which
+    different tasks search.
 
     Null, empty and blank texts share fingerprint 0 and so form one group. Long texts are read in
     full. Repeated rows are returned repeatedly. A null id is never a group's ``component_id``
@@ -80,34 +82,26 @@ def near_duplicate_groups(
     prints = store(identified(docs).select(*DOCUMENT, fingerprint)).rows
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = linked_groups(_links(distinct, max_bits, tree_rows)).toDF("fingerprint", "component")
-    members = store(groups.join(distinct.rows, "fingerprint")).rows
-    leaders = store(members.groupBy("component").agg(F.min("first_id").alias("leader")))
-    led = store(members.join(leaders.for_join, "component").select("fingerprint", "leader"))
-    labelled = prints.join(distinct.for_join, "fingerprint").join(
-        led.for_join, "fingerprint", "left"
-    )
-    component_id = F.coalesce("leader", "first_id").alias("component_id")
-    return labelled.select(*DOCUMENT, "fingerprint", component_id)
+    grouped = distinct.rows.join(store(groups).for_join, "fingerprint", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
+    leaders = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    labels = store(join_groups(grouped.drop("first_id"), leaders, ["component"]))
+    labelled = prints.join(labels.for_join, "fingerprint")
+    return labelled.select(*DOCUMENT, "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     That is the row with the smallest id. Should several texts have that id, a hash of the text
-    decides, and of a repeated row one copy stays. Rows that share an id are kept apart only if
-    their groups have different ``component_id`` or, where that is null, different fingerprints.
+    decides, and of a repeated row one copy stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     leading = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    unnamed = F.when(F.col("doc_id").isNull(), F.col("fingerprint")).alias("unnamed")
     repeats = unused_name(docs, "repeats")
-    keepers = store(
-        leading.groupBy(*DOCUMENT, unnamed)
-        .count()
-        .groupBy("doc_id", "unnamed")
-        .agg(F.min("digest").alias("digest"), F.min_by("count", "digest").alias(repeats))
-        .drop("unnamed")
-    )
+    counted = leading.groupBy("component", *DOCUMENT).agg(F.count("*").alias(repeats))
+    first = [F.min("digest").alias("digest"), F.min_by(repeats, "digest").alias(repeats)]
+    keepers = store(counted.groupBy("component", "doc_id").agg(*first).drop("component"))
     kept = attach(docs, keepers, "inner")
     if keepers.rows.where(F.col(repeats) > 1).isEmpty():
         return kept.drop(repeats)
