@@ -35,7 +35,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"[0-9_+/-]+",  # numbers and dates
     r"[A-Z_+/-]+",  # capitalised words and constants
-    r"(?:[A-Z]?[a-z]{2,}+|[_+/-]++(?:[0-9]++|[a-zA-Z](?![a-zA-Z]))?+)++[0-9]*+",  # names, paths
+    r"(?:[A-Z]?[a-z]{2,}+|[_+/-]++(?:[a-zA-Z](?![a-zA-Z]))?+[0-9]*+)++[0-9]*+",  # names, paths
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",  # UUIDs
     r"(?i:.*(?:example|placeholder|changeme|abcdefghij|0123456789).*)",  # stand-ins
 )
