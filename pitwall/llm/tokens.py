@@ -2,57 +2,110 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from pitwall.llm.arrays import offsets_of
+
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 1 << 27
-_BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 4096
-_PROBE = " It's  two\twords,\r\nor 12\x0b\x0c... ́Café ! "
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_CALL = 256
+_PROBE = " It's  two\twords,\r\nor a.b 1.2\x0b\x0c... \u0301Café! " + "s".join(string.punctuation)
+# Latin, Greek and Cyrillic letters, none of which combines with its neighbours.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x500)])))
 
 
 class Encoder:
     """Gives ids as little-endian unsigned 32-bit numbers, and adds no special tokens.
 
-    A tokenizer that drops white space treats each word by itself. Each distinct word is then
-    encoded once, and the first 128 MB of them are remembered for as long as the encoder lives.
+    Two shortcuts make this many times faster than encoding whole texts. Each is taken only if it
+    gives the tokenizer's own ids for a probe:
+
+    - A tokenizer that drops white space treats each word by itself. Each distinct word is then
+      encoded once, and the first 48 MB of them are remembered for as long as the encoder lives.
+    - If it also normalises letter by letter, a word of plain letters goes straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        self._known: dict[str, bytes] = {}
-        self._room = _REMEMBERED_BYTES
+        self._model = Tokenizer(self._tokenizer.model)
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._ends_word = np.isin(np.arange(256), [ord(c) for c in {*string.punctuation} - {*added}])
+        self._spelling = _spelling(self._tokenizer)
+        letters = "".join(map(chr, self._spelling))
+        by_letter = letters and self._encode_plain([letters]).to_pylist() == self._encode([letters])
+        self._plain = rf"\A[ \n]?[{letters}]+\z" if by_letter else r"\A\z"
+        self._by_word = [*self._encode_by_word([_PROBE]), b""] == self._encode([_PROBE, " \t\n"])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if not self._by_word:
-            return self._encode(texts)
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        return self._encode_by_word(texts) if self._by_word else self._encode(texts)
+
+    def _encode_by_word(self, texts: list[str]) -> list[bytes]:
+        words = _cut_into_words(texts, self._ends_word)
         numbered = words.values.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._ids_of_words(distinct), pa.large_binary()).take(numbered.indices)
-        nothing = pa.scalar(b"", pa.large_binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), nothing).to_pylist()
-
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        unknown = [place for place, own in enumerate(ids) if own is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, own in zip(places, self._encode([words[p] for p in places]), strict=True):
-                ids[place] = own
-                if self._room > 0:
-                    self._known[words[place]] = own
-                    self._room -= len(words[place]) + len(own) + _BYTES_PER_ENTRY
-        return ids
+        distinct = numbered.dictionary
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        learned = self._learn(distinct.filter(pc.invert(pc.is_in(distinct, known["word"]))))
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+
+        entries = pa.concat_tables([known, learned])
+        ids = entries["ids"].combine_chunks().take(pc.index_in(distinct, entries["word"]))
+        in_order = pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices))
+        return pc.binary_join(in_order, b"").to_pylist()
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        is_plain = pc.match_substring_regex(words, self._plain)
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        ids = [
+            self._encode_plain(plain[start : start + _WORDS_PER_CALL].to_numpy(False).tolist())
+            for start in range(0, len(plain), _WORDS_PER_CALL)
+        ]
+        ids.append(pa.array(self._encode(others.to_pylist()), pa.binary()))
+        return pa.table({"word": pa.concat_arrays([plain, others]), "ids": pa.concat_arrays(ids)})
+
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        spelt = " ".join(words).translate(self._spelling).split()
+        encoding = self._model.encode(spelt, is_pretokenized=True, add_special_tokens=False)
+        bounds = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        buffers = map(pa.py_buffer, (bounds.astype(np.int32), np.array(encoding.ids, "<u4")))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each plain letter is written by the time that it reaches the tokenizer's model."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    normalised = {ord(letter): tokenizer.normalizer.normalize_str(letter) for letter in _LETTERS}
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str
+    return {code: pieces(own)[0][0] for code, own in normalised.items() if own.isalpha()}
+
+
+def _cut_into_words(texts: list[str], ends_word: np.ndarray) -> pa.ListArray:
+    """Each text, cut before ASCII white space and where a Latin-1 letter meets punctuation."""
+    encoded = [text.encode() for text in texts]
+    joined, bounds = b"".join(encoded), offsets_of([len(text) for text in encoded])
+    data = np.frombuffer(joined, np.uint8)
+    letter = (data | 0x20) - ord("a") < 26
+    # In UTF-8, the accented letters start with the byte C3, as do only the signs × and ÷.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    cut = np.append((data == ord(" ")) | (data - ord("\t") < 5), True)
+    cut[1:-1] |= letter[:-1] & ends_word.take(data[1:])
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
