@@ -7,7 +7,6 @@ Punjani and Fleet, "Fast search in Hamming space with multi-index hashing" (2012
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 
@@ -15,6 +14,7 @@ from pitwall.llm.arrays import offsets_of, ranges
 
 SUBSTRING_BITS = 16
 _FIT_STEPS = 20
+_NOT_MET = np.iinfo(np.uint16).max
 
 
 def learn_rotation(sample: np.ndarray, bits: int) -> np.ndarray:
@@ -46,33 +46,51 @@ class MultiIndex:
     """One table per 16-bit substring of the codes, from its value to the rows that have it."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        self._words = np.ascontiguousarray(codes.T)
-        self._tables = [
-            (offsets_of(np.bincount(values, minlength=1 << SUBSTRING_BITS)), np.argsort(values))
-            for values in codes.view(np.uint16).T
-        ]
+        self.tables = [_Table(codes, values) for values in codes.view(np.uint16).T]
         flipped = np.bitwise_count(np.arange(1 << SUBSTRING_BITS))
-        self._flips = [np.flatnonzero(flipped == bits) for bits in range(SUBSTRING_BITS + 1)]
+        self.flips = [np.flatnonzero(flipped == bits) for bits in range(SUBSTRING_BITS + 1)]
 
-    def widen(self, code: np.ndarray) -> Iterator[np.ndarray]:
-        """All rows at Hamming distance 0 from ``code``, then all at 1, and so on.
+
+class HammingBall:
+    """The rows of an index around one code, out to a ``radius`` that can be widened."""
+
+    def __init__(self, index: MultiIndex, code: np.ndarray) -> None:
+        self.radius = -1
+        self._index, self._code = index, code
+        self._distances = np.full(len(index.tables[0].rows), _NOT_MET, np.uint16)
+
+    def widen(self, radius: int) -> np.ndarray:
+        """All the rows that a larger radius adds.
 
         With ``m`` tables, step ``r`` probes table ``r % m`` for the values that differ in
         ``r // m`` bits. A code that no probe up to then has met differs by more than that in each
         of the first ``r % m + 1`` substrings and by at least that in the others, so by over ``r``.
         """
-        substrings, tables = code.view(np.uint16).tolist(), len(self._tables)
-        unseen = np.ones(self._words.shape[1], bool)
-        rows, distances, met = np.empty(len(unseen), np.int64), np.empty(len(unseen), np.uint16), 0
-        for radius in range(tables * SUBSTRING_BITS + 1):
-            offsets, members = self._tables[radius % tables]
-            values = self._flips[radius // tables] ^ substrings[radius % tables]
-            starts = offsets[values]
-            new = members[ranges(starts, offsets[1:][values] - starts)]
-            new = new[unseen[new]]
-            unseen[new] = False
-            added, met = slice(met, met + len(new)), met + len(new)
-            rows[added], distances[added] = new, 0
-            for word, own in zip(self._words, code, strict=True):
-                distances[added] += np.bitwise_count(word[new] ^ own)
-            yield rows[:met][distances[:met] == radius]
+        tables, steps = self._index.tables, range(self.radius + 1, radius + 1)
+        for first in range(min(len(steps), len(tables))):
+            flips = [self._index.flips[step // len(tables)] for step in steps[first :: len(tables)]]
+            number = steps[first] % len(tables)
+            values = np.concatenate(flips) ^ int(self._code.view(np.uint16)[number])
+            self._distances.put(*tables[number].lookup(values, self._code))
+        added = (self._distances > self.radius) & (self._distances <= radius)
+        self.radius = radius
+        return np.flatnonzero(added)
+
+
+class _Table:
+    """The rows and their codes, ordered by the value of one substring."""
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray) -> None:
+        self.rows = np.argsort(values, kind="stable")
+        self._words = np.ascontiguousarray(codes[self.rows].T)
+        self._counts = np.bincount(values, minlength=1 << SUBSTRING_BITS).astype(np.int32)
+        self._starts, self._filled = offsets_of(self._counts).astype(np.int32), self._counts > 0
+
+    def lookup(self, values: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that have one of the values, and their whole distances from ``code``."""
+        values = values.compress(self._filled.take(values))
+        places = ranges(self._starts.take(values), self._counts.take(values))
+        distances = np.zeros(len(places), np.uint16)
+        for word, own in zip(self._words, code, strict=True):
+            distances += np.bitwise_count(word.take(places) ^ own)
+        return self.rows.take(places), distances

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
 from statistics import NormalDist
 
 import numpy as np
@@ -18,11 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.arrays import owners, run_offsets
-from pitwall.llm.multi_index import MultiIndex, encode, learn_rotation
+from pitwall.llm.multi_index import HammingBall, MultiIndex, encode, learn_rotation
 from pitwall.llm.tables import bounded_sample
 
 _FEWEST_QUERIES_PER_BLOCK = 32
-_RADII_PER_RERANK = 4
 
 # Given a shard, the queries and k, gives each query's best rows and their scores.
 Search = Callable[[np.ndarray, np.ndarray, int], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -33,7 +31,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     bits: int = 128,
-    confidence: float = 0.95,
+    confidence: float = 0.9,
     fit_rows: int = 4096,
     shard_values: int = 1 << 22,
 ) -> DataFrame:
@@ -85,7 +83,8 @@ class _Grid:
         self._shards = max(math.ceil(self.vector_count * self.dimensions / shard_values), 1)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         to_fill_cores = min(cores // self._shards, query_count // _FEWEST_QUERIES_PER_BLOCK)
-        self._blocks = max(math.ceil(query_count * self.dimensions / shard_values), to_fill_cores, 1)
+        to_fit_memory = math.ceil(query_count * self.dimensions / shard_values)
+        self._blocks = max(to_fit_memory, to_fill_cores, 1)
 
     def search(self, search: Search, k: int) -> DataFrame:
         dimensions = self.dimensions
@@ -131,10 +130,12 @@ def _search_cell(
 ) -> pa.Table:
     results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
-        (ids, vectors), (query_ids, queries) = (_matrix(rows, dimensions) for rows in (shard, block))
+        ids, vectors = _matrix(shard, dimensions)
+        query_ids, queries = _matrix(block, dimensions)
         useful = _first_copies(vectors, k + 1)
         ids, vectors = ids[useful], vectors[useful]
-        for query_id, (rows, scores) in zip(query_ids, search(vectors, queries, k + 1), strict=True):
+        found = search(vectors, queries, k + 1)
+        for query_id, (rows, scores) in zip(query_ids, found, strict=True):
             others = ids[rows] != query_id
             results.append((np.full(others.sum(), query_id), ids[rows][others], scores[others]))
     columns = [np.concatenate(column) for column in zip(*results, strict=True)]
@@ -171,12 +172,11 @@ def _probe(
     norms = np.linalg.norm(vectors, axis=1)
     shortest, longest = norms.min(), norms.max()
     for query, code in zip(queries, encode(queries, rotation), strict=True):
-        rows, scores, rings = np.empty(0, np.int64), np.empty(0), index.widen(code)
-        covered, needed = -1, bits
-        while covered < needed:
-            step = min(needed - covered, _RADII_PER_RERANK)
-            new, covered = np.concatenate(list(islice(rings, step))), covered + step
-            exact = np.einsum("ij,j->i", vectors[new], query)
+        rows, scores = np.empty(0, np.int64), np.empty(0)
+        ball, needed = HammingBall(index, code), bits
+        while ball.radius < needed:
+            new = ball.widen(min(needed, ball.radius + len(index.tables)))
+            exact = np.einsum("ij,j->i", vectors.take(new, axis=0), query)
             rows, scores = _best(np.concatenate([rows, new]), np.concatenate([scores, exact]), k)
             if len(rows) == k:
                 reach = np.linalg.norm(query) * (longest if scores[-1] > 0 else shortest)

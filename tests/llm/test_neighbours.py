@@ -7,16 +7,16 @@ import pyarrow as pa
 import pytest
 
 from pitwall.llm import queries
-from pitwall.llm.multi_index import MultiIndex, learn_rotation
+from pitwall.llm.multi_index import HammingBall, MultiIndex, learn_rotation
 from pitwall.llm.neighbours import exact_neighbours, nearest_neighbours, recall
 from pitwall.llm.tables import read_table
 from tests.llm.corpus import with_clashes
-from tests.support import tuples
+from tests.support import records, tuples
 
 
 def vectors(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    table = pa.Table.from_pylist(records("vec_id embedding", *rows), schema)
     return spark.createDataFrame(table)
 
 
@@ -26,8 +26,11 @@ def test_probing_retrieves_every_code_at_each_distance():
     codes[:200] = codes[0] ^ np.packbits(random.random((200, 128)) < 0.1, axis=1).view(np.uint64)
     codes[-1] = ~codes[0]
     distances = np.bitwise_count(codes ^ codes[0]).sum(axis=1)
-    rings = [sorted(ring) for ring in MultiIndex(codes).widen(codes[0])]
-    assert rings == [list(np.flatnonzero(distances == radius)) for radius in range(129)]
+    for step in (1, 5, 32):
+        ball, retrieved = HammingBall(MultiIndex(codes), codes[0]), []
+        for radius in range(0, 129, step):
+            retrieved += ball.widen(radius).tolist()
+            assert sorted(retrieved) == np.flatnonzero(distances <= radius).tolist()
 
 
 def test_the_learned_rotation_quantises_better_than_a_random_one():
