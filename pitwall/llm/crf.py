@@ -65,7 +65,7 @@ class ChainCrf:
 class TrainingSet:
     """Chains laid out step by step, so that one pass runs forward-backward on all of them.
 
-    The chains are ordered longest first, so those that reach a step are the first of the one before.
+    The longest chains come first, so those that reach a step are the first of the step before.
     """
 
     def __init__(self, chains: Sequence[Chain]) -> None:

@@ -93,9 +93,8 @@ def flag_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     listed = F.array_sort(F.collect_list(F.struct("item_id", "first_word", "last_word")))
     per_document = overlaps.groupBy(*DOCUMENT).agg(listed.alias("overlaps"))
     flagged = attach(docs, store(per_document, 40 * F.size("overlaps")))
-    return flagged.withColumns(
-        {"contaminated": F.col("overlaps").isNotNull(), "overlaps": F.coalesce("overlaps", F.array())}
-    )
+    flagged = flagged.withColumn("contaminated", F.col("overlaps").isNotNull())
+    return flagged.withColumn("overlaps", F.coalesce("overlaps", F.array()))
 
 
 def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:

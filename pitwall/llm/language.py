@@ -47,7 +47,8 @@ class LanguageModels:
     def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's bits per character in each language, and its number of characters."""
         grams = _Grams(texts, self.order)
-        characters, hashes = grams.per_text(np.ones(len(grams.distinct))), HashedGrams(grams.distinct)
+        hashes = HashedGrams(grams.distinct)
+        characters = grams.per_text(np.ones(len(grams.distinct)))
         bits = np.stack([grams.per_text(model.bits(hashes)) for model in self.models], axis=1)
         return bits / np.maximum(characters, 1)[:, None], characters
 
@@ -63,7 +64,8 @@ class LanguageModels:
             )
         entropies, characters = self.cross_entropies(texts)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        accepted = np.stack([curve(lowest) for curve in self.acceptance])[best, np.arange(len(best))]
+        by_language = np.stack([curve(lowest) for curve in self.acceptance])
+        accepted = by_language[best, np.arange(len(texts))]
         rivals = np.exp2((lowest[:, None] - entropies) * characters[:, None]).sum(axis=1)
         return structs(
             lang_pred=np.where(letterless, UNDETERMINED, np.array(self.languages, object)[best]),
@@ -133,10 +135,11 @@ class _Grams:
 
         padded_offsets = offsets_of(lengths + order)
         padded = np.zeros(padded_offsets[-1] + order, np.uint32)
-        padded[ranges(padded_offsets[:-1] + order - 1, lengths)] = words.codes[ranges(starts, lengths)]
+        letters = words.codes[ranges(starts, lengths)]
+        padded[ranges(padded_offsets[:-1] + order - 1, lengths)] = letters
         windows = sliding_window_view(padded, order)
         places = ranges(padded_offsets[:-1], lengths + 1)
-        keys = sum(column * factor for column, factor in zip(windows.T, mix(np.arange(order) + 1)))
+        keys = sum(windows[:, n] * factor for n, factor in enumerate(mix(np.arange(order) + 1)))
         self._gram_offsets = offsets_of(lengths + 1)
         self._gram_of, examples = _number(keys[places])
         self.distinct = windows[places[examples]]
@@ -155,7 +158,8 @@ class _Grams:
 def _number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct keys: each key's number, and for each number one place that has it."""
     encoded = pa.array(keys).dictionary_encode()
-    numbers, examples = encoded.indices.to_numpy().astype(int), np.empty(len(encoded.dictionary), int)
+    numbers = encoded.indices.to_numpy().astype(int)
+    examples = np.empty(len(encoded.dictionary), int)
     examples[numbers] = np.arange(len(keys))
     return numbers, examples
 
@@ -164,15 +168,17 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         kinds = pa.table(batch).group_by(["lang", "calibrating"], use_threads=False).aggregate([])
         for language, calibrating in zip(*kinds.columns, strict=True):
-            own = pc.and_(pc.equal(batch["lang"], language), pc.equal(batch["calibrating"], calibrating))
+            in_language = pc.equal(batch["lang"], language)
+            own = pc.and_(in_language, pc.equal(batch["calibrating"], calibrating))
             for _, texts in text_chunks(batch["text"].filter(own), _CHUNK_BYTES):
                 grams = _Grams(texts, order)
-                size = len(grams.distinct)
+                size, packed = len(grams.distinct), [None, pa.py_buffer(grams.distinct.tobytes())]
+                as_bytes = pa.Array.from_buffers(pa.binary(4 * order), size, packed)
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(language, size),
                         "calibrating": pa.repeat(calibrating, size),
-                        "gram": pa.array(map(bytes, grams.distinct), pa.binary(), size=size),
+                        "gram": as_bytes.cast(pa.binary()),
                         "count": grams.counts(),
                     }
                 )

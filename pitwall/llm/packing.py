@@ -21,7 +21,8 @@ from pitwall.llm.tokens import ID_BYTES, Encoder
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 22
+_PLACES = "key long, sequence_id long, offset long"
 
 
 def packing_manifest(
@@ -36,9 +37,7 @@ def packing_manifest(
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
-def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int
-) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise each ``text``, append ``end_id``, and cut what is longer than ``capacity``.
 
     Returns each piece's ``doc_id``, its number ``piece`` from 0, its ``start`` among the
@@ -61,8 +60,8 @@ def cut_into_pieces(
                     for number, start in enumerate(range(0, len(ids), piece_bytes))
                 ]
                 owner, numbers, ids = zip(*pieces, strict=True)
-                columns = [batch["doc_id"].take(owner), pa.array(numbers, pa.int32()), pa.array(ids)]
-                yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
+                doc_ids, numbers = batch["doc_id"].take(owner), pa.array(numbers, pa.int32())
+                yield pa.record_batch({"doc_id": doc_ids, "piece": numbers, "ids": ids})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, ids binary").select(
@@ -87,7 +86,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 1 << 15) ->
     the added ones are replaced.
     """
     key = unused_name(pieces, "key")
-    stored = store(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
+    keyed = pieces.withColumn(key, F.monotonically_increasing_id())
+    stored = store(keyed.drop("sequence_id", "offset"))
     if not stored.rows.where(f"(length BETWEEN 1 AND {capacity}) IS NOT TRUE").isEmpty():
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
 
@@ -99,7 +99,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 1 << 15) ->
         lengths.withColumn("pool", F.col("pool") + pools * F.col("slice").cast("long"))
         .drop("slice", "slices")
         .groupBy("pool")
-        .applyInArrow(lambda rows: _place(rows, capacity), "key long, sequence_id long, offset long")
+        .applyInArrow(lambda rows: _place(rows, capacity), _PLACES)
     )
     return stored.rows.join(store(places.withColumnRenamed("key", key)).for_join, key).drop(key)
 

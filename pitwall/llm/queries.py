@@ -80,7 +80,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
     scored = score_toxicity(read_table(spark, data_dir, "documents"), labels)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted, "evidence")
+    held_out = (_fold(5) == 0).alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted, "evidence")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,8 @@ _ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _SHORTEST_HEX_KEY = 24
 
 _SPANS = "array<struct<kind: string, start: long, end: long, entropy: double>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "entropy": pa.float64()})
+_ARROW_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "entropy": pa.float64()}
 )
 
 Span = tuple[str, int, int, float | None]
@@ -78,7 +78,7 @@ def scan_secrets(
     scanner = _Scanner(classes, allow_list)
 
     def scan(texts: list[str]) -> pa.Array:
-        return pa.array([scanner.spans(text) for text in texts], _ARROW_SPANS)
+        return pa.array([scanner.spans(text) for text in texts], pa.list_(_ARROW_SPAN))
 
     return docs.withColumn("secrets", per_text(scan, "text", _SPANS))
 

@@ -92,7 +92,8 @@ def rebalance(
         if sizes[slot]:
             insort(held[shard], (sizes[slot], slot))
 
-    for slot in sorted(range(slots), key=lambda slot: (shard_of_slot[slot] >= shards, -sizes[slot])):
+    # The slots of shards that are given up are dealt last, heaviest first.
+    for slot in sorted(range(slots), key=lambda own: (shard_of_slot[own] >= shards, -sizes[own])):
         if shard_of_slot[slot] < shards:
             place(slot, shard_of_slot[slot])
         else:

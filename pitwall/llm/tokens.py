@@ -36,10 +36,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = Tokenizer(self._tokenizer.model)
-        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
         added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
-        self._ends_word = np.isin(np.arange(256), [ord(c) for c in {*string.punctuation} - {*added}])
+        marks = [ord(mark) for mark in string.punctuation if mark not in added]
+        self._ends_word = np.isin(np.arange(256), marks)
         self._spelling = _spelling(self._tokenizer)
         letters = "".join(map(chr, self._spelling))
         by_letter = letters and self._encode_plain([letters]).to_pylist() == self._encode([letters])

@@ -25,8 +25,8 @@ CLASHING = """digest _digest _doc_id key _key line lines _lines fingerprint coun
 def prose(seed: int, words: int, language: str = "north") -> str:
     """One line of random words."""
     chance = random.Random(f"{language} {seed}")
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES[language], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, *places: int) -> str:

@@ -26,7 +26,8 @@ def score(crf: ChainCrf, features, labels) -> float:
 
 
 def crf_of(parameters) -> ChainCrf:
-    return ChainCrf(dict(zip("abc", parameters[:3].tolist())), parameters[3:].reshape(2, 2).tolist())
+    weights = dict(zip("abc", parameters[:3].tolist(), strict=True))
+    return ChainCrf(weights, parameters[3:].reshape(2, 2).tolist())
 
 
 def pages_of(spark, *rows):
@@ -51,13 +52,15 @@ def test_a_tie_drops_the_blocks():
 
 
 def test_the_gradient_is_that_of_the_likelihood():
-    chains = [Chain(FEATURES[:2], [1, 0], 2.0), Chain(FEATURES, [0, 1, 1, 0, 1]), Chain([["b"]], [1])]
+    chains = [Chain(FEATURES[:2], [1, 0], 2.0), Chain(FEATURES, [0, 1, 1, 0, 1])]
+    chains.append(Chain([["b"]], [1]))
 
     def loss(parameters) -> float:
         crf, total = crf_of(parameters), 0.0
         for chain in chains:
-            scores = [score(crf, chain.features, y) for y in product([0, 1], repeat=len(chain.labels))]
-            total += chain.weight * (np.logaddexp.reduce(scores) - score(crf, chain.features, chain.labels))
+            labellings = product([0, 1], repeat=len(chain.labels))
+            of_all = np.logaddexp.reduce([score(crf, chain.features, own) for own in labellings])
+            total += chain.weight * (of_all - score(crf, chain.features, chain.labels))
         return total / 10
 
     point = np.random.default_rng(9).normal(size=7)
@@ -68,7 +71,8 @@ def test_the_gradient_is_that_of_the_likelihood():
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
-        ("<p>a <b>bo</b>ld\n\t word<br>next<p>&amp;lt; &#233;&nbsp;&copy", ["a bold word next", "&lt; é ©"]),
+        ("<p>a <b>bo</b>ld\n\t word<br>next", ["a bold word next"]),
+        ("<p>&amp;lt; &#0000000233;&nbsp;&copy", ["&lt; é ©"]),
         ("<title>t</title><script>'<p>x</p>'</script><!-- <p>y --><style>p{}</style>z", ["z"]),
         ("<div>before<p>inside</p>after</div></span></p>end", ["before", "inside", "after", "end"]),
         ("<p hidden>x<p style='display: none'>y</p><p>a<button><div>b</div></button>c", ["ac"]),

@@ -35,7 +35,8 @@ def test_a_forest_finds_exactly_what_is_within_the_radius(radius):
     prints = np.packbits(random.random((700, 64)) < 0.06, axis=1).view(np.int64).ravel()
     prints[::3] = ~prints[::3]
     buckets = random.integers(-2, 2, len(prints))
-    portions = Forest.grow(buckets, prints).search(np.append(buckets, 9), np.append(prints, 0), radius)
+    forest = Forest.grow(buckets, prints)
+    portions = forest.search(np.append(buckets, 9), np.append(prints, 0), radius)
     distances = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64))
     a, b = np.nonzero((distances <= radius) & (buckets[:, None] == buckets))
     found = [pair for probes, met in portions for pair in zip(probes, met, strict=True)]

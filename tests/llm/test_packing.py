@@ -91,8 +91,8 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(name):
 
 
 def test_odd_rows_come_back_whole_from_the_sequences(spark):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 63), (4, "a " * 64), (5, prose(1, 9000))]
-    rows += [(6, "repeated row")] * 300
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 63), (4, "a " * 64)]
+    rows += [(5, prose(1, 9000)), *[(6, "repeated row")] * 300]
     pieces = cut_into_pieces(with_clashes(documents(spark, *rows)), tokenizer_file(), 64, 1)
     packed = pack_pieces(with_clashes(pieces, "offset"), 64, pool_pieces=50)
     placed = packed.collect()

@@ -85,7 +85,8 @@ def test_odd_rows(spark):
     found = scan_secrets(docs).drop("text").sort("doc_id").collect()
     tied = [("hex", 0, 24), ("entropy_hex", 0, 24)]
     late = [("entropy_base64", len(far), len(far) + 24)]
-    assert [[tuple(span)[:3] for span in row.secrets] for row in found] == [tied, [], [], late, late]
+    spans = [[tuple(span)[:3] for span in row.secrets] for row in found]
+    assert spans == [tied, [], [], late, late]
     assert all(map(kept_clashes, found)) and scan_secrets(docs.limit(0)).isEmpty()
 
 

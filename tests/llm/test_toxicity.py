@@ -32,7 +32,7 @@ def test_the_index_finds_the_exact_best_products():
     rows, scores = BlockMaxIndex(sparse(examples), 60, block_rows=16).nearest(sparse(asked), 40)
     products = asked @ examples.T
     assert scores == pytest.approx(-np.sort(-products, axis=1)[:, :40])
-    assert np.where(rows < 0, 0, np.take_along_axis(products, rows, axis=1)) == pytest.approx(scores)
+    assert (rows >= 0) * np.take_along_axis(products, rows, axis=1) == pytest.approx(scores)
     assert all(len(set(own[own >= 0])) == (own >= 0).sum() for own in rows)
 
 
