@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pitwall.sources.datasets import FileFormat
 from pitwall.sources.files import Folder
 from pitwall.sources.partitioning import Partitioning
 from pitwall.sources.versioned import VersionedTable, partition_value
+from pitwall.sources.writers import withdraw
 
 PARTITIONS_PER_STATEMENT = 500
 
@@ -67,8 +70,12 @@ def reset_database(spark: SparkSession, layer: Layer) -> None:
     """Drop the layer's database with all its tables, and create it again, empty.
 
     Dropping a database makes Spark delete its whole folder, with whatever else lies in it. The
-    database is therefore pointed at an unused folder first, and the layer's files stay.
+    database is therefore pointed at an unused folder first, and the layer's files stay. Each table
+    is marked as dropped in storage, so that no later session finds it there again.
     """
+    for name in Folder(spark, layer.location).names():
+        VersionedTable(spark, layer.path(name)).drop()
+        withdraw(Folder(spark, layer.path(name)))
     database = _identifier(layer.database)
     if spark.catalog.databaseExists(database):
         unused = _location(spark, new_work_folder(spark))
@@ -138,24 +145,48 @@ def table_names(spark: SparkSession, layer: Layer) -> list[str]:
 def describe_table(spark: SparkSession, layer: Layer, name: str) -> DataFrame:
     """One row with a table's format, columns and partitioning, and its rows, files and bytes.
 
-    The figures come from file metadata, so no column is decoded. A file without rows is not
-    counted.
+    The figures come from file metadata and a listing of the table's folders, so no column is
+    decoded and a file without rows counts too.
     """
     table = layer.table(name)
     rows = spark.table(table)
     definition = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-    per_file = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    return per_file.agg(
+    file_count = size_bytes = 0
+    if folders := sorted({unquote(file).rpartition("/")[0] for file in rows.inputFiles()}):
+        listing = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        file_count, size_bytes = listing.agg(F.count("*"), F.sum("length")).first()
+    return rows.agg(
         F.lit(name).alias("table_name"),
         F.lit(definition["provider"].lower()).alias("table_format"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+        F.count("*").alias("row_count"),
         F.lit(_listing(rows.columns)).alias("column_names"),
         F.lit(_listing(definition.get("partition_columns", []))).alias("partition_columns"),
-        F.count("*").alias("file_count"),
-        F.coalesce(F.sum("file_size"), F.lit(0)).alias("size_bytes"),
+        F.lit(file_count).cast("bigint").alias("file_count"),
+        F.lit(size_bytes).cast("bigint").alias("size_bytes"),
     )
 
 
+def compact_table(
+    spark: SparkSession, layer: Layer, name: str, order_by: Sequence[str], file_rows: int
+) -> DataFrame:
+    """Rewrite a table without partitions into few files that each hold one range of its rows.
+
+    No file has more than ``file_rows`` rows, and there are at most twice as many as that requires.
+    The name keeps giving the earlier files until all new ones are written. Returns the rows as
+    stored, each with its ``data_file``.
+    """
+    stored = VersionedTable(spark, layer.path(name))
+    if stored.version.partitioning:
+        raise ValueError(f"{layer.table(name)} is partitioned, and is regrouped by every write")
+    rows = stored.read()
+    files = max(math.ceil(rows.count() / file_rows), 1)
+    # A number of its own for each row lets a great many equal ones span several ranges.
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    ordered = numbered.repartitionByRange(files, *order_by, "_row").sortWithinPartitions(*order_by)
+    stored.replace(ordered.drop("_row"), notes=stored.notes, file_rows=file_rows)
+    return _register(stored, layer, name).withColumn("data_file", F.col("_metadata.file_path"))
+
+
 def _register(stored: VersionedTable, layer: Layer, name: str) -> DataFrame:
     """Define the table under a draft name, then swap it in; the swap touches no data."""
     spark, version = stored.spark, stored.version

@@ -16,10 +16,15 @@ IDS_PER_RUN = 256
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder per value of ``expression``, SQL that gives a whole number or null."""
+    """One folder per value of ``expression``, SQL that gives a whole number or null.
+
+    Files are ordered by the column ``sorted_by``. A filter on it then skips most of every file by
+    Parquet's statistics, even in a query that does not name the partition.
+    """
 
     name: str
     expression: str
+    sorted_by: str | None = None
 
     @classmethod
     def by_column(cls, column: str) -> Partitioning:
@@ -33,7 +38,8 @@ class Partitioning:
         A folder per id would mean millions of tiny files. Hashing would scatter a week's new ids
         over all folders, whereas runs keep them together, so a delivery rewrites few folders.
         """
-        return cls(f"{column}_group", f"CAST(pmod(`{column}` div {ids_per_run}, {groups}) AS INT)")
+        group = f"CAST(pmod(`{column}` div {ids_per_run}, {groups}) AS INT)"
+        return cls(f"{column}_group", group, sorted_by=column)
 
     @property
     def value(self) -> Column:
@@ -47,5 +53,9 @@ def groups_for(scan: DataFrame, at_least: int = MIN_GROUPS) -> int:
     It grows with the square root, which keeps both the number and the size of the partitions
     manageable: a gigabyte gets 64 of 16 MB, and a terabyte 2,048 of 512 MB.
     """
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return max(at_least, min(MAX_GROUPS, math.isqrt(size // SIZE_UNIT)))
+    return max(at_least, min(MAX_GROUPS, math.isqrt(estimated_bytes(scan) // SIZE_UNIT)))
+
+
+def estimated_bytes(scan: DataFrame) -> int:
+    """The planner's size for some rows, which for a scan is that of its files."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,7 @@ class Version:
         schema: The table's columns, in Spark's JSON form.
         partitioning: How the table is partitioned, if it is.
         notes: A job's own progress, which thereby changes in the same step as the rows.
+        dropped: Whether this change dropped the table.
     """
 
     number: int
@@ -53,6 +54,7 @@ class Version:
     schema: dict[str, Any]
     partitioning: Partitioning | None
     notes: dict[str, Any]
+    dropped: bool = False
 
 
 class VersionedTable:
@@ -65,16 +67,16 @@ class VersionedTable:
         self._latest: Version | None = None
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self._refresh() is not None
+        """Whether any write has finished since the table was last dropped."""
+        latest = self._refresh()
+        return latest is not None and not latest.dropped
 
     @property
     def version(self) -> Version:
         """The current version."""
-        version = self._refresh()
-        if version is None:
-            raise FileNotFoundError(f"No table has been written to {self.location}")
-        return version
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table in {self.location}")
+        return self._latest
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -107,17 +109,33 @@ class VersionedTable:
     def create_if_missing(self, schema: StructType, partitioning: Partitioning) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self._record(Version(1, "", {}, schema.toNullable().jsonValue(), partitioning, {}))
+            columns = schema.toNullable().jsonValue()
+            self._record(Version(self._next_number(), "", {}, columns, partitioning, {}))
+
+    def drop(self) -> None:
+        """End the table, if it exists, together with its notes. Its files become superseded."""
+        if self.exists():
+            self._record(Version(self._next_number(), "", {}, {}, None, {}, dropped=True))
+
+    def add_notes(self, notes: Mapping[str, Any]) -> None:
+        """Record progress that changed no row."""
+        version = self.version
+        if (merged := {**version.notes, **notes}) != version.notes:
+            self._record(replace(version, number=version.number + 1, notes=merged))
 
     def replace(
         self,
         rows: DataFrame,
         partitioning: Partitioning | None = None,
         notes: Mapping[str, Any] | None = None,
+        file_rows: int | None = None,
     ) -> None:
-        """Make ``rows`` the whole table. They may be read from the table itself."""
-        schema = rows.schema.toNullable().jsonValue()
-        self._write(_placed(rows, partitioning), schema, partitioning, {}, dict(notes or {}))
+        """Make ``rows``, which may be read from the table itself, the whole table.
+
+        No file gets more than ``file_rows`` of them.
+        """
+        schema, placed = rows.schema.toNullable().jsonValue(), _placed(rows, partitioning)
+        self._write(placed, schema, partitioning, {}, dict(notes or {}), file_rows)
 
     def replace_partitions(
         self,
@@ -147,16 +165,20 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire.
 
-        They include those of failed writes, but not that of a write that may still be running.
+        They are whole writes, also failed ones, and the replaced partitions of writes that are
+        still partly in use. The folder of a write that may still be running is not among them.
         """
-        version = self.version
-        in_use = {version.folder, *version.partitions.values()}
-        written = (name for name in Folder(self.spark, self.location).names() if "=" in name)
-        return [
-            f"{self.location}/{name}"
-            for name in written
-            if name not in in_use and int(name.split("=")[1].split("-")[0]) <= version.number
-        ]
+        latest = self._refresh() or self.version
+        in_use, superseded = {latest.folder, *latest.partitions.values()}, []
+        for name in _subfolders(self.spark, self.location):
+            path = f"{self.location}/{name}"
+            if name in in_use:
+                held = _subfolders(self.spark, path)
+                replaced = (own for own in held if latest.partitions.get(own) != name)
+                superseded += [f"{path}/{partition}" for partition in replaced]
+            elif int(name.split("=")[1].split("-")[0]) <= latest.number:
+                superseded.append(path)
+        return superseded
 
     def _write(
         self,
@@ -165,21 +187,29 @@ class VersionedTable:
         partitioning: Partitioning | None,
         kept: dict[str, str],
         notes: dict[str, Any],
+        file_rows: int | None = None,
     ) -> None:
-        number = self.version.number + 1 if self.exists() else 1
+        number = self._next_number()
         folder = f"table_version={number}-{uuid.uuid4().hex[:8]}"
         path = f"{self.location}/{folder}"
+        limit = {"maxRecordsPerFile": file_rows} if file_rows else {}
         if partitioning is None:
-            placed.write.parquet(path)
+            placed.write.options(**limit).parquet(path)
             written = [_WHOLE_TABLE]
         else:
-            placed.write.partitionBy(partitioning.name).parquet(path)
-            written = [name for name in Folder(self.spark, path).names() if "=" in name]
+            if partitioning.sorted_by:
+                placed = placed.sortWithinPartitions(partitioning.name, partitioning.sorted_by)
+            placed.write.options(**limit).partitionBy(partitioning.name).parquet(path)
+            written = _subfolders(self.spark, path)
         if strays := sorted(kept.keys() & set(written)):
             raise ValueError(f"Rows belong to partitions that are not being replaced: {strays}")
         partitions = {**kept, **dict.fromkeys(written, folder)}
         self._record(Version(number, folder, partitions, schema, partitioning, notes))
 
+    def _next_number(self) -> int:
+        latest = self._refresh()
+        return latest.number + 1 if latest else 1
+
     def _record(self, version: Version) -> None:
         self._records.add_text(f"{version.number}.json", json.dumps(asdict(version)))
         self._latest = version
@@ -200,6 +230,10 @@ def partition_value(partition: str) -> str:
     return partition.split("=")[1].replace(_NULL_VALUE, "NULL")
 
 
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in Folder(spark, path).names() if "=" in name]
+
+
 def _placed(rows: DataFrame, partitioning: Partitioning | None, regroup: bool = True) -> DataFrame:
     """The rows with their partition, grouped so that each gets few files but may use many tasks."""
     if partitioning is None:

@@ -19,6 +19,9 @@ EXACT_CSV = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+ROWS_PER_EXPORT_FILE = 1_000_000
+
+_WITHDRAWN = "_DROPPED"
 # What a write leaves in its folder: data files, markers, their checksums and partition folders.
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\.spark-staging|\w+=")
 
@@ -39,13 +42,27 @@ def quarantine(rejected: DataFrame, path: str, reason: str | Column) -> None:
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
-def export_csv(rows: DataFrame, path: str, order_by: Sequence[str], files: int = 1) -> None:
+def is_published(folder: Folder) -> bool:
+    """Whether a plain folder holds a finished write that has not been withdrawn."""
+    return folder.exists("_SUCCESS") and not folder.exists(_WITHDRAWN)
+
+
+def withdraw(folder: Folder) -> None:
+    """Mark a plain folder's content as dropped. The next write replaces the mark with the rest."""
+    if is_published(folder):
+        folder.add_text(_WITHDRAWN, "")
+
+
+def export_csv(
+    rows: DataFrame, path: str, order_by: Sequence[str], files: int | None = None
+) -> None:
     """Replace a folder with CSV files that each have a header and are sorted from first to last.
 
-    Each file is written by one task, so a large export should ask for many. The other columns
-    break ties, which lets a very frequent sort key span several files.
+    Each file is written by one task. Unless ``files`` is given, there is one per million rows. The
+    other columns break ties, which lets a very frequent sort key span several files.
     """
     _check_replaceable(rows, path)
+    files = files or rows.count() // ROWS_PER_EXPORT_FILE + 1
     order = [*order_by, *(name for name in rows.columns if name not in order_by)]
     ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order_by)
     ordered.write.options(**EXACT_CSV).csv(path, mode="overwrite", header=True)

@@ -38,6 +38,8 @@ _TABLES = {
         "file_name": "string",
         "content": "string",
     },
+    "club_laps": {"raceid": "bigint", "driverid": "bigint", "lap": "int", "milliseconds": "int"},
+    "race_heats": {"raceid": "bigint", "driverid": "bigint", "heatid": "bigint"},
     "employees": {**_EMPLOYEE, "last_updated": "date"},
     "employee_feed": {
         "feed_id": "bigint",
@@ -48,7 +50,7 @@ _TABLES = {
 }
 
 # Columns whose values depend on the run, and which the SQL therefore leaves out.
-RUN_DEPENDENT = {"ingestion_date", "created_date", "file_count", "size_bytes"}
+RUN_DEPENDENT = {"ingestion_date", "created_date", "file_count", "size_bytes", "data_file"}
 
 
 def write_archive(folder: Path, **tables: Sequence[Mapping]) -> str:
@@ -68,6 +70,11 @@ def archived(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def data_files(folder: str) -> set[Path]:
+    """All Parquet files below a folder."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Rows as dicts, from a line of column names and tuples of values."""
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from pitwall.sources.files import Folder
 from pitwall.sources.partitioning import Partitioning
 from pitwall.sources.versioned import VersionedTable
 from pitwall.sources.writers import export_csv, quarantine, write_parquet
-from tests.support import frame, tuples
+from tests.support import data_files, frame, tuples
 
 SCHEMA = "id bigint, season int"
 BY_SEASON = Partitioning.by_column("season")
@@ -169,6 +171,63 @@ def test_resetting_a_database_drops_its_tables_but_deletes_no_files(spark, wareh
     Path(layer.path("someone_elses.txt")).write_text("keep")
     files = set(Path(layer.location).rglob("*"))
     catalog.reset_database(spark, layer)
+    catalog.attach_layer(spark, layer)
     assert catalog.table_names(spark, layer) == []
-    assert set(Path(layer.location).rglob("*")) == files
+    changed = set(Path(layer.location).rglob("*")) ^ files
+    assert {file.name for file in changed} == {"2.json", ".2.json.crc"}
     assert spark.catalog.getDatabase(layer.database).locationUri.endswith("/processed")
+
+
+def test_a_dropped_table_starts_afresh_and_its_files_may_be_expired(spark, table):
+    table.drop()
+    reopened = VersionedTable(spark, table.location)
+    assert not reopened.exists() and reopened.notes == {}
+    assert len(reopened.superseded_folders()) == 1
+    reopened.replace(frame(spark, SCHEMA, (9, 2021)))
+    assert tuples(table.read()) == [(9, 2021)]
+
+
+def test_a_replaced_partition_may_be_expired_while_its_neighbours_are_in_use(spark, table):
+    first = table.version.folder
+    table.replace_partitions(frame(spark, SCHEMA, (4, 2020)), ["season=2020"])
+    assert table.superseded_folders() == [f"{table.location}/{first}/season=2020"]
+
+
+def test_a_merge_in_which_no_change_wins_only_records_its_notes(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(frame(spark, SCHEMA, (1, 2020), (2, 2020)), Partitioning.by_id_groups("id", 4))
+    files, changes = data_files(tmp_path), frame(spark, SCHEMA, (1, 2020), (2, None))
+    assert merge_into(table, changes, ["id"], ["season"], {"step": 2}) == []
+    assert data_files(tmp_path) == files and table.notes == {"step": 2}
+
+
+def test_files_of_id_groups_are_ordered_by_the_id(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("pmod(xxhash64(id), 3000) AS id")
+    VersionedTable(spark, str(tmp_path)).replace(rows, Partitioning.by_id_groups("id", 4))
+    stored = [pq.read_table(file)["id"].to_pylist() for file in data_files(tmp_path)]
+    assert len(stored) == 4 and all(ids == sorted(ids) for ids in stored)
+
+
+def test_table_detail_counts_a_file_without_rows(spark, warehouse):
+    layer = warehouse.processed
+    catalog.write_table(spark.range(0, 10, 1, 2).where("id >= 5"), layer, "t")
+    files = data_files(layer.path("t"))
+    detail = catalog.describe_table(spark, layer, "t").first()
+    assert (detail.row_count, detail.file_count, len(files)) == (5, 2, 2)
+    assert detail.size_bytes == sum(file.stat().st_size for file in files)
+
+
+def test_compaction_gives_few_ordered_files_even_if_most_rows_are_equal(spark, warehouse):
+    layer = warehouse.processed
+    rows = spark.range(1000).selectExpr("if(id < 600, 7, nullif(id % 90, 0)) AS race", "id")
+    catalog.write_table(rows.repartition(12), layer, "t", notes={"step": 1})
+    for _ in range(2):
+        compacted = catalog.compact_table(spark, layer, "t", ["race"], file_rows=260)
+        by_name = spark.table(layer.table("t"))
+        assert tuples(compacted, "race", "id") == tuples(by_name) == tuples(rows)
+        race = F.coalesce("race", F.lit(-1))
+        files = compacted.groupBy("data_file").agg(F.min(race), F.max(race), F.count("*"))
+        ranges = sorted(row[1:] for row in files.collect())
+        assert len(ranges) <= 8 and all(size <= 260 for *_, size in ranges)
+        assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert VersionedTable(spark, layer.path("t")).notes == {"step": 1}
