@@ -1,13 +1,16 @@
-"""Loading only what is newer than the newest loaded row."""
+"""Loading only what is new: by the newest loaded row, or by the deliveries applied so far."""
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.sources.versioned import VersionedTable
+
 
 def high_water_mark(target: DataFrame, column: str) -> Any:
     """The greatest loaded value, or None. As a literal it can be pushed into the source's scan."""
@@ -19,22 +22,33 @@ def new_since(source: DataFrame, column: str, mark: Any) -> DataFrame:
     return source if mark is None else source.where(F.col(column) > F.lit(mark))
 
 
-def incremental_load(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
-    """The target and the source's newer rows, without exact duplicates.
+def rows_to_add(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
+    """The source's rows that are newer than all of the target's, without exact duplicates.
 
-    A changed row is added beside the old one. Late, equal and undated rows are skipped.
+    A changed row is added beside the old one. Late, equal and undated rows are skipped. Rows after
+    the mark cannot be stored already, so the target is only compared with if it has no mark.
     """
-    new_rows = new_since(source, column, high_water_mark(target, column))
-    return target.unionByName(new_rows.select(*target.columns)).distinct()
+    mark = high_water_mark(target, column)
+    new_rows = new_since(source, column, mark).select(*target.columns)
+    return new_rows.subtract(target) if mark is None else new_rows.distinct()
+
 
+def deliveries(feed: DataFrame) -> dict[datetime.date, DataFrame]:
+    """A feed's rows by ``file_date``, oldest delivery first. Only the dates are collected."""
+    dates = sorted(date for (date,) in feed.select("file_date").distinct().collect())
+    return {date: feed.where(F.col("file_date") == F.lit(date)) for date in dates}
 
-def deliveries(feed: DataFrame, only: str | None = None) -> dict[datetime.date, DataFrame]:
-    """A feed's rows by ``file_date``, oldest delivery first, or ``only`` those of one ISO date.
 
-    Nothing but the dates is collected.
+def pending_deliveries(
+    table: VersionedTable, feed: DataFrame, only: str | None = None
+) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """Oldest first, the rows of each delivery that a table lacks, and notes that mark it applied.
+
+    The notes must be recorded together with the delivery's change. They hold its number of rows, so
+    one that has grown since is pending again. With ``only``, just that ISO date is given.
     """
     if only:
-        dates = [datetime.date.fromisoformat(only)]
-    else:
-        dates = sorted(date for (date,) in feed.select("file_date").distinct().collect())
-    return {date: feed.where(F.col("file_date") == F.lit(date)) for date in dates}
+        feed = feed.where(F.col("file_date") == F.lit(datetime.date.fromisoformat(only)))
+    for date, size in sorted(feed.groupBy("file_date").count().collect()):
+        if only or table.notes.get(f"applied {date}") != size:
+            yield feed.where(F.col("file_date") == F.lit(date)), {f"applied {date}": size}

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_groups, may_broadcast
+from pitwall.session import checkpoint
 from pitwall.sources.versioned import VersionedTable
 
 
@@ -22,32 +24,69 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 
 
 def merge_into(
-    table: VersionedTable, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str] = (),
+    notes: Mapping[str, Any] | None = None,
 ) -> list[str]:
-    """Merge by key, rewriting only the partitions that the changes touch, and return those.
+    """Merge by key, rewriting only the partitions in which a change takes effect; return those.
 
     Without ``precedence``, the changes replace all stored rows of their keys. With it, each key
     keeps its latest version, and the stored row competes like any other; the order of merges then
-    does not matter. Either way, repeating a merge has no effect.
+    does not matter. Either way, repeating a merge has no effect. ``notes`` are recorded with it.
 
     The keys must be ids or other short values, and alone decide a row's partition.
     """
+    if precedence:
+        changes = winning_changes(table, changes, keys, precedence)
     sizes = table.partition_sizes(changes)
-    if not sizes:
-        return []
-    stored = table.read(sizes)
+    replace_keys(table, changes, keys, sizes, sum(sizes.values()), notes)
+    return list(sizes)
+
+
+def winning_changes(
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    displaced: Sequence[str] = (),
+) -> DataFrame:
+    """Each key's latest change, if the table holds no version of it or only earlier ones.
+
+    Of the stored rows only the keys and the precedence are read, and any ``displaced`` columns,
+    which are added as ``displaced_<name>``.
+    """
+    sizes = table.partition_sizes(changes)
+    stored, version = table.read(sizes), F.struct(*precedence)
     if may_broadcast(table.spark, sum(sizes.values())):
+        stored = join_groups(stored, F.broadcast(changes.select(*keys)), keys, "left_semi")
+    holders = stored.groupBy(*keys).agg(
+        F.max(version).alias("_stored"),
+        *(F.max_by(name, version).alias(f"displaced_{name}") for name in displaced),
+    )
+    contests = join_groups(latest_per_key(changes, keys, precedence), holders, keys)
+    won = F.col("_stored").isNull() | (version > F.col("_stored"))
+    return checkpoint(contests.where(won).drop("_stored"))
+
+
+def replace_keys(
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    partitions: Collection[str],
+    change_count: int,
+    notes: Mapping[str, Any] | None = None,
+) -> None:
+    """In the given partitions, let at most ``change_count`` rows replace those with their keys."""
+    if not change_count:
+        table.add_notes(notes or {})
+        return
+    stored, changed_keys = table.read(partitions), changes.select(*keys)
+    if may_broadcast(table.spark, change_count):
         # The usual case: the rows that stay go from file to file without a shuffle.
-        changed_keys = F.broadcast(changes.select(*keys))
-        unchanged = join_groups(stored, changed_keys, keys, "left_anti")
-        if precedence:
-            contested = join_groups(stored, changed_keys, keys, "left_semi")
-            changes = latest_per_key(contested.unionByName(changes), keys, precedence)
-        table.replace_partitions(changes, sizes, carried_over=unchanged)
-    elif precedence:
-        versions = stored.unionByName(changes)
-        table.replace_partitions(latest_per_key(versions, keys, precedence), sizes)
+        unchanged = join_groups(stored, F.broadcast(changed_keys), keys, "left_anti")
+        table.replace_partitions(changes, partitions, notes, carried_over=unchanged)
     else:
-        unchanged = join_groups(stored, changes.select(*keys).distinct(), keys, "left_anti")
-        table.replace_partitions(unchanged.unionByName(changes), sizes)
-    return list(sizes)
+        unchanged = join_groups(stored, changed_keys.distinct(), keys, "left_anti")
+        table.replace_partitions(unchanged.unionByName(changes), partitions, notes)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.json_text import is_object, json_string, member, typed_value
 from pitwall.functions.names import full_name
+from pitwall.operators.incremental import pending_deliveries
+from pitwall.operators.joins import union_rows
 from pitwall.operators.merge import merge_into
 from pitwall.session import checkpoint
 from pitwall.sources.datasets import DRIVERS
@@ -29,15 +31,23 @@ def store_driver_list(table: VersionedTable, drivers: DataFrame) -> None:
 
 
 def merge_driver_files(table: VersionedTable, raw_files: DataFrame, quarantine_path: str) -> None:
-    """Let each driver's last delivered record replace the stored row; set unusable lines aside."""
-    lines = checkpoint(_parse(raw_files))
+    """Let each driver's last delivered record replace the stored row; set unusable lines aside.
+
+    All deliveries that the table lacks are merged in one step.
+    """
+    pending = list(pending_deliveries(table, files_of(raw_files, DRIVERS)))
+    if not pending:
+        return
+    applied = {key: size for _, notes in pending for key, size in notes.items()}
+    lines = checkpoint(_parse(union_rows(files for files, _ in pending)))
     rejected = F.col("fault").isNotNull()
     unusable = lines.where(rejected).select(*ORIGIN, "text", F.col("fault").alias("reason"))
     quarantine(unusable, quarantine_path, F.col("reason"))
-    merge_into(table, lines.where(~rejected).drop("fault", "text"), ["driver_id"], list(ORIGIN))
+    records = lines.where(~rejected).drop("fault", "text")
+    merge_into(table, records, ["driver_id"], list(ORIGIN), applied)
 
 
-def _parse(raw_files: DataFrame) -> DataFrame:
+def _parse(files: DataFrame) -> DataFrame:
     record = F.col("record")
 
     def text_at(path: str) -> Column:
@@ -48,7 +58,7 @@ def _parse(raw_files: DataFrame) -> DataFrame:
     driver_id = F.when(unsigned, typed_value(given_id, "bigint"))
     forename, surname = text_at("name.forename"), text_at("name.surname")
     fault = F.when(~is_object(record), "malformed").when(driver_id.isNull(), "bad_id")
-    return json_lines(files_of(raw_files, DRIVERS)).select(
+    return json_lines(files).select(
         driver_id.alias("driver_id"),
         text_at("driverRef").alias("driver_ref"),
         forename.alias("forename"),

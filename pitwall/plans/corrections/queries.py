@@ -1,7 +1,7 @@
 """Entry points that apply an archive's later deliveries to its first one.
 
 They store their tables in ``warehouse``; without one, each run uses a new warehouse in the shared
-folder.
+folder. Each table records the deliveries that it holds, and a run applies only the others.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.incremental import deliveries
+from pitwall.operators.incremental import pending_deliveries
 from pitwall.plans.corrections import drivers, results
 from pitwall.plans.corrections.standings import CorrectedStandings
 from pitwall.sources.archive import Archive
@@ -35,8 +35,8 @@ def upsert_results(
     table = VersionedTable(spark, layer.path("results_by_id"))
     if not table.exists():
         results.store_by_result(table, archive.results)
-    for delivery in deliveries(archive.result_updates, file_date).values():
-        results.merge_delivery(table, delivery)
+    for delivery, notes in pending_deliveries(table, archive.result_updates, file_date):
+        results.merge_delivery(table, delivery, notes)
     return table.read().select(*_RESULT, "update_id", "file_date")
 
 
@@ -52,10 +52,10 @@ def replace_resent_races(
     table = VersionedTable(spark, layer.path("results_by_race"))
     if not table.exists():
         results.store_by_race(table, archive.results)
-    raceless = archive.result_updates.where(F.col("race_id").isNull())
-    quarantine(raceless, layer.path("quarantine/result_updates"), "missing_race")
-    for delivery in deliveries(archive.result_updates, file_date).values():
-        results.replace_races(table, delivery)
+    for delivery, notes in pending_deliveries(table, archive.result_updates, file_date):
+        raceless = delivery.where(F.col("race_id").isNull())
+        quarantine(raceless, layer.path("quarantine/result_updates"), "missing_race")
+        results.replace_races(table, delivery, notes)
     return table.read().select(*_RESULT, "file_date")
 
 
@@ -68,8 +68,7 @@ def refresh_standings_per_delivery(
     standings = CorrectedStandings(spark, layer, archive.races)
     if not standings.table.exists():
         standings.start(archive.results)
-    for delivery in deliveries(archive.result_updates).values():
-        standings.apply(delivery)
+    standings.apply(archive.result_updates)
     return standings.table.read()
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present
 from pitwall.functions.parsing import as_utc_instant
 from pitwall.operators.joins import join_groups, union_rows
-from pitwall.operators.merge import latest_per_key, merge_into
+from pitwall.operators.merge import latest_per_key, merge_into, winning_changes
 from pitwall.operators.sequences import Ordering, with_previous
 from pitwall.operators.skew import hot_key_test
+from pitwall.session import checkpoint
 from pitwall.sources.partitioning import Partitioning, groups_for
 from pitwall.sources.versioned import VersionedTable
 
@@ -37,9 +41,9 @@ def store_by_result(table: VersionedTable, results: DataFrame) -> None:
     table.replace(as_original_versions(results), layout)
 
 
-def merge_delivery(table: VersionedTable, updates: DataFrame) -> None:
+def merge_delivery(table: VersionedTable, updates: DataFrame, notes: Mapping[str, Any]) -> None:
     """Merge updates by result id. A version that arrives late never displaces a newer one."""
-    merge_into(table, updates, ["result_id"], VERSION_ORDER)
+    merge_into(table, updates, ["result_id"], VERSION_ORDER, notes)
 
 
 def store_by_race(table: VersionedTable, results: DataFrame) -> None:
@@ -48,11 +52,16 @@ def store_by_race(table: VersionedTable, results: DataFrame) -> None:
     table.replace(as_original_versions(results), layout)
 
 
-def replace_races(table: VersionedTable, delivery: DataFrame) -> None:
-    """Replace each race in a delivery as a whole, so that entries struck out of it disappear."""
+def replace_races(table: VersionedTable, delivery: DataFrame, notes: Mapping[str, Any]) -> None:
+    """Replace each race in a delivery as a whole, so that entries struck out of it disappear.
+
+    A race that is stored from a later delivery stays, so the order of deliveries does not matter.
+    """
     placed = delivery.where(present("race_id"))
+    receipts = placed.select("race_id", "file_date", "update_id")
+    due = winning_changes(table, receipts, ["race_id"], ["file_date", "update_id"])
     sheets = latest_per_key(placed, ["race_id", "result_id"], ["update_id"])
-    merge_into(table, sheets, ["race_id"])
+    merge_into(table, checkpoint(sheets.join(due, "race_id", "left_semi")), ["race_id"], (), notes)
 
 
 def change_log(results: DataFrame, updates: DataFrame) -> DataFrame:

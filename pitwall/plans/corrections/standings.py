@@ -6,29 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.functions.nulls import present
 from pitwall.functions.scoring import points_scored, wins
-from pitwall.operators.joins import union_rows
-from pitwall.operators.merge import latest_per_key
-from pitwall.plans.corrections.results import VERSION_ORDER, as_original_versions
+from pitwall.operators.incremental import pending_deliveries
+from pitwall.operators.merge import merge_into, replace_keys, winning_changes
+from pitwall.plans.corrections.results import (
+    RESULT_IDS_PER_RUN,
+    VERSION_ORDER,
+    as_original_versions,
+)
 from pitwall.plans.standings.seasons import rank_by_season
 from pitwall.sources.catalog import Layer
-from pitwall.sources.partitioning import Partitioning
+from pitwall.sources.partitioning import Partitioning, groups_for
 from pitwall.sources.versioned import VersionedTable
 
 _KEY = ["race_year", "driver_id"]
 _RESULT = ["result_id", "race_id", "driver_id", "position", "points"]
+_ID = ["result_id"]
+_DIRECTORY = ["result_id", "race_year", *VERSION_ORDER]
 _BY_SEASON = Partitioning.by_column("race_year")
 
 
 class CorrectedStandings:
     """The stored standings, and the current version of each result from which they follow.
 
-    Both tables have a folder per season. Each row also shows what the driver had before any
-    correction.
+    Both tables have a folder per season. A third, narrow one gives each result's season by its id,
+    so no season is read that a delivery does not affect. Each row of the standings also shows what
+    the driver had before any correction.
     """
 
     def __init__(self, spark: SparkSession, layer: Layer, races: DataFrame) -> None:
         self._seasons = races.select("race_id", "race_year")
         self._results = VersionedTable(spark, layer.path("current_results"))
+        self._directory = VersionedTable(spark, layer.path("result_seasons"))
         self._original = VersionedTable(spark, layer.path("original_standings"))
         self.table = VersionedTable(spark, layer.path("corrected_standings"))
 
@@ -36,6 +44,8 @@ class CorrectedStandings:
         """Store the first standings, from the original results."""
         versions = as_original_versions(results.select(*_RESULT))
         self._results.replace(self._with_season(versions), _BY_SEASON)
+        by_id = Partitioning.by_id_groups("result_id", groups_for(results), RESULT_IDS_PER_RUN)
+        self._directory.replace(self._results.read().select(*_DIRECTORY), by_id)
         self._original.replace(_standings(self._results.read()))
         first = self._original.read().selectExpr(
             "*", "total_points AS previous_points", "rank AS previous_rank"
@@ -43,21 +53,21 @@ class CorrectedStandings:
         self.table.replace(first, _BY_SEASON, {"results_version": self._results.version.number})
 
     def apply(self, updates: DataFrame) -> None:
-        """Merge a delivery and redo the seasons that it affects.
+        """Merge each pending delivery and redo the seasons that it affects.
 
         A correction can move a result to a race of another season, so the season that a result
-        leaves is affected too.
+        leaves is affected too. The directory changes last, so after a stop the same updates win.
         """
         self._catch_up()
-        incoming = self._with_season(updates)
-        displaced = self._results.read().join(
-            updates.select("result_id").distinct(), "result_id", "left_semi"
-        )
-        if seasons := self._results.partition_sizes(union_rows([incoming, displaced])):
-            versions = union_rows([self._results.read(seasons), incoming])
-            current = latest_per_key(versions, ["result_id"], VERSION_ORDER)
-            self._results.replace_partitions(current, seasons, {"changed": list(seasons)})
-            self._catch_up()
+        for delivery, notes in pending_deliveries(self._directory, updates):
+            incoming = self._with_season(delivery)
+            won = winning_changes(self._directory, incoming, _ID, VERSION_ORDER, ["race_year"])
+            ends = won.selectExpr("explode(array(race_year, displaced_race_year)) AS race_year")
+            if seasons := self._results.partition_sizes(ends):
+                changes, changed = won.select(*incoming.columns), {"changed": list(seasons)}
+                replace_keys(self._results, changes, _ID, seasons, sum(seasons.values()), changed)
+                self._catch_up()
+            merge_into(self._directory, won.select(*_DIRECTORY), _ID, notes=notes)
 
     def _catch_up(self) -> None:
         """Redo the seasons of the last merge, also where a stop came between the two writes."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.parsing import parse_integer, parse_iso_date, parse_iso_or_day_first_date
-from pitwall.operators.incremental import deliveries, high_water_mark, incremental_load, new_since
+from pitwall.operators.incremental import deliveries, high_water_mark, rows_to_add
 from pitwall.operators.joins import join_groups
 from pitwall.sources.catalog import Layer, write_table
 from pitwall.sources.datasets import CSV_WITH_HEADER, FileFormat
@@ -24,6 +24,7 @@ _FEED_SCHEMA = (
 _FEED_FORMAT = FileFormat(
     "csv", {**CSV_WITH_HEADER.options, "enforceSchema": "true", "recursiveFileLookup": "true"}
 )
+_BY_LOAD = Partitioning.by_column("load_number")
 _BY_DELIVERY = Partitioning("delivery_day", "unix_date(loaded_from)")
 
 
@@ -55,9 +56,19 @@ def ingest_feed(spark: SparkSession, location: str, processed: Layer) -> DataFra
     return write_table(with_dates(read_feed_files(spark, location)), processed, "employee_feed")
 
 
-def load_newer_rows(table: VersionedTable, feed: DataFrame) -> None:
-    """Add the feed's rows that are newer than all stored ones, and drop exact duplicates."""
-    table.replace(incremental_load(with_dates(feed), table.read(), "last_updated"))
+def start_staff_table(table: VersionedTable, employees: DataFrame) -> None:
+    """Start a table for ``load_newer_rows``. This is the only time that all rows are compared."""
+    table.replace(employees.distinct().withColumn("load_number", F.lit(0)), _BY_LOAD)
+
+
+def load_newer_rows(table: VersionedTable, feed: DataFrame) -> DataFrame:
+    """Add the feed's rows that are newer than all stored ones, and return the whole staff list.
+
+    They become a partition of their own, so no stored row is shuffled or written again.
+    """
+    new_rows = rows_to_add(with_dates(feed), table.read().select(*EMPLOYEE), "last_updated")
+    table.replace_partitions(new_rows.withColumn("load_number", F.lit(table.version.number)), [])
+    return table.read().select(*EMPLOYEE)
 
 
 def start_delivery_log(table: VersionedTable, employees: DataFrame) -> None:
@@ -80,11 +91,7 @@ def load_pending_deliveries(
         if date.isoformat() not in table.notes["loaded"]
     ]
     for date, rows in pending[:stop_after]:
-        stored = table.read().select(*EMPLOYEE)
-        mark = high_water_mark(stored, "last_updated")
-        new_rows = new_since(rows, "last_updated", mark).select(*EMPLOYEE)
-        # Rows after the mark cannot be stored already; without a mark they can.
-        new_rows = new_rows.subtract(stored) if mark is None else new_rows.distinct()
+        new_rows = rows_to_add(rows, table.read().select(*EMPLOYEE), "last_updated")
         loaded = [*table.notes["loaded"], date.isoformat()]
         table.replace_partitions(
             new_rows.withColumn("loaded_from", F.lit(date)), [], {"loaded": loaded}

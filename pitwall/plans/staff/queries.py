@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.incremental import deliveries
+from pitwall.operators.incremental import pending_deliveries
 from pitwall.operators.joins import union_rows
 from pitwall.plans.staff import departments, feed, versions
 from pitwall.sources.archive import Archive
@@ -51,13 +51,32 @@ def employee_incremental_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Add the feed rows dated after the newest stored row to the employee table."""
-    archive = Archive(spark, data_dir)
-    layer = (warehouse or Warehouse.scratch(spark)).processed
-    table = VersionedTable(spark, layer.path("employees"))
-    if not table.exists():
-        table.replace(archive.employees)
-    feed.load_newer_rows(table, archive.employee_feed)
-    return table.read().orderBy("id")
+    return _loaded_staff(spark, data_dir, warehouse or Warehouse.scratch(spark)).orderBy("id")
+
+
+def staff_load_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 2,
+    files: int | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load the feed's new rows, then report on the departments and export the loaded staff list.
+
+    ``report`` tells apart the ``headcount``, the ``max_salary``, those on the ``nth_salary`` and
+    the ``export`` as read back.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    staff = _loaded_staff(spark, data_dir, warehouse)
+    reports = {
+        "export": _exported(staff, warehouse, files),
+        "nth_salary": departments.on_nth_salary(staff, n).drop("rank"),
+        "max_salary": departments.top_salary(staff).withColumnRenamed("max_salary", "salary"),
+        "headcount": departments.headcount(staff),
+    }
+    return union_rows(
+        rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()
+    )
 
 
 def resume_employee_loads(
@@ -82,14 +101,19 @@ def upsert_employees(
     """Keep one current row per employee, and quarantine the rows that have no id."""
     archive = Archive(spark, data_dir)
     layer = (warehouse or Warehouse.scratch(spark)).processed
-    received = union_rows([feed.with_dates(archive.employee_feed), archive.employees])
-    anonymous = received.where(F.col("id").isNull())
-    quarantine(anonymous, layer.path("quarantine/employees"), "missing_id")
     table = VersionedTable(spark, layer.path("current_employees"))
+
+    def set_aside(received: DataFrame) -> None:
+        like_the_feed = union_rows([feed.with_dates(archive.employee_feed).limit(0), received])
+        anonymous = like_the_feed.where(F.col("id").isNull())
+        quarantine(anonymous, layer.path("quarantine/employees"), "missing_id")
+
     if not table.exists():
+        set_aside(archive.employees)
         versions.store_current(table, archive.employees)
-    for delivery in deliveries(archive.employee_feed).values():
-        versions.merge_feed(table, delivery)
+    for delivery, notes in pending_deliveries(table, archive.employee_feed):
+        set_aside(feed.with_dates(delivery))
+        versions.merge_feed(table, delivery, notes)
     return table.read()
 
 
@@ -104,9 +128,25 @@ def employee_history(
 
 
 def employee_csv_export(
-    spark: SparkSession, data_dir: str, files: int = 1, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, files: int | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Export the distinct employee records as CSV, by id, and return the export as read back."""
-    path = (warehouse or Warehouse.scratch(spark)).presentation.path("employees_export")
-    export_csv(Archive(spark, data_dir).employees.distinct(), path, ["id"], files)
-    return read_files(spark, path, CSV_WITH_HEADER, feed.EMPLOYEE_SCHEMA)
+    """Export the distinct employee records as CSV, by id, and return the export as read back.
+
+    Unless ``files`` is given, a list of under a million records is one file.
+    """
+    staff = Archive(spark, data_dir).employees.distinct()
+    return _exported(staff, warehouse or Warehouse.scratch(spark), files)
+
+
+def _loaded_staff(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    archive = Archive(spark, data_dir)
+    table = VersionedTable(spark, warehouse.processed.path("employees"))
+    if not table.exists():
+        feed.start_staff_table(table, archive.employees)
+    return feed.load_newer_rows(table, archive.employee_feed)
+
+
+def _exported(staff: DataFrame, warehouse: Warehouse, files: int | None) -> DataFrame:
+    path = warehouse.presentation.path("employees_export")
+    export_csv(staff, path, ["id"], files)
+    return read_files(staff.sparkSession, path, CSV_WITH_HEADER, feed.EMPLOYEE_SCHEMA)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +27,9 @@ def store_current(table: VersionedTable, employees: DataFrame) -> None:
     table.replace(latest_per_key(versions, ["id"], VERSION_ORDER), layout)
 
 
-def merge_feed(table: VersionedTable, feed: DataFrame) -> None:
+def merge_feed(table: VersionedTable, feed: DataFrame, notes: Mapping[str, Any]) -> None:
     """Merge feed rows by id. Unlike a load by the mark, this also takes in late changes."""
-    merge_into(table, _feed_versions(feed), ["id"], VERSION_ORDER)
+    merge_into(table, _feed_versions(feed), ["id"], VERSION_ORDER, notes)
 
 
 def history(employees: DataFrame, feed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -21,10 +22,29 @@ def rewritten_last(table: VersionedTable) -> list[str]:
     return sorted(name for name, folder in version.partitions.items() if folder == version.folder)
 
 
-def test_deliveries_may_be_merged_in_any_order_and_twice(spark, messy_dir, warehouse):
+@pytest.mark.parametrize("merge", [queries.upsert_results, queries.replace_resent_races])
+def test_deliveries_may_be_merged_in_any_order_and_twice(spark, messy_dir, warehouse, merge):
     for week in [*reversed(WEEKS), WEEKS[1]]:
-        merged = queries.upsert_results(spark, messy_dir, str(week), warehouse)
-    assert_same_rows(merged.toArrow(), run_sql(sql_beside(queries.upsert_results), messy_dir))
+        merged = merge(spark, messy_dir, str(week), warehouse)
+    assert_same_rows(merged.toArrow(), run_sql(sql_beside(merge), messy_dir))
+
+
+@pytest.mark.parametrize(
+    "merge",
+    [queries.upsert_results, queries.replace_resent_races, queries.refresh_standings_per_delivery],
+)
+def test_a_rerun_writes_nothing_until_a_delivery_grows(spark, archive_of, warehouse, merge):
+    def archive(*points: int) -> str:
+        columns = "update_id file_date resultid raceid driverid points"
+        updates = records(columns, *((own, WEEK, 1, 1, 7, own) for own in points))
+        return archive_of(races=[{"raceid": 1, "year": 2021}], result_updates=updates)
+
+    first, house = archive(10), Path(warehouse.processed.location).parent
+    rows = tuples(merge(spark, first, warehouse=warehouse))
+    files = set(house.rglob("*"))
+    assert tuples(merge(spark, first, warehouse=warehouse)) == rows and 10 in rows[0]
+    assert set(house.rglob("*")) == files
+    assert 25 in tuples(merge(spark, archive(10, 25), warehouse=warehouse))[0]
 
 
 def test_a_resent_race_replaces_only_itself(spark, archive_of, warehouse):
@@ -59,6 +79,9 @@ def test_a_result_that_moves_redoes_both_seasons_even_after_a_stop(
     archive = Archive(spark, data)
     stopped = CorrectedStandings(spark, warehouse.presentation, archive.races)
     stopped.start(archive.results)
+    # Reading the season that the delivery does not affect would now fail.
+    for file in Path(warehouse.presentation.path("current_results")).glob("*/*=2018/*.parquet"):
+        file.write_text("unreadable")
     monkeypatch.setattr(stopped.table, "replace_partitions", None)
     with pytest.raises(TypeError):
         stopped.apply(archive.result_updates)
@@ -86,3 +109,10 @@ def test_unusable_driver_lines_are_quarantined_once(spark, archive_of, warehouse
         (3, "bad_id", '{"driverId": -2}'),
         (4, "malformed", '{"driverId": 3, "dri'),
     ]
+
+
+def test_the_last_of_a_repeated_json_key_counts(spark, archive_of):
+    content = '{"driverId": 1, "driverRef": "first", "driverRef": "last"}'
+    file = {"file_id": 9, "file_date": WEEK, "dataset": "drivers", "content": content}
+    merged = queries.upsert_drivers(spark.newSession(), archive_of(raw_files=[file]))
+    assert tuples(merged, "driver_id", "driver_ref") == [(1, "last")]

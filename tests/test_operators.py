@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import ranking, sequences, skew
 from pitwall.operators.graph import connected_components
-from pitwall.operators.incremental import incremental_load
+from pitwall.operators.incremental import rows_to_add
 from pitwall.operators.interpolation import spread_on_grid
 from pitwall.operators.quantiles import median_within
 from pitwall.session import session_settings
@@ -124,7 +124,7 @@ def test_incremental_load_takes_only_strictly_newer_rows(spark):
     schema = "id int, version int"
     target = frame(spark, schema, (1, 4), (2, 5), (2, 5))
     source = frame(spark, schema, (1, 6), (1, 6), (3, 5), (4, 3), (5, None))
-    loaded = incremental_load(source, target, "version")
-    assert tuples(loaded) == [(1, 4), (1, 6), (2, 5)]
-    assert tuples(incremental_load(source, loaded, "version")) == tuples(loaded)
-    assert incremental_load(source, frame(spark, schema), "version").count() == 4
+    added = rows_to_add(source, target, "version")
+    assert tuples(added) == [(1, 6)]
+    assert tuples(rows_to_add(source, target.union(added), "version")) == []
+    assert rows_to_add(source, frame(spark, schema), "version").count() == 4

@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 
 from pitwall.plans.staff import feed, queries
+from pitwall.sources import writers
 from pitwall.sources.files import Folder
-from tests.support import records, tuples
+from tests.support import data_files, records, tuples
 
 JULY, AUGUST = date(2024, 7, 31), date(2024, 8, 31)
 
@@ -32,7 +33,23 @@ def test_feed_files_get_their_date_from_the_folder(spark, warehouse, tmp_path):
 )
 def test_loading_the_feed_again_changes_nothing(spark, messy_dir, warehouse, load):
     first = tuples(load(spark, messy_dir, warehouse=warehouse))
+    files = data_files(warehouse.processed.location)
     assert tuples(load(spark, messy_dir, warehouse=warehouse)) == first
+    assert data_files(warehouse.processed.location) == files
+
+
+def test_a_loaded_hire_shows_in_the_reports(spark, archive_of):
+    hire = {"feed_id": 1, "file_date": AUGUST, "id": 2, "salary": 9, "last_updated": "02/08/2024"}
+    veteran = {"id": 1, "salary": 5, "last_updated": JULY}
+    data = archive_of(employees=[veteran], employee_feed=[hire])
+    reports = queries.staff_load_to_reports(spark, data)
+    assert tuples(reports, "report", "id", "salary", "employee_count") == [
+        ("export", 1, 5, None),
+        ("export", 2, 9, None),
+        ("headcount", None, None, 2),
+        ("max_salary", None, 9, None),
+        ("nth_salary", 1, 5, None),
+    ]
 
 
 def test_stops_between_and_within_deliveries(spark, messy_dir, warehouse, monkeypatch):
@@ -96,3 +113,9 @@ def test_an_export_has_the_requested_files_in_id_order(spark, messy_dir, warehou
             assert header == feed.EMPLOYEE
             ids += [float(row[0] or "-inf") for row in rows]
         assert len(parts) == files and ids == sorted(ids) and len(ids) == exported.count()
+
+
+def test_an_export_gets_more_files_as_the_list_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writers, "ROWS_PER_EXPORT_FILE", 100)
+    writers.export_csv(spark.range(250), str(tmp_path), ["id"])
+    assert len(list(tmp_path.glob("*.csv"))) == 3
