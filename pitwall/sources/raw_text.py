@@ -35,18 +35,24 @@ def json_lines(files: DataFrame) -> DataFrame:
 
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the parsed form of a text column.
+    """Add the parsed form of a text column. Of a key that an object repeats, the last one counts.
 
     Spark would copy a plain expression into every later filter and parse the text again for each.
     It does not do so with the output of a generator.
     """
+    # Spark reads this when the query runs, so it has to stay set in the session.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return rows.withColumn(name, F.explode(F.array(parse_document(F.col(text)))))
 
 
+def first_line() -> Column:
+    """The first line of a file's ``content``."""
+    return F.get(F.split("content", _LINE_END, 2), 0)
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add the column names from each CSV file's first line. Files without any are left out."""
-    first_line = F.get(F.split("content", _LINE_END, 2), 0)
-    return files.where(first_line != "").withColumn("header", csv_fields(first_line))
+    return files.where(first_line() != "").withColumn("header", csv_fields(first_line()))
 
 
 def csv_records(files: DataFrame) -> DataFrame:

@@ -37,6 +37,17 @@ def test_result_lines(spark, tmp_path):
     ]
 
 
+def test_an_object_may_repeat_a_key(spark, archive_of):
+    line = '{"resultId": 1, "raceId": 1, "driverId": 1, "constructorId": 1, "note": 1, "note": 2}'
+    day, columns = date(2021, 3, 28), "file_id file_date dataset content"
+    delivered = records(columns, (1, day, "results", line), (2, day, "pit_stops", line))
+    data = archive_of(raw_files=delivered)
+    for validate in (queries.validate_result_lines, queries.validate_json_documents):
+        assert tuples(validate(spark.newSession(), data), "status") == [("ok",)]
+    drift = tuples(queries.schema_drift_report(spark.newSession(), data))
+    assert any("note" in row for row in drift)
+
+
 def test_lap_lines(spark, tmp_path):
     content = "raceId,driverId,lap,position,time,milliseconds\n1,2,3,,\\N,9\n1,2,3\n1,\\N,3,4,x,5\n"
     checked = validation.check_lap_lines(files(spark, "lap_times", content))
