@@ -23,11 +23,19 @@ def hot_key_test(rows: DataFrame, key: str, cost_per_row: int = 1) -> Column | N
     the probe is cheap beside the job that it steers. It must only choose how rows are processed,
     never which. ``cost_per_row`` lowers the bar for work that grows faster than its input.
     """
-    bar = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sizes = rows.selectExpr(f"{key} AS key").where("key IS NOT NULL").groupBy("key").count()
-    hot = sizes.where(F.col("count") * cost_per_row >= bar).orderBy(F.desc("count"))
-    listed = ", ".join(f"{row.key}L" for row in hot.take(MAX_HOT_KEYS))
-    return F.expr(f"{key} IN ({listed})") if listed else None
+    hot = sizes.where(F.col("count") * cost_per_row >= _bar(rows)).orderBy(F.desc("count"))
+    return _among(key, [row.key for row in hot.take(MAX_HOT_KEYS)])
+
+
+def nested_hot_key_tests(rows: DataFrame, key: str, within: str) -> tuple[Column | None, ...]:
+    """From one pass, ``hot_key_test`` and a test for keys that hold a hot value of ``within``."""
+    parts = rows.where(f"{key} IS NOT NULL").groupBy(key, within).count()
+    sizes = parts.groupBy(key).agg(F.sum("count").alias("whole"), F.max("count").alias("part"))
+    bar = _bar(rows)
+    hot = sizes.where(F.col("whole") >= bar).orderBy(F.desc("whole")).take(MAX_HOT_KEYS)
+    with_hot_part = [row[key] for row in hot if row.part >= bar]
+    return _among(key, [row[key] for row in hot]), _among(key, with_hot_part)
 
 
 def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -47,3 +55,12 @@ def split_by_size(
         return rows, None
     large = materialize(large)
     return join_groups(rows, large, keys, "left_anti"), join_groups(rows, large, keys, "left_semi")
+
+
+def _bar(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _among(key: str, values: Sequence[int]) -> Column | None:
+    listed = ", ".join(f"{value}L" for value in values)
+    return F.expr(f"{key} IN ({listed})") if listed else None

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present, select_present
 from pitwall.functions.scoring import wins
-from pitwall.operators.joins import join_groups, narrowed_to
+from pitwall.operators.joins import join_groups, narrowed_to, union_rows
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import rank_within
+from pitwall.operators.sequences import with_sums_before
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
 from pitwall.plans.laps.trace import lap_positions
 from pitwall.plans.standings.results import distinct_results
@@ -17,9 +18,8 @@ from pitwall.session import materialize
 
 
 def stop_laps(pit_stops: DataFrame) -> DataFrame:
-    """Per driver and race, the set of laps on which the driver stopped."""
-    stops = pit_stops.where(present(*LAP_KEY))
-    return stops.groupBy(*DRIVER_RACE).agg(F.collect_set("lap").alias("stop_laps"))
+    """One row for each lap on which a driver stopped in a race."""
+    return select_present(pit_stops, *LAP_KEY).distinct()
 
 
 def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
@@ -29,14 +29,19 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """
     lap = F.col("lap")
     recorded = pit_stops.select("race_id").distinct()
-    readings, _ = by_driver_race(lap_times)
-    laps = timed_laps(readings.where(lap != 1))
-    stops = F.coalesce("stop_laps", F.array())
-    stint = 1 + F.size(F.filter(stops, lambda stop_lap: stop_lap < lap))
+    timed = lap_times.where(F.col("milliseconds") > 0)
+    sides = [
+        timed.selectExpr(*LAP_KEY, "milliseconds", "0 AS stopped"),
+        pit_stops.selectExpr(*LAP_KEY, "1 AS stopped"),
+    ]
+    events, by_lap = by_driver_race(union_rows(sides))
+    laps = events.groupBy(*LAP_KEY).agg(
+        F.min("milliseconds").alias("milliseconds"), F.max("stopped").alias("stopped")
+    )
     return (
-        laps.join(stop_laps(pit_stops), DRIVER_RACE, "left")
-        .where(~F.array_contains(stops, lap))
-        .groupBy(*DRIVER_RACE, stint.alias("stint"))
+        with_sums_before(laps, by_lap, {"stops_before": F.col("stopped")})
+        .where("stopped = 0")
+        .groupBy(*DRIVER_RACE, (F.col("stops_before") + 1).cast("int").alias("stint"))
         .agg(
             F.min(lap).alias("first_lap"),
             F.max(lap).alias("last_lap"),
@@ -85,10 +90,10 @@ def strategies(pit_stops: DataFrame, results: DataFrame, races: DataFrame) -> Da
         pit_stops.select("race_id").distinct(), "race_id"
     )
     finishers = results.where((F.col("grid") > 0) & present("driver_id", "position"))
-    stops = F.coalesce(F.array_size("stop_laps"), F.lit(0))
+    stops = F.coalesce(F.col("count").cast("int"), F.lit(0))
     return (
         distinct_results(finishers, *DRIVER_RACE, "grid", "position")
-        .join(stop_laps(pit_stops), DRIVER_RACE, "left")
+        .join(stop_laps(pit_stops).groupBy(*DRIVER_RACE).count(), DRIVER_RACE, "left")
         .transform(join_groups, recorded, ["race_id"], "inner")
         .groupBy("circuit_id", stops.alias("stops"))
         .agg(
@@ -124,9 +129,7 @@ def _undercut_attempts(pit_stops: DataFrame, lap_times: DataFrame, within_laps:
     stops = stop_laps(pit_stops)
     # ``lap`` is the lap to look up. Shifting it on the side of the stops lets the far larger
     # positions be joined as they are already partitioned.
-    approaches = stops.select(*DRIVER_RACE, F.explode("stop_laps").alias("stop_lap")).withColumn(
-        "lap", F.try_subtract("stop_lap", F.lit(1))
-    )
+    approaches = stops.selectExpr(*DRIVER_RACE, "lap AS stop_lap", "try_subtract(lap, 1) AS lap")
     laps_before = pit_stops.select("race_id", F.try_subtract("lap", F.lit(1)).alias("lap"))
     positions = lap_positions(narrowed_to(lap_times, laps_before))
     sole_holders = (
@@ -134,12 +137,16 @@ def _undercut_attempts(pit_stops: DataFrame, lap_times: DataFrame, within_laps:
         .agg(F.min("driver_id").alias("rival_id"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
     )
-    response = F.array_min(F.filter("stop_laps", lambda lap: lap >= F.col("stop_lap")))
+    attempt = [*DRIVER_RACE, "stop_lap", "rival_id"]
+    rival_stop = ["race_id", "rival_id", "rival_lap"]
     return (
         approaches.join(positions, LAP_KEY)
         .withColumn("position", F.try_subtract("position", F.lit(1)))
         .join(sole_holders, ["race_id", "lap", "position"])
-        .join(stops.withColumnRenamed("driver_id", "rival_id"), ["race_id", "rival_id"])
-        .select(*DRIVER_RACE, "stop_lap", "rival_id", response.alias("rival_lap"))
-        .where(F.try_subtract("rival_lap", "stop_lap").between(1, within_laps))
+        .withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(within_laps))))
+        .withColumn("rival_lap", F.try_add("stop_lap", "delay"))
+        .join(stops.toDF(*rival_stop), rival_stop)
+        .groupBy(*attempt)
+        .agg(F.min("rival_lap").alias("rival_lap"))
+        .where("rival_lap > stop_lap")
     )

@@ -30,7 +30,11 @@ def by_driver_race(lap_times: DataFrame) -> tuple[DataFrame, Ordering]:
     hot, they stay where they are, so that the next step can first reduce them per lap.
     """
     readings = lap_times.where(present(*LAP_KEY))
-    hot = hot_group_test(readings, DRIVER_RACE)
+    return in_lap_order(readings, hot_group_test(readings, DRIVER_RACE))
+
+
+def in_lap_order(readings: DataFrame, hot: Column | None) -> tuple[DataFrame, Ordering]:
+    """``by_driver_race`` for readings that name their lap, of which the hot ones are known."""
     by_lap = Ordering(DRIVER_RACE, ["lap"], hot, chunk=F.expr(f"lap div {LAPS_PER_CHUNK}"))
     return readings.repartition(*DRIVER_RACE) if hot is None else readings, by_lap
 

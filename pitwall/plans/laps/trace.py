@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present
 from pitwall.operators.sequences import Ordering, with_previous, with_sums_before
-from pitwall.operators.skew import hot_key_test
-from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
+from pitwall.operators.skew import nested_hot_key_tests
+from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, in_lap_order, timed_laps
 
 CROWDED_SPAN_MS = 250
 
@@ -38,9 +38,9 @@ def position_changes(lap_times: DataFrame) -> DataFrame:
     )
 
 
-def elapsed_times(lap_times: DataFrame) -> DataFrame:
+def elapsed_times(lap_times: DataFrame, hot: Column | None) -> DataFrame:
     """Each driver's time since the start after each lap, up to the first lap without a time."""
-    readings, by_lap = by_driver_race(lap_times)
+    readings, by_lap = in_lap_order(lap_times.where(present(*LAP_KEY)), hot)
     sums = {"ms_before": F.col("milliseconds"), "laps_before": F.lit(1)}
     return (
         with_sums_before(timed_laps(readings.where(F.col("lap") >= 1)), by_lap, sums)
@@ -56,13 +56,14 @@ def race_trace(lap_times: DataFrame) -> DataFrame:
     short spans of time, which separate tasks can order.
     """
     elapsed = F.col("elapsed_ms")
+    crowded, with_hot_driver = nested_hot_key_tests(lap_times, *DRIVER_RACE)
     on_track = Ordering(
         keys=["race_id", "lap"],
         by=["elapsed_ms", "driver_id"],
-        large=hot_key_test(lap_times, "race_id"),
+        large=crowded,
         chunk=F.floor(elapsed / CROWDED_SPAN_MS),
     )
-    return with_previous(elapsed_times(lap_times), on_track, elapsed).selectExpr(
+    return with_previous(elapsed_times(lap_times, with_hot_driver), on_track, elapsed).selectExpr(
         *LAP_KEY,
         "elapsed_ms",
         "elapsed_ms - first AS gap_ms",

@@ -74,6 +74,11 @@ def test_groups_are_cut_only_when_a_key_is_hot(spark, plan, name):
         assert re.search(by_chunk, plan(name))
 
 
+@pytest.mark.parametrize("name", ["stint_pace", "pit_strategy_outcomes"])
+def test_a_drivers_stops_are_not_gathered_in_a_list(plan, name):
+    assert "collect_" not in plan(name)
+
+
 def test_nth_values_are_cut_before_the_shuffle_and_their_rows_need_none(spark, plan_of):
     rows = spark.range(200_000).selectExpr("id", "id % 7 AS team", "id % 1000 AS pay")
     assert re.search(r"dense_rank\(.*, 2, Partial", plan_of(nth_values(rows, ["team"], "pay", 2)))

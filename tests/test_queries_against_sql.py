@@ -33,6 +33,7 @@ SIZE_DEPENDENT = (
     "replace_resent_races",
     "result_change_log",
     "scoring_streaks",
+    "stint_pace",
     "teammate_head_to_head",
     "undercut_outcomes",
     "upsert_results",
@@ -61,7 +62,10 @@ def test_when_keys_are_hot_and_nothing_is_broadcast(spark, messy_dir, name):
         check(spark, name, messy_dir)
 
 
-@pytest.mark.parametrize("name", ["gap_to_leader", "lap_position_changes", "race_pace"])
+@pytest.mark.parametrize(
+    "name",
+    ["gap_to_leader", "lap_position_changes", "race_pace", "stint_pace", "undercut_outcomes"],
+)
 def test_when_one_drivers_race_spans_several_chunks(spark, archive_of, name):
     dice = random.Random(2)
     laps = [
@@ -70,5 +74,10 @@ def test_when_one_drivers_race_spans_several_chunks(spark, archive_of, name):
         for lap in range(-1, distance)
         if lap != 11_000
     ]
-    data = archive_of(lap_times=records("raceid driverid lap position milliseconds", *laps))
+    laps += [(1, 3, lap, 0, 85_000) for lap in range(0, 12_000, 5)]
+    stops = [(1, driver, lap) for driver in (1, 3) for lap in range(driver, 12_000, 5)]
+    data = archive_of(
+        lap_times=records("raceid driverid lap position milliseconds", *laps),
+        pit_stops=records("raceid driverid lap", *stops),
+    )
     check(spark, name, data)
