@@ -1,48 +1,66 @@
 """Laps that are out of the ordinary, and why.
 
-A lap is expected to take the field's time for that lap, scaled by the driver's own pace in the
-race. That absorbs the circuit, the fuel load, the standing start and any slowdown of the whole
-race. How far normal laps stray from this, and what a pit stop costs, is learnt per circuit. All
-estimates are quantiles, so the anomalies themselves do not bend them.
+A lap is expected to take the driver's usual time in the race, scaled by how much slower or faster
+than usual the field was on that lap. That absorbs the circuit, the car, the fuel load, the standing
+start and any slowdown of the whole field. How far normal laps stray from this, and what a pit stop
+costs, is learnt per circuit. All estimates are quantiles of distinct laps, so neither the anomalies
+themselves nor repeated rows bend them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.nulls import present
+from pitwall.functions.nulls import present, select_present
 from pitwall.operators.joins import join_groups, union_rows
 from pitwall.operators.quantiles import median_within
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY
-from pitwall.session import materialize_with
+from pitwall.session import materialize, materialize_with
+
+# The cars that share the track, and one lap of theirs.
+FIELD = ["race_id", "heat_id"]
+FIELD_LAP = [*FIELD, "lap"]
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
-QUANTILE_ACCURACY = 200
-# Fewer readings than this say too little about a lap of the race, or about a driver's pace.
-MIN_READINGS = 5
+# A median of fewer laps than this may itself be an anomaly.
+MIN_READINGS = 3
 # Normal laps are taken to stray by at least this share of their time.
 MIN_NOISE = 0.002
+# When the field is slowed, its cars differ by about this share of the time that they lose.
+SLOWDOWN_SPREAD = 0.05
+# Losses are alike if their logarithms lie in the same or in adjacent bands of this width.
+LOSS_BAND = 0.15
+# However quiet a race, this many cars are expected to lose a given time on a lap by chance.
+MIN_CHANCE_CARS = 0.05
+# A smaller share of laps without such a loss may be due to halts, and says nothing of the rate.
+MIN_QUIET_SHARE = 0.25
 
 
 def anomalies(
     lap_times: DataFrame,
     pit_stops: DataFrame,
     races: DataFrame,
+    heats: DataFrame,
     threshold: float = 6.0,
-    shared_by: int = 5,
+    shared_deviations: float = 5.0,
 ) -> DataFrame:
     """The laps that need a look, with their ``score`` in standard deviations from the expected.
 
     A ``timing_fault`` has ``no_time``, is ``too_fast`` or has ``conflicting_readings``. An
     ``incident`` is ``time_lost`` beyond ``threshold`` that nothing explains: not a recorded stop,
-    not the usual cost of a stop in a race whose stops went unrecorded, and not a slowdown of at
-    least ``shared_by`` cars at once, as when one heat of a race is neutralised.
+    not the usual cost of a stop in a race whose stops went unrecorded, and not a shared slowdown.
+
+    Each of the ``heats`` is a field of its own. Within a field, a slowdown is shared if the cars
+    that lose a similar time on one lap exceed, by ``shared_deviations``, the number that the
+    field's size and its usual rate of such losses predict.
     """
     lost, score = F.col("lost_ms"), F.col("score")
+    recorded = pit_stops.selectExpr("race_id", "true AS stops_recorded").distinct()
+    compared = _against_expectation(materialize(_laps(lap_times, pit_stops, heats)))
     laps, overall = materialize_with(
-        _against_expectation(_laps(lap_times, pit_stops), _race_laps(lap_times, pit_stops, races)),
+        compared.join(races.select("race_id", "circuit_id"), "race_id", "left"),
         pit_loss_ms=F.percentile_approx(F.when(F.col("pit_stop"), lost), 0.5),
     )
 
@@ -55,21 +73,24 @@ def anomalies(
     with_norms = join_groups(candidates, _circuit_norms(laps), ["circuit_id"])
     scored = with_norms.withColumn("score", score_with(F.col("noise")))
 
+    # A car that was not held up with the rest of the field is no faster than it can be.
+    beyond_itself = F.col("milliseconds") < F.col("usual_ms") * (1 - threshold * F.col("noise"))
     fault = (
         F.when(F.col("milliseconds").isNull(), "no_time")
-        .when(score < -threshold, "too_fast")
+        .when((score < -threshold) & beyond_itself, "too_fast")
         .when(F.col("conflicting"), "conflicting_readings")
     )
     slow = (score > threshold) & ~F.col("pit_stop")
-    suspects = scored.where(fault.isNotNull() | slow)
-    slow_cars = suspects.groupBy("race_id", "lap").agg(F.count_if(slow).alias("slow_cars"))
+    band = F.when(slow, F.floor(F.log(lost) / LOSS_BAND))
+    suspects = materialize(scored.where(fault.isNotNull() | slow).withColumn("band", band))
+    shared = _shared_slowdowns(suspects.where(present("band")), laps, shared_deviations)
 
     pit_loss = F.coalesce("pit_loss_ms", F.lit(overall["pit_loss_ms"] or 0.0))
-    unrecorded_stop = ~F.col("stops_recorded") & (F.abs(lost - pit_loss) <= pit_loss / 2)
-    explained = unrecorded_stop | (F.col("slow_cars") >= shared_by)
+    unrecorded_stop = F.col("stops_recorded").isNull() & (F.abs(lost - pit_loss) <= pit_loss / 2)
     return (
-        join_groups(suspects, slow_cars, ["race_id", "lap"])
-        .where(fault.isNotNull() | ~explained)
+        join_groups(suspects, shared, [*FIELD_LAP, "band"])
+        .join(recorded, "race_id", "left")
+        .where(fault.isNotNull() | ~(unrecorded_stop | present("alike")))
         .select(
             *LAP_KEY,
             "milliseconds",
@@ -81,8 +102,8 @@ def anomalies(
     )
 
 
-def _laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """One row per lap, with its best reading and whether it included a stop."""
+def _laps(lap_times: DataFrame, pit_stops: DataFrame, heats: DataFrame) -> DataFrame:
+    """One row per lap, with its best reading, its heat and whether it included a stop."""
     time = F.when(F.col("milliseconds") > 0, F.col("milliseconds"))
     events = union_rows(
         [
@@ -90,56 +111,71 @@ def _laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
             pit_stops.selectExpr(*LAP_KEY, "true AS is_stop"),
         ]
     )
-    laps = events.where(present(*LAP_KEY)).groupBy(*LAP_KEY)
-    return laps.agg(
-        F.min(time).alias("milliseconds"),
-        (F.min(time) < F.max(time)).alias("conflicting"),
-        F.max("is_stop").alias("pit_stop"),
-        F.min("is_stop").alias("only_a_stop"),
-    ).where("NOT only_a_stop")
-
-
-def _race_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
-    """One row per lap of each race, with the field's time and what is known of the race.
-
-    The field's time is its lower quartile, which holds even when most cars stop on the same lap.
-    Its standard error grows when the field is spread out or few cars are left.
-    """
-    quartiles = F.percentile_approx("milliseconds", [0.25, 0.75], QUANTILE_ACCURACY)
-    error = F.rint((quartiles[1] - quartiles[0]) / F.sqrt(F.count("*")))
-    recorded = pit_stops.selectExpr("race_id", "true AS stops_recorded").distinct()
+    seeded = select_present(heats, *DRIVER_RACE, "heat_id").groupBy(*DRIVER_RACE)
     return (
-        lap_times.where(F.col("milliseconds") > 0)
-        .groupBy("race_id", "lap")
+        events.where(present(*LAP_KEY))
+        .groupBy(*LAP_KEY)
         .agg(
-            F.when(F.count("*") >= MIN_READINGS, quartiles[0]).alias("field_ms"),
-            error.alias("field_error_ms"),
+            F.min(time).alias("milliseconds"),
+            (F.min(time) < F.max(time)).alias("conflicting"),
+            F.max("is_stop").alias("pit_stop"),
+            F.min("is_stop").alias("only_a_stop"),
         )
-        .join(races.select("race_id", "circuit_id"), "race_id", "left")
-        .join(recorded, "race_id", "left")
-        .fillna(False, ["stops_recorded"])
+        .where("NOT only_a_stop")
+        .drop("only_a_stop")
+        .join(seeded.agg(F.min("heat_id").alias("heat_id")), DRIVER_RACE, "left")
     )
 
 
-def _against_expectation(laps: DataFrame, race_laps: DataFrame) -> DataFrame:
-    relative = F.when(~F.col("pit_stop"), F.col("milliseconds") / F.col("field_ms"))
-    own_race = Window.partitionBy(*DRIVER_RACE)
-    enough_laps = F.count(relative).over(own_race) >= MIN_READINGS
-    own_pace = F.when(enough_laps, F.percentile(relative, 0.5).over(own_race)).otherwise(1.0)
-    expected = F.greatest(F.lit(1.0), F.rint(F.col("field_ms") * own_pace))
-    return (
-        join_groups(laps, race_laps, ["race_id", "lap"])
-        .withColumn("expected_ms", F.when(present("field_ms"), expected))
-        .withColumn("lost_ms", F.col("milliseconds") - F.col("expected_ms"))
-        .drop("field_ms", "only_a_stop")
+def _against_expectation(laps: DataFrame) -> DataFrame:
+    """Drivers and laps are estimated in turn, as in a median polish.
+
+    The second estimate of a driver's time allows for the laps that the driver took part in.
+    """
+    running = F.when(~F.col("pit_stop"), F.col("milliseconds"))
+    relative = materialize(
+        _with_usual_time(laps, running).withColumn("relative", running / F.col("usual_ms"))
+    ).drop("usual_ms")
+    paced = materialize(join_groups(relative, _field_pace(relative), FIELD_LAP))
+    usual, pace = F.col("usual_ms"), F.col("pace")
+    expected = F.when(usual.isNotNull(), F.greatest(F.lit(1.0), F.rint(usual * pace)))
+    return _with_usual_time(paced, F.ceil(running / pace)).withColumns(
+        {
+            "expected_ms": expected,
+            "lost_ms": F.col("milliseconds") - expected,
+            "field_error_ms": SLOWDOWN_SPREAD * usual * F.abs(pace - 1),
+            "sets_the_pace": pace.eqNullSafe(F.col("relative")),
+        }
     )
 
 
+def _with_usual_time(laps: DataFrame, time: Column) -> DataFrame:
+    """Add the driver's median ``time`` as ``usual_ms``, or the field's if the laps are too few."""
+    drivers = median_within(laps.withColumn("time", time), [*FIELD, "driver_id"], "time")
+    drivers = materialize(drivers)
+    fields = median_within(drivers.withColumn("time", F.rint("median")), FIELD, "time")
+    own = drivers.where(F.col("count") >= MIN_READINGS).selectExpr(*DRIVER_RACE, "median AS own")
+    both = join_groups(join_groups(laps, own, DRIVER_RACE), fields.select(*FIELD, "median"), FIELD)
+    return both.withColumn("usual_ms", F.coalesce("own", "median")).drop("own", "median")
+
+
+def _field_pace(laps: DataFrame) -> DataFrame:
+    """For each lap of each field, its time as a multiple of the usual.
+
+    That is the lower quartile, which holds even when most cars are delayed, but never the word of
+    a single car. Two cars count only as far as they agree, and one falls back on its usual time.
+    """
+    cars, quartiles = F.count("relative"), F.percentile_approx("relative", [0.25, 0.5])
+    agreed = F.least(F.greatest(F.min("relative"), F.lit(1.0)), F.max("relative"))
+    pace = F.when(cars > 4, quartiles[0]).when(cars > 2, quartiles[1]).when(cars == 2, agreed)
+    return laps.groupBy(*FIELD_LAP).agg(pace.otherwise(1.0).alias("pace"))
+
+
 def _circuit_norms(laps: DataFrame) -> DataFrame:
     """Per circuit, the relative ``noise`` of laps without a stop and the cost of a stop."""
     lost, stopped = F.col("lost_ms"), F.col("pit_stop")
     # In basis points and whole milliseconds, these have few distinct values to count.
-    stray = F.rint(F.abs(lost) / F.col("expected_ms") * 10_000)
+    stray = F.when(~F.col("sets_the_pace"), F.rint(F.abs(lost) / F.col("expected_ms") * 10_000))
     measures = laps.withColumn("measure", F.when(stopped, lost).otherwise(stray))
     medians = median_within(measures, ["circuit_id", "pit_stop"], "measure")
     noise = F.max(F.when(~stopped, F.col("median"))) * MAD_TO_SIGMA / 10_000
@@ -147,3 +183,29 @@ def _circuit_norms(laps: DataFrame) -> DataFrame:
         F.greatest(noise, F.lit(MIN_NOISE)).alias("noise"),
         F.max(F.when(stopped, F.col("median"))).alias("pit_loss_ms"),
     )
+
+
+def _shared_slowdowns(slow: DataFrame, laps: DataFrame, deviations: float) -> DataFrame:
+    """The laps and bands of loss in which too many cars are ``alike`` for independent incidents.
+
+    Those would be Poisson distributed. Shared slowdowns inflate their mean, but hardly change the
+    share of laps that have none, so the lower of the two estimates is taken.
+    """
+    cars = laps.groupBy(*FIELD_LAP).agg(F.count("*").alias("cars"))
+    sizes = cars.groupBy(*FIELD).agg(F.count("*").alias("laps"), F.avg("cars").alias("mean_cars"))
+    neighbouring = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band")
+    alike = slow.select(*FIELD_LAP, neighbouring).groupBy(*FIELD_LAP, "band").count()
+    usual = alike.groupBy(*FIELD, "band").agg(
+        F.sum("count").alias("losses"), F.count("*").alias("laps_with_any")
+    )
+    quiet = 1 - F.col("laps_with_any") / F.col("laps")
+    per_lap = F.least(F.expr("losses / laps"), F.when(quiet >= MIN_QUIET_SHARE, -F.log(quiet)))
+    by_chance = F.greatest(per_lap * F.col("cars") / F.col("mean_cars"), F.lit(MIN_CHANCE_CARS))
+    seen = F.col("count")
+    deviance = 2 * (seen * F.log(seen / by_chance) - (seen - by_chance))
+    return (
+        join_groups(join_groups(alike, usual, [*FIELD, "band"]), sizes, FIELD)
+        .transform(join_groups, cars, FIELD_LAP)
+        .where((seen > by_chance) & (deviance > deviations**2))
+        .select(*FIELD_LAP, "band", seen.alias("alike"))
+    )

@@ -58,4 +58,19 @@ def cluster_drivers(
 def detect_lap_anomalies(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
     """List timing faults, and slow laps that no pit stop or general slowdown explains."""
     archive = Archive(spark, data_dir)
-    return lap_anomalies.anomalies(archive.lap_times, archive.pit_stops, archive.races, threshold)
+    return lap_anomalies.anomalies(
+        archive.lap_times, archive.pit_stops, archive.races, archive.race_heats, threshold
+    )
+
+
+def detect_club_lap_anomalies(
+    spark: SparkSession, data_dir: str, threshold: float = 6.0
+) -> DataFrame:
+    """List the timing faults and incidents of club races, which have no stops and no calendar.
+
+    Their circuits are unknown, so what is normal is learnt race by race.
+    """
+    archive = Archive(spark, data_dir)
+    laps = archive.club_laps
+    races = laps.selectExpr("race_id", "race_id AS circuit_id").distinct()
+    return lap_anomalies.anomalies(laps, laps.limit(0), races, archive.race_heats, threshold)

@@ -7,12 +7,16 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from pitwall.session import no_rows
 from pitwall.sources import datasets
 from pitwall.sources.datasets import Dataset
+from pitwall.sources.files import Folder
 from pitwall.sources.writers import write_parquet
 
 _RAW_FILES = "file_id bigint, file_date date, dataset string, file_name string, content string"
+_DRIVER_RACE = "raceid bigint, driverid bigint"
 _EMPLOYEE = "id bigint, name string, department string, salary int"
 
 
@@ -93,6 +97,22 @@ class Archive:
         """Pit-stop readings; a stop may have several."""
         return self.cleaned(datasets.PIT_STOPS)
 
+    @property
+    def club_laps(self) -> DataFrame:
+        """Unchecked lap readings of club races, which are in no calendar."""
+        delivered = self._read("club_laps", f"{_DRIVER_RACE}, lap int, milliseconds int")
+        return delivered.toDF("race_id", "driver_id", "lap", "milliseconds")
+
+    @property
+    def race_heats(self) -> DataFrame:
+        """Who shared the track in races that were run in heats. An archive need not have this."""
+        schema = f"{_DRIVER_RACE}, heatid bigint"
+        if Folder(self._spark, self._path("race_heats")).exists():
+            heats = self._read("race_heats", schema)
+        else:
+            heats = no_rows(self._spark, StructType.fromDDL(schema))
+        return heats.toDF("race_id", "driver_id", "heat_id")
+
     @property
     def result_updates(self) -> DataFrame:
         """New and corrected results from later deliveries, one row per ``update_id``."""

@@ -211,3 +211,45 @@ def test_planted_anomalies_are_found_and_explained_laps_are_not(spark, archive_o
         (1, 6, 8, "timing_fault", "conflicting_readings"),
         (2, 3, 5, "incident", "time_lost"),
     ]
+
+
+def test_incidents_are_found_in_fields_of_every_size_and_copies_change_nothing(spark, archive_of):
+    dice, readings, planted = random.Random(4), [], defaultdict(set)
+    fields = {**dict.fromkeys(range(40), 3), **dict.fromkeys(range(40, 50), 20), 50: 2000, 51: 1}
+    for race, cars in fields.items():
+        for driver in range(cars):
+            usual = dice.randint(88_000, 94_000) * (1.3 if driver == 2 else 1)
+            for lap in range(1, 41):
+                time = usual - 30 * lap + dice.randint(-400, 400)
+                if lap == 20 and cars > 1 or lap == 30 and cars >= 20 and driver < cars * 0.35:
+                    time += 22_000
+                elif dice.random() < 0.01 or cars == 1 and lap == 7:
+                    time += 22_000 if driver % 2 else dice.randint(6_000, 60_000)
+                    planted[cars].add((race, driver, lap))
+                readings.append((race, driver, lap, int(time)))
+
+    def found(rows: list[tuple]) -> list[tuple]:
+        data = archive_of(club_laps=records("raceid driverid lap milliseconds", *rows))
+        return tuples(queries.detect_club_lap_anomalies(spark, data))
+
+    reported = found(readings)
+    laps = {row[:3] for row in reported}
+    assert all(len(own & laps) >= 0.95 * len(own) for own in planted.values()) and len(planted) == 4
+    assert laps <= set().union(*planted.values())
+    assert found(readings + readings[::7] * 4) == reported
+
+
+def test_each_heat_has_its_own_safety_cars(spark, archive_of):
+    dice = random.Random(5)
+    times = {
+        (1, driver, lap): 90_000 + dice.randint(-400, 400) + 22_000 * (driver // 4 % 20 == lap)
+        for driver in range(800)
+        for lap in range(20)
+    }
+    times[1, 9, 15] += 22_000
+    data = archive_of(
+        lap_times=records("raceid driverid lap milliseconds", *((*k, v) for k, v in times.items())),
+        race_heats=records("raceid driverid heatid", *((1, n, n // 4) for n in range(800))),
+    )
+    found = queries.detect_lap_anomalies(spark, data)
+    assert tuples(found, "driver_id", "lap", "kind") == [(9, 15, "incident")]
