@@ -69,36 +69,61 @@ def dominance_scores(results: DataFrame, iterations: int, damping: float) -> Dat
 def _teammate_counts(seats: DataFrame) -> DataFrame:
     """The size of the union of a driver's line-ups, less the driver.
 
-    Line-ups are held as sparse bitmaps, 64 ids to the word, so the union is a bitwise OR. A
-    driver's largest crowded line-up enters by its size alone, and is only looked up for the
-    members of the others.
+    Line-ups are held as sparse bitmaps, 64 ids to the word, so the union is a bitwise OR. That of
+    the crowded line-ups is worked out once for all drivers who have the same ones. The largest of
+    them enters by its size alone, and is only looked up for the members of the others.
     """
     bitmaps = seats.groupBy(*LINE_UP, F.shiftright("driver_id", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, CAST(driver_id & 63 AS INT)))").alias("members")
     )
 
-    def unions(taken: DataFrame) -> DataFrame:
-        words = join_groups(taken, bitmaps, LINE_UP, "inner").groupBy("driver_id", "word")
+    def unions(taken: DataFrame, owner: str) -> DataFrame:
+        words = join_groups(taken, bitmaps, LINE_UP, "inner").groupBy(owner, "word")
         return words.agg(F.bit_or("members").alias("members"))
 
+    def without(words: DataFrame, counted: DataFrame, keys: list[str]) -> DataFrame:
+        both = words.join(counted.withColumnRenamed("members", "counted"), [*keys, "word"], "left")
+        return both.withColumn("members", F.expr("members & ~coalesce(counted, 0)")).drop("counted")
+
     ordinary, crowded = duels.split_off_crowded(seats)
-    if crowded is None:
-        found = unions(ordinary).withColumn("drivers", F.bit_count("members"))
-    else:
+    own, through_crowds = unions(ordinary, "driver_id"), []
+    if crowded is not None:
         crowded = materialize(crowded.distinct())
+        stand_ins = materialize(stand_ins_for(crowded))
+        taken = crowded.withColumnRenamed("driver_id", "stand_in").join(
+            stand_ins.where("driver_id = stand_in"), "stand_in", "left_semi"
+        )
         sizes = crowded.groupBy(*LINE_UP).agg(F.count("*").alias("drivers"))
-        largest = (
-            join_groups(crowded, sizes, LINE_UP)
-            .groupBy("driver_id")
+        largest = materialize(
+            join_groups(taken, sizes, LINE_UP)
+            .groupBy("stand_in")
             .agg(F.max(F.struct("drivers", *LINE_UP)).alias("largest"))
-            .select("driver_id", "largest.*")
+            .select("stand_in", "largest.*")
         )
-        lesser = crowded.join(largest, ["driver_id", *LINE_UP], "left_anti")
-        further = (
-            unions(union_rows([ordinary, lesser]))
-            .join(largest, "driver_id", "left")
-            .join(bitmaps.withColumnRenamed("members", "counted"), [*LINE_UP, "word"], "left")
-            .selectExpr("driver_id", "bit_count(members & ~coalesce(counted, 0)) AS drivers")
-        )
-        found = union_rows([largest, further])
+
+        def outside_largest(words: DataFrame) -> DataFrame:
+            placed = join_groups(words, largest, ["stand_in"])
+            return without(placed, bitmaps, LINE_UP).select(*words.columns)
+
+        lesser = taken.join(largest, ["stand_in", *LINE_UP], "left_anti")
+        further = materialize(outside_largest(unions(lesser, "stand_in")))
+        own = outside_largest(own.join(stand_ins, "driver_id", "left"))
+        own = without(own, further, ["stand_in"])
+        counts = union_rows([largest, further.withColumn("drivers", F.bit_count("members"))])
+        totals = counts.groupBy("stand_in").agg(F.sum("drivers").alias("drivers"))
+        through_crowds = [join_groups(stand_ins, totals, ["stand_in"])]
+    found = union_rows([own.withColumn("drivers", F.bit_count("members")), *through_crowds])
     return found.groupBy("driver_id").agg((F.sum("drivers") - 1).alias("teammates"))
+
+
+def stand_ins_for(seats: DataFrame) -> DataFrame:
+    """Each driver's ``stand_in``: the smallest driver with the same set of distinct seats.
+
+    The sets are compared by 128 bits of hash, so none has to be gathered.
+    """
+    halves = ["low", "high"]
+    sets = seats.groupBy("driver_id").agg(
+        *(F.bit_xor(F.xxhash64(F.lit(half), *LINE_UP)).alias(half) for half in halves)
+    )
+    first = sets.groupBy(*halves).agg(F.min("driver_id").alias("stand_in"))
+    return join_groups(sets, first, halves).select("driver_id", "stand_in")

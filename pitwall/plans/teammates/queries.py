@@ -25,7 +25,12 @@ def teammate_dominance_scores(
     return network.dominance_scores(Archive(spark, data_dir).results, iterations, damping)
 
 
-def driver_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each driver's rating against teammates from season to season."""
+def driver_season_ratings(
+    spark: SparkSession, data_dir: str, grid_spacing: float | None = None
+) -> DataFrame:
+    """Follow each driver's rating against teammates from season to season.
+
+    The ratings are exact unless ``grid_spacing`` asks for crowded line-ups to be interpolated.
+    """
     archive = Archive(spark, data_dir)
-    return ratings.season_ratings(archive.results, archive.races)
+    return ratings.season_ratings(archive.results, archive.races, grid_spacing)

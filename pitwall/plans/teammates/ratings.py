@@ -11,7 +11,7 @@ from pitwall.operators.interpolation import spread_on_grid
 from pitwall.operators.joins import join_groups, union_rows
 from pitwall.plans.teammates import duels
 from pitwall.plans.teammates.duels import LINE_UP
-from pitwall.session import new_work_folder, no_rows
+from pitwall.session import materialize, new_work_folder, no_rows
 from pitwall.sources.writers import write_parquet
 
 INITIAL_RATING = 1500
@@ -19,8 +19,7 @@ INITIAL_RATING = 1500
 RATING_SCALE = 400
 # What a season moves the rating of a driver who wins every duel against all expectation.
 SEASON_STEP = 200
-# On a grid this fine, the chance of winning a duel is interpolated to 13 decimals.
-GRID_SPACING = RATING_SCALE / 20
+RATINGS_PER_BLOCK = 512
 
 _HISTORY = (
     "race_year int, driver_id bigint, duels bigint, rating_before double, rating_after double"
@@ -29,11 +28,16 @@ _OWN, _OPPOSING = (f"coalesce({name}, {INITIAL_RATING})" for name in ("own", "op
 _CHANCE = f"1 / (1 + pow(10, ({_OPPOSING} - {_OWN}) / {RATING_SCALE}))"
 
 
-def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
+def season_ratings(
+    results: DataFrame, races: DataFrame, grid_spacing: float | None = None
+) -> DataFrame:
     """Each driver's rating before and after every season in which they had a duel.
 
     Seasons depend on each other and are taken in turn. Their records are stored in a folder per
     season first, so that each step reads only its own.
+
+    The ratings are exact, and a crowded line-up costs the square of its number of different ones.
+    ``grid_spacing`` makes that linear by interpolation; 20 points keep 13 decimals.
     """
     calendar = select_present(races, "race_id", "race_year")
     ordinary, crowded = duels.entries(results)
@@ -53,7 +57,7 @@ def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
         if season in pairs:
             parts.append(_against_each_opponent(pairs[season], ratings))
         if season in crowds:
-            parts.append(_against_whole_line_up(crowds[season], ratings))
+            parts.append(_against_whole_line_up(crowds[season], ratings, grid_spacing))
         latest = write_parquet(_settled(union_rows(parts)), f"{history}/race_year={season}")
     return spark.read.schema(_HISTORY).parquet(history).where("duels > 0").to(unrated.schema)
 
@@ -85,18 +89,39 @@ def _against_each_opponent(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def _against_whole_line_up(records: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The same per crowded line-up, whose ratings are first condensed onto a grid.
+def _against_whole_line_up(
+    records: DataFrame, ratings: DataFrame, grid_spacing: float | None
+) -> DataFrame:
+    """The same per crowded line-up, worked out once for each different rating in it.
 
-    Scores are counted from a draw. The driver is on the grid too, but then adds nothing.
+    The opposing ratings are dealt to blocks that different tasks sum over. Scores are counted from
+    a draw, so the driver, who is in one of the blocks too, adds nothing.
     """
     rated = records.join(ratings.toDF("driver_id", "own"), "driver_id", "left")
-    grid = spread_on_grid(rated, LINE_UP, F.expr(_OWN), GRID_SPACING)
-    return (
-        join_groups(rated, grid.withColumnRenamed("point", "opposing"), LINE_UP)
-        .groupBy(*LINE_UP, "driver_id", "duels", "lead")
-        .agg(F.expr(f"lead / 2 - sum(weight * ({_CHANCE} - 0.5))").alias("surplus"))
-        .select("driver_id", "duels", "surplus")
+    rated = materialize(rated.withColumn("own", F.expr(_OWN)))
+    tally = rated.groupBy(*LINE_UP, "own").count()
+    opposing = spread_on_grid(rated, LINE_UP, F.col("own"), grid_spacing) if grid_spacing else tally
+    opposing = opposing.toDF(*LINE_UP, "opposing", "weight")
+
+    sizes = opposing.groupBy(*LINE_UP).agg(F.ceil(F.count("*") / RATINGS_PER_BLOCK).alias("blocks"))
+    blocks = (
+        join_groups(opposing, sizes, LINE_UP)
+        .groupBy(*LINE_UP, F.pmod(F.hash("opposing"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("opposing", "weight")).alias("opponents"))
+    )
+    # A fixed number of tasks: Spark would size them by their input, which is small.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    expected = (
+        join_groups(tally, sizes, LINE_UP)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .repartition(tasks, *LINE_UP, "block")
+        .join(blocks, [*LINE_UP, "block"])
+        .select(*LINE_UP, "own", F.inline("opponents"))
+        .groupBy(*LINE_UP, "own")
+        .agg(F.expr(f"sum(weight * ({_CHANCE} - 0.5))").alias("expected"))
+    )
+    return join_groups(rated, expected, [*LINE_UP, "own"]).selectExpr(
+        "driver_id", "duels", "lead / 2 - expected AS surplus"
     )
 
 

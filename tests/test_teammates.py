@@ -10,11 +10,13 @@ import pytest
 
 from pitwall.plans.teammates import queries
 from pitwall.plans.teammates.duels import contest_outcomes, contests, entries
+from pitwall.plans.teammates.network import stand_ins_for
 from pitwall.sources.archive import Archive
 from tests.support import (
     archived,
     assert_same_rows,
     frame,
+    records,
     run_sql,
     sql_beside,
     tuples,
@@ -107,7 +109,7 @@ def test_dominance_scores(spark, data_dir):
     assert tuples(queries.teammate_dominance_scores(spark, data_dir)) == expected
 
 
-def test_season_ratings(spark, data_dir):
+def expected_ratings(data_dir: str) -> list:
     years = {race["raceid"]: race["year"] for race in archived(data_dir, "races")}
     seasons = defaultdict(list)
     for race, *duel in duels(data_dir):
@@ -123,7 +125,27 @@ def test_season_ratings(spark, data_dir):
             before = ratings[driver]
             ratings[driver] += 200 * sum(own) / len(own)
             expected.append(pytest.approx((year, driver, len(own), before, ratings[driver]), 1e-12))
-    assert tuples(queries.driver_season_ratings(spark, data_dir)) == expected
+    return expected
+
+
+def test_season_ratings_are_exact_at_every_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("pitwall.plans.teammates.ratings.spread_on_grid", None)
+    monkeypatch.setattr("pitwall.plans.teammates.ratings.RATINGS_PER_BLOCK", 8)
+    assert tuples(queries.driver_season_ratings(spark, data_dir)) == expected_ratings(data_dir)
+
+
+def test_season_ratings_on_a_grid(spark, crowded_dir):
+    interpolated = queries.driver_season_ratings(spark, crowded_dir, grid_spacing=20.0)
+    assert tuples(interpolated) == expected_ratings(crowded_dir)
+
+
+def test_drivers_with_the_same_crowded_line_ups_share_the_work(spark, archive_of):
+    seats = [(race, 1, 1000 * n) for n in range(20_000) for race in (1, 2) if n % 10 != race]
+    data = archive_of(results=records("raceid constructorid driverid", *seats))
+    stand_ins = stand_ins_for(Archive(spark, data).results).select("stand_in").distinct()
+    assert tuples(stand_ins) == [(0,), (1000,), (2000,)]
+    counts = queries.teammate_groups(spark, data).groupBy("teammates").count()
+    assert tuples(counts) == [(17_999, 4000), (19_999, 16_000)]
 
 
 @pytest.mark.parametrize(
