@@ -20,6 +20,12 @@ class FileFormat:
     source: str
     options: Mapping[str, str]
 
+    def with_line_breaks(self, allowed: bool) -> FileFormat:
+        """The format for CSV whose quoted fields may span lines. Such files cannot be split."""
+        if not allowed or self.source != "csv":
+            return self
+        return FileFormat(self.source, {**self.options, "multiLine": "true"})
+
 
 # Files with a header hold free text, so a quoted field may span lines. Their header is checked
 # against the declared columns, because CSV otherwise binds by position without complaint.

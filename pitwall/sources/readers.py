@@ -25,12 +25,15 @@ class Delivery:
         data_source: Who sent the files; stamped on every loaded row.
         strict: Whether a record that does not fit the schema fails the read. Otherwise the values
             that do not fit become null.
+        line_breaks: Whether a quoted field may span lines even in CSV without a header. Each such
+            file is then read by a single task.
     """
 
     raw_location: str
     file_date: str | None = None
     data_source: str = ""
     strict: bool = True
+    line_breaks: bool = False
 
     def path(self, dataset: Dataset) -> str:
         """Where this delivery holds a data set."""
@@ -48,8 +51,8 @@ def read_files(
 
 def read_dated_batch(spark: SparkSession, delivery: Delivery, dataset: Dataset) -> DataFrame:
     """Read one data set of one delivery. The other deliveries are not even listed."""
-    path = delivery.path(dataset)
-    return read_files(spark, path, dataset.file_format, dataset.schema, delivery.strict)
+    file_format = dataset.file_format.with_line_breaks(delivery.line_breaks)
+    return read_files(spark, delivery.path(dataset), file_format, dataset.schema, delivery.strict)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, **options: str) -> DataFrame:

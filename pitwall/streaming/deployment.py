@@ -27,6 +27,7 @@ class Site:
         data_source: Who sends the files.
         groups: Partitions of a new table. A stream's final size is unknown, and unused ones cost
             nothing.
+        line_breaks: Whether quoted fields of CSV files may span lines.
     """
 
     spark: SparkSession
@@ -35,10 +36,12 @@ class Site:
     archive: str | None = None
     data_source: str = ""
     groups: int = 1024
+    line_breaks: bool = False
 
     def stream(self, dataset: Dataset) -> DataFrame:
         """A data set's rows as they land."""
-        return runner.read_inbox(self.spark, f"{self.inbox.rstrip('/')}/{dataset.name}", dataset)
+        folder = f"{self.inbox.rstrip('/')}/{dataset.name}"
+        return runner.read_inbox(self.spark, folder, dataset, line_breaks=self.line_breaks)
 
     def table(self, name: str) -> VersionedTable:
         """A table that a job keeps current."""
@@ -56,13 +59,17 @@ JOBS: dict[str, Callable[[Site], DataStreamWriter]] = {
         site.stream(LAP_TIMES), site.warehouse.processed, site.data_source
     ),
     "live_timing": lambda site: timing.live_timing(
-        site.stream(LAP_TIMES), site.table("timing_board"), site.groups
+        site.stream(LAP_TIMES), site.table("lap_stretches"), site.table("timing_board"), site.groups
     ),
     "pit_lane_traffic": lambda site: timing.pit_lane_traffic(
         site.stream(PIT_STOPS), site.master().races, site.table("pit_lane_traffic"), site.groups
     ),
     "pit_laps": lambda site: timing.pit_laps(
-        site.stream(PIT_STOPS), site.stream(LAP_TIMES), site.table("pit_laps"), site.groups
+        site.stream(PIT_STOPS),
+        site.stream(LAP_TIMES),
+        site.table("stops_and_laps"),
+        site.table("pit_laps"),
+        site.groups,
     ),
     "distinct_results": lambda site: results.distinct_results(
         site.stream(RESULTS), site.warehouse.processed.path("distinct_results")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from pitwall.session import session_settings
 from pitwall.sources.datasets import Dataset
@@ -20,18 +20,26 @@ STATE_SETTINGS = {
 
 
 def read_inbox(
-    spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int = 1000
+    spark: SparkSession,
+    path: str,
+    dataset: Dataset,
+    files_per_batch: int = 1000,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """The cleaned rows of a data set's files, as they land in a folder.
 
-    A backlog is worked off ``files_per_batch`` at a time, which bounds the size of a batch.
+    A backlog is worked off ``files_per_batch`` at a time, which bounds the size of a batch. As in
+    a batch load, a record that does not fit the schema stops the job before its batch is stored;
+    it resumes there once the file is mended. With ``line_breaks``, quoted fields may span lines.
     """
+    file_format = dataset.file_format.with_line_breaks(line_breaks)
     delivered = spark.readStream.load(
         path,
-        dataset.file_format.source,
+        file_format.source,
         dataset.schema,
+        mode="FAILFAST",
         maxFilesPerTrigger=files_per_batch,
-        **dataset.file_format.options,
+        **file_format.options,
     )
     return dataset.clean(delivered)
 
@@ -42,12 +50,16 @@ def start(
     """Start or resume a job. ``checkpoint`` must be on storage that all executors share.
 
     With ``every``, such as ``"1 minute"``, the job runs until it is stopped. Without, it ends once
-    it has processed what had landed when it started.
+    it has processed what had landed when it started. A job that is named after a catalog table
+    refreshes it after each batch, because Spark remembers a table's files.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     defaults = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
     with session_settings(spark, defaults):
-        return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query = job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if query.name:
+        spark.streams.addListener(_Refresher(spark, query))
+    return query
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
@@ -57,3 +69,25 @@ def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> Non
         query.awaitTermination()
     finally:
         query.stop()
+        _refresh(spark, query)
+
+
+class _Refresher(StreamingQueryListener):
+    def __init__(self, spark: SparkSession, query: StreamingQuery) -> None:
+        self._session, self._query = spark, query
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.runId) == self._query.runId:
+            _refresh(self._session, self._query)
+
+    def onQueryTerminated(self, event) -> None:
+        if not self._query.isActive:
+            self._session.streams.removeListener(self)
+
+
+def _refresh(spark: SparkSession, query: StreamingQuery) -> None:
+    if query.name and spark.catalog.tableExists(query.name):
+        spark.catalog.refreshTable(query.name)

@@ -32,6 +32,11 @@ def on_changes(aggregates: DataFrame, apply: Callable[[DataFrame], object]) -> D
     return aggregates.writeStream.outputMode("update").foreachBatch(apply_batch)
 
 
+def on_rows(rows: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Call ``apply`` with each batch, and again with a replayed one. Spark keeps no state."""
+    return rows.writeStream.foreachBatch(lambda batch, _: apply(_in_session_of(rows, batch)))
+
+
 def once_per_batch(
     rows: DataFrame, table: VersionedTable, add: Callable[[DataFrame, dict[str, Any]], object]
 ) -> DataStreamWriter:

@@ -10,15 +10,16 @@ from pitwall.functions.nulls import present, select_present
 from pitwall.functions.parsing import combine_date_time
 from pitwall.operators.audit import with_ingestion_date
 from pitwall.operators.joins import union_rows
+from pitwall.operators.merge import merge_into
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY
+from pitwall.session import checkpoint
 from pitwall.sources.catalog import Layer, register_files
 from pitwall.sources.datasets import PARQUET
 from pitwall.sources.partitioning import Partitioning
 from pitwall.sources.versioned import VersionedTable
-from pitwall.streaming.sinks import append_to, keep_current
+from pitwall.streaming.sinks import append_to, keep_current, on_changes, on_rows
 
 STREAMED_LAPS = "streamed_lap_times"
-LAPS_PER_STATE_ROW = 32
 
 
 def ingest_lap_times(laps: DataFrame, processed: Layer, data_source: str) -> DataStreamWriter:
@@ -26,27 +27,40 @@ def ingest_lap_times(laps: DataFrame, processed: Layer, data_source: str) -> Dat
     stamped = with_ingestion_date(laps.withColumn("data_source", F.lit(data_source)))
     path, schema = processed.path(STREAMED_LAPS), stamped.schema.toNullable().toDDL()
     register_files(laps.sparkSession, processed, STREAMED_LAPS, path, PARQUET, schema)
-    return append_to(stamped, path)
+    return append_to(stamped, path).queryName(processed.table(STREAMED_LAPS))
 
 
-def live_timing(laps: DataFrame, board: VersionedTable, groups: int) -> DataStreamWriter:
-    """Keep each driver's latest and best lap of each race, in whatever order readings arrive."""
+def live_timing(
+    laps: DataFrame, stretches: VersionedTable, board: VersionedTable, groups: int
+) -> DataStreamWriter:
+    """Keep each driver's latest and best lap of each race, in whatever order readings arrive.
+
+    A state row sums up a stretch of 64 laps and has a fixed size, with one bit per lap seen. The
+    rows are mirrored in ``stretches``, from which the board follows for the drivers with news.
+    """
     position = F.col("position")
     # The greatest lap; of its readings, the smallest time and then the smallest known position.
-    latest = F.struct(-F.col("lap").cast("bigint"), "milliseconds", position.isNull(), position)
-    standing = (
+    backwards, unplaced = (-F.col("lap").cast("bigint")).alias("backwards"), position.isNull()
+    summaries = (
         _timed(laps)
-        .groupBy(*DRIVER_RACE)
+        .groupBy(*DRIVER_RACE, F.shiftright("lap", 6).alias("stretch"))
         .agg(
-            F.size(F.collect_set("lap")).cast("bigint").alias("laps_seen"),
+            F.expr("bit_or(shiftleft(1L, lap & 63))").alias("seen"),
             F.max("lap").alias("last_lap"),
-            F.min(latest).milliseconds.alias("last_ms"),
-            F.min(latest).position.alias("last_position"),
-            F.min("milliseconds").alias("best_ms"),
-            F.min(F.struct("milliseconds", "lap")).lap.alias("best_lap"),
+            F.min(F.struct(backwards, "milliseconds", unplaced, position)).alias("latest"),
+            F.min(F.struct("milliseconds", "lap")).alias("best"),
         )
     )
-    return keep_current(standing, board, DRIVER_RACE, Partitioning.by_id_groups("race_id", groups))
+    layout = Partitioning.by_id_groups("race_id", groups)
+    stretches.create_if_missing(summaries.schema, layout)
+    board.create_if_missing(_board(stretches.read()).schema, layout)
+
+    def update(changes: DataFrame) -> None:
+        touched = stretches.read(merge_into(stretches, changes, [*DRIVER_RACE, "stretch"]))
+        with_news = touched.join(changes.select(*DRIVER_RACE).distinct(), DRIVER_RACE, "left_semi")
+        merge_into(board, checkpoint(_board(with_news)), DRIVER_RACE)
+
+    return on_changes(summaries, update)
 
 
 def pit_lane_traffic(
@@ -78,31 +92,48 @@ def pit_lane_traffic(
 
 
 def pit_laps(
-    stops: DataFrame, laps: DataFrame, table: VersionedTable, groups: int
+    stops: DataFrame, laps: DataFrame, seen: VersionedTable, table: VersionedTable, groups: int
 ) -> DataStreamWriter:
     """Keep each stop beside the time of its lap, from the moment both have arrived.
 
-    A stream-stream join would hold several state entries for every lap ever seen, and multiply
-    copies. Here the two streams meet in one aggregate instead, which holds the distinct readings
-    of a stretch of a driver's race as a single entry and drops copies before the shuffle.
+    No row is too late, so a stream-stream join would hold every copy of every lap in its state for
+    good. Here the distinct rows of both sides lie in the table ``seen`` instead, and a batch only
+    makes the pairs in which one of its own rows takes part.
     """
-    stop, reading = "struct(lap, stop, milliseconds AS stop_ms)", "struct(lap, milliseconds)"
-    sides = [
-        _timed(stops).selectExpr(*LAP_KEY, f"{stop} AS stop"),
-        _timed(laps).selectExpr(*LAP_KEY, f"{reading} AS reading"),
-    ]
-    known = (
-        union_rows(sides)
-        .groupBy(*DRIVER_RACE, F.floor(F.col("lap") / LAPS_PER_STATE_ROW))
-        .agg(F.collect_set("stop").alias("stops"), F.collect_set("reading").alias("readings"))
+    sides = union_rows(
+        [
+            _timed(stops).selectExpr(*LAP_KEY, "stop", "milliseconds AS stop_ms"),
+            _timed(laps).selectExpr(*LAP_KEY, "milliseconds AS lap_ms"),
+        ]
     )
-    of_stop_lap = F.filter("readings", lambda reading: reading.lap == F.col("lap"))
-    paired = (
-        known.select(*DRIVER_RACE, "readings", F.inline("stops"))
-        .withColumn("lap_ms", F.explode(of_stop_lap.milliseconds))
-        .selectExpr(*LAP_KEY, "stop", "stop_ms", "lap_ms", "lap_ms - stop_ms AS net_lap_ms")
+    layout = Partitioning.by_id_groups("race_id", groups)
+    seen.create_if_missing(sides.schema, layout)
+    table.create_if_missing(_paired(seen.read(), seen.read()).schema, layout)
+
+    def pair(batch: DataFrame) -> None:
+        arrived = checkpoint(batch.distinct())
+        known = seen.read(merge_into(seen, arrived, sides.columns))
+        pairs = _paired(arrived, known).union(_paired(known, arrived)).distinct()
+        merge_into(table, checkpoint(pairs), sides.columns)
+
+    return on_rows(sides, pair)
+
+
+def _board(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy(*DRIVER_RACE).agg(
+        F.sum(F.bit_count("seen")).alias("laps_seen"),
+        F.max("last_lap").alias("last_lap"),
+        F.min("latest").milliseconds.alias("last_ms"),
+        F.min("latest").position.alias("last_position"),
+        F.min("best").milliseconds.alias("best_ms"),
+        F.min("best").lap.alias("best_lap"),
     )
-    return keep_current(paired, table, LAP_KEY, Partitioning.by_id_groups("race_id", groups))
+
+
+def _paired(with_stops: DataFrame, with_laps: DataFrame) -> DataFrame:
+    stops = with_stops.where(present("stop_ms")).drop("lap_ms")
+    paired = stops.join(select_present(with_laps, *LAP_KEY, "lap_ms"), LAP_KEY)
+    return paired.withColumn("net_lap_ms", F.col("lap_ms") - F.col("stop_ms"))
 
 
 def _timed(readings: DataFrame) -> DataFrame:

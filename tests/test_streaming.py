@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
@@ -13,6 +14,7 @@ from pitwall.plans.standings.results import MasterData
 from pitwall.session import session_settings
 from pitwall.sources.archive import Archive
 from pitwall.sources.datasets import LAP_TIMES
+from pitwall.sources.files import Folder
 from pitwall.sources.versioned import VersionedTable
 from pitwall.streaming import results, runner, timing
 from tests.support import records, tuples
@@ -71,6 +73,41 @@ def test_lap_files_are_loaded_exactly_once(spark, feed, warehouse, tmp_path):
     assert stored.select("ingestion_date").dropna().distinct().count() == 2
 
 
+def test_a_broken_lap_file_holds_the_load_until_it_is_mended(spark, feed, warehouse, tmp_path):
+    inbox, name = tmp_path / "inbox", warehouse.processed.table(timing.STREAMED_LAPS)
+    inbox.mkdir()
+    laps = runner.read_inbox(spark, str(inbox), LAP_TIMES, line_breaks=True)
+    job = timing.ingest_lap_times(laps, warehouse.processed, "timing desk")
+    (inbox / "a.csv").write_text('1,1,1,1,"two\nlines",9\n')
+    feed.run(job)
+    # The damaged lines are made up for the test.
+    for broken in ("ERROR 503", "1,1,two,1,,8"):
+        (inbox / "b.csv").write_text(broken)
+        with pytest.raises(StreamingQueryException):
+            feed.run(job)
+        assert tuples(spark.table(name), "time", "milliseconds") == [("two\nlines", 9)]
+    (inbox / "b.csv").write_text("1,1,2,1,,8\n")
+    feed.run(job)
+    assert tuples(spark.table(name), "lap") == [(1,), (2,)]
+
+
+def test_a_reader_by_name_sees_the_batches_of_a_running_job(spark, warehouse, tmp_path):
+    inbox, name = tmp_path / "inbox", warehouse.processed.table(timing.STREAMED_LAPS)
+    inbox.mkdir()
+    laps = runner.read_inbox(spark, str(inbox), LAP_TIMES)
+    job = timing.ingest_lap_times(laps, warehouse.processed, "timing desk")
+    query = runner.start(spark, job, str(tmp_path / "progress"), every="1 second")
+    try:
+        for lap in (1, 2):
+            Folder(spark, str(inbox)).add_text(f"{lap}.csv", f"1,1,{lap},1,,9\n")
+            deadline = time.monotonic() + 60
+            while spark.table(name).count() < lap:
+                assert time.monotonic() < deadline
+                time.sleep(0.2)
+    finally:
+        query.stop()
+
+
 def test_a_result_is_passed_on_once(spark, feed, tmp_path):
     job = results.distinct_results(feed.stream("results"), str(tmp_path / "out"))
     feed.run(job, results=records("resultid", (1,), (1,), (2,)))
@@ -126,11 +163,14 @@ def test_a_late_update_joins_two_sessions(feed):
 
 def test_the_timing_board_takes_laps_in_any_order(feed):
     board = feed.table()
-    job = timing.live_timing(feed.stream("lap_times"), board, groups=2)
+    job = timing.live_timing(feed.stream("lap_times"), feed.table(), board, groups=2)
     feed.run(job, lap_times=records(LAP, (1, 1, 3, None, 90), (1, 1, 4, 1, 0)))
     assert tuples(board.read()) == [(1, 1, 1, 3, 90, None, 90, 3)]
     feed.run(job, lap_times=records(LAP, (1, 1, 3, 5, 90), (1, 1, 3, 4, 95), (1, 1, 1, 9, 90)))
     assert tuples(board.read()) == [(1, 1, 2, 3, 90, 5, 90, 1)]
+    feed.run(job, lap_times=records(LAP, *((1, 1, lap, 2, 99) for lap in range(-70, 40_000))))
+    feed.replay(job, batch=2)
+    assert tuples(board.read()) == [(1, 1, 40_070, 39_999, 99, 2, 90, 1)]
 
 
 def test_pit_lane_traffic_ignores_only_exact_copies(spark, feed, archive_of):
@@ -144,13 +184,14 @@ def test_pit_lane_traffic_ignores_only_exact_copies(spark, feed, archive_of):
 
 
 def test_a_stop_meets_its_lap_whichever_comes_first(feed):
-    table = feed.table()
-    job = timing.pit_laps(feed.stream("pit_stops"), feed.stream("lap_times"), table, groups=2)
+    seen, table = feed.table(), feed.table()
+    job = timing.pit_laps(feed.stream("pit_stops"), feed.stream("lap_times"), seen, table, groups=2)
     early_stop, late_stop = (1, 1, 9, None, "", "", 20), (1, 2, 40, 1, "", "", 21)
     feed.run(job, pit_stops=records(STOP, early_stop), lap_times=records(LAP, (1, 2, 40, 1, 111)))
     assert table.read().isEmpty()
     laps = records(LAP, (1, 1, 9, 1, 110), (1, 1, 9, 2, 110), (1, 1, 9, 1, 112), (1, 1, 8, 1, 90))
     feed.run(job, pit_stops=records(STOP, early_stop, late_stop), lap_times=laps)
+    feed.replay(job, batch=1)
     assert tuples(table.read()) == [
         (1, 1, 9, None, 20, 110, 90),
         (1, 1, 9, None, 20, 112, 92),
