@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -54,10 +55,23 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _standings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load a delivery and publish a season's driver and team standings."""
+    """Publish driver and team standings, after loading a delivery if one is named."""
+    if not args.raw:
+        return layers.standings_from_warehouse(spark, _warehouse(args), args.season)
     return layers.standings_from_delivery(spark, _delivery(args), _warehouse(args), args.season)
 
 
+def _race(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read one race's processed results, from the one partition that can hold them."""
+    return loading.read_race(spark, _warehouse(args).processed, args.race_id)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite the processed laps into few files ordered by race, and count each file's rows."""
+    laps = loading.compact_laps(spark, _warehouse(args).processed, args.file_rows)
+    return laps.groupBy("data_file").count()
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Drop the processed and presentation databases and fill them again from a delivery."""
     read = partial(read_dated_batch, spark, _delivery(args))
@@ -125,6 +139,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on files as they land, resuming where its last run ended."""
     site = deployment.Site(spark, args.inbox, _warehouse(args), args.archive, args.data_source)
+    site = replace(site, line_breaks=args.line_breaks)
     deployment.start(site, args.job, args.every).awaitTermination()
 
 
@@ -148,11 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)
 
-    delivery = argparse.ArgumentParser(add_help=False)
-    delivery.add_argument("--raw", required=True, help="folder with one subfolder per delivery")
-    delivery.add_argument("--file-date", help="the delivery's subfolder, if there is one")
-    delivery.add_argument("--data-source", default="", help="sender to stamp on the rows")
-    delivery.add_argument("--lenient", action="store_true", help="load bad values as null")
+    delivery = _delivery_options(required=True)
 
     def add(name: str, command: Command, *parents: argparse.ArgumentParser):
         summary = _summary(command)
@@ -164,8 +175,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--only", nargs="+", choices=[dataset.name for dataset in DATASETS])
     ingest.add_argument("--resume", action="store_true", help="skip data sets already loaded")
 
-    standings = add("standings", _standings, delivery, _storage_options(required=True))
-    standings.add_argument("--season", type=int, required=True)
+    optional_delivery = _delivery_options(required=False)
+    standings = add("standings", _standings, optional_delivery, _storage_options(required=True))
+    standings.add_argument("--season", type=int, help="publish this season only")
+
+    add("race", _race, _storage_options(required=True)).add_argument("race_id", type=int)
+
+    compact = add("compact", _compact, _storage_options(required=True))
+    compact.add_argument("--file-rows", type=int, default=20_000_000, help="most rows per file")
 
     add("rebuild", _rebuild, delivery, _storage_options(required=True))
     add("archive", _archive, delivery).add_argument("--archive", required=True)
@@ -208,9 +225,20 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--archive", help="archive with the master lists, for jobs that join them")
     stream.add_argument("--data-source", default="", help="sender to stamp on the rows")
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' or the like")
+    stream.add_argument("--line-breaks", action="store_true", help="quoted fields may span lines")
     return parser
 
 
+def _delivery_options(required: bool) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--raw", required=required, help="folder with one subfolder per delivery")
+    options.add_argument("--file-date", help="the delivery's subfolder, if there is one")
+    options.add_argument("--data-source", default="", help="sender to stamp on the rows")
+    options.add_argument("--lenient", action="store_true", help="load bad values as null")
+    options.add_argument("--line-breaks", action="store_true", help="quoted fields may span lines")
+    return options
+
+
 def _storage_options(required: bool) -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--warehouse", required=required, help="folder that holds the layers")
@@ -233,7 +261,7 @@ def _parameter(argument: str) -> tuple[str, Any]:
 
 
 def _delivery(args: argparse.Namespace) -> Delivery:
-    return Delivery(args.raw, args.file_date, args.data_source, strict=not args.lenient)
+    return Delivery(args.raw, args.file_date, args.data_source, not args.lenient, args.line_breaks)
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:

@@ -17,6 +17,8 @@ from pitwall.sources.catalog import Layer, Warehouse, register_files
 from pitwall.sources.datasets import DATASETS, PARQUET, Dataset
 from pitwall.sources.files import Folder
 from pitwall.sources.readers import Delivery
+from pitwall.sources.versioned import VersionedTable
+from pitwall.sources.writers import is_published
 
 STANDINGS_INPUTS = (
     datasets.CIRCUITS,
@@ -30,8 +32,9 @@ STANDINGS_INPUTS = (
 def register_delivery(spark: SparkSession, delivery: Delivery, raw: Layer) -> None:
     """Make a delivery's files available to SQL, in place, as the tables of the raw layer."""
     for dataset in DATASETS:
+        file_format = dataset.file_format.with_line_breaks(delivery.line_breaks)
         path = delivery.path(dataset)
-        register_files(spark, raw, dataset.name, path, dataset.file_format, dataset.schema)
+        register_files(spark, raw, dataset.name, path, file_format, dataset.schema)
 
 
 def open_warehouse(spark: SparkSession, warehouse: Warehouse) -> None:
@@ -41,7 +44,7 @@ def open_warehouse(spark: SparkSession, warehouse: Warehouse) -> None:
         catalog.attach_layer(spark, layer)
     for name in presentation.FOLDERS:
         path = published.path(name)
-        if Folder(spark, path).exists("_SUCCESS"):
+        if is_published(Folder(spark, path)):
             schema = spark.read.parquet(path).schema.toDDL()
             register_files(spark, published, name, path, PARQUET, schema)
 
@@ -102,15 +105,27 @@ def full_refresh(
 
 
 def standings_from_delivery(
-    spark: SparkSession, delivery: Delivery, warehouse: Warehouse, season: int
+    spark: SparkSession, delivery: Delivery, warehouse: Warehouse, season: int | None
 ) -> DataFrame:
     """The scheduled run: raw files to processed tables, wide results and a season's standings.
 
-    Each stage reads what the one before has stored, and a failure ends the run. Returns the two
-    stored standings, told apart by ``standing``.
+    Each stage reads what the one before has stored, and a failure ends the run.
     """
     ingest_delivery(spark, delivery, warehouse.processed, STANDINGS_INPUTS)
-    tables = {d.name: spark.table(warehouse.processed.table(d.name)) for d in STANDINGS_INPUTS}
+    published = standings_from_warehouse(spark, warehouse, season)
+    return published if season is None else published.drop("race_year")
+
+
+def standings_from_warehouse(
+    spark: SparkSession, warehouse: Warehouse, season: int | None = None
+) -> DataFrame:
+    """Publish wide results and the standings of all seasons, or of one, from the processed tables.
+
+    Neither raw files nor the catalog are needed. Returns the two stored standings, told apart by
+    ``standing``.
+    """
+    layer = warehouse.processed
+    tables = {d.name: VersionedTable(spark, layer.path(d.name)).read() for d in STANDINGS_INPUTS}
     results = tables.pop("results")
     wide = presentation.publish_wide_results(results, MasterData(**tables), warehouse.presentation)
     drivers, teams = run_each(
@@ -119,6 +134,6 @@ def standings_from_delivery(
         (presentation.publish_driver_standings, presentation.publish_team_standings),
     )
     return union_rows(
-        standings.select(F.lit(label).alias("standing"), "*").drop("race_year")
+        standings.select(F.lit(label).alias("standing"), "*")
         for label, standings in (("driver", drivers), ("team", teams))
     )

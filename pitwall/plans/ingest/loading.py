@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.audit import with_ingestion_date, with_lineage
 from pitwall.operators.joins import union_rows
 from pitwall.session import run_each
-from pitwall.sources.catalog import Layer, attach_table, write_table
+from pitwall.sources.catalog import Layer, attach_table, compact_table, write_table
 from pitwall.sources.datasets import DATASETS, Dataset
 from pitwall.sources.files import Folder
 from pitwall.sources.partitioning import Partitioning, groups_for
@@ -130,6 +130,11 @@ def read_race(spark: SparkSession, processed: Layer, race_id: int) -> DataFrame:
     return results.read(results.partition_sizes(wanted)).where(F.col("race_id") == race_id)
 
 
+def compact_laps(spark: SparkSession, processed: Layer, file_rows: int) -> DataFrame:
+    """Rewrite the processed laps into few files, so that each race lies in as few as it can."""
+    return compact_table(spark, processed, "lap_times", ["race_id", "driver_id", "lap"], file_rows)
+
+
 def _begin_attempt(spark: SparkSession, delivery: Delivery, processed: Layer, after: int) -> int:
     """Number a new attempt at the delivery and record it, in case it finishes no table."""
     attempts = Folder(spark, processed.path(f"_attempts/{delivery.file_date or 'undated'}"))

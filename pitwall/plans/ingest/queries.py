@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import union_rows
+from pitwall.plans.ingest.backfill import backfill
 from pitwall.session import run_each
 from pitwall.sources.archive import Archive
 from pitwall.sources.catalog import Warehouse, describe_table, write_table
@@ -37,6 +38,14 @@ def read_season_folders(
     )
 
 
+def backfill_raw_deliveries(
+    spark: SparkSession, data_dir: str, data_source: str = "", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Merge the sound records of all deliveries not yet loaded, and count them per data set."""
+    processed = (warehouse or Warehouse.scratch(spark)).processed
+    return backfill(Archive(spark, data_dir).raw_files, processed, data_source)
+
+
 def table_detail(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

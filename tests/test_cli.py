@@ -46,6 +46,14 @@ def test_standings_and_rebuild(run):
     assert run("rebuild {DELIVERY} {WAREHOUSE}").count() == 9
 
 
+def test_standings_races_and_compaction_need_only_the_warehouse(run):
+    run("ingest {DELIVERY} {WAREHOUSE}")
+    teams = run("standings {WAREHOUSE}").where("standing = 'team'")
+    assert tuples(teams, "race_year", "total_points") == [(2019, 12.5), (2020, 12.5)]
+    assert tuples(run("race 5000 {WAREHOUSE}"), "result_id") == [(3,)]
+    assert tuples(run("compact {WAREHOUSE}"), "count") == [(3,)]
+
+
 def test_archive_a_delivery_and_query_it(run, tmp_path):
     run("archive {DELIVERY} --archive {folder}/archive")
     teams = run("run dominant_teams --archive {folder}/archive --set min_races=2 {WAREHOUSE}")

@@ -11,12 +11,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from pitwall.plans.ingest import layers, loading
-from pitwall.sources.catalog import Warehouse, table_names, write_table
+from pitwall.plans.ingest import layers, loading, queries
+from pitwall.sources.catalog import Warehouse, attach_table, table_names, write_table
 from pitwall.sources.datasets import DATASETS, LAP_TIMES, RACES
 from pitwall.sources.readers import read_csv_inferred, read_dated_batch
+from pitwall.sources.writers import write_parquet
 from tests.small_delivery import FILES, ROW_COUNTS, deliver
-from tests.support import tuples
+from tests.support import records, tuples
 
 AS_OF = datetime(2021, 3, 22, 6, tzinfo=UTC)
 CUT_OFF_LAPS = {"lap_times/part_2.csv": "1,2,1,2,1:31.000,91000\n1,2"}
@@ -129,6 +130,7 @@ def test_raw_tables_can_be_registered_again_without_touching_files(spark, wareho
 def test_full_refresh(spark, warehouse, tmp_path):
     for layer in (warehouse.raw, warehouse.processed, warehouse.presentation):
         write_table(spark.range(1), layer, "leftover")
+    write_parquet(spark.range(1), warehouse.presentation.path("drivers_final_rank"))
     delivery = deliver(tmp_path)
 
     missing = partial(read_dated_batch, spark, replace(delivery, file_date="1999-01-01"))
@@ -143,6 +145,48 @@ def test_full_refresh(spark, warehouse, tmp_path):
         assert tuples(report) == expected
     assert spark.table(warehouse.raw.table("leftover")).count() == 1
 
+    # Databases of another name stand for a new process, whose catalog is empty.
+    later = Warehouse.under(str(Path(warehouse.raw.location).parent), f"{warehouse.raw.database}_2")
+    layers.open_warehouse(spark, later)
+    assert table_names(spark, later.processed) == sorted(ROW_COUNTS)
+    assert table_names(spark, later.presentation) == ["calculated_race_results"]
+    layers.standings_from_warehouse(spark, later)
+    layers.open_warehouse(spark, later)
+    assert spark.table(later.presentation.table("drivers_final_rank")).count() == 3
+
+
+def test_a_delivery_may_declare_line_breaks_in_its_laps(spark, warehouse, tmp_path):
+    delivery = deliver(tmp_path, changed={"lap_times/part_2.csv": '1,2,1,2,"two\nlines",91000\n'})
+    declared = replace(delivery, line_breaks=True)
+    laps = loading.ingest_dataset(spark, declared, warehouse.processed, LAP_TIMES)
+    assert tuples(laps.where("driver_id = 2"), "time", "milliseconds") == [("two\nlines", 91000)]
+
+
+def test_a_backfill_keeps_each_keys_last_record_and_is_not_repeated(spark, archive_of, warehouse):
+    first, second = date(2021, 3, 28), date(2021, 4, 4)
+    driver = '{"driverId": "01", "number": "x", "name": {"surname": "New"}}'
+    files = [
+        (5, first, "drivers", "a", '{"driverId": 1, "number": 4}\n{"driverId": -2}\nERROR'),
+        (3, second, "drivers", "b", f'{{"driverId": 1, "number": 5}}\r\n{driver}'),
+        (4, second, "pit_stops", "c", "[]"),
+    ]
+    data = archive_of(raw_files=records("file_id file_date dataset file_name content", *files))
+    log = [(first, "drivers", 1, 2, 1), (second, "drivers", 2, 0, 1)]
+    log.append((second, "pit_stops", 0, 0, 0))
+    assert tuples(queries.backfill_raw_deliveries(spark, data, warehouse=warehouse)) == log
+    processed = warehouse.processed
+    written = set(Path(processed.location).rglob("*"))
+    assert tuples(queries.backfill_raw_deliveries(spark, data, warehouse=warehouse)) == log
+    assert set(Path(processed.location).rglob("*")) == written
+
+    stored = attach_table(spark, processed, "delivered_drivers")
+    assert tuples(stored, "driver_id", "number", "name.surname") == [(1, None, "New")]
+    set_aside = spark.read.parquet(processed.path("quarantine/delivered_drivers"))
+    assert tuples(set_aside, "file_name", "text", "reason") == [
+        ("a", "ERROR", "malformed"),
+        ("a", '{"driverId": -2}', "bad_key"),
+    ]
+
 
 def test_the_scheduled_run_publishes_only_after_a_whole_load(spark, warehouse, tmp_path):
     damaged = deliver(tmp_path, changed={"results.json": '{"resultId": 1, "ra'})
