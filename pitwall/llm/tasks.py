@@ -19,6 +19,7 @@ T = TypeVar("T")
 
 CHUNK_BYTES = 1 << 18
 _BYTES_PER_ROW = 64
+_REUSED_BYTES = 31 << 20
 
 
 def text_chunks(
@@ -28,6 +29,8 @@ def text_chunks(
 
     A task's working arrays therefore grow with its longest text, and not with Spark's batches.
     """
+    # Having freed a block this large, glibc reuses memory instead of mapping new pages per array.
+    np.empty(_REUSED_BYTES, np.uint8)
     encoded = texts.cast(pa.large_binary())
     sizes = pc.binary_length(encoded).fill_null(0).to_numpy()
     for rows in bounded_slices(sizes + _BYTES_PER_ROW, chunk_bytes):
