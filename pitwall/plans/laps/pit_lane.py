@@ -40,7 +40,7 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
     return (
         with_sums_before(laps, by_lap, {"stops_before": F.col("stopped")})
-        .where("stopped = 0")
+        .where("stopped = 0 AND lap != 1")
         .groupBy(*DRIVER_RACE, (F.col("stops_before") + 1).cast("int").alias("stint"))
         .agg(
             F.min(lap).alias("first_lap"),
