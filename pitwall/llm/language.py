@@ -7,15 +7,17 @@ text costs there than what the language's own text does.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.arrays import mix, offsets_of, ranges, row_sums
@@ -192,17 +194,18 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """
     tie_break = F.pmod(F.xxhash64("gram"), F.lit(64))
     banded = counts.withColumn("band", F.floor(4 * F.log2("count")) * 64 + tie_break)
-    bands = banded.groupBy("lang", "calibrating", "band").count()
-    language = Window.partitionBy("lang")
-    ranked = bands.withColumns(
-        {
-            "only_calibrating": F.bool_and("calibrating").over(language),
-            "so_far": F.sum("count").over(language.orderBy("calibrating", F.desc("band"))),
-        }
-    )
-    quota = max_grams // max(counts.select("lang").distinct().count(), 1)
-    kept = ranked.where(f"calibrating = only_calibrating AND so_far <= {quota}")
-    return banded.join(kept, ["lang", "calibrating", "band"], "left_semi")
+    bands = sorted(banded.groupBy("lang", "calibrating", -F.col("band")).count().collect())
+    languages, cut_offs = len({row.lang for row in bands}), {}
+    for language, own in groupby(bands, lambda row: row.lang):
+        calibrating, counted = next(groupby(own, lambda row: row.calibrating))
+        room = max_grams // languages
+        for *_, negated_band, grams in counted:
+            if (room := room - grams) >= 0:
+                cut_offs[language] = {"calibrating": calibrating, "band": -negated_band}
+    schema = "map<string, struct<calibrating: boolean, band: long>>"
+    cut_off = F.try_element_at(F.from_json(F.lit(json.dumps(cut_offs)), schema), "lang")
+    counted = F.col("calibrating") == cut_off.calibrating
+    return banded.where(counted & (F.col("band") >= cut_off.band))
 
 
 def _calibrated(models: LanguageModels, held_back: DataFrame) -> LanguageModels:
