@@ -105,7 +105,7 @@ def train_language_models(
 
 
 def identify_language(
-    docs: DataFrame, models: LanguageModels, min_acceptance: float = 0.1
+    docs: DataFrame, models: LanguageModels, min_acceptance: float = 0.01
 ) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, from ``text`` alone.
 
