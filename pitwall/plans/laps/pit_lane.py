@@ -11,7 +11,7 @@ from pitwall.operators.joins import join_groups, narrowed_to, union_rows
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.sequences import with_sums_before
-from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, timed_laps
+from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race
 from pitwall.plans.laps.trace import lap_positions
 from pitwall.plans.standings.results import distinct_results
 from pitwall.session import materialize
