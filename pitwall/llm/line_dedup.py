@@ -12,16 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.arrays import majority_bits, mix, offsets_of, owners, row_sums, run_offsets
+from pitwall.llm.arrays import majority_bits, mix, offsets_of, owners, ranges, row_sums, run_offsets
 from pitwall.llm.components import LINKS, linked_groups
 from pitwall.llm.edit_distance import similar
-from pitwall.llm.pigeonhole import Blocks, into_buckets, plan_blocks
+from pitwall.llm.pigeonhole import Blocks, plan_blocks
 from pitwall.llm.tables import (
     DOCUMENT,
     Stored,
@@ -36,6 +37,10 @@ from pitwall.llm.words import Words
 
 _BUCKET_ROWS = 1 << 14
 _SLICE_CHARACTERS = 1 << 25
+_LINES_PER_PACKING = 1 << 19
+_PAIRS_AT_ONCE = 1 << 10
+_ENTRY = np.dtype([("key", "i8"), ("fingerprint", "u8"), ("length", "i4")])
+_PACKS = "table int, bucket long, pack long, load double, entries binary"
 _OCCURRENCES = "doc_id long, digest long, line int, key long, fingerprint long, length int"
 
 
@@ -88,14 +93,14 @@ def _verified_links(
     texts: DataFrame, lines: Stored, matcher: _Matcher, slice_rows: int
 ) -> DataFrame:
     """Enough pairs of line keys to connect all lines that are close and similar."""
-    entries = into_buckets(lines.rows.select("key", "fingerprint", "length"), matcher.blocks)
-    load = F.greatest(F.lit(1 / slice_rows), F.col("length") / _SLICE_CHARACTERS)
-    entries = with_slices(entries, "bucket", load, "key")
-    meetings = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    entries = lines.rows.select(*_ENTRY.names)
+    packs = entries.mapInArrow(partial(_packs, matcher.blocks, slice_rows), _PACKS)
+    packs = with_slices(packs, "bucket", F.col("load"), "pack")
+    meetings = packs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     cell = F.hash("bucket", F.least("slice", "other"), F.greatest("slice", "other"))
     suspects = store(
         meetings.where("slices = 1 OR slice != other")
-        .select("table", cell.alias("cell"), "key", "fingerprint", "length")
+        .select("table", cell.alias("cell"), "entries")
         .groupBy("table", "cell")
         .applyInArrow(lambda rows: matcher.suspects(rows), "table int, cell int, key long")
     )
@@ -125,17 +130,20 @@ class _Matcher:
 
     def suspects(self, cell: pa.Table) -> pa.Table:
         """The lines that have a close fingerprint in this cell."""
-        suspect = np.zeros(len(cell), bool)
-        for left, right in self._close_pairs(cell):
+        entries = np.frombuffer(b"".join(cell["entries"].to_numpy()), _ENTRY)
+        suspect = np.zeros(len(entries), bool)
+        for left, right in self._close_pairs(cell, entries["fingerprint"], entries["length"]):
             suspect[left] = suspect[right] = True
-        return cell.select(["table", "cell", "key"]).filter(suspect)
+        place = {name: pa.repeat(cell[name][0], suspect.sum()) for name in ("table", "cell")}
+        return pa.table({**place, "key": entries["key"][suspect]})
 
     def links(self, cell: pa.Table) -> pa.Table:
         """A spanning forest of the cell's close and similar lines."""
         chunks = text_chunks(cell["text"].combine_chunks())
         texts = [text for _, chunk in chunks for text in Words(chunk).normalised()]
         group, links = np.arange(len(cell)), []
-        for left, right in self._close_pairs(cell):
+        fingerprints, lengths = unsigned(cell["fingerprint"]), cell["length"].to_numpy()
+        for left, right in self._close_pairs(cell, fingerprints, lengths):
             apart = group[left] != group[right]
             for a, b in zip(left[apart].tolist(), right[apart].tolist(), strict=True):
                 if group[a] != group[b] and similar(texts[a], texts[b], self.min_similarity):
@@ -144,32 +152,86 @@ class _Matcher:
         ends = cell["key"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
         return pa.table({"source": ends[:, 0], "target": ends[:, 1]})
 
-    def _close_pairs(self, cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _close_pairs(
+        self, cell: pa.Table, fingerprints: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """In portions, the rows that are close in fingerprint and in length.
 
         The cell's rows agree in its table's blocks, and are here joined on one later block. A pair
         that also agrees in an earlier block is left to the cell that is keyed by that one.
         """
-        fingerprints, lengths = unsigned(cell["fingerprint"]), cell["length"].to_numpy()
         keyed = self.blocks.tables[cell["table"][0].as_py()]
         masks = np.array(self.blocks.masks, np.uint64)
         for block in range(keyed[-1] + 1, len(masks)):
-            order = np.argsort(fingerprints & masks[block])
-            ordered, earlier = fingerprints[order], np.delete(masks[:block], keyed)
-            rows, gap = np.arange(len(ordered) - 1), 1
-            while len(rows):
-                differences = ordered[rows] ^ ordered[gap:][rows]
-                joined = differences & masks[block] == 0
-                close = np.flatnonzero(joined & (np.bitwise_count(differences) <= self.max_bits))
-                if len(close):
-                    close = rows[close[(differences[close, None] & earlier).all(axis=1)]]
-                    left, right = order[close], order[close + gap]
-                    shorter, longer = np.sort([lengths[left], lengths[right]], axis=0)
-                    possible = shorter + 1 > self.min_similarity * longer
-                    yield left[possible], right[possible]
-                gap += 1
-                rows = rows[joined]
-                rows = rows[: np.searchsorted(rows, len(ordered) - gap)]
+            earlier = np.delete(masks[:block], keyed)
+            for pairs in _join_on_block(fingerprints, masks[block], self.max_bits):
+                differences = np.bitwise_xor(*fingerprints[pairs])
+                first_met = (differences[:, None] & earlier).all(axis=1)
+                shorter, longer = np.minimum(*lengths[pairs]), np.maximum(*lengths[pairs])
+                yield pairs[:, first_met & (shorter + 1 > self.min_similarity * longer)]
+
+
+def _join_on_block(fingerprints: np.ndarray, mask: int, max_bits: int) -> Iterator[np.ndarray]:
+    """In portions, the pairs of rows that agree under a mask and differ in at most ``max_bits``.
+
+    Each row is compared with the one a given gap after it. With the longest runs of equal blocks
+    first, the rows that still have a partner at that gap lie together at the front.
+    """
+    order = np.argsort(fingerprints & mask)
+    runs = run_offsets(fingerprints[order] & mask)
+    longest_first = np.argsort(-np.diff(runs))
+    sizes = np.diff(runs)[longest_first]
+    order = order[ranges(runs[longest_first], sizes)]
+    ordered, gaps = fingerprints[order], np.arange(1, sizes[0])
+    ends, found, count = offsets_of(sizes)[np.searchsorted(-sizes, -gaps)], [], 0
+    for gap, end in zip(gaps.tolist(), ends.tolist(), strict=True):
+        differences = ordered[: end - gap] ^ ordered[gap:end]
+        (close,) = (np.bitwise_count(differences) <= max_bits).nonzero()
+        if len(close):
+            close = close[differences[close] & mask == 0]
+            found.append(order[[close, close + gap],])
+            count += len(close)
+        if found and (count > _PAIRS_AT_ONCE or gap == gaps[-1]):
+            yield np.hstack(found)
+            found, count = [], 0
+
+
+def _packs(
+    blocks: Blocks, slice_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Deal lines to a bucket in every table. Those of one bucket travel together as one row.
+
+    A pack's ``load`` is the share of a slice that its lines take up: a quarter or less.
+    """
+    for entries in _gathered(batches):
+        for table, mask in enumerate(blocks.table_masks):
+            buckets = (mix(entries["fingerprint"] & mask) + table).view(np.int64)
+            order = np.argsort(buckets)
+            buckets, ordered = buckets[order], entries.take(order)
+            loads = np.maximum(1 / slice_rows, ordered["length"] / _SLICE_CHARACTERS)
+            cuts = np.union1d(run_offsets(buckets), run_offsets(np.floor(4 * loads.cumsum())))
+            bounds = _ENTRY.itemsize * cuts.astype(np.int32)
+            buffers = map(pa.py_buffer, (bounds, ordered.tobytes()))
+            columns = {
+                "table": np.full(len(cuts) - 1, table, np.int32),
+                "bucket": buckets[cuts[:-1]],
+                "pack": ordered["key"][cuts[:-1]],
+                "load": row_sums(loads, cuts),
+                "entries": pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *buffers]),
+            }
+            yield pa.record_batch(columns)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    pending = []
+    for batch in batches:
+        columns = batch["key"], unsigned(batch["fingerprint"]), batch["length"]
+        pending.append(np.rec.fromarrays(columns, _ENTRY))
+        if sum(map(len, pending)) >= _LINES_PER_PACKING:
+            yield np.concatenate(pending)
+            pending = []
+    if pending:
+        yield np.concatenate(pending)
 
 
 def line_signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -23,6 +23,11 @@ class Blocks:
     masks: tuple[int, ...]
     tables: tuple[tuple[int, ...], ...]
 
+    @property
+    def table_masks(self) -> list[int]:
+        """The bits that key each table."""
+        return [sum(self.masks[block] for block in table) for table in self.tables]
+
 
 def plan_blocks(max_bits: int, count: int, bucket_rows: int, spare_blocks: int = 0) -> Blocks:
     """The fewest tables that leave about ``bucket_rows`` of ``count`` fingerprints per bucket.
@@ -43,8 +48,7 @@ def plan_blocks(max_bits: int, count: int, bucket_rows: int, spare_blocks: int =
 
 def into_buckets(rows: DataFrame, blocks: Blocks) -> DataFrame:
     """Repeat each row once per ``table``, with the ``bucket`` of its ``fingerprint`` there."""
-    keys = (sum(blocks.masks[block] for block in table) for table in blocks.tables)
-    masks = F.array(*(F.lit(key - (key >> 63 << 64)).cast("long") for key in keys))
+    masks = F.array(*(F.lit(key - (key >> 63 << 64)).cast("long") for key in blocks.table_masks))
     repeated = rows.select("*", F.posexplode(masks).alias("table", "mask"))
     bucket = F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.col("mask")))
     return repeated.withColumn("bucket", bucket).drop("mask")
