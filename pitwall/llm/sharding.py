@@ -11,17 +11,14 @@ import json
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import store, unused_name
-from pitwall.session import materialize_with
+from pitwall.llm.tables import unused_name
 from pitwall.sources.files import Folder
 
-# A shard's records are numbered in this many independent lanes, so no task sorts a whole shard.
-_LANES = 256
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -57,11 +54,15 @@ def plan_shards(
     """
     if not 1 <= shards <= slots:
         raise ValueError(f"shards must be between 1 and the {slots} slots, not {shards}")
-    hashed, measured = materialize_with(_hashed(records, layout), total=F.sum("size"))
-    groups = hashed.groupBy("key").agg(F.sum("size").alias("size"))
-    heavy = groups.where(F.col("size") > (measured["total"] or 0) / shards)
-    spread_keys = sorted(row.key for row in heavy.collect())
+    hashed, spread_keys = _hashed(records, layout), []
     sizes = _slot_sizes(hashed, slots, spread_keys)
+    share = sum(sizes) / shards
+    if outsized := [slot for slot, size in enumerate(sizes) if size > share]:
+        groups = hashed.where(F.pmod("key", F.lit(slots)).isin(outsized)).groupBy("key")
+        heavy = groups.agg(F.sum("size").alias("size")).where(F.col("size") > share)
+        spread_keys = sorted(row.key for row in heavy.collect())
+    if spread_keys:
+        sizes = _slot_sizes(hashed, slots, spread_keys)
 
     shard_of_slot, loads = [slot % shards for slot in range(slots)], [0] * shards
     for slot in sorted(range(slots), key=lambda slot: -sizes[slot]):
@@ -115,30 +116,31 @@ def rebalance(
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add each record's ``virtual_slot``, its ``shard`` and its ``position`` there, from 0.
 
-    Positions have no gaps and follow a hash of the id, which shuffles each shard. Null is a key
-    and an id like any other, and with the default layout a null or empty text weighs one byte. A
-    very long record is never cut, and may make its shard the largest. Repeated rows each get a
-    position of their own, and an empty table stays empty. Other columns pass through; those with
-    the names of the added ones are replaced.
+    Positions have no gaps and follow a hash of the id, which shuffles each shard. They are counted
+    in lanes of equal size, about as many as there are slots, so no task sorts a whole shard.
+
+    Null is a key and an id like any other, and with the default layout a null or empty text weighs
+    one byte. A very long record is never cut, and may make its shard the largest. Repeated rows
+    each get a position of their own, and an empty table stays empty. Other columns pass through;
+    those with the names of the added ones are replaced.
     """
-    key, record_id = _hashes(slot_map.layout)
-    slot = _slot(key, record_id, len(slot_map.shard_of_slot), slot_map.spread_keys)
-    shard_of_slot = F.from_json(F.lit(json.dumps(slot_map.shard_of_slot)), "array<int>")
-    lane, order, before = (unused_name(records, name) for name in ("lane", "order", "before"))
+    slots, (key, record_id) = len(slot_map.shard_of_slot), _hashes(slot_map.layout)
+    slot = _slot(key, record_id, slots, slot_map.spread_keys)
+    shard, lanes = _look_up(slot_map.shard_of_slot, slot).cast("int"), slots // slot_map.shards
+    lane, order = (unused_name(records, name) for name in ("lane", "order"))
     placed = records.withColumns(
         {
             "virtual_slot": slot,
-            "shard": F.get(shard_of_slot, slot),
-            lane: F.pmod(F.xxhash64(record_id), F.lit(_LANES)),
+            "shard": shard,
+            lane: shard * lanes + F.pmod(F.hash(record_id), F.lit(lanes)),
             order: record_id,
         }
     )
-    earlier_lanes = Window.partitionBy("shard").orderBy(lane)
-    lanes = placed.groupBy("shard", lane).count()
-    starts = lanes.withColumn(before, F.sum("count").over(earlier_lanes) - F.col("count"))
-    in_lane = F.row_number().over(Window.partitionBy("shard", lane).orderBy(order)) - 1
-    numbered = placed.join(store(starts.drop("count")).for_join, ["shard", lane])
-    return numbered.withColumn("position", F.col(before) + in_lane).drop(lane, order, before)
+    counts = dict(placed.groupBy(lane).count().collect())
+    before = list(accumulate((counts.get(own, 0) for own in range(slots)), initial=0))
+    starts = [before[own] - before[own - own % lanes] for own in range(slots)]
+    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(order)) - 1
+    return placed.withColumn("position", _look_up(starts, F.col(lane)) + in_lane).drop(lane, order)
 
 
 def write_shards(records: DataFrame, slot_map: SlotMap, location: str) -> None:
@@ -173,6 +175,11 @@ def _file_name(version: int) -> str:
     return f"slot-map-{version:010d}.json"
 
 
+def _look_up(table: list[int], index: Column) -> Column:
+    """An entry of a table with one number per slot, which becomes a single constant of the plan."""
+    return F.get(F.from_json(F.lit(json.dumps(table)), "array<long>"), index)
+
+
 def _hashes(layout: Layout) -> tuple[Column, Column]:
     key = F.xxhash64(F.expr(layout.key))
     return key, F.xxhash64(key, F.expr(layout.record_id))
