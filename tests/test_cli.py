@@ -137,7 +137,9 @@ def test_every_streaming_job_runs_on_delivered_files(spark, run, tmp_path):
         "latest_results": 1,
         "correction_activity": 1,
         "correction_sessions": 1,
+        "lap_stretches": 1,
         "timing_board": 1,
         "pit_lane_traffic": 1,
+        "stops_and_laps": 2,
         "pit_laps": 1,
     }
