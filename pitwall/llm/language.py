@@ -24,7 +24,7 @@ from pitwall.llm.arrays import mix, offsets_of, ranges, row_sums
 from pitwall.llm.calibration import Sigmoid, fit_sigmoid
 from pitwall.llm.kneser_ney import UNIFORM_BITS, CharacterModel, HashedGrams
 from pitwall.llm.tables import with_fields
-from pitwall.llm.tasks import lists, per_text, share, structs, text_chunks
+from pitwall.llm.tasks import limit_batches, lists, per_text, share, structs, text_chunks
 from pitwall.llm.words import Words
 from pitwall.session import materialize
 
@@ -87,6 +87,7 @@ def train_language_models(
     ``max_grams`` equally and keep their most frequent n-grams, which bounds the models, and with
     them the broadcast, to under 160 bytes per n-gram. Repeated rows count repeatedly.
     """
+    limit_batches(labelled.sparkSession)
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
     calibrating = F.pmod(F.xxhash64("text"), F.lit(calibration_fold)) == 0
     counted = labelled.withColumn("calibrating", calibrating).mapInArrow(

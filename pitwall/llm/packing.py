@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.arrays import offsets_of, owners
 from pitwall.llm.bin_packing import pack
-from pitwall.llm.tables import store, unused_name, with_slices
+from pitwall.llm.tables import identified, store, unused_name, with_slices
 from pitwall.llm.tasks import share, text_chunks
 from pitwall.llm.tokens import ID_BYTES, Encoder
 
@@ -63,7 +63,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
                 doc_ids, numbers = batch["doc_id"].take(owner), pa.array(numbers, pa.int32())
                 yield pa.record_batch({"doc_id": doc_ids, "piece": numbers, "ids": ids})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = identified(docs).drop("digest")
     return texts.mapInArrow(cut, "doc_id long, piece int, ids binary").select(
         "doc_id",
         "piece",

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.tasks import limit_batches
 from pitwall.session import materialize_with
 
 # The size in memory up to which a side table is sent to every executor instead of being shuffled.
@@ -51,7 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """Only the ``doc_id``, ``digest`` and ``text`` of documents."""
+    """Only the ``doc_id``, ``digest`` and ``text`` of documents, ready for Python tasks."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
 
 

@@ -19,7 +19,19 @@ T = TypeVar("T")
 
 CHUNK_BYTES = 1 << 18
 _BYTES_PER_ROW = 64
-_REUSED_BYTES = 31 << 20
+_REUSED_BYTES = 15 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3_800_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in batches of under 4 MB, unless the session sets a size.
+
+    Several copies of a batch lie outside the JVM's heap at once. Spark reads the setting when a
+    query runs, so it has to stay set.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def text_chunks(
@@ -35,6 +47,7 @@ def text_chunks(
     sizes = pc.binary_length(encoded).fill_null(0).to_numpy()
     for rows in bounded_slices(sizes + _BYTES_PER_ROW, chunk_bytes):
         yield rows, [(text or b"").decode(errors="replace") for text in encoded[rows].to_pylist()]
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
@@ -48,6 +61,7 @@ def per_text(
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for _, chunk in text_chunks(texts, chunk_bytes)])
 
+    limit_batches(SparkSession.active())
     column = F.col(text) if isinstance(text, str) else text
     return F.arrow_udf(run, result_type)(column.cast("string"))
 
