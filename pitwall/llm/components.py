@@ -1,4 +1,11 @@
-"""Connected groups of linked fingerprints."""
+"""Connected groups of linked fingerprints.
+
+A bucket is usually crowded because it holds near copies of one text, and a few links per copy
+connect those. Crowded buckets are therefore searched twice: first each slice by itself, and then
+across slices, but only for what is outside the bucket's largest group. No group is left incomplete,
+and the work grows with the number of copies rather than its square. The idea is that of Sutton,
+Ben-Nun and Barak, "Optimizing parallel graph connectivity computation via subgraph sampling".
+"""
 
 from __future__ import annotations
 
@@ -6,9 +13,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.llm.arrays import spanning_links
-from pitwall.llm.tables import store
+from pitwall.llm.tables import Stored, store
 from pitwall.operators.graph import connected_components
 
 # The most links, of 16 bytes each, that are resolved by one task instead of by repeated joins.
@@ -26,6 +34,24 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return stored.rows.coalesce(1).mapInArrow(_label, "node long, component long")
 
 
+def extended_groups(groups: Stored, links: DataFrame) -> DataFrame:
+    """Earlier ``linked_groups``, grown and merged by more links."""
+    return linked_groups(links.union(groups.rows.select("node", "component")))
+
+
+def with_settled(entries: DataFrame, node: str, groups: Stored) -> DataFrame:
+    """Add ``settled``: whether the ``node`` is in the group that fills most of its ``bucket``.
+
+    Two settled entries of a bucket are connected already, so comparing them could add nothing.
+    """
+    labels = groups.for_join.withColumnRenamed("node", node)
+    labelled = store(entries.join(labels, node, "left")).rows
+    sizes = labelled.where("component IS NOT NULL").groupBy("bucket", "component").count()
+    largest = store(sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("largest")))
+    settled = F.expr("(component = largest) IS TRUE").alias("settled")
+    return labelled.join(largest.for_join, "bucket", "left").select(*entries.columns, settled)
+
+
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if gathered := list(batches):
         links = pa.Table.from_batches(gathered)

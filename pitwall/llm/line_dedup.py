@@ -11,36 +11,38 @@ Pairs never leave a task, and a pair that is already connected there is not veri
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.arrays import majority_bits, mix, offsets_of, owners, ranges, row_sums, run_offsets
-from pitwall.llm.components import LINKS, linked_groups
-from pitwall.llm.edit_distance import similar
+from pitwall.llm.components import LINKS, extended_groups, linked_groups, with_settled
+from pitwall.llm.line_matching import Cell, LineRule
 from pitwall.llm.pigeonhole import Blocks, plan_blocks
 from pitwall.llm.tables import (
     DOCUMENT,
     Stored,
     attach,
+    crowded_groups,
     identified,
     store,
     unused_name,
     with_slices,
 )
-from pitwall.llm.tasks import text_chunks, unsigned
+from pitwall.llm.tasks import text_chunks
 from pitwall.llm.words import Words
 
 _BUCKET_ROWS = 1 << 14
 _SLICE_CHARACTERS = 1 << 25
 _LINES_PER_PACKING = 1 << 19
-_PAIRS_AT_ONCE = 1 << 10
-_ENTRY = np.dtype([("key", "i8"), ("fingerprint", "u8"), ("length", "i4")])
+_ENTRY = np.dtype([("key", "i8"), ("fingerprint", "i8"), ("length", "i4")])
 _PACKS = "table int, bucket long, pack long, load double, entries binary"
+_UNPACKED = "table int, bucket long, key long, fingerprint long, length int"
+_SUSPECTS = "table int, cell int, key long"
 _OCCURRENCES = "doc_id long, digest long, line int, key long, fingerprint long, length int"
 
 
@@ -52,8 +54,9 @@ def remove_repeated_lines(
     Lines end at a line feed and are compared as lower-cased words, without punctuation. Two are
     linked if the SimHashes of their sets of words differ in at most ``max_bits`` bits and their
     edit similarity is at least ``min_similarity``. Of each connected group, the occurrence with
-    the smallest ``doc_id`` and line number stays, exactly as written. No link is missed: a bucket
-    with more than ``slice_rows`` lines is cut up, and every two slices meet in some task.
+    the smallest ``doc_id`` and line number stays, exactly as written. No link is missed: a crowded
+    bucket is cut up, so that a task holds about twice ``slice_rows`` lines at most, and each line
+    outside its largest group meets all of the bucket's lines in some task.
 
     Lines without a word always stay, so null and empty texts are unchanged; a text that loses all
     its lines becomes empty. Long texts and lines are compared in full. A null id counts as the
@@ -70,10 +73,9 @@ def remove_repeated_lines(
         )
     )
     blocks = plan_blocks(max_bits, lines.count, _BUCKET_ROWS, spare_blocks=1)
-    links = _verified_links(texts, lines, _Matcher(blocks, max_bits, min_similarity), slice_rows)
+    groups = _line_groups(texts, lines, LineRule(blocks, max_bits, min_similarity), slice_rows)
 
-    members = store(linked_groups(links).toDF("key", "component"))
-    repeated = lines.rows.join(members.for_join, "key", "left")
+    repeated = lines.rows.join(groups.for_join.toDF("key", "component"), "key", "left")
     repeated = store(repeated.where("count > 1 OR component IS NOT NULL")).rows
     linked = repeated.where("component IS NOT NULL").groupBy("component")
     leaders = store(linked.agg(F.min("first").alias("leader")), 32)
@@ -89,111 +91,66 @@ def remove_repeated_lines(
     return _without_removed_lines(attach(docs, store(removed, 16 + 4 * F.size("removed_lines"))))
 
 
-def _verified_links(
-    texts: DataFrame, lines: Stored, matcher: _Matcher, slice_rows: int
-) -> DataFrame:
-    """Enough pairs of line keys to connect all lines that are close and similar."""
+def _line_groups(texts: DataFrame, lines: Stored, rule: LineRule, slice_rows: int) -> Stored:
+    """The ``linked_groups`` of the keys of all lines that are close and similar to another."""
     entries = lines.rows.select(*_ENTRY.names)
-    packs = entries.mapInArrow(partial(_packs, matcher.blocks, slice_rows), _PACKS)
-    packs = with_slices(packs, "bucket", F.col("load"), "pack")
-    meetings = packs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    cell = F.hash("bucket", F.least("slice", "other"), F.greatest("slice", "other"))
-    suspects = store(
-        meetings.where("slices = 1 OR slice != other")
-        .select("table", cell.alias("cell"), "entries")
+    packs = entries.mapInArrow(partial(_packs, rule.blocks, slice_rows), _PACKS)
+    crowded = crowded_groups(packs, "bucket", F.col("load") / 2)
+    packs = with_slices(packs, crowded, "pack")
+    suspects = (
+        packs.select("table", F.hash("bucket", "slice").alias("cell"), "entries")
         .groupBy("table", "cell")
-        .applyInArrow(lambda rows: matcher.suspects(rows), "table int, cell int, key long")
+        .applyInArrow(lambda rows: Cell(rule, _unpacked(rows)).suspects(), _SUSPECTS)
+    )
+    groups = store(linked_groups(_verified_links(texts, lines, store(suspects), rule)))
+    if not crowded.count:
+        return groups
+
+    sliced = packs.where("slices > 1").select("table", "bucket", "entries")
+    sliced = sliced.mapInArrow(lambda batches: map(_unpacked, batches), _UNPACKED)
+    cells = _meetings(with_settled(sliced, "key", groups), slice_rows).groupBy("table", "cell")
+    suspects = cells.applyInArrow(lambda rows: Cell(rule, rows).suspects(), _SUSPECTS)
+    return store(extended_groups(groups, _verified_links(texts, lines, store(suspects), rule)))
+
+
+def _meetings(entries: DataFrame, slice_rows: int) -> DataFrame:
+    """Deal lines to cells of two slices, so that each unsettled one meets its whole bucket.
+
+    A bucket's first ``open`` slices hold its unsettled lines, and ``closed`` more the settled ones.
+    """
+    settled, draw = F.col("settled"), F.xxhash64("key")
+    load = F.greatest(F.lit(1 / slice_rows), F.col("length") / _SLICE_CHARACTERS)
+    counts = entries.groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(settled, 0).otherwise(load))).alias("open"),
+        F.ceil(F.sum(F.when(settled, load).otherwise(0))).alias("closed"),
+    )
+    own = F.when(settled, F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
+    partners = F.col("open") + F.when(settled, 0).otherwise(F.col("closed"))
+    cell = F.hash("bucket", F.least("slice", "other"), F.greatest("slice", "other"))
+    return (
+        entries.join(store(counts.where("open > 0")).for_join, "bucket")
+        .withColumn("slice", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .where("slice != other OR open + closed = 1")
+        .select("table", cell.alias("cell"), *_ENTRY.names)
     )
 
-    details = F.struct("first.line", "table", "cell", "key", "fingerprint", "length")
+
+def _verified_links(texts: DataFrame, lines: Stored, suspects: Stored, rule: LineRule) -> DataFrame:
+    """Fetch each suspect's text once, and link the similar ones of each cell."""
+    keys = store(suspects.rows.select("key").distinct())
     wanted = (
-        lines.rows.join(suspects.for_join, "key")
+        lines.rows.join(keys.for_join, "key")
         .groupBy("first.doc_id", "first.digest")
-        .agg(F.collect_list(details).alias("wanted"))
+        .agg(F.collect_list(F.struct("first.line", *_ENTRY.names)).alias("wanted"))
     )
-    holders = attach(texts, store(wanted, 64 * F.size("wanted")), "inner")
+    holders = attach(texts, store(wanted, 48 * F.size("wanted")), "inner")
     with_text = F.transform(
         "wanted", lambda line: line.withField("text", F.get("lines", line["line"]))
     )
     fetched = holders.withColumn("lines", F.split("text", "\n")).select(F.inline(with_text))
-    cells = fetched.distinct().groupBy("table", "cell")
-    return cells.applyInArrow(lambda rows: matcher.links(rows), LINKS)
-
-
-@dataclass(frozen=True)
-class _Matcher:
-    """The work on one cell: a bucket, or two slices of a crowded one."""
-
-    blocks: Blocks
-    max_bits: int
-    min_similarity: float
-
-    def suspects(self, cell: pa.Table) -> pa.Table:
-        """The lines that have a close fingerprint in this cell."""
-        entries = np.frombuffer(b"".join(cell["entries"].to_numpy()), _ENTRY)
-        suspect = np.zeros(len(entries), bool)
-        for left, right in self._close_pairs(cell, entries["fingerprint"], entries["length"]):
-            suspect[left] = suspect[right] = True
-        place = {name: pa.repeat(cell[name][0], suspect.sum()) for name in ("table", "cell")}
-        return pa.table({**place, "key": entries["key"][suspect]})
-
-    def links(self, cell: pa.Table) -> pa.Table:
-        """A spanning forest of the cell's close and similar lines."""
-        chunks = text_chunks(cell["text"].combine_chunks())
-        texts = [text for _, chunk in chunks for text in Words(chunk).normalised()]
-        group, links = np.arange(len(cell)), []
-        fingerprints, lengths = unsigned(cell["fingerprint"]), cell["length"].to_numpy()
-        for left, right in self._close_pairs(cell, fingerprints, lengths):
-            apart = group[left] != group[right]
-            for a, b in zip(left[apart].tolist(), right[apart].tolist(), strict=True):
-                if group[a] != group[b] and similar(texts[a], texts[b], self.min_similarity):
-                    group[group == group[a]] = group[b]
-                    links.append((a, b))
-        ends = cell["key"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
-        return pa.table({"source": ends[:, 0], "target": ends[:, 1]})
-
-    def _close_pairs(
-        self, cell: pa.Table, fingerprints: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """In portions, the rows that are close in fingerprint and in length.
-
-        The cell's rows agree in its table's blocks, and are here joined on one later block. A pair
-        that also agrees in an earlier block is left to the cell that is keyed by that one.
-        """
-        keyed = self.blocks.tables[cell["table"][0].as_py()]
-        masks = np.array(self.blocks.masks, np.uint64)
-        for block in range(keyed[-1] + 1, len(masks)):
-            earlier = np.delete(masks[:block], keyed)
-            for pairs in _join_on_block(fingerprints, masks[block], self.max_bits):
-                differences = np.bitwise_xor(*fingerprints[pairs])
-                first_met = (differences[:, None] & earlier).all(axis=1)
-                shorter, longer = np.minimum(*lengths[pairs]), np.maximum(*lengths[pairs])
-                yield pairs[:, first_met & (shorter + 1 > self.min_similarity * longer)]
-
-
-def _join_on_block(fingerprints: np.ndarray, mask: int, max_bits: int) -> Iterator[np.ndarray]:
-    """In portions, the pairs of rows that agree under a mask and differ in at most ``max_bits``.
-
-    Each row is compared with the one a given gap after it. With the longest runs of equal blocks
-    first, the rows that still have a partner at that gap lie together at the front.
-    """
-    order = np.argsort(fingerprints & mask)
-    runs = run_offsets(fingerprints[order] & mask)
-    longest_first = np.argsort(-np.diff(runs))
-    sizes = np.diff(runs)[longest_first]
-    order = order[ranges(runs[longest_first], sizes)]
-    ordered, gaps = fingerprints[order], np.arange(1, sizes[0])
-    ends, found, count = offsets_of(sizes)[np.searchsorted(-sizes, -gaps)], [], 0
-    for gap, end in zip(gaps.tolist(), ends.tolist(), strict=True):
-        differences = ordered[: end - gap] ^ ordered[gap:end]
-        (close,) = (np.bitwise_count(differences) <= max_bits).nonzero()
-        if len(close):
-            close = close[differences[close] & mask == 0]
-            found.append(order[[close, close + gap],])
-            count += len(close)
-        if found and (count > _PAIRS_AT_ONCE or gap == gaps[-1]):
-            yield np.hstack(found)
-            found, count = [], 0
+    cells = fetched.distinct().join(suspects.for_join, "key").groupBy("table", "cell")
+    return cells.applyInArrow(lambda rows: Cell(rule, rows).links(), LINKS)
 
 
 def _packs(
@@ -205,7 +162,7 @@ def _packs(
     """
     for entries in _gathered(batches):
         for table, mask in enumerate(blocks.table_masks):
-            buckets = (mix(entries["fingerprint"] & mask) + table).view(np.int64)
+            buckets = (mix(entries["fingerprint"].view(np.uint64) & mask) + table).view(np.int64)
             order = np.argsort(buckets)
             buckets, ordered = buckets[order], entries.take(order)
             loads = np.maximum(1 / slice_rows, ordered["length"] / _SLICE_CHARACTERS)
@@ -222,11 +179,20 @@ def _packs(
             yield pa.record_batch(columns)
 
 
+def _unpacked(packs: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+    """One row per packed line, which also has its pack's other columns."""
+    entries = np.frombuffer(b"".join(packs["entries"].to_pylist()), _ENTRY)
+    sizes = pc.binary_length(packs["entries"]).to_numpy() // _ENTRY.itemsize
+    lines = packs.drop_columns("entries").take(owners(offsets_of(sizes)))
+    for name in _ENTRY.names:
+        lines = lines.append_column(name, pa.array(entries[name]))
+    return lines
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     pending = []
     for batch in batches:
-        columns = batch["key"], unsigned(batch["fingerprint"]), batch["length"]
-        pending.append(np.rec.fromarrays(columns, _ENTRY))
+        pending.append(np.rec.fromarrays(batch.columns, _ENTRY))
         if sum(map(len, pending)) >= _LINES_PER_PACKING:
             yield np.concatenate(pending)
             pending = []

@@ -21,12 +21,13 @@ from xxhash import xxh64_intdigest
 
 from pitwall.llm.arrays import majority_bits, offsets_of, spanning_links
 from pitwall.llm.bk_tree import Forest
-from pitwall.llm.components import LINKS, linked_groups
+from pitwall.llm.components import LINKS, extended_groups, linked_groups, with_settled
 from pitwall.llm.pigeonhole import into_buckets, plan_blocks
 from pitwall.llm.tables import (
     DOCUMENT,
     Stored,
     attach,
+    crowded_groups,
     identified,
     shuffle_partitions,
     store,
@@ -72,7 +73,7 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_bits`` bits are linked. ``component`` is one of the
     fingerprints that can be reached through links, and ``component_id`` the smallest such id. No
     link is missed: a bucket with more than ``tree_rows`` fingerprints gets several trees, which
-    different tasks search.
+    different tasks search. Only a fingerprint outside the bucket's largest group searches them all.
 
     Null, empty and blank texts share fingerprint 0 and so form one group. Long texts are read in
     full. Repeated rows are returned repeatedly. A null id is never a group's ``component_id``
@@ -81,8 +82,8 @@ def near_duplicate_groups(
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = store(identified(docs).select(*DOCUMENT, fingerprint)).rows
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    groups = linked_groups(_links(distinct, max_bits, tree_rows)).toDF("fingerprint", "component")
-    grouped = distinct.rows.join(store(groups).for_join, "fingerprint", "left")
+    groups = _fingerprint_groups(distinct, max_bits, tree_rows).for_join
+    grouped = distinct.rows.join(groups.toDF("fingerprint", "component"), "fingerprint", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = store(join_groups(grouped.drop("first_id"), leaders, ["component"]))
@@ -109,29 +110,46 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     return kept.where(F.col(repeats) == 1).union(once).drop(repeats)
 
 
-def _links(distinct: Stored, max_bits: int, tree_rows: int) -> DataFrame:
-    """Enough ``source``, ``target`` pairs of fingerprints to connect all that are close."""
+def _fingerprint_groups(distinct: Stored, max_bits: int, tree_rows: int) -> Stored:
+    """The ``linked_groups`` of all fingerprints that are close to another."""
     blocks = plan_blocks(max_bits, distinct.count, _BUCKET_ROWS)
-    entries = into_buckets(distinct.rows.select("fingerprint"), blocks)
-    entries = with_slices(entries, "bucket", F.lit(1 / tree_rows), "fingerprint")
+    entries = into_buckets(distinct.rows.select("fingerprint"), blocks).drop("table")
+    crowded = crowded_groups(entries, "bucket", F.lit(1 / tree_rows))
+    entries = with_slices(entries, crowded, "fingerprint")
     needed = math.ceil(distinct.count * len(blocks.tables) / _SHARD_ROWS)
-    shards = F.lit(max(needed, shuffle_partitions(entries.sparkSession)))
+    shards = max(needed, shuffle_partitions(entries.sparkSession))
 
-    planted = entries.withColumn("shard", F.pmod(F.xxhash64("bucket", "slice"), shards))
-    forests = planted.select("shard", "bucket", "fingerprint").groupBy("shard")
-    forests = store(forests.applyInArrow(_grow, _FORESTS), 16 * F.size("fingerprints"))
+    planted = _at_tree(entries, "slice", shards)
+    forests = planted.drop("slice").groupBy("shard").applyInArrow(_grow, _FORESTS)
+    forests = store(forests, 16 * F.size("fingerprints"))
+    groups = store(linked_groups(_links(planted, forests, max_bits)))
+    if not crowded.count:
+        return groups
 
-    # Links go both ways, so a fingerprint need not search the slices after its own.
-    probes = entries.withColumn("searched", F.explode(F.sequence(F.lit(0), "slice")))
-    shard = F.pmod(F.xxhash64("bucket", "searched"), shards).alias("shard")
-    portions = probes.groupBy(shard, "slice").agg(
-        F.collect_list(F.struct("bucket", "fingerprint")).alias("probes")
+    sliced = with_settled(entries.where("slices > 1"), "fingerprint", groups)
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    outsiders = sliced.where("NOT settled").withColumn("other", every_slice)
+    probes = _at_tree(outsiders.where("other != slice"), "other", shards)
+    return store(extended_groups(groups, _links(probes, forests, max_bits)))
+
+
+def _at_tree(entries: DataFrame, of_slice: str, shards: int) -> DataFrame:
+    """Address each entry to the ``tree`` of one slice of its bucket, and to that tree's shard."""
+    tree = F.xxhash64("bucket", of_slice)
+    shard = F.pmod(tree, F.lit(shards))
+    return entries.select(shard.alias("shard"), tree.alias("tree"), "slice", "fingerprint")
+
+
+def _links(probes: DataFrame, forests: Stored, max_bits: int) -> DataFrame:
+    """Enough pairs to connect each probe with all that is close to it in its tree."""
+    portions = probes.groupBy("shard", "slice").agg(
+        F.collect_list(F.struct("tree", "fingerprint")).alias("probes")
     )
     return portions.join(forests.for_join, "shard").mapInArrow(partial(_search, max_bits), LINKS)
 
 
 def _grow(entries: pa.Table) -> pa.Table:
-    forest = Forest.grow(entries["bucket"].to_numpy(), entries["fingerprint"].to_numpy())
+    forest = Forest.grow(entries["tree"].to_numpy(), entries["fingerprint"].to_numpy())
     arrays = {name: lists(values, [0, len(values)]) for name, values in vars(forest).items()}
     return pa.table({"shard": entries["shard"][:1], **arrays})
 
@@ -141,9 +159,9 @@ def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     for batch in batches:
         for row in batch.to_struct_array():
             arrays = (row[name].values.to_numpy() for name in ("buckets", "fingerprints", "edges"))
-            buckets, probes = (field.to_numpy() for field in row["probes"].values.flatten())
+            trees, probes = (field.to_numpy() for field in row["probes"].values.flatten())
             found, unmerged = [], 0
-            for pairs in Forest(*arrays).search(buckets, probes, radius):
+            for pairs in Forest(*arrays).search(trees, probes, radius):
                 found.append(np.stack(pairs)[:, pairs[0] != pairs[1]])
                 unmerged += found[-1].shape[1]
                 if unmerged > _LINKS_BEFORE_MERGING:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.arrays import offsets_of, owners
 from pitwall.llm.bin_packing import pack
-from pitwall.llm.tables import identified, store, unused_name, with_slices
+from pitwall.llm.tables import crowded_groups, identified, store, unused_name, with_slices
 from pitwall.llm.tasks import share, text_chunks
 from pitwall.llm.tokens import ID_BYTES, Encoder
 
@@ -94,7 +94,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 1 << 15) ->
     pools = F.lit(max(math.ceil(stored.count / pool_pieces), 1))
     pool = F.pmod(F.xxhash64("doc_id", "piece"), pools).alias("pool")
     lengths = stored.rows.select(F.col(key).alias("key"), "doc_id", "piece", "length", pool)
-    lengths = with_slices(lengths, "pool", F.lit(0.5 / pool_pieces), "key")
+    lengths = with_slices(lengths, crowded_groups(lengths, "pool", F.lit(0.5 / pool_pieces)), "key")
     places = (
         lengths.withColumn("pool", F.col("pool") + pools * F.col("slice").cast("long"))
         .drop("slice", "slices")

@@ -82,18 +82,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def with_slices(rows: DataFrame, group: str, load: Column, spread_by: str) -> DataFrame:
-    """Cut crowded groups: add the group's number of ``slices`` and the row's own ``slice``.
+def crowded_groups(rows: DataFrame, group: str, load: Column) -> Stored:
+    """The groups that need several ``slices``, where a row takes up the share ``load`` of one."""
+    loads = rows.groupBy(group).agg(F.ceil(F.sum(load)).cast("int").alias("slices"))
+    return store(loads.where("slices > 1"))
+
 
-    ``load`` is the share of one slice that a row takes up, and ``spread_by`` a column that tells
-    the rows of a group apart.
+def with_slices(rows: DataFrame, crowded: Stored, spread_by: str) -> DataFrame:
+    """Cut the ``crowded_groups``: add the group's number of ``slices`` and the row's ``slice``.
+
+    ``spread_by`` is a column that tells the rows of a group apart. Each group is cut differently,
+    so a row that is in several groups has other company in each.
     """
-    loads = rows.groupBy(group).agg(F.ceil(F.sum(load)).cast("int").alias("slices"))
-    crowded = store(loads.where("slices > 1"))
     if not crowded.count:
         return rows.withColumns({"slices": F.lit(1), "slice": F.lit(0)})
+    group = crowded.rows.columns[0]
     rows = rows.join(crowded.for_join, group, "left").fillna({"slices": 1})
-    return rows.withColumn("slice", F.pmod(F.xxhash64(spread_by), "slices").cast("int"))
+    return rows.withColumn("slice", F.pmod(F.xxhash64(group, spread_by), "slices").cast("int"))
 
 
 def bounded_sample(rows: DataFrame, limit: int, key: Sequence[str], count: int) -> DataFrame:

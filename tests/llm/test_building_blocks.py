@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from pitwall.llm.arrays import majority_bits, offsets_of, spanning_links
 from pitwall.llm.calibration import fit_sigmoid
 from pitwall.llm.pigeonhole import plan_blocks
-from pitwall.llm.tables import BROADCAST_BYTES_SETTING, bounded_sample, store, with_slices
+from pitwall.llm.tables import (
+    BROADCAST_BYTES_SETTING,
+    bounded_sample,
+    crowded_groups,
+    store,
+    with_slices,
+)
 from pitwall.llm.tasks import text_chunks
 from pitwall.llm.words import Words
 from pitwall.session import session_settings
@@ -82,7 +88,8 @@ def test_only_small_tables_are_broadcast(spark):
 
 def test_only_crowded_groups_are_sliced(spark):
     rows = spark.range(900).withColumn("group", F.greatest("id", F.lit(800)))
-    sizes = with_slices(rows, "group", F.lit(0.01), "id").groupBy("group", "slice").count()
+    crowded = crowded_groups(rows, "group", F.lit(0.01))
+    sizes = with_slices(rows, crowded, "id").groupBy("group", "slice").count()
     assert tuple(sizes.agg(F.count("*"), F.max("count") < 130, F.sum("count")).first()) == (
         99 + 9,
         True,

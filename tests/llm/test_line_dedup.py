@@ -1,13 +1,19 @@
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitwall.llm import line_dedup
+from pitwall.llm.arrays import spanning_links
+from pitwall.llm.components import with_settled
 from pitwall.llm.edit_distance import levenshtein, similar
 from pitwall.llm.line_dedup import line_signatures, remove_repeated_lines
-from pitwall.llm.tables import BROADCAST_BYTES_SETTING
+from pitwall.llm.line_matching import Cell, LineRule
+from pitwall.llm.pigeonhole import plan_blocks
+from pitwall.llm.tables import BROADCAST_BYTES_SETTING, store
 from pitwall.session import session_settings
 from tests.llm.corpus import documents, edited, kept_clashes, prose, smallest_linked, with_clashes
 from tests.support import tuples
@@ -59,6 +65,59 @@ def test_the_result_equals_a_comparison_of_all_lines(spark, monkeypatch, as_at_s
         assert tuples(shortened, "doc_id", "text") == expected
 
 
+def groups_by_cells(prints: np.ndarray, texts: list[str]) -> dict[int, int]:
+    """Each line's smallest linked one, with one cell for each bucket."""
+    rule = LineRule(plan_blocks(6, len(texts), 1000, spare_blocks=1), 6, 0.8)
+    columns = {"fingerprint": prints.view(np.int64), "length": list(map(len, texts)), "text": texts}
+    keys, links = np.arange(len(texts)), []
+    for table, mask in enumerate(rule.blocks.table_masks):
+        place = {"table": np.full(len(texts), table), "cell": prints & mask}
+        lines = pa.table({**place, "key": keys, **columns})
+        for bucket in np.unique(prints & mask):
+            if suspects := Cell(rule, lines.filter(prints & mask == bucket)).suspects():
+                links.append(Cell(rule, lines.take(suspects["key"])).links())
+    ends = (column.to_numpy() for column in pa.concat_tables(links).columns)
+    return {key: key for key in keys} | dict(zip(*spanning_links(*ends), strict=True))
+
+
+def prints_around_zero(count: int, bit_share: float) -> np.ndarray:
+    bits = np.random.default_rng(count).random((count, 64)) < bit_share
+    return np.packbits(bits, axis=1).view(np.uint64).ravel()
+
+
+@pytest.mark.parametrize("bit_share", [0.0, 0.04, 0.07, 0.1])
+def test_a_crowd_of_close_fingerprints_with_several_texts_loses_no_link(bit_share):
+    prints = prints_around_zero(600, bit_share)
+    texts = ["abcdefghijklmnopqrst"[n % 20] * 5 for n in range(len(prints))]
+    close = np.bitwise_count(prints[:, None] ^ prints) <= 6
+    expected = smallest_linked(range(len(texts)), lambda a, b: texts[a] == texts[b] and close[a, b])
+    assert groups_by_cells(prints, texts) == expected
+
+
+def test_the_pairs_of_a_crowd_of_near_copies_are_not_listed(monkeypatch):
+    considered, first_met = [], Cell._first_met
+
+    def counting(cell, left, right, earlier):
+        considered.append(len(right))
+        return first_met(cell, left, right, earlier)
+
+    monkeypatch.setattr(Cell, "_first_met", counting)
+    texts = [f"you are visitor number {n} of this very fine page" for n in range(4000)]
+    assert set(groups_by_cells(prints_around_zero(4000, 0.02), texts).values()) == {0}
+    assert sum(considered) < 50 * len(texts)
+
+
+def test_only_outsiders_meet_every_slice_of_a_crowded_bucket(spark):
+    columns = "0 AS table", "7L AS bucket", "id AS key", "0L AS fingerprint", "1 AS length"
+    groups = store(spark.range(1, 2000).selectExpr("id AS node", "IF(id < 3, 1L, 3L) AS component"))
+    entries = with_settled(spark.range(2000).selectExpr(*columns), "key", groups)
+    cells = {key: set() for key in range(2000)}
+    for key, cell in tuples(line_dedup._meetings(entries, slice_rows=50), "key", "cell"):
+        cells[key].add(cell)
+    assert all(cells[outsider] & own for outsider in range(3) for own in cells.values())
+    assert len(cells[0]) == 40 and all(len(cells[key]) == 1 for key in range(3, 2000))
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose(1, 100_000), "\n".join(prose(n, 8) for n in range(10, 3000))
     rows = [
