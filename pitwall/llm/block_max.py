@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pitwall.llm.arrays import bounded_slices, offsets_of, owners, ranges, row_sums
+from pitwall.llm.arrays import bounded_slices, find, offsets_of, owners, ranges, run_offsets
 
 _CELLS_AT_ONCE = 1 << 20
 
@@ -35,7 +35,10 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """Prunes best when similar vectors are next to each other."""
+    """Prunes best when similar vectors are next to each other.
+
+    Only the cells of a term and a block that have postings are held, so its size follows theirs.
+    """
 
     def __init__(self, vectors: SparseVectors, term_count: int, block_rows: int = 128) -> None:
         self._block_rows, self._blocks = block_rows, len(vectors) // block_rows + 1
@@ -43,9 +46,10 @@ class BlockMaxIndex:
         cells = vectors.terms.astype(np.int64) * self._blocks + block
         order = np.argsort(cells, kind="stable")
         self._rows, self._weights = row_in_block[order].astype(np.int16), vectors.weights[order]
-        self._offsets = offsets_of(np.bincount(cells, minlength=term_count * self._blocks))
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, vectors.weights)
+        self._offsets = run_offsets(cells[order])
+        self._cells = cells[order[self._offsets[:-1]]]
+        self._maxima = np.maximum.reduceat(self._weights, self._offsets[:-1])
+        self._term_cells = np.searchsorted(self._cells, np.arange(term_count + 1) * self._blocks)
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` rows with the highest inner product, best first, and those products.
@@ -64,7 +68,7 @@ class BlockMaxIndex:
     def _search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Every query reads its blocks from the highest bound down, while they can still win."""
         rows, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        bounds = row_sums(self._maxima[queries.terms] * queries.weights[:, None], queries.offsets)
+        bounds = self._bounds(queries)
         active = np.arange(len(queries))
         for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
             active = active[bounds[active, blocks[active]] > scores[active, -1]]
@@ -78,13 +82,25 @@ class BlockMaxIndex:
             rows[active] = np.take_along_axis(np.hstack([rows[active], new_rows]), best, axis=1)
         return rows, scores
 
+    def _bounds(self, queries: SparseVectors) -> np.ndarray:
+        """The most that each query can score in each block."""
+        first = self._term_cells[queries.terms]
+        counts = self._term_cells[queries.terms + 1] - first
+        cells = ranges(first, counts)
+        shifts = (owners(queries.offsets) - queries.terms) * self._blocks
+        targets = self._cells[cells] + np.repeat(shifts, counts)
+        products = np.repeat(queries.weights, counts) * self._maxima[cells]
+        sums = np.bincount(targets, products, minlength=len(queries) * self._blocks)
+        return sums.reshape(len(queries), self._blocks)
+
     def _score_blocks(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
         """Each query's products with the rows of one block, from that block's postings."""
         query = owners(queries.offsets)
-        cells = queries.terms.astype(np.int64) * self._blocks + blocks[query]
+        wanted = queries.terms.astype(np.int64) * self._blocks + blocks[query]
+        held, cells = find(self._cells, wanted)
         counts = self._offsets[cells + 1] - self._offsets[cells]
         postings = ranges(self._offsets[cells], counts)
-        targets = np.repeat(query * self._block_rows, counts) + self._rows[postings]
-        products = np.repeat(queries.weights, counts) * self._weights[postings]
+        targets = np.repeat(query[held] * self._block_rows, counts) + self._rows[postings]
+        products = np.repeat(queries.weights[held], counts) * self._weights[postings]
         sums = np.bincount(targets, products, minlength=len(queries) * self._block_rows)
         return sums.reshape(len(queries), self._block_rows)

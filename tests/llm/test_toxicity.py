@@ -9,7 +9,7 @@ from pitwall.llm.arrays import offsets_of
 from pitwall.llm.block_max import BlockMaxIndex, SparseVectors
 from pitwall.llm.tables import read_table
 from pitwall.llm.toxicity import score_toxicity
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import documents, edited, prose, with_clashes
 from tests.support import frame, tuples
 
 # Made-up insults for the test.
@@ -67,6 +67,33 @@ def test_new_texts_and_odd_rows(spark, max_examples):
     assert len({own.example_id for row in found for own in row.evidence}) <= max_examples
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    # A made-up rant for the test: thousands of ordinary words and one insult.
+    rant = prose(1, 5000, "south") + " snarfle"
+    rows = [(n, prose(n, 40) + (f" {INSULTS[n % 3]}" if n < 60 else "")) for n in range(900)]
+    rows += [(1000 + n, edited(rant, n)) for n in range(200)]
+    labels = labels_of(spark, *((n, int(not 60 <= n < 1000)) for n, _ in rows))
+    rows += [(2000 + n, f"{prose(2000 + n, 40)} {word}") for n, word in enumerate([*INSULTS, ""])]
+    found = score_toxicity(documents(spark, *rows), labels).where("doc_id >= 2000").sort("doc_id")
+    assert [row.score >= 0.5 for row in found.collect()] == [True, True, True, False]
+
+
+def test_shards_of_terms_and_examples_give_the_same_cosines_and_scores(spark):
+    def insults(n: int) -> str:
+        return f" {INSULTS[n % 3]}" * (1 + n % 7) + f" {INSULTS[n % 2]}" if n < 50 else ""
+
+    docs = documents(spark, *((n, prose(n, 20) + insults(n)) for n in [0, *range(200)]), (-1, None))
+    labels = labels_of(spark, *((n, int(n < 50)) for n in range(5, 200)))
+    whole, sharded = (
+        score_toxicity(docs, labels, **sizes).sort("doc_id").collect()
+        for sizes in ({}, {"shard_terms": 10, "shard_bytes": 4000})
+    )
+    for ours, theirs in zip(whole, sharded, strict=True):
+        cosines = [own.cosine for own in theirs.evidence]
+        assert [own.cosine for own in ours.evidence] == pytest.approx(cosines)
+        assert ours.doc_id == theirs.doc_id and ours.score == pytest.approx(theirs.score)
+
+
 @pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
 def test_labels_of_at_most_one_kind(spark, labels, toxic):
     scored = score_toxicity(documents(spark, (1, "a b"), (2, None)), labels_of(spark, *labels))
