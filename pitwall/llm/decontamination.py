@@ -33,14 +33,15 @@ _OVERLAPS = "doc_id long, digest long, item_id long, first_word long, last_word
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    Words beyond the end of either text count as differing. An item with too few words for that
-    must occur whole, and one with fewer than ``shortest_item`` proves nothing and is ignored.
+    Words beyond the end of either text count as differing. A shorter item is its own window, with
+    its share of the substitutions rounded down: by default one from 7 words on, and none below.
+    Raise ``shortest_item`` to ignore items so short that ordinary text would hold them.
     The masks are checked to leave a hit in every overlap, wherever its differences are.
     """
 
     window: int = 13
     substitutions: int = 2
-    shortest_item: int = 8
+    shortest_item: int = 1
     masks: tuple[str, ...] = ("1101111", "110010111")
 
     def __post_init__(self) -> None:
@@ -52,8 +53,15 @@ class OverlapRule:
         for differing in combinations(range(self.window), self.substitutions):
             if not any(seed.isdisjoint(differing) for seed in placed):
                 raise ValueError(f"The masks miss an overlap that differs at words {differing}")
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError(f"No mask fits into an item of {self.shortest_item} words")
+
+    def needed(self, item_words: np.ndarray) -> np.ndarray:
+        """How many words of a window must agree, for items of the given lengths."""
+        words = np.minimum(item_words, self.window)
+        return words - words * self.substitutions // self.window
+
+    def piece_words(self, item_words: np.ndarray) -> np.ndarray:
+        """The length of pieces that outnumber a short item's substitutions, so one stays whole."""
+        return item_words // (item_words - self.needed(item_words) + 1)
 
 
 def find_overlaps(
@@ -116,18 +124,23 @@ class _SeedIndex:
 
         item = owners(self._offsets)
         remaining = self._offsets[item + 1] - np.arange(len(item))
-        long_enough = np.diff(self._offsets)[item] >= rule.shortest_item
-        starts = [np.flatnonzero(long_enough & (remaining >= len(mask))) for mask in rule.masks]
-        per_mask = zip(rule.masks, starts, strict=True)
-        seeds = np.concatenate([_seeds(self._words, mask)[own] for mask, own in per_mask])
+        item_words = np.diff(self._offsets)[item]
+        wanted, short = item_words >= rule.shortest_item, item_words < rule.window
+        seeded = [(mask, wanted & ~short & (remaining >= len(mask))) for mask in rule.masks]
+        pieces = np.where(wanted & short, rule.piece_words(item_words), 0)
+        for size in np.unique(pieces[pieces > 0]).tolist():
+            seeded.append(("1" * size, (pieces == size) & (remaining % size == 0)))
+        starts = [(mask, np.flatnonzero(own)) for mask, own in seeded]
+        self._masks = sorted({mask for mask, own in starts if len(own)})
+        seeds = np.concatenate([_seeds(self._words, mask)[own] for mask, own in starts])
         order = np.argsort(seeds)
-        self._seeds, self._starts = seeds[order], np.concatenate(starts)[order]
+        self._seeds, self._starts = seeds[order], np.concatenate([own for _, own in starts])[order]
         self._filter = HashFilter(seeds)
 
     def overlaps(self, words: Words) -> Iterator[pa.Table]:
         """In portions, the ``text``, ``item``, ``first`` and ``last`` word of verified hits."""
         hashes = words.hashes()
-        for mask in self._rule.masks:
+        for mask in self._masks:
             seeds = _seeds(hashes, mask)
             starts = self._filter.candidates(seeds)
             first = np.searchsorted(self._seeds, seeds[starts])
@@ -150,7 +163,7 @@ class _SeedIndex:
 
         running = np.pad(equal.cumsum(axis=1), ((0, 0), (1, 0)))
         item_words = self._offsets[item + 1] - self._offsets[item]
-        needed = np.minimum(window - self._rule.substitutions, item_words)
+        needed = self._rule.needed(item_words)
         passing = running[:, window:] - running[:, :-window] >= needed[:, None]
         earliest, latest = passing.argmax(axis=1), window - 1 - passing[:, ::-1].argmax(axis=1)
         places = np.arange(len(around))

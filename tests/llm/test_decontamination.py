@@ -26,7 +26,7 @@ def overlap_by_trying_every_alignment(text: str, item: str) -> bool:
     for shift in range(-len(theirs), len(ours)):
         equal = [0 <= n + shift < len(ours) and ours[n + shift] == w for n, w in enumerate(theirs)]
         best = max(sum(equal[start : start + 13]) for start in range(len(theirs)))
-        if len(theirs) >= 8 and best >= min(11, len(theirs)):
+        if best >= min(11, len(theirs) - (len(theirs) >= 7)):
             return True
     return False
 
@@ -56,6 +56,15 @@ def test_overlaps_equal_those_of_all_alignments_with_the_benchmark_in_parts(spar
     assert tuples(find_overlaps(docs, benchmark, part_bytes=800), "doc_id", "item_id") == expected
 
 
+def test_short_items_are_found_whole_and_from_seven_words_with_a_substitution(spark):
+    items = {size: " ".join(f"w{size}n{n}" for n in range(size)) for size in range(1, 13)}
+    cases = [(n, own) for n in items for count in range(3) for own in combinations(range(n), count)]
+    texts = [f"{prose(2, 5)} {edited(items[size], *own)} {prose(3, 5)}" for size, own in cases]
+    found = find_overlaps(documents(spark, *enumerate(texts)), benchmark_of(spark, *items.items()))
+    expected = [(n, size) for n, (size, own) in enumerate(cases) if len(own) <= (size >= 7)]
+    assert tuples(found, "doc_id", "item_id") == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(masks=("111111",))
