@@ -27,6 +27,19 @@ class _Order:
     backoff_bits: np.ndarray
 
 
+@dataclass(frozen=True)
+class Common:
+    """What all shards of one model share: its unigrams, and the discount of each higher order."""
+
+    unigrams: CharacterModel
+    discounts: dict[int, float]
+
+
+def discount_of(once: int, twice: int) -> float:
+    """An order's discount, from how many of its n-grams have the counts 1 and 2."""
+    return (once + 1) / (once + 1 + 2 * (twice + 1))
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """The tables of each order, from unigrams up."""
@@ -34,21 +47,30 @@ class CharacterModel:
     orders: tuple[_Order, ...]
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
+    def estimate(
+        cls, grams: np.ndarray, counts: np.ndarray, common: Common | None = None
+    ) -> CharacterModel:
         """Smooth the counts of distinct n-grams of the highest order.
 
         A shorter n-gram counts once for each different character that is seen before it.
+
+        With ``common``, the n-grams need only be all those that predict what follows certain
+        characters. After those characters, the result has the costs of the whole model.
         """
         hashes = HashedGrams(grams)
         orders, probabilities = [], np.full(len(grams), 2**-UNIFORM_BITS)
         for order, (own, contexts) in enumerate(zip(hashes.grams, hashes.contexts, strict=True), 1):
+            if common and order == 1:
+                orders.extend(common.unigrams.orders)
+                probabilities = np.exp2(-common.unigrams.bits(hashes))
+                continue
             keys, first, gram_of = np.unique(own, return_index=True, return_inverse=True)
             if order == grams.shape[1]:
                 seen = np.bincount(gram_of, counts)
             else:
                 seen = np.bincount(gram_of[np.unique(hashes.grams[order], return_index=True)[1]])
-            once, twice = np.count_nonzero(seen == 1) + 1, np.count_nonzero(seen == 2) + 1
-            discount = once / (once + 2 * twice)
+            once, twice = np.count_nonzero(seen == 1), np.count_nonzero(seen == 2)
+            discount = common.discounts[order] if common else discount_of(once, twice)
 
             context_keys, context_of = np.unique(contexts[first], return_inverse=True)
             totals = np.bincount(context_of, seen)

@@ -7,25 +7,26 @@ text costs there than what the language's own text does.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.arrays import mix, offsets_of, ranges, row_sums
+from pitwall.llm.arrays import bounded_slices, mix, offsets_of, ranges, row_sums
 from pitwall.llm.calibration import Sigmoid, fit_sigmoid
-from pitwall.llm.kneser_ney import UNIFORM_BITS, CharacterModel, HashedGrams
-from pitwall.llm.tables import with_fields
+from pitwall.llm.kneser_ney import UNIFORM_BITS, CharacterModel, Common, HashedGrams, discount_of
+from pitwall.llm.tables import store, unused_name, with_fields
 from pitwall.llm.tasks import limit_batches, lists, per_text, share, structs, text_chunks
 from pitwall.llm.words import Words
+from pitwall.operators.joins import union_rows
 from pitwall.session import materialize
 
 UNDETERMINED = "und"
@@ -56,7 +57,7 @@ class LanguageModels:
 
     def predict(self, texts: list[str], min_acceptance: float) -> pa.Array:
         """The fields that ``identify_language`` adds."""
-        letterless = np.array([not any(map(str.isalpha, text)) for text in texts])
+        letterless = _letterless(texts)
         if not self.models:
             return structs(
                 lang_pred=[UNDETERMINED] * len(texts),
@@ -64,28 +65,82 @@ class LanguageModels:
                 cross_entropy=pa.nulls(len(texts), pa.float64()),
                 rejected=letterless,
             )
-        entropies, characters = self.cross_entropies(texts)
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        by_language = np.stack([curve(lowest) for curve in self.acceptance])
-        accepted = by_language[best, np.arange(len(texts))]
-        rivals = np.exp2((lowest[:, None] - entropies) * characters[:, None]).sum(axis=1)
-        return structs(
-            lang_pred=np.where(letterless, UNDETERMINED, np.array(self.languages, object)[best]),
-            score=np.where(letterless, 0.0, accepted / rivals),
-            cross_entropy=pa.array(lowest, mask=letterless),
-            rejected=letterless | (accepted < min_acceptance),
-        )
+        return _prediction(self, *self.cross_entropies(texts), letterless, min_acceptance)
+
+
+@dataclass(frozen=True)
+class ModelShard:
+    """The part of the models for the ``keys``, by language number.
+
+    An n-gram's key is its language's number and the bytes of the character before its last.
+    """
+
+    order: int
+    language_count: int
+    keys: range
+    models: dict[int, CharacterModel]
+
+    def measures(self, texts: list[str]) -> np.ndarray:
+        """Its share of each text's cross-entropies, number of characters and lack of letters."""
+        grams, shares = _Grams(texts, self.order), np.zeros((len(texts), self.language_count + 2))
+        characters = grams.per_text(np.ones(len(grams.distinct)))
+        before = np.pad(grams.distinct, ((0, 0), (1, 0)))[:, -2].byteswap().astype(np.int64)
+        for number, model in self.models.items():
+            keys, bits = number << 32 | before, np.zeros(len(before))
+            own = (keys >= self.keys.start) & (keys < self.keys.stop)
+            bits[own] = model.bits(HashedGrams(grams.distinct[own]))
+            shares[:, number] = grams.per_text(bits) / np.maximum(characters, 1)
+        if not self.keys.start:
+            shares[:, -2], shares[:, -1] = characters, _letterless(texts)
+        return shares
+
+
+@dataclass(frozen=True)
+class ShardedModels:
+    """Models too large for one broadcast. Their ``counts`` stay in the shared folder."""
+
+    order: int
+    languages: tuple[str, ...]
+    counts: DataFrame
+    bounds: tuple[int, ...]
+    common: tuple[Common, ...]
+    acceptance: tuple[Sigmoid, ...] = ()
+
+    def shards(self) -> Iterator[ModelShard]:
+        """Estimate one shard after the other."""
+        for low, high in pairwise(self.bounds):
+            counts, models = self.counts.where(F.col("key").between(low, high - 1)).toArrow(), {}
+            for language in counts["lang"].unique().to_pylist():
+                number = self.languages.index(language)
+                models[number] = _estimated(counts, language, self.order, self.common[number])
+            yield ModelShard(self.order, len(self.languages), range(low, high), models)
+
+    def measures(self, docs: DataFrame) -> DataFrame:
+        """Each distinct text's ``digest``, and the sum of all the shards' ``measures`` of it."""
+        parts, digest = [], F.xxhash64("text").alias("digest")
+        for shard in self.shards():
+            shared = share(docs.sparkSession, shard)
+            shares = per_text(partial(_shares, shared), "text", "array<double>", _CHUNK_BYTES)
+            part = materialize(docs.select(digest, shares.alias("shares")))
+            parts.append(part.dropDuplicates(["digest"]))
+            shared.destroy()
+        zeros = F.array_repeat(F.lit(0.0), len(self.languages) + 2)
+        total = F.aggregate("shares", zeros, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+        listed = F.array_sort(F.collect_list("shares")).alias("shares")
+        gathered = union_rows(parts).groupBy("digest").agg(listed)
+        return gathered.select("digest", total.alias("measures"))
 
 
 def train_language_models(
     labelled: DataFrame, order: int = 5, max_grams: int = 1_000_000, calibration_fold: int = 10
-) -> LanguageModels:
+) -> LanguageModels | ShardedModels:
     """Learn from the ``text`` and ``lang`` of all rows that have both.
 
     One text in ``calibration_fold``, chosen by its hash so that copies stay together, calibrates
-    the rejection. The n-grams of all others are counted on the cluster. The languages share
-    ``max_grams`` equally and keep their most frequent n-grams, which bounds the models, and with
-    them the broadcast, to under 160 bytes per n-gram. Repeated rows count repeatedly.
+    the rejection. The n-grams of all others are counted on the cluster, and all are kept. Beyond
+    ``max_grams`` of them, at under 160 bytes each, the models are broadcast in shards of that size
+    and texts are read once per shard. A shard is larger only if one language has more n-grams for
+    what follows a single character. Repeated rows count repeatedly.
     """
     limit_batches(labelled.sparkSession)
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
@@ -94,19 +149,25 @@ def train_language_models(
         partial(_count_grams, order), "lang string, calibrating boolean, gram binary, count long"
     )
     counts = counted.groupBy("lang", "calibrating", "gram").agg(F.sum("count").alias("count"))
-    counts = _most_frequent(materialize(counts), max_grams).toArrow()
-
-    languages, models = sorted(counts["lang"].unique().to_pylist()), []
-    for language in languages:
-        own = counts.filter(pc.field("lang") == language)
-        grams = np.frombuffer(b"".join(own["gram"].to_pylist()), np.uint32).reshape(-1, order)
-        models.append(CharacterModel.estimate(grams, own["count"].to_numpy()))
-    models = LanguageModels(order, tuple(languages), tuple(models))
+    counts = materialize(counts)
+    kinds = sorted(counts.groupBy("lang", "calibrating").count().collect(), reverse=True)
+    # The calibrating texts count only for a language that has no others.
+    sizes = {language: size for language, _, size in kinds}
+    with_others = [row.lang for row in kinds if not row.calibrating]
+    counts = counts.where(~F.col("calibrating") | ~F.col("lang").isin(with_others))
+
+    languages = tuple(sorted(sizes))
+    if sum(sizes.values()) > max_grams:
+        models = _sharded(counts, order, languages, max_grams)
+    else:
+        whole = counts.toArrow()
+        estimates = tuple(_estimated(whole, language, order) for language in languages)
+        models = LanguageModels(order, languages, estimates)
     return _calibrated(models, labelled.where(calibrating)) if languages else models
 
 
 def identify_language(
-    docs: DataFrame, models: LanguageModels, min_acceptance: float = 0.1
+    docs: DataFrame, models: LanguageModels | ShardedModels, min_acceptance: float = 0.1
 ) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, from ``text`` alone.
 
@@ -119,6 +180,8 @@ def identify_language(
     Each row is judged by itself, so repeated rows get equal results and an empty table stays empty.
     Other columns pass through; those with the names of the added ones are replaced.
     """
+    if isinstance(models, ShardedModels):
+        return _identified_by_shards(docs, models, min_acceptance)
     shared = share(docs.sparkSession, models)
 
     def predict(texts: list[str]) -> pa.Array:
@@ -127,6 +190,50 @@ def identify_language(
     return with_fields(docs, per_text(predict, "text", _PREDICTION, _CHUNK_BYTES))
 
 
+def _identified_by_shards(
+    docs: DataFrame, models: ShardedModels, min_acceptance: float
+) -> DataFrame:
+    curves = LanguageModels(models.order, models.languages, (), models.acceptance)
+
+    def predict(measures: pa.Array) -> pa.Array:
+        own = measures.flatten().to_numpy().reshape(-1, len(curves.languages) + 2)
+        return _prediction(curves, own[:, :-2], own[:, -2], own[:, -1] > 0, min_acceptance)
+
+    digest, outcome = unused_name(docs, "digest"), unused_name(docs, "outcome")
+    judged = models.measures(docs).select("digest", F.arrow_udf(predict, _PREDICTION)("measures"))
+    judged = store(judged.toDF(digest, outcome), 48).for_join
+    joined = docs.join(judged, F.xxhash64("text") == F.col(digest), "left")
+    return with_fields(joined, F.col(outcome)).drop(digest, outcome)
+
+
+def _prediction(
+    models: LanguageModels,
+    entropies: np.ndarray,
+    characters: np.ndarray,
+    letterless: np.ndarray,
+    min_acceptance: float,
+) -> pa.Array:
+    best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
+    by_language = np.stack([curve(lowest) for curve in models.acceptance])
+    accepted = by_language[best, np.arange(len(best))]
+    rivals = np.exp2((lowest[:, None] - entropies) * characters[:, None]).sum(axis=1)
+    return structs(
+        lang_pred=np.where(letterless, UNDETERMINED, np.array(models.languages, object)[best]),
+        score=np.where(letterless, 0.0, accepted / rivals),
+        cross_entropy=pa.array(lowest, mask=letterless),
+        rejected=letterless | (accepted < min_acceptance),
+    )
+
+
+def _letterless(texts: list[str]) -> np.ndarray:
+    return np.array([not any(map(str.isalpha, text)) for text in texts])
+
+
+def _shares(shard: Broadcast[ModelShard], texts: list[str]) -> pa.Array:
+    shares = shard.value.measures(texts)
+    return lists(shares.ravel(), np.arange(0, shares.size + 1, shares.shape[1]))
+
+
 class _Grams:
     """The ``distinct`` n-grams of some texts. Each distinct word is taken apart only once."""
 
@@ -187,32 +294,49 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 )
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's share of the n-grams, by a cut-off that needs no sort of them.
-
-    Counts are grouped into bands, with ties split by a hash, and whole bands are kept from the top.
-    The calibrating texts count only for a language that has no others.
-    """
-    tie_break = F.pmod(F.xxhash64("gram"), F.lit(64))
-    banded = counts.withColumn("band", F.floor(4 * F.log2("count")) * 64 + tie_break)
-    bands = sorted(banded.groupBy("lang", "calibrating", -F.col("band")).count().collect())
-    languages, cut_offs = len({row.lang for row in bands}), {}
-    for language, own in groupby(bands, lambda row: row.lang):
-        calibrating, counted = next(groupby(own, lambda row: row.calibrating))
-        room = max_grams // languages
-        for *_, negated_band, grams in counted:
-            if (room := room - grams) >= 0:
-                cut_offs[language] = {"calibrating": calibrating, "band": -negated_band}
-    schema = "map<string, struct<calibrating: boolean, band: long>>"
-    cut_off = F.try_element_at(F.from_json(F.lit(json.dumps(cut_offs)), schema), "lang")
-    counted = F.col("calibrating") == cut_off.calibrating
-    return banded.where(counted & (F.col("band") >= cut_off.band))
-
-
-def _calibrated(models: LanguageModels, held_back: DataFrame) -> LanguageModels:
+def _estimated(
+    counts: pa.Table, language: str, order: int, common: Common | None = None
+) -> CharacterModel:
+    own = counts.filter(pc.field("lang") == language)
+    grams = np.frombuffer(b"".join(own["gram"].to_pylist()), np.uint32).reshape(-1, order)
+    return CharacterModel.estimate(grams, own["count"].to_numpy(), common)
+
+
+def _sharded(
+    counts: DataFrame, order: int, languages: tuple[str, ...], max_grams: int
+) -> ShardedModels:
+    """Plan the shards, and work out on the cluster, from all n-grams, what they have in common."""
+    level, discounts = counts, {language: {} for language in languages}
+    for length in range(order, 1, -1):
+        rare = (F.count_if(F.col("count") == times) for times in (1, 2))
+        for language, once, twice in level.groupBy("lang").agg(*rare).collect():
+            discounts[language][length] = discount_of(once, twice)
+        level = level.groupBy("lang", F.substring("gram", 5, 4 * order).alias("gram")).count()
+        level = materialize(level)
+    unigrams = level.toArrow()
+    common = tuple(Common(_estimated(unigrams, own, 1), discounts[own]) for own in languages)
+
+    before = F.conv(F.hex(F.substring("gram", -8, 4)), 16, 10).cast("long") if order > 1 else 0
+    number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
+    counts = counts.withColumn("key", F.shiftleft(number, 32) + before)
+    keys, sizes = counts.groupBy("key").count().toArrow().sort_by("key").columns
+    starts = [keys[part.start].as_py() for part in bounded_slices(sizes.to_numpy(), max_grams)]
+    return ShardedModels(order, languages, counts, (0, *starts[1:], len(languages) << 32), common)
+
+
+def _calibrated(
+    models: LanguageModels | ShardedModels, held_back: DataFrame
+) -> LanguageModels | ShardedModels:
     """Fit each language's acceptance to a histogram of what own and foreign texts cost in it."""
-    costs = _cross_entropies(held_back, models)
-    scored = held_back.where(F.col("text").rlike(r"\p{L}")).select("lang", costs.alias("costs"))
+    scored = held_back.where(F.col("text").rlike(r"\p{L}"))
+    if isinstance(models, ShardedModels):
+        scored = scored.withColumn("digest", F.xxhash64("text")).join(
+            models.measures(scored), "digest"
+        )
+        costs = F.slice("measures", 1, len(models.languages))
+    else:
+        costs = _cross_entropies(held_back, models)
+    scored = scored.select("lang", costs.alias("costs"))
     scored = scored.select("lang", F.posexplode_outer("costs").alias("model", "bits"))
     own = F.col("lang") == F.get(F.lit(list(models.languages)), F.col("model"))
     step = F.round(F.least("bits", F.lit(UNIFORM_BITS)) * _STEPS_PER_BIT) / _STEPS_PER_BIT

@@ -97,9 +97,23 @@ def test_without_labels_nothing_with_letters_is_rejected(spark, labelled):
     ]
 
 
-def test_the_models_keep_to_their_bound(labelled):
-    small = train_language_models(labelled, max_grams=900)
-    assert all(200 < len(model.orders[-1].grams) <= 300 for model in small.models)
+def test_the_shards_keep_to_their_bound_and_lose_no_n_gram(labelled, models):
+    shards = train_language_models(labelled, max_grams=900).shards()
+    sizes = [sum(len(own.orders[-1].grams) for own in shard.models.values()) for shard in shards]
+    assert max(sizes) <= 900
+    assert sum(sizes) == sum(len(model.orders[-1].grams) for model in models.models)
+
+
+def test_models_beyond_one_broadcast_give_the_same_results(spark, labelled, models):
+    half = sum(len(model.orders[-1].grams) for model in models.models) // 2
+    texts = [prose(seed, 12, own) for own in (*KNOWN, "east") for seed in (900, 900, 901)]
+    docs = with_clashes(documents(spark, *enumerate([*texts, None, "", "12", "xqzj kari"])))
+    whole, sharded = (
+        identify_language(docs, own).sort("doc_id").collect()
+        for own in (models, train_language_models(labelled, max_grams=half))
+    )
+    for ours, theirs in zip(whole, sharded, strict=True):
+        assert theirs.asDict() == pytest.approx(ours.asDict())
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
