@@ -1,15 +1,17 @@
 """Removing lines that the corpus repeats, exactly or nearly.
 
 1. Each line is normalised and reduced to a hash, a SimHash and a length. Equal lines are merged.
-2. The distinct lines are joined on pigeonhole blocks, which finds those with a close fingerprint.
+2. The distinct lines are joined on pigeonhole blocks, which finds those with a close fingerprint,
+   and on bands of their character n-grams, which finds similar ones whose fingerprints are not.
 3. Only for those is the text fetched, and their edit similarity verified.
 4. Verified links are resolved into connected groups, and each keeps its first occurrence.
 
-Pairs never leave a task, and a pair that is already connected there is not verified.
+The pairs of a crowd never leave a task, and one that is already connected there is not verified.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.arrays import majority_bits, mix, offsets_of, owners, ranges, row_sums, run_offsets
 from pitwall.llm.components import LINKS, extended_groups, linked_groups, with_settled
+from pitwall.llm.line_bands import line_bands
 from pitwall.llm.line_matching import Cell, LineRule
 from pitwall.llm.pigeonhole import Blocks, plan_blocks
 from pitwall.llm.tables import (
@@ -39,10 +42,12 @@ from pitwall.llm.words import Words
 _BUCKET_ROWS = 1 << 14
 _SLICE_CHARACTERS = 1 << 25
 _LINES_PER_PACKING = 1 << 19
+_BANDS_PER_PACKING = 1 << 21
+_LINES_PER_PAIR_CELL = 1 << 10
 _ENTRY = np.dtype([("key", "i8"), ("fingerprint", "i8"), ("length", "i4")])
 _PACKS = "table int, bucket long, pack long, load double, entries binary"
 _UNPACKED = "table int, bucket long, key long, fingerprint long, length int"
-_SUSPECTS = "table int, cell int, key long"
+_SUSPECTS = "table int, cell int, key long, fingerprint long"
 _OCCURRENCES = "doc_id long, digest long, line int, key long, fingerprint long, length int"
 
 
@@ -52,11 +57,15 @@ def remove_repeated_lines(
     """Take repeated lines out of ``text``, and add their numbers, from 0, as ``removed_lines``.
 
     Lines end at a line feed and are compared as lower-cased words, without punctuation. Two are
-    linked if the SimHashes of their sets of words differ in at most ``max_bits`` bits and their
-    edit similarity is at least ``min_similarity``. Of each connected group, the occurrence with
-    the smallest ``doc_id`` and line number stays, exactly as written. No link is missed: a crowded
-    bucket is cut up, so that a task holds about twice ``slice_rows`` lines at most, and each line
-    outside its largest group meets all of the bucket's lines in some task.
+    linked if they meet and their edit similarity is at least ``min_similarity``. They are sure to
+    meet if the SimHashes of their sets of words differ in at most ``max_bits`` bits, and otherwise
+    have 42 to 126 chances in the ``line_bands``. A pair can still miss them all, chiefly if many
+    small edits are strewn over the whole line.
+
+    Of each connected group, the occurrence with the smallest ``doc_id`` and line number stays,
+    exactly as written. Crowds lose no link: a crowded bucket is cut up, so that a task holds about
+    twice ``slice_rows`` lines at most, and each line outside its largest group meets all of the
+    bucket's lines in some task.
 
     Lines without a word always stay, so null and empty texts are unchanged; a text that loses all
     its lines becomes empty. Long texts and lines are compared in full. A null id counts as the
@@ -73,7 +82,9 @@ def remove_repeated_lines(
         )
     )
     blocks = plan_blocks(max_bits, lines.count, _BUCKET_ROWS, spare_blocks=1)
-    groups = _line_groups(texts, lines, LineRule(blocks, max_bits, min_similarity), slice_rows)
+    packs = _all_packs(texts, occurrences, lines, blocks, slice_rows)
+    rule = LineRule(blocks, max_bits, min_similarity, lines.count // _LINES_PER_PAIR_CELL + 1)
+    groups = _line_groups(texts, lines, packs, rule, slice_rows)
 
     repeated = lines.rows.join(groups.for_join.toDF("key", "component"), "key", "left")
     repeated = store(repeated.where("count > 1 OR component IS NOT NULL")).rows
@@ -91,10 +102,32 @@ def remove_repeated_lines(
     return _without_removed_lines(attach(docs, store(removed, 16 + 4 * F.size("removed_lines"))))
 
 
-def _line_groups(texts: DataFrame, lines: Stored, rule: LineRule, slice_rows: int) -> Stored:
-    """The ``linked_groups`` of the keys of all lines that are close and similar to another."""
+def _all_packs(
+    texts: DataFrame, occurrences: DataFrame, lines: Stored, blocks: Blocks, slice_rows: int
+) -> DataFrame:
+    """The distinct lines in the tables of the blocks, and after those in the tables of the bands.
+
+    Bands are worked out where the texts are read, since storing them would take as much room.
+    """
     entries = lines.rows.select(*_ENTRY.names)
-    packs = entries.mapInArrow(partial(_packs, rule.blocks, slice_rows), _PACKS)
+    by_blocks = entries.mapInArrow(partial(_block_packs, blocks, slice_rows), _PACKS)
+    repeated = store(lines.rows.where("count > 1").select("key", "fingerprint", "first"), 32)
+    copies = (
+        occurrences.join(repeated.for_join, ["key", "fingerprint"])
+        .where(F.struct(*DOCUMENT, "line") != F.col("first"))
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_set("line").alias("copies"))
+    )
+    marked = attach(texts, store(copies, 16 + 4 * F.size("copies"))).select("text", "copies")
+    buckets = max(math.ceil(lines.count / _BUCKET_ROWS), 1)
+    by_bands = partial(_band_packs, len(blocks.tables), buckets, slice_rows)
+    return marked.mapInArrow(by_bands, _PACKS).union(by_blocks)
+
+
+def _line_groups(
+    texts: DataFrame, lines: Stored, packs: DataFrame, rule: LineRule, slice_rows: int
+) -> Stored:
+    """The ``linked_groups`` of the keys of all lines that meet a similar one in a bucket."""
     crowded = crowded_groups(packs, "bucket", F.col("load") / 2)
     packs = with_slices(packs, crowded, "pack")
     suspects = (
@@ -102,7 +135,7 @@ def _line_groups(texts: DataFrame, lines: Stored, rule: LineRule, slice_rows: in
         .groupBy("table", "cell")
         .applyInArrow(lambda rows: Cell(rule, _unpacked(rows)).suspects(), _SUSPECTS)
     )
-    groups = store(linked_groups(_verified_links(texts, lines, store(suspects), rule)))
+    groups = store(linked_groups(_verified_links(texts, lines, suspects, rule)))
     if not crowded.count:
         return groups
 
@@ -110,7 +143,7 @@ def _line_groups(texts: DataFrame, lines: Stored, rule: LineRule, slice_rows: in
     sliced = sliced.mapInArrow(lambda batches: map(_unpacked, batches), _UNPACKED)
     cells = _meetings(with_settled(sliced, "key", groups), slice_rows).groupBy("table", "cell")
     suspects = cells.applyInArrow(lambda rows: Cell(rule, rows).suspects(), _SUSPECTS)
-    return store(extended_groups(groups, _verified_links(texts, lines, store(suspects), rule)))
+    return store(extended_groups(groups, _verified_links(texts, lines, suspects, rule)))
 
 
 def _meetings(entries: DataFrame, slice_rows: int) -> DataFrame:
@@ -136,13 +169,14 @@ def _meetings(entries: DataFrame, slice_rows: int) -> DataFrame:
     )
 
 
-def _verified_links(texts: DataFrame, lines: Stored, suspects: Stored, rule: LineRule) -> DataFrame:
+def _verified_links(texts: DataFrame, lines: Stored, found: DataFrame, rule: LineRule) -> DataFrame:
     """Fetch each suspect's text once, and link the similar ones of each cell."""
+    suspects = store(found.distinct())
     keys = store(suspects.rows.select("key").distinct())
     wanted = (
         lines.rows.join(keys.for_join, "key")
         .groupBy("first.doc_id", "first.digest")
-        .agg(F.collect_list(F.struct("first.line", *_ENTRY.names)).alias("wanted"))
+        .agg(F.collect_list(F.struct("first.line", "key", "length")).alias("wanted"))
     )
     holders = attach(texts, store(wanted, 48 * F.size("wanted")), "inner")
     with_text = F.transform(
@@ -153,30 +187,69 @@ def _verified_links(texts: DataFrame, lines: Stored, suspects: Stored, rule: Lin
     return cells.applyInArrow(lambda rows: Cell(rule, rows).links(), LINKS)
 
 
-def _packs(
+def _block_packs(
     blocks: Blocks, slice_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Deal lines to a bucket in every table. Those of one bucket travel together as one row.
+    """Deal lines to a bucket in every table of the blocks."""
+    for entries in _gathered(batches):
+        for table, mask in enumerate(blocks.table_masks):
+            yield _packs(table, entries["fingerprint"].view(np.uint64) & mask, entries, slice_rows)
+
+
+def _band_packs(
+    first_table: int, buckets: int, slice_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Deal lines to one of so many ``buckets`` in the table of each of their bands."""
+    for chunks in _gathered_bands(batches):
+        table = first_table
+        for family in zip(*chunks, strict=True):
+            entries, hashes, fingerprints = map(np.concatenate, zip(*family, strict=True))
+            for band in range(hashes.shape[1]):
+                if len(entries):
+                    entries["fingerprint"] = fingerprints[:, band].view(np.int64)
+                    yield _packs(table, hashes[:, band] % buckets, entries, slice_rows)
+                table += 1
+
+
+def _gathered_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[tuple]]]:
+    """Per chunk and family, the entries and bands of the lines that are not ``copies``."""
+    pending, size = [], 0
+    for batch in batches:
+        for rows, texts in text_chunks(batch["text"]):
+            lines = []
+            for text, copies in zip(texts, batch["copies"][rows].to_pylist(), strict=True):
+                skipped = set(copies or ())
+                lines += (line for n, line in enumerate(text.split("\n")) if n not in skipped)
+            words, entries = Words(lines), np.zeros(len(lines), _ENTRY)
+            entries["key"], entries["length"] = _keys_and_lengths(words, words.hashes())
+            pending.append([(entries[own], *bands) for own, *bands in line_bands(words)])
+            size += sum(hashes.size for _, hashes, _ in pending[-1])
+            if size >= _BANDS_PER_PACKING:
+                yield pending
+                pending, size = [], 0
+    yield pending
+
+
+def _packs(table: int, values: np.ndarray, entries: np.ndarray, slice_rows: int) -> pa.RecordBatch:
+    """The lines with equal values share a bucket of the table, and travel together as one row.
 
     A pack's ``load`` is the share of a slice that its lines take up: a quarter or less.
     """
-    for entries in _gathered(batches):
-        for table, mask in enumerate(blocks.table_masks):
-            buckets = (mix(entries["fingerprint"].view(np.uint64) & mask) + table).view(np.int64)
-            order = np.argsort(buckets)
-            buckets, ordered = buckets[order], entries.take(order)
-            loads = np.maximum(1 / slice_rows, ordered["length"] / _SLICE_CHARACTERS)
-            cuts = np.union1d(run_offsets(buckets), run_offsets(np.floor(4 * loads.cumsum())))
-            bounds = _ENTRY.itemsize * cuts.astype(np.int32)
-            buffers = map(pa.py_buffer, (bounds, ordered.tobytes()))
-            columns = {
-                "table": np.full(len(cuts) - 1, table, np.int32),
-                "bucket": buckets[cuts[:-1]],
-                "pack": ordered["key"][cuts[:-1]],
-                "load": row_sums(loads, cuts),
-                "entries": pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *buffers]),
-            }
-            yield pa.record_batch(columns)
+    buckets = (mix(values) + table).view(np.int64)
+    order = np.argsort(buckets)
+    buckets, ordered = buckets[order], entries.take(order)
+    loads = np.maximum(1 / slice_rows, ordered["length"] / _SLICE_CHARACTERS)
+    cuts = np.union1d(run_offsets(buckets), run_offsets(np.floor(4 * loads.cumsum())))
+    bounds = _ENTRY.itemsize * cuts.astype(np.int32)
+    buffers = map(pa.py_buffer, (bounds, ordered.tobytes()))
+    columns = {
+        "table": np.full(len(cuts) - 1, table, np.int32),
+        "bucket": buckets[cuts[:-1]],
+        "pack": ordered["key"][cuts[:-1]],
+        "load": row_sums(loads, cuts),
+        "entries": pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *buffers]),
+    }
+    return pa.record_batch(columns)
 
 
 def _unpacked(packs: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
@@ -204,16 +277,21 @@ def line_signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """The hash, the SimHash and the length of each line, once it is normalised."""
     words = Words(lines)
     hashes, line = words.hashes(), owners(words.offsets)
-    positions = (np.arange(len(hashes)) - words.offsets[line]).view(np.uint64)
-    keys = row_sums(mix(hashes + positions), words.offsets)
-    lengths = np.maximum(row_sums(words.lengths + 1, words.offsets) - 1, 0)
+    keys, lengths = _keys_and_lengths(words, hashes)
 
     # Each word votes once per line. Otherwise all long lines would look like their commonest words.
     tagged = np.sort(line.view(np.uint64) << 32 | hashes >> 32)
     tagged = tagged[run_offsets(tagged)[:-1]]
     offsets = np.searchsorted(tagged, np.arange(len(lines) + 1, dtype=np.uint64) << 32)
     fingerprints = majority_bits(mix(tagged << 32), offsets)
-    return keys.view(np.int64), fingerprints.view(np.int64), lengths.astype(np.int32)
+    return keys, fingerprints.view(np.int64), lengths
+
+
+def _keys_and_lengths(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    positions = (np.arange(len(hashes)) - words.offsets[owners(words.offsets)]).view(np.uint64)
+    keys = row_sums(mix(hashes + positions), words.offsets)
+    lengths = np.maximum(row_sums(words.lengths + 1, words.offsets) - 1, 0)
+    return keys.view(np.int64), lengths.astype(np.int32)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

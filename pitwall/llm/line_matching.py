@@ -1,4 +1,4 @@
-"""The search for similar lines within one cell: a pigeonhole bucket, or slices of a crowded one."""
+"""The search for similar lines within one cell: a bucket, or slices of a crowded one."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from pitwall.llm.arrays import offsets_of, ranges, row_sums, run_offsets
+from pitwall.llm.arrays import mix, offsets_of, ranges, row_sums, run_offsets
 from pitwall.llm.edit_distance import similar
+from pitwall.llm.line_bands import BAND_MASK, SAMPLE_RADIUS
 from pitwall.llm.pigeonhole import Blocks
 from pitwall.llm.tasks import text_chunks, unsigned
 from pitwall.llm.words import Words
@@ -17,6 +18,7 @@ from pitwall.llm.words import Words
 _PAIRS_AT_ONCE = 1 << 10
 # A run with this many close neighbours has about half as many close pairs for each of its rows.
 _DENSE_NEIGHBOURS = 16
+_PAIR_TABLE = -1
 
 
 @dataclass(frozen=True)
@@ -26,29 +28,50 @@ class LineRule:
     blocks: Blocks
     max_bits: int
     min_similarity: float
+    pair_cells: int = 1
 
 
 class Cell:
     """Lines with one ``table`` and ``cell``, and each its ``key``, ``fingerprint`` and ``length``.
 
     They agree in their table's blocks, and are here joined on each later block in turn. A pair
-    that also agrees in an earlier block may be left to the cell that is keyed by that one.
+    that also agrees in an earlier block may be left to the cell that is keyed by that one. The
+    tables after those of the blocks each hold one of the ``line_bands``, and are joined on it.
     """
 
     def __init__(self, rule: LineRule, lines: pa.Table) -> None:
         self._rule, self._lines = rule, lines
         self._fingerprints = unsigned(lines["fingerprint"])
         self._lengths = lines["length"].to_numpy()
+        self._table = lines["table"][0].as_py()
+        self._banded = self._table == _PAIR_TABLE or self._table >= len(rule.blocks.tables)
+        self._max_bits = SAMPLE_RADIUS if self._banded else rule.max_bits
 
     def suspects(self) -> pa.Table:
-        """The ``table``, ``cell`` and ``key`` of the lines whose text ``links`` needs."""
-        suspect = np.zeros(len(self._lines), bool)
+        """The place, ``key`` and ``fingerprint`` of the lines whose text ``links`` needs."""
+        suspect, listed = np.zeros(len(self._lines), bool), []
         for runs, earlier in self._joins():
             for rows in runs.dense():
                 suspect[rows] = True
             for pairs in self._candidates(runs, earlier):
-                suspect[pairs] = True
-        return self._lines.select(["table", "cell", "key"]).filter(suspect)
+                if self._banded:
+                    listed.append(self._in_pair_table(pairs))
+                else:
+                    suspect[pairs] = True
+        here = self._lines.select(["table", "cell", "key", "fingerprint"]).filter(suspect)
+        return pa.concat_tables([here, *(own.cast(here.schema) for own in listed)])
+
+    def _in_pair_table(self, pairs: np.ndarray) -> pa.Table:
+        """Give a pair the same cell and fingerprint whichever band found it, to verify it once."""
+        keys = self._lines["key"].to_numpy()[pairs]
+        hashes = np.tile(mix(keys).sum(axis=0), 2)
+        columns = {
+            "table": np.full(len(hashes), _PAIR_TABLE),
+            "cell": hashes % self._rule.pair_cells,
+            "key": keys.ravel(),
+            "fingerprint": hashes.view(np.int64),
+        }
+        return pa.table(columns)
 
     def links(self) -> pa.Table:
         """Given their ``text`` too, a spanning forest of the close and similar lines."""
@@ -66,10 +89,13 @@ class Cell:
 
     def _joins(self) -> Iterator[tuple[_Runs, np.ndarray]]:
         """For each later block, the runs of rows that agree in it, and the masks before it."""
-        keyed = self._rule.blocks.tables[self._lines["table"][0].as_py()]
+        if self._banded:
+            yield _Runs(self._fingerprints, BAND_MASK, self._max_bits), np.empty(0, np.uint64)
+            return
+        keyed = self._rule.blocks.tables[self._table]
         masks = np.array(self._rule.blocks.masks, np.uint64)
         for block in range(keyed[-1] + 1, len(masks)):
-            runs = _Runs(self._fingerprints, masks[block], self._rule.max_bits)
+            runs = _Runs(self._fingerprints, masks[block], self._max_bits)
             yield runs, np.delete(masks[:block], keyed)
 
     def _candidates(self, runs: _Runs, earlier: np.ndarray) -> Iterator[np.ndarray]:
@@ -89,7 +115,7 @@ class Cell:
             else:
                 row, waiting, fingerprints = waiting[0], waiting[1:], fingerprints[1:]
             distances = np.bitwise_count(fingerprints ^ self._fingerprints[row])
-            (close,) = (distances <= self._rule.max_bits).nonzero()
+            (close,) = (distances <= self._max_bits).nonzero()
             if not len(close):
                 continue
             others = waiting[close]

@@ -10,7 +10,7 @@ from pitwall.llm import line_dedup
 from pitwall.llm.arrays import spanning_links
 from pitwall.llm.components import with_settled
 from pitwall.llm.edit_distance import levenshtein, similar
-from pitwall.llm.line_dedup import line_signatures, remove_repeated_lines
+from pitwall.llm.line_dedup import remove_repeated_lines
 from pitwall.llm.line_matching import Cell, LineRule
 from pitwall.llm.pigeonhole import plan_blocks
 from pitwall.llm.tables import BROADCAST_BYTES_SETTING, store
@@ -44,13 +44,12 @@ def test_the_result_equals_a_comparison_of_all_lines(spark, monkeypatch, as_at_s
     lines = [edited(line, *range(5, 5 + n)) for n in (0, 1, 2, 3, 0, 9) for line in originals]
     lines += [edited(originals[0], place) for place in range(45)]
     lines += [" ".join(sorted(line.split())) for line in originals[:5]]
-    prints = [int(own) % 2**64 for own in line_signatures(lines)[1]]
+    lines += [edited(line, *range(5, 25)) for line in originals[:20]]
 
     def linked(a: int, b: int) -> bool:
-        close = (prints[a] ^ prints[b]).bit_count() <= 6
-        return close and 5 * levenshtein(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        return 5 * levenshtein(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
 
-    first = smallest_linked(range(len(lines)), linked)
+    first = smallest_linked(range(len(lines)), lambda a, b: a < b and linked(a, b))
     assert 40 < len(set(first.values())) < 120 and all(first[n] == n for n in range(195, 200))
     starts = range(0, len(lines), 4)
     docs = documents(spark, *((start, "\n".join(lines[start : start + 4])) for start in starts))
@@ -65,6 +64,23 @@ def test_the_result_equals_a_comparison_of_all_lines(spark, monkeypatch, as_at_s
         assert tuples(shortened, "doc_id", "text") == expected
 
 
+def test_short_lines_with_a_changed_word_and_lines_with_typos_are_repeats(spark):
+    def with_typos(line: str) -> str:
+        # Made-up damage for the test: every twentieth character is overwritten.
+        return "".join("x" if n % 20 == 10 else own for n, own in enumerate(line))
+
+    short = [prose(seed, 4 + seed % 11) for seed in range(100)]
+    long = [prose(seed, 50) for seed in range(100, 160)]
+    pairs = [(line, edited(line, 2)) for line in short]
+    pairs += [(line, edited(line, 7, 21, 40)) for line in long[:20]]
+    pairs += [(line, with_typos(line)) for line in long[20:40]]
+    pairs += [(line, with_typos(line)) for line in (own.replace(" ", "") for own in long[40:])]
+    expected = [(n, [1] if similar(*pair, 0.8) else []) for n, pair in enumerate(pairs)]
+    assert 120 < sum(len(removed) for _, removed in expected) < len(pairs)
+    found = remove_repeated_lines(documents(spark, *enumerate(map("\n".join, pairs))))
+    assert [(row.doc_id, row.removed_lines) for row in found.sort("doc_id").collect()] == expected
+
+
 def groups_by_cells(prints: np.ndarray, texts: list[str]) -> dict[int, int]:
     """Each line's smallest linked one, with one cell for each bucket."""
     rule = LineRule(plan_blocks(6, len(texts), 1000, spare_blocks=1), 6, 0.8)
