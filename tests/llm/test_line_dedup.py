@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pitwall.llm import line_dedup
 from pitwall.llm.arrays import spanning_links
 from pitwall.llm.components import with_settled
-from pitwall.llm.edit_distance import levenshtein, similar
+from pitwall.llm.edit_distance import levenshtein, similar, similar_pairs
 from pitwall.llm.line_dedup import remove_repeated_lines
 from pitwall.llm.line_matching import Cell, LineRule
 from pitwall.llm.pigeonhole import plan_blocks
@@ -81,6 +81,50 @@ def test_short_lines_with_a_changed_word_and_lines_with_typos_are_repeats(spark)
     assert [(row.doc_id, row.removed_lines) for row in found.sort("doc_id").collect()] == expected
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8, 1.0])
+def test_pairs_in_bulk_get_the_same_verdicts_as_one_by_one(least):
+    random, lines = np.random.default_rng(3), ["", "", "", "a"]
+    for length in [*range(1, 200), 255, 256, 257, 640, 2048, 2100] * 2:
+        line, harm = random.choice(list("abcж"), length), random.random() * 2 * (1.01 - least)
+        edits = random.choice(["", "b", "cж"], length)
+        lines += "".join(line), "".join(np.where(random.random(length) < harm, edits, line))
+    pairs = np.arange(len(lines)).reshape(-1, 2).T
+    pairs = np.hstack([pairs, pairs[::-1]])
+    expected = [similar(lines[a], lines[b], least) for a, b in pairs.T]
+    assert similar_pairs(lines, pairs, least).tolist() == expected and len(set(expected)) == 2
+
+
+def test_unrelated_lines_are_told_apart_without_their_texts(spark, monkeypatch):
+    suspects, verified_links = [], line_dedup._verified_links
+
+    def counting(texts, lines, found, rule):
+        suspects.append(found.distinct().count())
+        return verified_links(texts, lines, found, rule)
+
+    monkeypatch.setattr(line_dedup, "_verified_links", counting)
+    rows = [(n, prose(n, 45)) for n in range(2000)]
+    assert remove_repeated_lines(documents(spark, *rows)).where("text = ''").isEmpty()
+    assert sum(suspects) < len(rows)
+
+
+def test_bands_that_are_searched_in_turns_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LEAST_LINES_PER_TURN", 10)
+    monkeypatch.setattr(line_dedup, "_BUCKET_ROWS", 100)
+    rows = [(n, f"{prose(n, 40)}\n{edited(prose(n, 40), 3, 17, 30)}") for n in range(100)]
+    shortened = remove_repeated_lines(documents(spark, *rows), max_bits=0)
+    assert tuples(shortened, "doc_id", "text") == [(n, prose(n, 40)) for n in range(100)]
+
+
+def test_crowds_that_share_a_passage_are_grouped_as_by_comparing_all_lines(spark):
+    endings = [prose(seed, 13) for seed in range(1, 31)]
+    lines = [f"{prose(0, 24)} {edited(ending, n)}" for n in range(4) for ending in endings]
+    first = smallest_linked(range(120), lambda a, b: a < b and similar(lines[a], lines[b], 0.8))
+    assert 5 < len(set(first.values())) <= 30
+    shortened = remove_repeated_lines(documents(spark, *enumerate(lines)), max_bits=0)
+    kept = shortened.where("text != ''")
+    assert tuples(kept, "doc_id") == [(n,) for n in sorted(set(first.values()))]
+
+
 def groups_by_cells(prints: np.ndarray, texts: list[str]) -> dict[int, int]:
     """Each line's smallest linked one, with one cell for each bucket."""
     rule = LineRule(plan_blocks(6, len(texts), 1000, spare_blocks=1), 6, 0.8)
