@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import union_rows
+from pitwall.operators.sizing import spread
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -33,6 +34,7 @@ class Ordering:
         chunk: A coarser form of the order, such as a date's month. It must never fall as ``by``
             rises.
         descending: Whether the greatest row comes first.
+        tasks: How many tasks share the groups; None leaves that to the session.
     """
 
     keys: Sequence[str]
@@ -40,6 +42,7 @@ class Ordering:
     large: Column | None
     chunk: Column
     descending: bool = False
+    tasks: int | None = None
 
     def sorted(self, *names: str) -> list[Column]:
         """Sort orders on the given columns, in this ordering's direction."""
@@ -101,7 +104,8 @@ def _scan(
 ) -> DataFrame:
     """Apply ``columns`` along each group. ``summary`` makes one row that stands for a chunk."""
     if ordering.large is None:
-        return rows.withColumns(columns(ordering.whole_groups()))
+        placed = spread(rows, ordering.tasks, *ordering.keys)
+        return placed.withColumns(columns(ordering.whole_groups()))
 
     chunked = rows.withColumn(_CHUNK, F.when(ordering.large, ordering.chunk))
     over_chunks = Window.partitionBy(*ordering.keys).orderBy(*ordering.sorted(_CHUNK))
@@ -115,5 +119,6 @@ def _scan(
     within_chunk = Window.partitionBy(*ordering.keys, _CHUNK).orderBy(
         F.desc_nulls_last(_IS_CARRY), *ordering.sorted(*ordering.by)
     )
-    scanned = union_rows([chunked, carried]).withColumns(columns(within_chunk))
+    placed = spread(union_rows([chunked, carried]), ordering.tasks, *ordering.keys, _CHUNK)
+    scanned = placed.withColumns(columns(within_chunk))
     return scanned.where(F.col(_IS_CARRY).isNull()).drop(_CHUNK, _IS_CARRY)

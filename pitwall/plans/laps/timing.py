@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from pitwall.operators.joins import join_groups
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import top_ranked
 from pitwall.operators.sequences import Ordering
+from pitwall.operators.sizing import tasks_for
 from pitwall.operators.skew import hot_group_test
 
 DRIVER_RACE = ["race_id", "driver_id"]
@@ -23,20 +26,24 @@ PERCENTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 SKETCH_SIZE = 2048
 
 
-def by_driver_race(lap_times: DataFrame) -> tuple[DataFrame, Ordering]:
+def by_driver_race(lap_times: DataFrame, tasks: int | None = None) -> tuple[DataFrame, Ordering]:
     """The readings that name their lap, and the order of laps in each driver's race.
 
-    They are shuffled here, once for all later steps within a driver's race. If one of those is
-    hot, they stay where they are, so that the next step can first reduce them per lap.
+    They are shuffled here, once for all later steps within a driver's race, to a number of
+    ``tasks`` that by default follows their count. If one driver's race is hot, they stay where
+    they are, so that the next step can first reduce them per lap.
     """
     readings = lap_times.where(present(*LAP_KEY))
-    return in_lap_order(readings, hot_group_test(readings, DRIVER_RACE))
+    hot = hot_group_test(readings, DRIVER_RACE)
+    return in_lap_order(readings, hot, tasks or tasks_for(lap_times))
 
 
-def in_lap_order(readings: DataFrame, hot: Column | None) -> tuple[DataFrame, Ordering]:
+def in_lap_order(readings: DataFrame, hot: Column | None, tasks: int) -> tuple[DataFrame, Ordering]:
     """``by_driver_race`` for readings that name their lap, of which the hot ones are known."""
     by_lap = Ordering(DRIVER_RACE, ["lap"], hot, chunk=F.expr(f"lap div {LAPS_PER_CHUNK}"))
-    return readings.repartition(*DRIVER_RACE) if hot is None else readings, by_lap
+    if hot is None:
+        return readings.repartition(tasks, *DRIVER_RACE), by_lap
+    return readings, replace(by_lap, tasks=tasks)
 
 
 def timed_laps(lap_times: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present
 from pitwall.operators.sequences import Ordering, with_previous, with_sums_before
+from pitwall.operators.sizing import tasks_for
 from pitwall.operators.skew import nested_hot_key_tests
 from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race, in_lap_order, timed_laps
 
@@ -38,9 +39,9 @@ def position_changes(lap_times: DataFrame) -> DataFrame:
     )
 
 
-def elapsed_times(lap_times: DataFrame, hot: Column | None) -> DataFrame:
+def elapsed_times(lap_times: DataFrame, hot: Column | None, tasks: int) -> DataFrame:
     """Each driver's time since the start after each lap, up to the first lap without a time."""
-    readings, by_lap = in_lap_order(lap_times.where(present(*LAP_KEY)), hot)
+    readings, by_lap = in_lap_order(lap_times.where(present(*LAP_KEY)), hot, tasks)
     sums = {"ms_before": F.col("milliseconds"), "laps_before": F.lit(1)}
     return (
         with_sums_before(timed_laps(readings.where(F.col("lap") >= 1)), by_lap, sums)
@@ -55,15 +56,17 @@ def race_trace(lap_times: DataFrame) -> DataFrame:
     The field of an ordinary race is ordered in one piece. That of a crowded race is cut into
     short spans of time, which separate tasks can order.
     """
-    elapsed = F.col("elapsed_ms")
+    elapsed, tasks = F.col("elapsed_ms"), tasks_for(lap_times)
     crowded, with_hot_driver = nested_hot_key_tests(lap_times, *DRIVER_RACE)
     on_track = Ordering(
         keys=["race_id", "lap"],
         by=["elapsed_ms", "driver_id"],
         large=crowded,
         chunk=F.floor(elapsed / CROWDED_SPAN_MS),
+        tasks=tasks,
     )
-    return with_previous(elapsed_times(lap_times, with_hot_driver), on_track, elapsed).selectExpr(
+    laps = elapsed_times(lap_times, with_hot_driver, tasks)
+    return with_previous(laps, on_track, elapsed).selectExpr(
         *LAP_KEY,
         "elapsed_ms",
         "elapsed_ms - first AS gap_ms",
