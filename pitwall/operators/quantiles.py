@@ -7,15 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.sizing import spread
 
-def median_within(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+
+def median_within(
+    rows: DataFrame, keys: Sequence[str], value: str, tasks: int | None = None
+) -> DataFrame:
     """Per group, the ``count``, ``least`` and exact ``median`` of the non-null values.
 
     The rows are first counted per distinct value. For a measure such as whole milliseconds, what
     reaches one task is then bounded by the clock's resolution instead of the number of rows, and
-    it can spill to disk, which the buffer of Spark's own ``median`` cannot.
+    it can spill to disk, which the buffer of Spark's own ``median`` cannot. Give ``tasks`` if
+    the groups are so many that their counts grow with the rows.
     """
-    tally = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    known = spread(rows.where(F.col(value).isNotNull()), tasks, *keys, value)
+    tally = spread(known.groupBy(*keys, value).count(), tasks, *keys)
     ascending = Window.partitionBy(*keys).orderBy(value)
     so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

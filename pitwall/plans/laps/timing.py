@@ -102,9 +102,10 @@ def driver_pace(laps: DataFrame, large: Column | None) -> DataFrame:
 
 def pace_against_field(lap_times: DataFrame) -> DataFrame:
     """Each driver's pace in a race, beside the median of all laps in that race."""
-    readings, by_lap = by_driver_race(lap_times)
+    tasks = tasks_for(lap_times)
+    readings, by_lap = by_driver_race(lap_times, tasks)
     laps = timed_laps(readings)
-    field = median_within(laps, ["race_id"], "milliseconds")
+    field = median_within(laps, ["race_id"], "milliseconds", tasks)
     field = field.select("race_id", F.col("median").alias("race_median_ms"))
     return join_groups(driver_pace(laps, by_lap.large), field, ["race_id"]).withColumn(
         "pace_ratio", F.col("median_ms") / F.col("race_median_ms")

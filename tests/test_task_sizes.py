@@ -8,7 +8,7 @@ import pytest
 
 from pitwall.operators.sizing import TASK_ROWS_SETTING
 from pitwall.operators.skew import HOT_KEY_ROWS_SETTING
-from pitwall.plans.laps import trace
+from pitwall.plans.laps import timing, trace
 from pitwall.session import session_settings
 
 
@@ -43,3 +43,8 @@ def sized_shuffles(spark, capsys):
 def test_race_trace(spark, laps, sized_shuffles, hot_rows, field):
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: str(hot_rows)}):
         assert sized_shuffles(trace.race_trace(laps)) == {"race_id, driver_id", field}
+
+
+def test_pace_against_field(laps, sized_shuffles):
+    expected = {"race_id, driver_id", "race_id, milliseconds", "race_id"}
+    assert sized_shuffles(timing.pace_against_field(laps)) == expected
