@@ -8,7 +8,7 @@ import pytest
 
 from pitwall.operators.sizing import TASK_ROWS_SETTING
 from pitwall.operators.skew import HOT_KEY_ROWS_SETTING
-from pitwall.plans.laps import timing, trace
+from pitwall.plans.laps import pit_lane, timing, trace
 from pitwall.session import session_settings
 
 
@@ -48,3 +48,8 @@ def test_race_trace(spark, laps, sized_shuffles, hot_rows, field):
 def test_pace_against_field(laps, sized_shuffles):
     expected = {"race_id, driver_id", "race_id, milliseconds", "race_id"}
     assert sized_shuffles(timing.pace_against_field(laps)) == expected
+
+
+def test_stints(laps, sized_shuffles):
+    stints = pit_lane.stints(laps.where("lap != 9"), laps.where("lap = 9"))
+    assert "race_id, driver_id" in sized_shuffles(stints)
