@@ -53,3 +53,7 @@ def test_pace_against_field(laps, sized_shuffles):
 def test_stints(laps, sized_shuffles):
     stints = pit_lane.stints(laps.where("lap != 9"), laps.where("lap = 9"))
     assert "race_id, driver_id" in sized_shuffles(stints)
+
+
+def test_position_changes(laps, sized_shuffles):
+    assert sized_shuffles(trace.position_changes(laps)) == {"race_id, driver_id"}
