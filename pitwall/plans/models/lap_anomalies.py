@@ -9,13 +9,17 @@ themselves nor repeated rows bend them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.nulls import present, select_present
-from pitwall.operators.joins import join_groups, union_rows
+from pitwall.operators.joins import join_groups, may_broadcast, union_rows
 from pitwall.operators.quantiles import median_within
-from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY
+from pitwall.operators.sizing import tasks_for
+from pitwall.operators.skew import hot_group_test
+from pitwall.plans.laps.timing import DRIVER_RACE, LAP_KEY, by_driver_race
 from pitwall.session import materialize, materialize_with
 
 # The cars that share the track, and one lap of theirs.
@@ -59,10 +63,15 @@ def anomalies(
     lost, score = F.col("lost_ms"), F.col("score")
     recorded = pit_stops.selectExpr("race_id", "true AS stops_recorded").distinct()
     compared = _against_expectation(materialize(_laps(lap_times, pit_stops, heats)))
+    circuits = races.select("race_id", "circuit_id")
+    if may_broadcast(races.sparkSession, circuits.count()):
+        circuits = F.broadcast(circuits)
+    derived = _deviations()
     laps, overall = materialize_with(
-        compared.join(races.select("race_id", "circuit_id"), "race_id", "left"),
-        pit_loss_ms=F.percentile_approx(F.when(F.col("pit_stop"), lost), 0.5),
+        compared.join(circuits, "race_id", "left"),
+        pit_loss_ms=F.percentile_approx(F.when(F.col("pit_stop"), derived["lost_ms"]), 0.5),
     )
+    laps = laps.withColumns(derived)
 
     def score_with(noise: Column) -> Column:
         return lost / F.hypot(noise * F.col("expected_ms"), "field_error_ms")
@@ -112,9 +121,9 @@ def _laps(lap_times: DataFrame, pit_stops: DataFrame, heats: DataFrame) -> DataF
         ]
     )
     seeded = select_present(heats, *DRIVER_RACE, "heat_id").groupBy(*DRIVER_RACE)
+    readings, _ = by_driver_race(events)
     return (
-        events.where(present(*LAP_KEY))
-        .groupBy(*LAP_KEY)
+        readings.groupBy(*LAP_KEY)
         .agg(
             F.min(time).alias("milliseconds"),
             (F.min(time) < F.max(time)).alias("conflicting"),
@@ -130,23 +139,63 @@ def _laps(lap_times: DataFrame, pit_stops: DataFrame, heats: DataFrame) -> DataF
 def _against_expectation(laps: DataFrame) -> DataFrame:
     """Drivers and laps are estimated in turn, as in a median polish.
 
-    The second estimate of a driver's time allows for the laps that the driver took part in.
+    The second estimate of a driver's time allows for the laps that the driver took part in. An
+    ordinary field is shuffled once for all the estimates. A hot one is spread over tasks by joins.
     """
-    running = F.when(~F.col("pit_stop"), F.col("milliseconds"))
-    relative = materialize(
-        _with_usual_time(laps, running).withColumn("relative", running / F.col("usual_ms"))
-    ).drop("usual_ms")
-    paced = materialize(join_groups(relative, _field_pace(relative), FIELD_LAP))
+    hot = hot_group_test(laps, FIELD)
+    ordinary = laps if hot is None else laps.where(~hot)
+    polished = _polished_in_place(ordinary.repartition(tasks_for(laps), *FIELD))
+    if hot is not None:
+        polished = polished.unionByName(_polished_by_joins(materialize(laps.where(hot))))
+    return polished.withColumn("sets_the_pace", F.expr("pace <=> relative")).drop("relative")
+
+
+def _deviations() -> dict[str, Column]:
+    """What follows from a lap's ``usual_ms`` and ``pace``, and so need not be stored."""
     usual, pace = F.col("usual_ms"), F.col("pace")
     expected = F.when(usual.isNotNull(), F.greatest(F.lit(1.0), F.rint(usual * pace)))
-    return _with_usual_time(paced, F.ceil(running / pace)).withColumns(
-        {
-            "expected_ms": expected,
-            "lost_ms": F.col("milliseconds") - expected,
-            "field_error_ms": SLOWDOWN_SPREAD * usual * F.abs(pace - 1),
-            "sets_the_pace": pace.eqNullSafe(F.col("relative")),
+    return {
+        "expected_ms": expected,
+        "lost_ms": F.col("milliseconds") - expected,
+        "field_error_ms": SLOWDOWN_SPREAD * usual * F.abs(pace - 1),
+    }
+
+
+def _running_time() -> Column:
+    return F.when(~F.col("pit_stop"), F.col("milliseconds"))
+
+
+def _polished_in_place(laps: DataFrame) -> DataFrame:
+    """The same as ``_polished_by_joins``, with windows over each field."""
+    field, on_lap = Window.partitionBy(*FIELD), Window.partitionBy(*FIELD_LAP)
+    driver = Window.partitionBy(*FIELD, "driver_id")
+
+    def with_usual_time(rows: DataFrame, time: Column) -> DataFrame:
+        own = {
+            "own": F.median("time").over(driver),
+            "readings": F.count("time").over(driver),
+            "first_lap": F.min("lap").over(driver),
         }
-    )
+        of_field = F.median(F.when(F.expr("lap = first_lap"), F.rint("own"))).over(field)
+        usual = F.coalesce(F.when(F.col("readings") >= MIN_READINGS, F.col("own")), of_field)
+        timed = rows.withColumn("time", time).withColumns(own)
+        return timed.withColumn("usual_ms", usual).drop("time", *own)
+
+    running = _running_time()
+    relative = with_usual_time(laps, running).withColumn("relative", running / F.col("usual_ms"))
+    paced = relative.withColumn("pace", _pace(lambda aggregate: aggregate.over(on_lap)))
+    return with_usual_time(paced, F.ceil(running / F.col("pace")))
+
+
+def _polished_by_joins(laps: DataFrame) -> DataFrame:
+    """Add each lap's ``relative`` time, its field's ``pace`` and its driver's ``usual_ms``."""
+    running = _running_time()
+    relative = materialize(
+        _with_usual_time(laps, running).withColumn("relative", running / F.col("usual_ms"))
+    ).drop("usual_ms")
+    paces = relative.groupBy(*FIELD_LAP).agg(_pace().alias("pace"))
+    paced = materialize(join_groups(relative, paces, FIELD_LAP))
+    return _with_usual_time(paced, F.ceil(running / F.col("pace")))
 
 
 def _with_usual_time(laps: DataFrame, time: Column) -> DataFrame:
@@ -159,16 +208,17 @@ def _with_usual_time(laps: DataFrame, time: Column) -> DataFrame:
     return both.withColumn("usual_ms", F.coalesce("own", "median")).drop("own", "median")
 
 
-def _field_pace(laps: DataFrame) -> DataFrame:
-    """For each lap of each field, its time as a multiple of the usual.
+def _pace(placed: Callable[[Column], Column] = lambda aggregate: aggregate) -> Column:
+    """A field's time on a lap as a multiple of the usual. ``placed`` may add a window.
 
     That is the lower quartile, which holds even when most cars are delayed, but never the word of
     a single car. Two cars count only as far as they agree, and one falls back on its usual time.
     """
-    cars, quartiles = F.count("relative"), F.percentile_approx("relative", [0.25, 0.5])
-    agreed = F.least(F.greatest(F.min("relative"), F.lit(1.0)), F.max("relative"))
+    cars, least, most = (placed(aggregate("relative")) for aggregate in (F.count, F.min, F.max))
+    quartiles = placed(F.percentile_approx("relative", [0.25, 0.5]))
+    agreed = F.least(F.greatest(least, F.lit(1.0)), most)
     pace = F.when(cars > 4, quartiles[0]).when(cars > 2, quartiles[1]).when(cars == 2, agreed)
-    return laps.groupBy(*FIELD_LAP).agg(pace.otherwise(1.0).alias("pace"))
+    return pace.otherwise(1.0)
 
 
 def _circuit_norms(laps: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pitwall.operators.sizing import TASK_ROWS_SETTING
 from pitwall.operators.skew import HOT_KEY_ROWS_SETTING
 from pitwall.plans.laps import pit_lane, timing, trace
+from pitwall.plans.models import lap_anomalies
 from pitwall.session import session_settings
 
 
@@ -29,10 +30,10 @@ def laps(spark):
 def sized_shuffles(spark, capsys):
     """The keys of each shuffle of a plan that feeds as many tasks as the laps need."""
 
-    def sized_shuffles(rows) -> set[str]:
+    def sized_shuffles(rows, needed: int = 20) -> set[str]:
         capsys.readouterr()
         rows.explain("formatted")
-        tasks = max(20, spark.sparkContext.defaultParallelism)
+        tasks = max(needed, spark.sparkContext.defaultParallelism)
         found = re.findall(rf"hashpartitioning\((.*), {tasks}\)", capsys.readouterr().out)
         return {re.sub(r"#\w+", "", keys) for keys in found}
 
@@ -57,3 +58,15 @@ def test_stints(laps, sized_shuffles):
 
 def test_position_changes(laps, sized_shuffles):
     assert sized_shuffles(trace.position_changes(laps)) == {"race_id, driver_id"}
+
+
+def test_a_field_is_shuffled_once_and_gets_the_estimates_of_a_hot_one(spark, laps, sized_shuffles):
+    entered = "driver_id <= 2 * race_id AND (driver_id != 1 OR lap < 3)"
+    rows = laps.where(entered).selectExpr(
+        "*", "if(driver_id < 2, 1L, NULL) AS heat_id", "lap = driver_id AS pit_stop"
+    )
+    in_place = lap_anomalies._against_expectation(rows)
+    assert rows.count() == 610 and sized_shuffles(in_place, needed=11) == {"race_id, heat_id"}
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "21"}):
+        by_joins = lap_anomalies._against_expectation(rows)
+    assert in_place.sort(*timing.LAP_KEY).collect() == by_joins.sort(*timing.LAP_KEY).collect()
