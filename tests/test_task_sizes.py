@@ -9,7 +9,7 @@ import pytest
 from pitwall.operators.sizing import TASK_ROWS_SETTING
 from pitwall.operators.skew import HOT_KEY_ROWS_SETTING
 from pitwall.plans.laps import pit_lane, timing, trace
-from pitwall.plans.models import lap_anomalies
+from pitwall.plans.models import lap_anomalies, race_pace
 from pitwall.session import session_settings
 
 
@@ -70,3 +70,18 @@ def test_a_field_is_shuffled_once_and_gets_the_estimates_of_a_hot_one(spark, lap
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: "21"}):
         by_joins = lap_anomalies._against_expectation(rows)
     assert in_place.sort(*timing.LAP_KEY).collect() == by_joins.sort(*timing.LAP_KEY).collect()
+
+
+def test_examples_of_race_pace(spark, laps, sized_shuffles, monkeypatch):
+    shuffles, materialize_with = set(), race_pace.materialize_with
+
+    def watched(rows, **aggregates):
+        shuffles.update(sized_shuffles(rows))
+        return materialize_with(rows, **aggregates)
+
+    monkeypatch.setattr(race_pace, "materialize_with", watched)
+    sessions = (f"'1:29.000' AS q{number}" for number in (1, 2, 3))
+    qualifying = laps.where("lap = 1").selectExpr("race_id", "driver_id", *sessions)
+    races = spark.range(6).selectExpr("id AS race_id", "id % 2 AS circuit_id", "2020 AS race_year")
+    assert race_pace.predict(laps, qualifying, races, 2018).count() == 60
+    assert "race_id, driver_id" in shuffles
