@@ -54,8 +54,8 @@ def timed_laps(lap_times: DataFrame) -> DataFrame:
 
 def fastest_laps(lap_times: DataFrame, places: int) -> DataFrame:
     """Each race's fastest laps down to rank ``places``, ties included."""
-    laps = timed_laps(lap_times)
-    return top_ranked(laps, ["race_id"], ["milliseconds"], places, descending=False)
+    readings, _ = by_driver_race(lap_times)
+    return top_ranked(timed_laps(readings), ["race_id"], ["milliseconds"], places, descending=False)
 
 
 def lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:

@@ -85,3 +85,7 @@ def test_examples_of_race_pace(spark, laps, sized_shuffles, monkeypatch):
     races = spark.range(6).selectExpr("id AS race_id", "id % 2 AS circuit_id", "2020 AS race_year")
     assert race_pace.predict(laps, qualifying, races, 2018).count() == 60
     assert "race_id, driver_id" in shuffles
+
+
+def test_fastest_laps(laps, sized_shuffles):
+    assert sized_shuffles(timing.fastest_laps(laps, 3)) == {"race_id, driver_id"}
