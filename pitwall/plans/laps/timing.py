@@ -30,8 +30,9 @@ def by_driver_race(lap_times: DataFrame, tasks: int | None = None) -> tuple[Data
     """The readings that name their lap, and the order of laps in each driver's race.
 
     They are shuffled here, once for all later steps within a driver's race, to a number of
-    ``tasks`` that by default follows their count. If one driver's race is hot, they stay where
-    they are, so that the next step can first reduce them per lap.
+    ``tasks`` that by default follows their count. If one driver's race is hot, they go to as many
+    tasks by lap instead. Only if a single lap is hot too do they stay where they are, so that the
+    next step can reduce its readings before they meet.
     """
     readings = lap_times.where(present(*LAP_KEY))
     hot = hot_group_test(readings, DRIVER_RACE)
@@ -43,6 +44,8 @@ def in_lap_order(readings: DataFrame, hot: Column | None, tasks: int) -> tuple[D
     by_lap = Ordering(DRIVER_RACE, ["lap"], hot, chunk=F.expr(f"lap div {LAPS_PER_CHUNK}"))
     if hot is None:
         return readings.repartition(tasks, *DRIVER_RACE), by_lap
+    if hot_group_test(readings.where(hot), LAP_KEY) is None:
+        readings = readings.repartition(tasks, *LAP_KEY)
     return readings, replace(by_lap, tasks=tasks)
 
 

@@ -125,6 +125,22 @@ def test_crowds_that_share_a_passage_are_grouped_as_by_comparing_all_lines(spark
     assert tuples(kept, "doc_id") == [(n,) for n in sorted(set(first.values()))]
 
 
+def test_lines_that_share_a_passage_are_not_shuffled_pair_by_pair(spark, monkeypatch):
+    suspects, verified_links = [], line_dedup._verified_links
+
+    def counting(texts, lines, found, rule):
+        suspects.append(found.count())
+        return verified_links(texts, lines, found, rule)
+
+    monkeypatch.setattr(line_dedup, "_verified_links", counting)
+    lines = [f"{prose(0, 24)} {prose(seed, 15)}" for seed in range(1, 301)]
+    pairs = np.stack(np.triu_indices(len(lines), 1))
+    nodes, roots = spanning_links(*pairs[:, similar_pairs(lines, pairs, 0.8)])
+    emptied = remove_repeated_lines(documents(spark, *enumerate(lines))).where("text = ''")
+    assert tuples(emptied, "doc_id") == [(n,) for n in nodes[nodes != roots]] != []
+    assert sum(suspects) < 20 * len(lines)
+
+
 def groups_by_cells(prints: np.ndarray, texts: list[str]) -> dict[int, int]:
     """Each line's smallest linked one, with one cell for each bucket."""
     rule = LineRule(plan_blocks(6, len(texts), 1000, spare_blocks=1), 6, 0.8)

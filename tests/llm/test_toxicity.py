@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +29,26 @@ def labels_of(spark, *rows):
     return frame(spark, "doc_id bigint, toxic int", *rows)
 
 
+def textbook_cosine(rows: list[tuple], stressed: dict[str, float]):
+    """The cosine of two ids' texts over all words, of which some count again, times a factor."""
+    bags = [(n, Counter(re.findall(r"\w+", (text or "").lower()))) for n, text in rows]
+    holders, vectors = Counter(word for _, bag in bags for word in bag), {}
+    rarity = {word: 1 + math.log((1 + len(rows)) / (1 + n)) for word, n in holders.items()}
+    for n, bag in bags:
+        own = {word: (1 + math.log(count)) * rarity[word] for word, count in bag.items()}
+        own |= {f"!{word}": own[word] * stressed[word] for word in stressed.keys() & bag.keys()}
+        norm = math.hypot(*own.values())
+        vectors[n] = {word: weight / norm for word, weight in own.items()}
+    return lambda a, b: sum(own * vectors[b].get(word, 0) for word, own in vectors[a].items())
+
+
+def stress(terms: int, holders: int, toxic: int, total: int) -> float:
+    """The factor of a word that only toxic examples hold, and that gives so many terms."""
+    seen = np.array([[holders, 0], [toxic - holders, total - toxic]])
+    due = np.outer(seen.sum(axis=1), seen.sum(axis=0))[seen > 0] / total
+    return 20 * math.sqrt(terms * 2 * seen[seen > 0] @ np.log(seen[seen > 0] / due))
+
+
 def test_the_index_finds_the_exact_best_products():
     random = np.random.default_rng(7)
     examples, asked = (random.random((n, 60)) * (random.random((n, 60)) < 0.04) for n in (900, 200))
@@ -63,10 +87,28 @@ def test_new_texts_and_odd_rows(spark, max_examples):
     evidence = {row.doc_id: row.evidence for row in found}
     assert evidence[400] == evidence[401] == []
     assert all(own.example_id % 15 == 0 and own.toxic == 1 for own in evidence[315])
-    assert evidence[315][0].cosine == pytest.approx(1)
+    cosine, nearest = textbook_cosine(rows, {"grumblix": stress(6, 20, 60, 300)}), evidence[315][0]
+    assert nearest.cosine == pytest.approx(cosine(315, nearest.example_id))
     assert len({own.example_id for row in found for own in row.evidence}) <= max_examples
 
 
+@pytest.mark.parametrize("toxic", [60, 61])
+def test_the_evidence_equals_a_comparison_of_all_words_of_all_examples(spark, toxic):
+    rows = [(n, prose(n % 60, 30) + (" blorg" if n < 60 else f" {n}")) for n in range(300)]
+    rows[60] = (60, prose(60, 12, "east"))
+    rows += [(300 + n, edited(text, 3)) for n, text in rows[:70]] + [(400, "ka"), (401, "blorg")]
+    labels = labels_of(spark, *((n, int(n < toxic)) for n in range(300)))
+    scored = score_toxicity(documents(spark, *rows), labels, k=3, shard_bytes=20_000)
+    evidence = {row.doc_id: row.evidence for row in scored.collect()}
+    cosine = textbook_cosine(rows, {"blorg": stress(3, 60, toxic, 300)})
+    for n, found in evidence.items():
+        nearest = sorted(((cosine(n, other), other) for other in range(300)), reverse=True)[:3]
+        expected = [own for own, _ in nearest if own > 0]
+        tainted = any(own > 0 and other < toxic for own, other in nearest)
+        assert [own.cosine for own in found] == pytest.approx(expected if tainted else [])
+    assert [own.example_id for own in evidence[360]] == list(range(60, toxic))
+
+
 def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
     # A made-up rant for the test: thousands of ordinary words and one insult.
     rant = prose(1, 5000, "south") + " snarfle"
