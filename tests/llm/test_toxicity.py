@@ -12,6 +12,7 @@ from pitwall.llm import queries
 from pitwall.llm.arrays import offsets_of
 from pitwall.llm.block_max import BlockMaxIndex, SparseVectors
 from pitwall.llm.tables import read_table
+from pitwall.llm.nearest_examples import _Search
 from pitwall.llm.toxicity import score_toxicity
 from tests.llm.corpus import documents, edited, prose, with_clashes
 from tests.support import frame, tuples
@@ -109,6 +110,23 @@ def test_the_evidence_equals_a_comparison_of_all_words_of_all_examples(spark, to
     assert [own.example_id for own in evidence[360]] == list(range(60, toxic))
 
 
+def test_texts_that_cannot_have_a_toxic_neighbour_meet_no_shard(spark, monkeypatch):
+    travelling, in_shards = [], _Search._in_shards
+
+    def watched(search, asking, examples):
+        travelling.extend(row.text for row in asking.collect())
+        return in_shards(search, asking, examples)
+
+    monkeypatch.setattr(_Search, "_in_shards", watched)
+    # Words made up for the test: an insult, and one that goes with it but is harmless by itself.
+    endings = [" zib grumblix"] * 40 + [" zib"] * 20 + [""] * 240
+    rows = [(n, prose(n, 20) + ending) for n, ending in enumerate(endings)]
+    labels = labels_of(spark, *((n, int(n < 40)) for n in range(300)))
+    scored = score_toxicity(documents(spark, *rows), labels).collect()
+    assert sorted(row.doc_id for row in scored if row.score >= 0.5) == list(range(40))
+    assert sorted(travelling) == sorted(text for _, text in rows[:40])
+
+
 def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
     # A made-up rant for the test: thousands of ordinary words and one insult.
     rant = prose(1, 5000, "south") + " snarfle"
