@@ -26,6 +26,14 @@ def laps(spark):
         )
 
 
+@pytest.fixture
+def with_hot_driver(spark, laps):
+    """The same number of laps, with all of the first race's given to one driver."""
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "100"}):
+        driver = "if(race_id = 0, 0, driver_id) AS driver_id"
+        yield laps.selectExpr("race_id", driver, "lap", "position", "milliseconds")
+
+
 @pytest.fixture
 def sized_shuffles(spark, capsys):
     """The keys of each shuffle of a plan that feeds as many tasks as the laps need."""
@@ -56,6 +64,11 @@ def test_stints(laps, sized_shuffles):
     assert "race_id, driver_id" in sized_shuffles(stints)
 
 
+def test_stints_beside_a_hot_driver(with_hot_driver, sized_shuffles):
+    stints = pit_lane.stints(with_hot_driver, with_hot_driver.where("lap = 9"))
+    assert sized_shuffles(stints, 21) == {"race_id, driver_id, lap", "race_id, driver_id, _chunk"}
+
+
 def test_position_changes(laps, sized_shuffles):
     assert sized_shuffles(trace.position_changes(laps)) == {"race_id, driver_id"}
 
