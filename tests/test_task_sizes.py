@@ -85,6 +85,11 @@ def test_a_field_is_shuffled_once_and_gets_the_estimates_of_a_hot_one(spark, lap
     assert in_place.sort(*timing.LAP_KEY).collect() == by_joins.sort(*timing.LAP_KEY).collect()
 
 
+def test_position_changes_beside_a_hot_driver(with_hot_driver, sized_shuffles):
+    changes = trace.position_changes(with_hot_driver)
+    assert sized_shuffles(changes) == {"race_id, driver_id, lap", "race_id, driver_id, _chunk"}
+
+
 def test_examples_of_race_pace(spark, laps, sized_shuffles, monkeypatch):
     shuffles, materialize_with = set(), race_pace.materialize_with
 
