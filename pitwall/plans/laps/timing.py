@@ -14,7 +14,7 @@ from pitwall.operators.joins import join_groups
 from pitwall.operators.quantiles import median_within
 from pitwall.operators.ranking import top_ranked
 from pitwall.operators.sequences import Ordering
-from pitwall.operators.sizing import tasks_for
+from pitwall.operators.sizing import spread, tasks_for
 from pitwall.operators.skew import hot_group_test
 
 DRIVER_RACE = ["race_id", "driver_id"]
@@ -85,15 +85,17 @@ def lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def driver_pace(laps: DataFrame, large: Column | None) -> DataFrame:
+def driver_pace(laps: DataFrame, large: Column | None, tasks: int | None = None) -> DataFrame:
     """From timed laps, each driver's median lap in a race and the median distance from it.
 
-    The laps of a driver's race are gathered in a list, unless ``large`` holds for it.
+    The laps of a driver's race are gathered in a list, unless ``large`` holds for it. Give
+    ``tasks`` if the laps have not been shuffled by driver and race yet.
     """
     if large is not None:
-        ordinary = driver_pace(laps.where(~large), large=None)
+        ordinary = driver_pace(laps.where(~large), None, tasks)
         return ordinary.unionByName(_pace_from_counts(laps.where(large)))
-    times = laps.groupBy(*DRIVER_RACE).agg(F.collect_list("milliseconds").alias("times"))
+    placed = spread(laps, tasks, *DRIVER_RACE)
+    times = placed.groupBy(*DRIVER_RACE).agg(F.collect_list("milliseconds").alias("times"))
     distances = F.transform("times", lambda time: F.abs(time - F.col("median_ms")))
     return times.withColumn("median_ms", array_median(F.col("times"))).select(
         *DRIVER_RACE,
@@ -110,7 +112,8 @@ def pace_against_field(lap_times: DataFrame) -> DataFrame:
     laps = timed_laps(readings)
     field = median_within(laps, ["race_id"], "milliseconds", tasks)
     field = field.select("race_id", F.col("median").alias("race_median_ms"))
-    return join_groups(driver_pace(laps, by_lap.large), field, ["race_id"]).withColumn(
+    drivers = driver_pace(laps, by_lap.large, by_lap.tasks)
+    return join_groups(drivers, field, ["race_id"]).withColumn(
         "pace_ratio", F.col("median_ms") / F.col("race_median_ms")
     )
 

@@ -30,7 +30,7 @@ def predict(
     time times a learnt factor, which depends on how the driver qualified against that field.
     """
     readings, by_lap = timing.by_driver_race(lap_times)
-    pace = timing.driver_pace(timing.timed_laps(readings), by_lap.large)
+    pace = timing.driver_pace(timing.timed_laps(readings), by_lap.large, by_lap.tasks)
     actual = pace.selectExpr(*DRIVER_RACE, "median_ms AS actual_ms")
     is_training = F.col("race_year") <= last_training_season
     examples, overall = materialize_with(

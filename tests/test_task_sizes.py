@@ -107,3 +107,11 @@ def test_examples_of_race_pace(spark, laps, sized_shuffles, monkeypatch):
 
 def test_fastest_laps(laps, sized_shuffles):
     assert sized_shuffles(timing.fastest_laps(laps, 3)) == {"race_id, driver_id"}
+
+
+def test_median_laps_beside_a_hot_driver(spark, with_hot_driver, sized_shuffles):
+    pace = timing.pace_against_field(with_hot_driver)
+    assert {"race_id, driver_id, lap", "race_id, driver_id"} <= sized_shuffles(pace)
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "999"}):
+        in_one_piece = timing.pace_against_field(with_hot_driver)
+    assert sorted(pace.collect()) == sorted(in_one_piece.collect())
