@@ -134,6 +134,7 @@ def test_lines_that_share_a_passage_are_not_shuffled_pair_by_pair(spark, monkeyp
 
     monkeypatch.setattr(line_dedup, "_verified_links", counting)
     lines = [f"{prose(0, 24)} {prose(seed, 15)}" for seed in range(1, 301)]
+    lines.append(edited(lines[0], 30))
     pairs = np.stack(np.triu_indices(len(lines), 1))
     nodes, roots = spanning_links(*pairs[:, similar_pairs(lines, pairs, 0.8)])
     emptied = remove_repeated_lines(documents(spark, *enumerate(lines))).where("text = ''")
