@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import re
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitwall.llm import line_dedup
+from pitwall.llm import edit_distance, line_dedup, line_matching
 from pitwall.llm.arrays import spanning_links
 from pitwall.llm.components import with_settled
 from pitwall.llm.edit_distance import levenshtein, similar, similar_pairs
@@ -94,6 +97,61 @@ def test_pairs_in_bulk_get_the_same_verdicts_as_one_by_one(least):
     assert similar_pairs(lines, pairs, least).tolist() == expected and len(set(expected)) == 2
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefghijklmnop", [*map(chr, range(900, 1300))]])
+def test_a_pair_is_accepted_at_exactly_its_distance(alphabet):
+    random = np.random.default_rng(5)
+    for _ in range(40):
+        sizes = random.integers(0, random.choice([2, 70, 200], 5))
+        a, b, c, d, e = ("".join(random.choice(list(alphabet), size)) for size in sizes)
+        shared = "".join(random.choice(list(alphabet), random.integers(1, 500)))
+        lines = [a + shared + b + shared + c, d + shared + shared + e]
+        distance, longer = levenshtein(*lines), max(map(len, lines))
+        for allowed in {max(distance - 1, 0), distance}:
+            verdicts = similar_pairs(lines, np.array([[0, 1], [1, 0]]), 1 - allowed / longer)
+            assert verdicts.tolist() == [allowed == distance] * 2
+            assert (levenshtein(*lines, allowed) <= allowed) == (allowed == distance)
+
+
+def test_only_a_band_of_a_pairs_alignments_is_measured(monkeypatch):
+    steps, advanced = [], edit_distance._advanced
+
+    def counting(state, masks, own_masks, read, lane):
+        steps.append(read.size)
+        return advanced(state, masks, own_masks, read, lane)
+
+    monkeypatch.setattr(edit_distance, "_advanced", counting)
+    lines = [prose(seed, 400)[:2000] for seed in range(2)]
+    assert not similar_pairs(lines, np.array([[0], [1]]), 0.8).any()
+    assert 0 < 64 * sum(steps) < 2000**2 / 8
+
+
+def test_a_crowd_that_is_cut_into_tiles_loses_no_link(spark, monkeypatch):
+    tiles, verified_links = [], line_dedup._verified_links
+
+    def counting(texts, lines, found, rule):
+        crowds = found.where(f"table = {rule.band_table}").groupBy("cell", "tile").count()
+        tiles.extend(tuples(crowds, "tile", "count"))
+        return verified_links(texts, lines, found, rule)
+
+    monkeypatch.setattr(line_dedup, "_verified_links", counting)
+    monkeypatch.setattr(line_dedup, "LineRule", partial(LineRule, tile_comparisons=2000))
+    lines = [f"{prose(0, 24)} {prose(seed, 12)}" for seed in range(1, 301)]
+    pairs = np.stack(np.triu_indices(len(lines), 1))
+    nodes, roots = spanning_links(*pairs[:, similar_pairs(lines, pairs, 0.8)])
+    docs = documents(spark, *enumerate(lines))
+    emptied = remove_repeated_lines(docs, max_bits=0).where("text = ''")
+    assert tuples(emptied, "doc_id") == [(n,) for n in nodes[nodes != roots]]
+    assert 20 < np.count_nonzero(nodes != roots) < 290
+    assert max(count for tile, count in tiles if tile) < len(lines) / 2
+
+
+def test_a_later_filter_does_not_split_a_text_once_per_line(spark, capsys):
+    shortened = remove_repeated_lines(documents(spark, (1, "said twice\nsaid twice")))
+    shortened.where("text != ''").explain()
+    plan = capsys.readouterr().out
+    assert "split(" in plan and not re.search(r"lambdafunction\((CASE WHEN \S+ THEN )?split", plan)
+
+
 def test_unrelated_lines_are_told_apart_without_their_texts(spark, monkeypatch):
     suspects, verified_links = [], line_dedup._verified_links
 
@@ -171,6 +229,14 @@ def test_a_crowd_of_close_fingerprints_with_several_texts_loses_no_link(bit_shar
     assert groups_by_cells(prints, texts) == expected
 
 
+def test_lines_that_are_close_by_chance_are_not_verified_one_by_one(monkeypatch):
+    monkeypatch.setattr(line_matching, "similar", None)
+    texts = [prose(seed, 30)[:100] for seed in range(10)]
+    texts += texts[0][:80], texts[1][:79]
+    groups = groups_by_cells(np.zeros(len(texts), np.uint64), texts)
+    assert groups == {n: n for n in range(len(texts))} | {10: 0}
+
+
 def test_the_pairs_of_a_crowd_of_near_copies_are_not_listed(monkeypatch):
     considered, first_met = [], Cell._first_met
 
