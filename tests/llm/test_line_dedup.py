@@ -173,6 +173,41 @@ def test_bands_that_are_searched_in_turns_lose_no_link(spark, monkeypatch):
     assert tuples(shortened, "doc_id", "text") == [(n, prose(n, 40)) for n in range(100)]
 
 
+def test_the_tasks_of_a_search_follow_its_entries_and_not_the_session(spark, monkeypatch):
+    tasks, in_cells = [], line_dedup._in_cells
+
+    def counting(rows, search, schema):
+        tasks.append(rows.groupBy("table", "cell").count().rdd.getNumPartitions())
+        return in_cells(rows, search, schema)
+
+    monkeypatch.setattr(line_dedup, "_in_cells", counting)
+    cores = spark.sparkContext.defaultParallelism
+    many = {
+        "spark.sql.shuffle.partitions": str(cores + 1),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, many):
+        shortened = remove_repeated_lines(documents(spark, (1, "said twice\nsaid twice")))
+    assert tuples(shortened, "text") == [("said twice",)] and set(tasks) == {cores}
+
+
+def test_lines_of_unlike_lengths_are_not_compared(monkeypatch):
+    compared, differing = [], line_matching._differing
+
+    def counting(ours, theirs):
+        compared.append(len(ours[0]))
+        return differing(ours, theirs)
+
+    monkeypatch.setattr(line_matching, "_differing", counting)
+    keys, rule = np.arange(1000), LineRule(plan_blocks(6, 1000, 1000, spare_blocks=1), 6, 0.8)
+    prints = np.random.default_rng(1).integers(0, 1 << 47, len(keys)) << 16
+    lengths = np.geomspace(20, 5000, len(keys)).astype(np.int32)
+    prints[1], lengths[:2] = prints[0], (400, 500)
+    columns = {"table": 0 * keys, "cell": 0 * keys, "fingerprint": prints, "length": lengths}
+    assert Cell(rule, pa.table({"key": keys, **columns})).suspects()["key"].to_pylist() == [0, 1]
+    assert sum(compared) < len(keys) ** 2 / 10
+
+
 def test_crowds_that_share_a_passage_are_grouped_as_by_comparing_all_lines(spark):
     endings = [prose(seed, 13) for seed in range(1, 31)]
     lines = [f"{prose(0, 24)} {edited(ending, n)}" for n in range(4) for ending in endings]
