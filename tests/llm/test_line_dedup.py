@@ -15,8 +15,11 @@ from pitwall.llm.components import with_settled
 from pitwall.llm.edit_distance import levenshtein, similar, similar_pairs
 from pitwall.llm.line_dedup import remove_repeated_lines
 from pitwall.llm.line_matching import Cell, LineRule
+from pitwall.llm.line_words import LineWords
 from pitwall.llm.pigeonhole import plan_blocks
 from pitwall.llm.tables import BROADCAST_BYTES_SETTING, store
+from pitwall.llm.tasks import records
+from pitwall.llm.words import Words
 from pitwall.session import session_settings
 from tests.llm.corpus import documents, edited, kept_clashes, prose, smallest_linked, with_clashes
 from tests.support import tuples
@@ -125,6 +128,61 @@ def test_only_a_band_of_a_pairs_alignments_is_measured(monkeypatch):
     assert 0 < 64 * sum(steps) < 2000**2 / 8
 
 
+def test_the_ends_that_a_pair_shares_are_not_measured(monkeypatch):
+    monkeypatch.setattr(edit_distance, "_advanced", None)
+    lines = [prose(0, 300), edited(prose(0, 300), 140, 150)]
+    assert similar_pairs(lines, np.array([[0], [1]]), 0.8).all()
+
+
+def assert_the_words_of_each_line(texts: list[str]) -> None:
+    found, expected = LineWords(texts), Words("\n".join(texts).split("\n"))
+    assert found.normalised() == expected.normalised()
+    assert found.line_lengths.tolist() == list(map(len, expected.normalised()))
+    assert found.offsets.tolist() == expected.offsets.tolist()
+    assert found.hashes().tolist() == expected.hashes().tolist()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aÉß \n.\0") | st.text("e\u0301İ語𐐀—\n ") | st.text(), min_size=1))
+def test_whole_texts_give_the_words_of_each_line(texts):
+    assert_the_words_of_each_line(texts)
+
+
+def test_long_texts_and_words_are_hashed_whole():
+    assert_the_words_of_each_line([prose(0, 20_000), f"a {'xy' * 50_000} b", prose(1, 9, "east")])
+
+
+def test_a_task_sketches_a_repeated_line_once_and_bundles_its_sketches():
+    text = "\n".join(prose(seed, 40) for seed in range(300))
+    docs = pa.record_batch({"doc_id": [1, 2, 3], "digest": [0, 0, 0], "text": [text] * 3})
+    lines = pa.Table.from_batches(line_dedup._occurrences(iter([docs])))
+    bundles = lines["sketches"].drop_null()
+    assert len(lines) == 900 and len(bundles) < 30
+    sketched = records(bundles, line_dedup._SKETCHED)[0]["key"]
+    assert sorted(sketched) == sorted(set(lines["key"].to_pylist()))
+
+
+def test_the_texts_of_pairs_and_crowds_are_fetched_in_one_pass(spark, monkeypatch):
+    joins, attach = [], line_dedup.attach
+
+    def counting(docs, decisions, how="left"):
+        joins.append(how)
+        return attach(docs, decisions, how)
+
+    monkeypatch.setattr(line_dedup, "attach", counting)
+    lines = [f"{prose(0, 24)} {prose(seed, 15)}" for seed in range(1, 61)]
+    remove_repeated_lines(documents(spark, *enumerate(lines)), max_bits=0)
+    assert joins == ["inner", "left"]
+
+
+def test_a_line_that_is_close_to_none_of_a_crowd_is_no_suspect():
+    keys, rule = np.arange(42), LineRule(plan_blocks(6, 42, 1000, spare_blocks=1), 6, 0.8)
+    prints = np.array([0] * 40 + [1 << 40, 0xFFFF << 32])
+    columns = {"table": 0 * keys, "cell": 0 * keys, "fingerprint": prints, "length": 0 * keys + 50}
+    found = Cell(rule, pa.table({"key": keys, **columns})).suspects()
+    assert found["key"].to_pylist() == list(range(41))
+
+
 def test_a_crowd_that_is_cut_into_tiles_loses_no_link(spark, monkeypatch):
     tiles, verified_links = [], line_dedup._verified_links
 
